@@ -19,7 +19,7 @@ _UNCLOSED = rf'\A(?:(?:{_OPEN_QUOTED}"|(?!")){_BARE}[,\r\n])*+"'
 
 def without_byte_order_mark(text: Column) -> Column:
     """The text without a leading byte order mark."""
-    return F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def split_records(text: Column) -> Column:

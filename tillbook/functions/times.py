@@ -1,9 +1,21 @@
-"""Times and calendar months as integers, which subtract, compare and group cheaply."""
+"""Days, and times and months as integers, which subtract, compare and group cheaply."""
+
+import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sale_date() -> Column:
+    """The calendar day of a clean line."""
+    return F.col("invoice_ts").cast("date")
+
+
+def date_literal(day: datetime.date) -> Column:
+    """A date as a column, passed as text so that no zone or calendar can shift it."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def month_number(time: Column | str = "invoice_ts") -> Column:
     """The number of calendar months from the start of year 0 to ``time``."""
     return F.year(time) * 12 + F.month(time) - 1

@@ -17,15 +17,16 @@ from tillbook.operators.frames import with_computed
 from tillbook.operators.joins import Lookup, lookup
 from tillbook.scratch import materialize
 
+# Causes come before their effects, because each signal is judged given those before it.
 SIGNALS = (
-    "value",
     "lines",
-    "price",
-    "quantity",
     "rare_products",
+    "time_of_day",
     "mixed_returns",
+    "price",
+    "quantity",
+    "value",
     "customer_habit",
-    "time_of_day",
 )
 
 # Under the Gaussian, fewer than one normal invoice in 50,000 lies beyond this distance.
@@ -45,27 +46,25 @@ class InvoiceNorm:
     mean: np.ndarray
     covariance: np.ndarray
 
-    def _offsets(self) -> list[Column]:
-        return [F.col(name) - float(mean) for name, mean in zip(SIGNALS, self.mean)]
+    def score(self, signals: DataFrame) -> DataFrame:
+        """Add the ``anomaly_score``, and the ``main_signal``, which contributes the most to it.
 
-    def distance(self) -> Column:
-        """The Mahalanobis distance of a row of signals."""
-        offsets = self._offsets()
+        The squared distance splits into one term per signal: the square of what the signals
+        before it leave unexplained.
+        """
+        offsets = [F.col(name) - float(mean) for name, mean in zip(SIGNALS, self.mean)]
         whitening = np.linalg.inv(np.linalg.cholesky(self.covariance))
-        axes = (
-            sum(offset * float(weight) for offset, weight in zip(offsets[: row + 1], weights))
+        squares = (
+            sum(offset * float(weight) for offset, weight in zip(offsets[: row + 1], weights)) ** 2
             for row, weights in enumerate(whitening)
         )
-        return F.sqrt(sum(axis**2 for axis in axes))
-
-    def main_signal(self) -> Column:
-        """The name of the signal that is the most deviations from its mean."""
-        deviations = np.sqrt(np.diag(self.covariance))
-        sizes = (
-            F.struct((F.abs(offset) / float(deviation)).alias("size"), F.lit(name).alias("name"))
-            for name, offset, deviation in zip(SIGNALS, self._offsets(), deviations)
-        )
-        return F.greatest(*sizes)["name"]
+        terms = F.col("terms")
+        largest = F.array_position(terms, F.array_max(terms)).cast("int")
+        scores = {
+            "anomaly_score": F.sqrt(sum(terms[index] for index in range(len(SIGNALS)))),
+            "main_signal": F.element_at(F.lit(list(SIGNALS)), largest),
+        }
+        return with_computed(signals, terms=F.array(*squares)).withColumns(scores).drop("terms")
 
 
 def _fit(signals: DataFrame) -> InvoiceNorm:
@@ -132,6 +131,6 @@ def invoice_signals(sales: DataFrame) -> DataFrame:
 def score_invoices(sales: DataFrame, review_score: float = REVIEW_SCORE) -> DataFrame:
     """Every invoice's ``anomaly_score``, its ``main_signal``, and whether it ``needs_review``."""
     signals = materialize(invoice_signals(sales))
-    norm = _fit(signals.where(_fit(signals).distance() <= REVIEW_SCORE))
-    scored = with_computed(signals, anomaly_score=norm.distance(), main_signal=norm.main_signal())
+    normal = _fit(signals).score(signals).where(F.col("anomaly_score") <= REVIEW_SCORE)
+    scored = _fit(normal).score(signals)
     return scored.withColumn("needs_review", F.col("anomaly_score") > review_score).drop(*SIGNALS)

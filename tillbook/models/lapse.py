@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.times import sale_date
 from tillbook.operators.customers import RFM_COLUMNS, SegmentRules
 from tillbook.scratch import measured
 
@@ -66,7 +67,7 @@ def _scored(visits: DataFrame, first_day: int, cutoff: int, horizon_days: int) -
 
 def _visits(sales: DataFrame) -> tuple[DataFrame, int, int]:
     """Each customer's lines and amount per day, and the first and last day of all."""
-    day = F.unix_date(F.col("invoice_ts").cast("date")).alias("day")
+    day = F.unix_date(sale_date()).alias("day")
     visits, span = measured(
         sales.groupBy("customer_id", day).agg(
             F.count("*").alias("lines"), F.sum("total_amount").alias("amount")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import ratio
-from tillbook.functions.times import month_number
+from tillbook.functions.times import month_number, sale_date
 from tillbook.functions.statistics import (
     Z_TOLERANCE,
     exact_mean,
@@ -137,7 +137,7 @@ def daily_revenue_anomalies(
     sales: DataFrame, deviations: float = DEVIATIONS, window_days: int = 28, min_days: int = 7
 ) -> DataFrame:
     """Days on which a country's revenue is far from that of its recent days with sales."""
-    days = sales.groupBy("country", F.to_date("invoice_ts").alias("sale_date")).agg(
+    days = sales.groupBy("country", sale_date().alias("sale_date")).agg(
         F.sum("total_amount").alias("revenue")
     )
     revenue = F.col("revenue")

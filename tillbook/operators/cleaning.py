@@ -19,6 +19,7 @@ from tillbook.schema import (
     PROVENANCE_FIELDS,
     RAW_SCHEMA,
     REQUIRED_FIELDS,
+    SOURCE_NAMES,
     require_sale_fields,
 )
 
@@ -33,9 +34,18 @@ def _converted(column: Column, stored: DataType, declared: DataType) -> Column:
     return parse_price(column.cast("string"))
 
 
+def with_declared_names(raw: DataFrame) -> DataFrame:
+    """Rename the columns that still have their source names, and fail if a sale field is absent."""
+    columns = raw.columns
+    renames = {source: name for name, source in SOURCE_NAMES.items() if source in columns}
+    named = raw.withColumnsRenamed(renames) if renames else raw
+    require_sale_fields(named.columns)
+    return named
+
+
 def conform(raw: DataFrame) -> DataFrame:
-    """Give the sale fields their declared types; a value that has none, like NaN, is null."""
-    require_sale_fields(raw.columns)
+    """Give the sale fields their declared names and types; an unusable value, like NaN, is null."""
+    raw = with_declared_names(raw)
     stored = {field.name: field.dataType for field in raw.schema}
     conversions = {
         field.name: _converted(F.col(field.name), stored[field.name], field.dataType)
@@ -81,9 +91,8 @@ def line_amount(lines: DataFrame) -> DataFrame:
 
 def usable_lines(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
     """The complete and dated rows of ``raw``, typed, with repeats and provenance kept."""
-    require_sale_fields(raw.columns)
     # The first test reaches the scan; the second catches what the conversion turned to null.
-    typed = drop_incomplete_lines(conform(drop_incomplete_lines(raw)))
+    typed = drop_incomplete_lines(conform(drop_incomplete_lines(with_declared_names(raw))))
     return drop_undated_lines(parse_invoice_time(typed, date_pattern))
 
 

@@ -7,6 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.times import date_literal, sale_date
 from tillbook.operators.ranking import top_n, totals_before
 from tillbook.schema import MONEY
 from tillbook.scratch import materialize
@@ -69,7 +70,7 @@ def customer_totals(sales: DataFrame, unit: FrequencyUnit = "lines") -> DataFram
 
 def with_recency(totals: DataFrame, as_of: datetime.date | None = None) -> DataFrame:
     """RFM from customer totals, recency in calendar days up to ``as_of`` or the latest sale."""
-    anchor = F.lit(as_of) if as_of else totals.agg(F.max("last_purchase")).scalar()
+    anchor = date_literal(as_of) if as_of else totals.agg(F.max("last_purchase")).scalar()
     return totals.withColumn("recency", F.datediff(anchor, "last_purchase").cast("bigint"))
 
 
@@ -78,7 +79,7 @@ def rfm_metrics(
 ) -> DataFrame:
     """Each customer's RFM as of the latest sale, or as it stood at the end of day ``as_of``."""
     if as_of:
-        totals = customer_totals(sales.where(F.to_date("invoice_ts") <= as_of), unit)
+        totals = customer_totals(sales.where(sale_date() <= date_literal(as_of)), unit)
     else:
         totals = materialize(customer_totals(sales, unit))
     return with_recency(totals, as_of).select(*RFM_COLUMNS)
@@ -107,7 +108,7 @@ def rfm_at_last_year_end(sales: DataFrame, unit: FrequencyUnit = "invoices") ->
     else:
         as_of = datetime.date(year - 1, 12, 31)
     rfm = rfm_metrics(sales, as_of, unit)
-    return rfm.select("customer_id", F.lit(as_of).alias("as_of"), *RFM_COLUMNS[1:])
+    return rfm.select("customer_id", date_literal(as_of).alias("as_of"), *RFM_COLUMNS[1:])
 
 
 def rfm_scores(rfm: DataFrame, levels: int = 5) -> DataFrame:

@@ -39,9 +39,12 @@ def _labels_and_values() -> dict[str, tuple[Column, str]]:
 
 
 def summary_entries(summary: Summary, sections: Sequence[str] = tuple(SECTIONS)) -> DataFrame:
-    """The entries of ``sections`` in one long table: section, position, label and value."""
+    """The entries of ``sections`` in one long table: section, position, label and value.
+
+    There are none, not even a total, if nothing is published.
+    """
     shown = _labels_and_values()
-    return union_all(
+    entries = union_all(
         summary.section(name).select(
             F.lit(name).alias("section"),
             "position",
@@ -50,6 +53,7 @@ def summary_entries(summary: Summary, sections: Sequence[str] = tuple(SECTIONS))
         )
         for name in sections
     )
+    return entries if summary.folder else entries.limit(0)
 
 
 def _in_position_order(entry: Column) -> Column:

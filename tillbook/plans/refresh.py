@@ -12,7 +12,6 @@ from tillbook.operators.cleaning import clean_sales
 from tillbook.operators.quality import rejected_lines
 from tillbook.plans.loading import load_csv_exports, load_json_feed
 from tillbook.plans.summary import section_builders
-from tillbook.schema import require_sale_fields
 from tillbook.sources.store import Store
 from tillbook.sources.tables import Table
 
@@ -47,10 +46,11 @@ def republish(store: Store) -> Outcome:
 
 def publish_summary(raw: DataFrame, store: Store) -> Outcome:
     """Rebuild the clean table from ``raw`` and publish its summary; without rows, do neither."""
-    require_sale_fields(raw.columns)
-    if raw.isEmpty():
-        return Outcome.SKIPPED
-    rebuild_clean_table(raw, store)
+    sales = clean_sales(raw)
+    if not store.clean.replace(sales, unless_empty=True):
+        if raw.isEmpty():
+            return Outcome.SKIPPED
+        store.clean.replace(sales.limit(0))
     return republish(store)
 
 

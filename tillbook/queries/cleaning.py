@@ -64,6 +64,17 @@ def parse_invoice_time(spark: SparkSession, data_dir: str) -> DataFrame:
 PARSE_INVOICE_TIME_SQL = f"SELECT record_id, invoice_ts FROM {_TYPED_RAW}"
 
 
+def drop_undated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records whose date is a real time in the exact form."""
+    parsed = cleaning.parse_invoice_time(_typed_raw(spark, data_dir))
+    return as_report(cleaning.drop_undated_lines(parsed))
+
+
+DROP_UNDATED_LINES_SQL = f"""
+SELECT record_id, {_REPORTED_SALE.replace("invoice_date", "invoice_ts")}
+FROM {_TYPED_RAW} WHERE invoice_ts IS NOT NULL"""
+
+
 def line_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw record's exact amount, null where it has no quantity or usable price."""
     return as_report(cleaning.line_amount(_typed_raw(spark, data_dir)), "record_id", "total_amount")

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.cleaning import clean_sales
+from tillbook.operators.cleaning import clean_sales, with_declared_names
 from tillbook.operators.frames import spread
 from tillbook.plans.refresh import rebuild_clean_table
-from tillbook.schema import SALE_FIELDS, require_sale_fields
+from tillbook.schema import SALE_FIELDS
 from tillbook.scratch import scratch_folder
 from tillbook.sources.archive import unpack_files
 from tillbook.sources.store import Store
@@ -19,8 +19,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``raw_invoice_lines``: a ``record_id`` and the sale fields of every record ever loaded."""
-    raw = read_table(spark, data_dir, "raw_invoice_lines")
-    require_sale_fields(raw.columns)
+    raw = with_declared_names(read_table(spark, data_dir, "raw_invoice_lines"))
     # Copies of a line agree in these keys, so removing them needs no second shuffle.
     return spread(raw, "invoice_no", "description")
 

@@ -83,6 +83,11 @@ READ_SUMMARY_SECTION_SQL = f"""{WITH_MONTHS}
 SELECT x AS position, year, month, y::DOUBLE AS monthly_revenue FROM months"""
 
 
+def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's five charts as it loads them: parallel JSON arrays of labels and values."""
+    return dashboard.export_charts(_published(spark, data_dir)).read()
+
+
 def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the JSON series of the dashboard's five charts, and list their points."""
     store = _published(spark, data_dir)

@@ -52,6 +52,16 @@ RAW_SCHEMA = _struct(
     country=StringType(),
 )
 
+# What the loaders write. A row has one of the two provenance columns.
+LOADED_SCHEMA = StructType(
+    [
+        StructField("source_file", StringType()),
+        StructField("response_id", LongType()),
+        *RAW_SCHEMA,
+        StructField(EXTRA_FIELDS, StringType()),
+    ]
+)
+
 # Parquet files as senders deliver them. The first two columns may be absent.
 LANDING_SCHEMA = _struct(
     delivery_id=LongType(),

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -14,12 +15,14 @@ from tillbook.sources.files import Folder
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """This application's own folder below ``spark.checkpoint.dir``."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.split("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tillbook-"))
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if current and (not configured or urlsplit(configured).path in current):
+        return current
+    if not configured and context.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillbook-"))
     return context.getCheckpointDir()
 
 

@@ -22,7 +22,7 @@ _READ_BYTES = 2**16
 _ANSWER = pa.schema({"http_status": pa.int32(), "body": pa.binary(), "error": pa.string()})
 
 
-def read_body(response, deadline: float) -> bytes:
+def _read_body(response, deadline: float) -> bytes:
     """The whole body. A socket's timeout restarts with every byte, so the clock is checked too."""
     chunks = []
     while chunk := response.read1(_READ_BYTES):
@@ -36,13 +36,14 @@ def read_body(response, deadline: float) -> bytes:
     return body
 
 
-def _fetch(url: str | None, timeout: float, schemes: Collection[str]) -> dict:
+def fetch_one(url: str | None, timeout: float, schemes: Collection[str] = WEB_SCHEMES) -> dict:
+    """The ``http_status`` and ``body`` of one address, or the ``error`` that prevented them."""
     deadline = time.monotonic() + timeout
     try:
         if urllib.parse.urlsplit(url or "").scheme not in schemes:
             raise ValueError(f"the address must start with one of: {', '.join(schemes)}")
         with urllib.request.urlopen(url, timeout=timeout) as response:
-            return {"http_status": response.status or 200, "body": read_body(response, deadline)}
+            return {"http_status": response.status or 200, "body": _read_body(response, deadline)}
     except urllib.error.HTTPError as error:
         error.close()
         return {"http_status": error.code, "error": str(error)}
@@ -63,7 +64,7 @@ def fetch_answers(
     and holds no more bodies than that. Addresses come from data, so local files are reachable
     only if ``schemes`` allows them. Every action on the result asks again: write it once.
     """
-    fetch = partial(_fetch, timeout=timeout, schemes=schemes)
+    fetch = partial(fetch_one, timeout=timeout, schemes=schemes)
 
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(connections) as pool:

@@ -3,11 +3,11 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.schema import CLEAN_SCHEMA, RAW_SCHEMA
+from tillbook.schema import CLEAN_SCHEMA, LOADED_SCHEMA
 from tillbook.sources.summaries import SummaryStore
 from tillbook.sources.tables import Partitioning, Table
 
-BY_INVOICE_YEAR = Partitioning("invoice_year", lambda: F.year("invoice_ts"))
+BY_INVOICE_YEAR = Partitioning("invoice_year", lambda: F.year("invoice_ts"), sort_by=["invoice_ts"])
 
 
 class Store:
@@ -16,7 +16,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.raw = self.table("raw", schema=RAW_SCHEMA)
+        self.raw = self.table("raw", schema=LOADED_SCHEMA)
         self.clean = self.table("clean", schema=CLEAN_SCHEMA, partitioning=BY_INVOICE_YEAR)
         self.summaries = SummaryStore(spark, f"{root}/summaries")
 

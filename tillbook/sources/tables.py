@@ -50,10 +50,14 @@ class CommitLog:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How rows are laid out in folders: by an integer, derived on write, with few values."""
+    """How rows are laid out in folders: by an integer, derived on write, with few values.
+
+    Files are ordered by ``sort_by``, which lets readers skip the pages outside a range of it.
+    """
 
     name: str
     value: Callable[[], Column]
+    sort_by: Sequence[str] = ()
 
 
 def hash_buckets(keys: Sequence[str], buckets: int = 8) -> Partitioning:
@@ -155,18 +159,21 @@ class Table:
         return self.spark.read.load(paths, snapshot.format, schema, **self._options)
 
     def _write(self, frame: DataFrame) -> tuple[list[str], int]:
-        name = f"write={uuid.uuid4().hex}"
-        layout = {self.partitioning.name: self.partitioning.value()} if self.partitioning else {}
+        """Write to a new folder; return the folders that hold rows, and the number of rows."""
+        name, layout = f"write={uuid.uuid4().hex}", self.partitioning
+        path = f"{self.path}/{name}"
+        if layout:
+            frame = frame.withColumn(layout.name, layout.value())
 
         def save(rows: DataFrame) -> None:
-            writer = rows.write.partitionBy(*layout) if layout else rows.write
-            writer.save(f"{self.path}/{name}", self._format, **self._options)
-
-        _, written = measured(frame.withColumns(layout), save, rows=F.count("*"))
-        if not layout:
-            return [name] if written["rows"] else [], written["rows"]
-        partitions = Folder(self.spark, f"{self.path}/{name}").names()
-        return [f"{name}/{partition}" for partition in partitions], written["rows"]
+            if layout:
+                rows = rows.sortWithinPartitions(layout.name, *layout.sort_by)
+            rows.write.save(path, self._format, partitionBy=layout and layout.name, **self._options)
+
+        rows = measured(frame, save, rows=F.count("*"))[1]["rows"]
+        if layout:
+            return [f"{name}/{partition}" for partition in Folder(self.spark, path).names()], rows
+        return [name] if rows else [], rows
 
     def _commit(self, base: Snapshot, frame: DataFrame, folders: list[str], source: int) -> None:
         after = Snapshot(base.version + 1, folders, frame.schema.jsonValue(), self._format, source)

@@ -55,7 +55,7 @@ def current_segments(store: Store, rules: SegmentRules = SegmentRules()) -> Data
 
 
 def _by_month_of(time: str) -> Partitioning:
-    return Partitioning("sale_month", lambda: F.year(time) * 100 + F.month(time))
+    return Partitioning("sale_month", lambda: F.year(time) * 100 + F.month(time), sort_by=[time])
 
 
 def hourly_totals(store: Store) -> RunningTotals:
