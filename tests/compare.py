@@ -9,13 +9,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("raw_invoice_lines", "landing_lines", "invoice_revisions", "csv_exports", "feed_responses")
+from tests.samples import SCHEMAS
 
 
 def sql_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each input table in ``data_dir``."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
             connection.read_parquet(str(path)).create_view(name)

@@ -32,7 +32,12 @@ SCHEMAS = {
     "landing_lines": pa.schema({"delivery_id": pa.int64(), "arrived_at": _TIME, **_SALE}),
     "invoice_revisions": pa.schema({"revision_id": pa.int64(), "arrived_at": _TIME, **_SALE}),
     "csv_exports": pa.schema(
-        {"file_id": pa.int64(), "file_name": pa.string(), "arrived_at": _TIME, "content": pa.string()}
+        {
+            "file_id": pa.int64(),
+            "file_name": pa.string(),
+            "arrived_at": _TIME,
+            "content": pa.string(),
+        }
     ),
     "feed_responses": pa.schema(
         {
@@ -171,26 +176,29 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     days = [*range(150), *range(215, 760, 3), *[*range(700, 760)] * 4]
     history = _odd_lines(rng, range(500), days)
     fresh = _odd_lines(rng, range(480, 560), [20, 200, *range(755, 775)]) + history[:40]
+    seconds = [0, 0, 0.5, 30]
 
     def arrival(hours: int) -> datetime.datetime:
-        return START + datetime.timedelta(days=761, hours=hours, seconds=rng.choice([0, 0, 0.5, 30]))
+        return START + datetime.timedelta(days=761, hours=hours, seconds=rng.choice(seconds))
 
     revised = _odd_lines(rng, range(470, 520), days) + _odd_lines(rng, range(480, 530), days)
-    revised += [dict.fromkeys(line()) | {"invoice_no": str(number)} for number in range(460, 490, 3)]
+    revised += [dict.fromkeys(line()) | {"invoice_no": str(n)} for n in range(460, 490, 3)]
     columns = [*SOURCE_NAMES, "Till"]
     exports = [
         csv_text(
-            [fields | {"Till": rng.choice([None, "T1"])} for fields in history[start : start + 150]],
+            [sale | {"Till": rng.choice([None, "T1"])} for sale in history[start : start + 150]],
             rng.sample(columns, len(columns)) if start % 200 else columns[:-1],
         )
         for start in range(0, len(history), 100)
-    ] + ["", f"\ufeff{HEADER}\r\n", "InvoiceNo;Country\n1;X", f"{HEADER}\n1,2\n\n1,2,3,4,5,6,7,8,9\n"]
+    ]
+    exports += ["", f"\ufeff{HEADER}\r\n", "InvoiceNo;Country\n1;X"]
+    exports += [f"{HEADER}\n1,2\n\n1,2,3,4,5,6,7,8,9\n"]
     answers = [(200, feed_body(history[start : start + 300])) for start in range(100, 2000, 250)]
     answers += [(None, None), (500, feed_body(fresh)), (200, feed_body(fresh)[:-9]), (204, "")]
     return {
         "raw_invoice_lines": [{"record_id": n - 5, **fields} for n, fields in enumerate(history)],
         "landing_lines": [
-            {"delivery_id": (hour := rng.randrange(0, 300, 12)), "arrived_at": arrival(hour), **fields}
+            {"delivery_id": (n := rng.randrange(0, 300, 12)), "arrived_at": arrival(n), **fields}
             for fields in fresh
         ],
         "invoice_revisions": [
@@ -199,11 +207,11 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             if fields["invoice_no"] is not None
         ],
         "csv_exports": [
-            {"file_id": n - 2, "file_name": "../same.csv", "arrived_at": arrival(n), "content": text}
+            {"file_id": n - 2, "file_name": "../a.csv", "arrived_at": arrival(n), "content": text}
             for n, text in enumerate(exports)
         ],
         "feed_responses": [
-            {"response_id": n, "url": "", "fetched_at": arrival(n), "http_status": code, "body": body}
+            dict(response_id=n, url="", fetched_at=arrival(n), http_status=code, body=body)
             for n, (code, body) in enumerate(answers)
         ],
     }

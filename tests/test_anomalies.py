@@ -9,8 +9,8 @@ from tests.samples import at, line, sales_frame
 from tillbook.operators import anomalies
 
 
-def amounts(spark, values, **fields):
-    lines = [line(invoice_no=f"{n:04d}", unit_price=value, **fields) for n, value in enumerate(values)]
+def amounts(spark, values):
+    lines = [line(invoice_no=f"{n:04d}", unit_price=value) for n, value in enumerate(values)]
     return sales_frame(spark, lines).repartition(7)
 
 
@@ -79,7 +79,7 @@ def test_an_invoice_is_judged_by_strictly_earlier_ones_that_are_not_all_equal(sp
 
 def test_the_baseline_of_a_day_is_its_previous_28_days_with_sales(spark):
     def days(country, spike_day):
-        usual = [line(country=country, invoice_date=at(day), quantity=1 + day % 2) for day in range(7)]
+        usual = [line(country=country, invoice_date=at(n), quantity=1 + n % 2) for n in range(7)]
         return [*usual, line(country=country, invoice_date=at(spike_day), quantity=99)]
 
     found = anomalies.daily_revenue_anomalies(sales_frame(spark, days(None, 28) + days("late", 29)))

@@ -74,7 +74,8 @@ def test_a_basket_is_offered_only_what_it_lacks(spark):
 
 @pytest.mark.parametrize("wide_baskets", [1, 14])
 def test_partners_are_exact_with_bulk_and_tiled_baskets(spark, wide_baskets):
-    contents = random_baskets(4, 25, 60, [1, 2, 3]) + random_baskets(5, wide_baskets, 80, range(9, 50))
+    contents = random_baskets(4, 25, 60, [1, 2, 3])
+    contents += random_baskets(5, wide_baskets, 80, range(9, 50))
     counts = subset_counts(contents, [2])
     partners = {}
     for pair, count in counts.items():
@@ -102,7 +103,8 @@ def test_links_are_exact_with_bulk_and_tiled_baskets(spark):
         and shared * len(contents) >= 2 * counts[a,] * counts[b,]
     ]
     assert expected
-    assert_rows(pairs.affinity_links(sales_frame(spark, basket_lines(contents)), tile_size=4), expected)
+    sales = sales_frame(spark, basket_lines(contents))
+    assert_rows(pairs.affinity_links(sales, tile_size=4), expected)
 
 
 def test_baskets_with_billions_of_pairs_are_never_paired_out(spark):

@@ -65,7 +65,8 @@ def test_unseen_rows_match_nulls(spark, configure, skewed, limit):
 def test_positions_and_running_totals_carry_across_partitions(many_partitions, skewed):
     order = [F.desc(F.hash("id")), "id"]
     assert_rows(
-        with_position(skewed, order), skewed.select(F.row_number().over(Window.orderBy(*order)), "*")
+        with_position(skewed, order),
+        skewed.select(F.row_number().over(Window.orderBy(*order)), "*"),
     )
     running = F.sum("id").over(Window.partitionBy("key").orderBy(*order)) - F.col("id")
     assert_rows(

@@ -126,5 +126,8 @@ def test_a_line_is_new_only_in_its_first_delivery_and_delays_round_down(spark):
         (3, START, line(quantity=None)),
     ]
     rows = [{"delivery_id": n, "arrived_at": time, **fields} for n, time, fields in delivered]
-    audit = quality.delivery_audit(frame_of(spark, "landing_lines", rows), sales_frame(spark, [line()]))
-    assert_rows(audit, [(1, 2, 0, 1, 1, 5.0, -1), (2, 1, 0, 0, 1, 0.0, 1), (3, 1, 1, 0, 0, 0.0, None)])
+    landing = frame_of(spark, "landing_lines", rows)
+    assert_rows(
+        quality.delivery_audit(landing, sales_frame(spark, [line()])),
+        [(1, 2, 0, 1, 1, 5.0, -1), (2, 1, 0, 0, 1, 0.0, 1), (3, 1, 1, 0, 0, 0.0, None)],
+    )

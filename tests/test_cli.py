@@ -37,7 +37,8 @@ def test_refresh_then_stream_then_read_a_section(run, folder, tmp_path):
 def test_fetch_load_and_clean_step_by_step(run, store, folder):
     (folder / "lines.json").write_text(feed_body([line(), line()]))
     addresses = folder / "addresses.csv"
-    addresses.write_text(f"response_id,url\n1,{folder.as_uri()}/lines.json\n2,{folder.as_uri()}/gone\n")
+    site = folder.as_uri()
+    addresses.write_text(f"response_id,url\n1,{site}/lines.json\n2,{site}/gone\n")
     options = ["--format", "csv", "--option", "header=true", "--schemes", "file"]
     assert run("fetch-feed", addresses, *options) == success(addresses=2, failed=1)
     assert run("load-feed", f"{store.root}/answers", "--raw-format", "orc") == success(records=2)

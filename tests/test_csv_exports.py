@@ -49,7 +49,8 @@ def test_awkward_files_are_read_as_the_standard_library_reads_them(spark):
 
 
 def test_broken_quoting_and_repeated_names_do_not_stop_other_files(spark):
-    broken = [f'{HEADER}\n1,"never closed\n{RECORD}', f"{HEADER},Till,Till\n{RECORD},a,b", '"', '"a"b"']
+    broken = [f'{HEADER}\n1,"never closed\n{RECORD}', '"', '"a"b"']
+    broken += [f"{HEADER},Till,Till\n{RECORD},a,b"]
     loaded = accepted(parse_exports(documents(spark, [f"{HEADER}\n{RECORD}", *broken])))
     assert [row.quantity for row in loaded.collect() if row.file_id == 0] == [2]
 
@@ -104,7 +105,8 @@ def small_splits(spark, configure):
 def test_large_files_are_cut_only_between_records(spark, small_splits, folder, page_lines):
     rng = random.Random(3)
     pieces = ["a", '"', "\n", "\r\n", ",", '",\n"', "\n\n", "é"]
-    lines = [line(quantity=n, description="".join(rng.choices(pieces, k=n % 5))) for n in range(400)]
+    names = ["".join(rng.choices(pieces, k=n % 5)) for n in range(400)]
+    lines = [line(quantity=n, description=name) for n, name in enumerate(names)]
     contents = [
         "\ufeff\n\n" + csv_text(lines),
         csv_text(lines[:200], columns=SALE_FIELDS[::-1], lineterminator="\n").rstrip("\n"),
@@ -113,7 +115,7 @@ def test_large_files_are_cut_only_between_records(spark, small_splits, folder, p
     ]
     for number, content in enumerate(contents):
         (folder / f"{number}.csv").write_text(content, newline="")
-    parts = read_documents(spark, str(folder), page_lines)
+    parts = read_documents(spark, str(folder), page_lines=page_lines)
     assert parts.agg(F.max(F.length("content"))).first()[0] < len(contents[0]) / 5
     assert_rows(
         accepted(parse_exports(parts.select("content"))),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, sql_over
 from tests.samples import at, line, sales_frame
 from tillbook.models import clusters, invoice_scores, lapse, recommendations
+from tillbook.operators.cleaning import line_amount
 from tillbook.operators.customers import RFM_COLUMNS
 from tillbook.queries import estimates
 from tillbook.queries.customers import WITH_RFM
@@ -23,7 +24,8 @@ def exact(data_dir: str, sql: str) -> list[tuple]:
 
 
 def amounts_by(data_dir: str, key: str) -> dict:
-    return dict(exact(data_dir, f"{WITH_SALES} SELECT {key}, list(total_amount) FROM sales GROUP BY 1"))
+    sql = f"{WITH_SALES} SELECT {key}, list(total_amount) FROM sales GROUP BY 1"
+    return dict(exact(data_dir, sql))
 
 
 def assert_percentile(value: float, amounts: list, share: float, error: float):
@@ -44,8 +46,8 @@ def test_reach_estimates_are_close_at_every_grain(spark, any_dir):
     truth = exact(
         any_dir,
         f"""{WITH_SALES}
-        SELECT ['country_month', 'country', 'month', 'total'][grouping(country, label) + 1], country,
-            label, count(*), count(DISTINCT invoice_no), count(DISTINCT customer_id)
+        SELECT ['country_month', 'country', 'month', 'total'][grouping(country, label) + 1],
+            country, label, count(*), count(DISTINCT invoice_no), count(DISTINCT customer_id)
         FROM (SELECT *, strftime(invoice_ts, '%Y-%m') AS label FROM sales)
         GROUP BY CUBE (country, label)""",
     )
@@ -68,13 +70,13 @@ def test_percentiles_are_real_amounts_of_nearly_the_right_rank(spark, any_dir):
 def test_outliers_are_counted_exactly_against_the_returned_quartiles(spark, any_dir):
     truth = amounts_by(any_dir, "description")
     rows = estimates.approx_product_fences(spark, any_dir).collect()
-    assert {row.description: row.line_count for row in rows} == {k: len(v) for k, v in truth.items()}
+    assert_rows([row[:2] for row in rows], [(name, len(truth[name])) for name in truth])
     for row in rows:
         amounts = truth[row.description]
         q1 = assert_percentile(row.q1, amounts, 0.25, 0.01)
         q3 = assert_percentile(row.q3, amounts, 0.75, 0.01)
-        reach = 3 * (q3 - q1)
-        assert row.outlier_count == sum(not q1 - reach <= amount <= q3 + reach for amount in amounts)
+        low, high = q1 - 3 * (q3 - q1), q3 + 3 * (q3 - q1)
+        assert row.outlier_count == sum(not low <= amount <= high for amount in amounts)
 
 
 def test_clusters_are_tight_and_numbered_by_spend(spark, any_dir):
@@ -94,7 +96,8 @@ def test_clusters_are_tight_and_numbered_by_spend(spark, any_dir):
 @pytest.mark.parametrize("profiles", [1, 3, 4])
 def test_few_distinct_customers_give_one_cluster_each(spark, profiles):
     spends = [0] * 500 + [10**n for n in range(1, profiles)]
-    rfm = spark.createDataFrame([(n, 3, 1, spend) for n, spend in enumerate(spends)], list(RFM_COLUMNS))
+    rows = [(n, 3, 1, spend) for n, spend in enumerate(spends)]
+    rfm = spark.createDataFrame(rows, list(RFM_COLUMNS))
     found = clusters.rfm_clusters(rfm).select("cluster", "monetary").distinct()
     assert_rows(found, enumerate(sorted(set(spends)), 1))
 
@@ -150,7 +153,9 @@ def test_offers_are_new_varied_and_about_as_good_as_best_sellers(spark, data_dir
     baseline = [
         (customer, position, product)
         for customer in {customer for customer, _ in before}
-        for position, product in zip(range(1, 11), (p for p in popular if (customer, p) not in before))
+        for position, product in zip(
+            range(1, 11), (name for name in popular if (customer, name) not in before)
+        )
     ]
     offers = estimates.product_recommendations(spark, data_dir).collect()
     pairs = {(offer.customer_id, offer.description) for offer in offers}
@@ -163,7 +168,8 @@ def test_offers_are_new_varied_and_about_as_good_as_best_sellers(spark, data_dir
 
 def test_a_customer_who_has_nearly_everything_is_offered_the_rest(spark):
     lines = [line(customer_id=1, description=f"P{n}") for n in range(1500)]
-    lines += [line(customer_id=2, description="rare"), line(customer_id=1, description="rare", quantity=-1)]
+    lines += [line(customer_id=2, description="rare")]
+    lines += [line(customer_id=1, description="rare", quantity=-1)]
     lines += [line(customer_id=3, description="only returned", quantity=-1)]
     offers = recommendations.recommend(sales_frame(spark, lines))
     assert_rows(offers.groupBy("customer_id").count(), [(1, 1), (2, 10)])
@@ -187,7 +193,7 @@ def test_planted_faults_score_above_untouched_invoices_and_are_named(spark, data
             "quantity": F.col("quantity") * F.when(fault == "quantity", 500).otherwise(1),
         }
     )
-    damaged = materialize(damaged.withColumn("total_amount", F.col("quantity") * F.col("unit_price")))
+    damaged = materialize(line_amount(damaged))
     found = invoice_scores.score_invoices(damaged).withColumn("fault", fault).toPandas()
     planted = found[found.fault.notna()]
     assert area_under_curve(found.anomaly_score, found.fault.notna()) > 0.95

@@ -11,7 +11,10 @@ from tillbook.operators.revenue import month_index, monthly_revenue
 
 
 def monthly_lines(revenues: dict[str, int], **fields) -> list[dict]:
-    return [line(invoice_date=f"{month}-15 12:00", quantity=n, **fields) for month, n in revenues.items()]
+    return [
+        line(invoice_date=f"{month}-15 12:00", quantity=revenue, **fields)
+        for month, revenue in revenues.items()
+    ]
 
 
 def months(spark, revenues):
@@ -37,7 +40,8 @@ def test_the_fit_equals_linear_regression_in_mllib(spark):
     series = months(spark, {f"2023-{n:02d}": n * n % 17 for n in range(1, 13)})
     examples = VectorAssembler(inputCols=["time_index"], outputCol="features").transform(series)
     model = LinearRegression(labelCol="monthly_revenue").fit(examples)
-    assert_rows(forecast.revenue_trend_fit(series), [(model.coefficients[0], model.intercept, 12.0)])
+    expected = (model.coefficients[0], model.intercept, 12.0)
+    assert_rows(forecast.revenue_trend_fit(series), [expected])
 
 
 def test_later_months_never_affect_a_backtested_forecast(spark):

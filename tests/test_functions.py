@@ -54,7 +54,9 @@ def test_prices(either_mode):
     assert_maps(either_mode, parsing.parse_price, cases)
 
 
-NUMBER_LIKE = st.from_regex(r" ?[+-]?[0-9]{0,21}\.?[05]{0,7}([eE][+-]?[0-9]{0,2})? ?", fullmatch=True)
+NUMBER_LIKE = st.from_regex(
+    r" ?[+-]?[0-9]{0,21}\.?[05]{0,7}([eE][+-]?[0-9]{0,2})? ?", fullmatch=True
+)
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)

@@ -1,7 +1,5 @@
 """Appends, upserts and revisions: repeatable, in any order, and sparing with rewrites."""
 
-import itertools
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,8 +44,9 @@ def test_totals_catch_up_on_lines_that_a_stopped_run_left_behind(spark, stocked)
         increments.append_unseen(sales_frame(spark, [fields]), stocked.clean)
     totals.catch_up()
     assert_rows(totals.read(), customer_totals(stocked.clean.read()))
+    changes = increments.customer_changes(totals, 1)
     assert_rows(
-        increments.customer_changes(totals, 1).select("customer_id", F.year("last_purchase"), "status"),
+        changes.select("customer_id", F.year("last_purchase"), "status"),
         [(1, 2023, "unchanged"), (2, 2024, "updated"), (3, 2023, "inserted")],
     )
 
@@ -68,7 +67,7 @@ def test_an_absent_extra_column_equals_a_null_one(spark, stocked):
     assert stocked.clean.read().agg(F.count("*"), F.count("extra_fields")).first() == (4, 1)
 
 
-@pytest.mark.parametrize("order", list(itertools.permutations([0, 1])), ids=["in order", "reversed"])
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)], ids=["in order", "reversed"])
 def test_an_older_revision_never_undoes_a_newer_one(spark, stocked, order):
     older = revision(spark, 1, line(quantity=2), line(invoice_no="2"), line(invoice_no="3"))
     newer = revision(spark, 2, *[line(quantity=3, invoice_date=at(800))] * 2, {"invoice_no": "2"})

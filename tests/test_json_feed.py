@@ -81,7 +81,12 @@ def test_bad_answers_are_quarantined_and_never_wipe_the_table(spark, store):
     assert_rows(store.raw.read().select(*SALE_FIELDS), [line()])
     assert_rows(
         quarantine.read(),
-        [(0, "empty", "[]"), (1, "malformed", "[{"), (2, "http_error", "busy"), (3, "no_answer", None)],
+        [
+            (0, "empty", "[]"),
+            (1, "malformed", "[{"),
+            (2, "http_error", "busy"),
+            (3, "no_answer", None),
+        ],
     )
 
 

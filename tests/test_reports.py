@@ -11,7 +11,8 @@ from tillbook.operators import customers, lifecycle, products, revenue
 
 def test_products_rank_by_revenue_then_name_with_the_unnamed_last(spark):
     lines = [line(description=name, quantity=2) for name in (None, "b", "B", "")]
-    lines += [line(description="many", quantity=9, unit_price=0.1), line(description="z", quantity=3)]
+    lines.append(line(description="many", quantity=9, unit_price=0.1))
+    lines.append(line(description="z", quantity=3))
     best = products.top_products(sales_frame(spark, lines), 5).orderBy("position")
     assert [row.description for row in best.collect()] == ["z", "", "B", "b", None]
 
@@ -82,5 +83,8 @@ def test_a_silent_customer_is_counted_in_every_month_until_they_return(spark):
     changes_risk = (F.col("from_segment") == "At Risk") != (F.col("to_segment") == "At Risk")
     assert_rows(
         moves.where(changes_risk),
-        [("2023-08", "Potential Loyalists", "At Risk", 1), ("2024-03", "At Risk", "Potential Loyalists", 1)],
+        [
+            ("2023-08", "Potential Loyalists", "At Risk", 1),
+            ("2024-03", "At Risk", "Potential Loyalists", 1),
+        ],
     )

@@ -30,8 +30,9 @@ def test_a_failed_write_changes_nothing_and_open_frames_stay_valid(spark, store)
     table = store.table("numbers")
     table.replace(spark.range(3))
     opened = table.read()
+    fails_last = F.when(F.col("id") < 8, 1).otherwise(F.raise_error("lost"))
     with pytest.raises(Exception, match="lost"):
-        table.replace(spark.range(9).select(F.when(F.col("id") < 8, 1).otherwise(F.raise_error("lost"))))
+        table.replace(spark.range(9).select(fails_last.alias("id")))
     assert table.version == 1 and table.read().count() == 3
     table.replace(spark.range(5))
     assert (opened.count(), table.read().count(), table.read(version=1).count()) == (3, 5, 3)

@@ -36,11 +36,12 @@ def split_fields(record: Column) -> Column:
     """The fields of a record with their quoting undone."""
 
     def unquoted(field: Column) -> Column:
-        inner = F.regexp_replace(field, r'\A"|"\z', "")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(written, unquoted)).otherwise(F.split(record, ","))
+    has_quotes = record.contains('"')
+    return F.when(has_quotes, F.transform(written, unquoted)).otherwise(F.split(record, ","))
 
 
 def ends_inside_quotes(lines: Column, starts_inside: bool) -> Column:

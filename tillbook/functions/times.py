@@ -16,6 +16,14 @@ def date_literal(day: datetime.date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
+def year_and_month() -> list[Column]:
+    """The ``year`` and the ``month``, 1 to 12, of a clean line."""
+    return [
+        F.year("invoice_ts").cast("bigint").alias("year"),
+        F.month("invoice_ts").cast("bigint").alias("month"),
+    ]
+
+
 def month_number(time: Column | str = "invoice_ts") -> Column:
     """The number of calendar months from the start of year 0 to ``time``."""
     return F.year(time) * 12 + F.month(time) - 1
@@ -34,3 +42,8 @@ def month_of_year(number: Column) -> Column:
 def epoch_seconds(time: Column) -> Column:
     """Whole seconds from the start of 1970 to a time without a zone."""
     return (time - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint")
+
+
+def utc_instant(time: Column) -> Column:
+    """A sale time as the instant that it names in UTC, whatever the session's zone."""
+    return F.timestamp_seconds(epoch_seconds(time))

@@ -10,7 +10,7 @@ such as a large value on very few lines.
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import with_computed
@@ -111,7 +111,7 @@ def _invoices(sales: DataFrame) -> DataFrame:
 
 
 def invoice_signals(sales: DataFrame) -> DataFrame:
-    """One row per invoice with all ``SIGNALS``. Its customer and time are those of its first line."""
+    """One row per invoice with all ``SIGNALS``; its first line gives its customer and time."""
     invoices = materialize(_invoices(sales)).withColumn("hour", F.hour("invoice_ts"))
     habits = invoices.groupBy("customer_id").agg(
         F.sum("value").alias("all_values"), (F.count("*") - 1).alias("others")

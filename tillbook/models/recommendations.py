@@ -28,7 +28,7 @@ _RANKS_PER_ROW = 1024
 
 
 def purchases(sales: DataFrame) -> DataFrame:
-    """The distinct ``(customer_id, description)`` of lines with a product and a positive quantity."""
+    """Who bought what: distinct ``(customer_id, description)`` with a positive quantity."""
     bought = sales.where(F.col("description").isNotNull() & (F.col("quantity") > 0))
     return bought.select("customer_id", "description").distinct()
 
@@ -84,8 +84,14 @@ def recommend(sales: DataFrame, n: int = 10, max_clusters: int = 48, seed: int =
         _taste_clusters(profiles, clusters, seed).select("customer_id", "cluster", "products")
     )
     bought = members.join_to(bought, ["customer_id"])
-    rankings = Lookup(_cluster_rankings(bought, clusters, size["customers"]))
-    taken = rankings.join_to(bought, ["cluster", "description"]).select("customer_id", "rank")
+    depths = members.table.groupBy("cluster").agg((F.max("products") + n).alias("depth"))
+    rankings = Lookup(
+        _cluster_rankings(bought, clusters, size["customers"])
+        .join(F.broadcast(depths), "cluster")
+        .where(F.col("rank") <= F.col("depth"))
+    )
+    taken = rankings.join_to(bought, ["cluster", "description"])
+    taken = taken.where(F.col("rank") <= F.col("products") + n).select("customer_id", "rank")
     free = _leading_ranks(members.table, n).join(taken, ["customer_id", "rank"], "left_anti")
     offers = top_n_per_group(free, ["customer_id"], ["rank"], n)
     return rankings.join_to(offers, ["cluster", "rank"]).select(

@@ -4,11 +4,11 @@ import math
 from dataclasses import dataclass
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import ratio
-from tillbook.functions.times import month_number, sale_date
 from tillbook.functions.statistics import (
     Z_TOLERANCE,
     exact_mean,
@@ -16,6 +16,7 @@ from tillbook.functions.statistics import (
     sample_deviation,
     z_score,
 )
+from tillbook.functions.times import month_number, sale_date
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import chunked_totals_before, top_n
 from tillbook.schema import CLEAN_FIELDS
@@ -23,6 +24,16 @@ from tillbook.scratch import materialize, measured
 
 DEVIATIONS = 3.0
 
+_TRIMMING_REPORT = pa.schema(
+    {
+        "round_no": pa.int64(),
+        "line_count": pa.int64(),
+        "mean_amount": pa.float64(),
+        "stddev_amount": pa.float64(),
+        "removed_count": pa.int64(),
+    }
+)
+
 
 @dataclass(frozen=True)
 class AmountNorm:
@@ -204,8 +215,5 @@ def iterated_anomaly_bounds(sales: DataFrame, deviations: float = DEVIATIONS) ->
         if left == count:
             break
         count, norm = left, next_norm
-    return sales.sparkSession.createDataFrame(
-        report,
-        "round_no bigint, line_count bigint, mean_amount double, stddev_amount double, "
-        "removed_count bigint",
-    )
+    rows = [dict(zip(_TRIMMING_REPORT.names, figures)) for figures in report]
+    return sales.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _TRIMMING_REPORT))

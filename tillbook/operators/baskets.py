@@ -1,16 +1,17 @@
 """Baskets and the sets of products that are frequent in them.
 
 A basket is the distinct descriptions of one invoice. Quantities play no part, and an invoice
-with no description at all is an empty basket that still counts.
+with no description at all is an empty basket that still counts. Repeated lines change no basket,
+so usable lines will do as input, which saves the shuffle that removes repeats.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import exact
-from tillbook.operators.frames import union_all
+from tillbook.operators.frames import union_all, with_computed
 from tillbook.operators.joins import Lookup, lookup
 from tillbook.scratch import materialize
 
@@ -20,9 +21,9 @@ MIN_SUPPORT = 0.05
 _SHORT_TAIL = 7
 
 
-def basket_items(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def basket_items(sales: DataFrame) -> DataFrame:
     """One row per basket and ``item``. Null items stay, so that empty baskets are not lost."""
-    return sales.select(*by, "invoice_no", F.col("description").alias("item")).distinct()
+    return sales.select("invoice_no", F.col("description").alias("item")).distinct()
 
 
 def invoice_baskets(sales: DataFrame) -> DataFrame:
@@ -35,30 +36,28 @@ def invoice_baskets(sales: DataFrame) -> DataFrame:
     )
 
 
-def _frequent_items(
-    members: DataFrame, min_support: float, min_baskets: int, by: Sequence[str]
+def _candidate_items(
+    sales: DataFrame, min_support: float, min_baskets: int, by: Sequence[str]
 ) -> Lookup:
-    """The frequent items of each group, each with an ``id`` of its own, rarest first."""
-    items = members.where(F.col("item").isNotNull()).groupBy(*by, "item").count()
-    totals = members.groupBy(*by).agg(F.count_distinct("invoice_no").alias("baskets"))
+    """The products of each group with enough lines to be frequent, numbered rarest first.
+
+    A product is in no more baskets than it has lines, and lines are counted before the shuffle.
+    """
+    items = sales.dropna(subset="description").groupBy(*by, "description").count()
+    totals = sales.groupBy(*by).agg(F.count_distinct("invoice_no").alias("baskets"))
     items = lookup(items, totals, by) if by else items.withColumn("baskets", totals.scalar())
     needed = F.greatest(F.ceil(F.col("baskets") * exact(min_support)), F.lit(min_baskets))
     return Lookup(
-        items.withColumnRenamed("count", "item_freq")
-        .withColumn("needed", needed.cast("bigint"))
-        .where(F.col("item_freq") >= F.col("needed"))
-        .orderBy("item_freq", "item")
+        items.withColumn("needed", needed.cast("bigint"))
+        .where(F.col("count") >= F.col("needed"))
+        .orderBy("count", "description")
         .withColumn("id", F.monotonically_increasing_id())
     )
 
 
 def _folded(projections: DataFrame) -> DataFrame:
-    """Merge equal projections into one weighted row, and drop those that cannot grow by two."""
-    return (
-        projections.where(F.size("tail") >= 2)
-        .groupBy("prefix", "tail", "needed")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    """Merge equal projections into one weighted row."""
+    return projections.groupBy("prefix", "tail", "needed").agg(F.sum("weight").alias("weight"))
 
 
 def _advanced(projections: DataFrame) -> DataFrame:
@@ -89,31 +88,35 @@ def _all_larger_sets(projections: DataFrame) -> DataFrame:
     """The frequent sets made of a prefix and two or more items of its short tail."""
     subsets = F.sequence(F.lit(3), F.pow(F.lit(2), F.size("tail")).cast("int") - 1)
     chosen = F.filter("tail", lambda _, index: F.getbit("subset", index) == 1)
-    candidates = projections.withColumn("subset", F.explode(subsets)).where(F.bit_count("subset") > 1)
-    return _counted(candidates.withColumn("ids", F.concat("prefix", chosen)), "ids")
+    candidates = (
+        projections.withColumn("subset", F.explode(subsets))
+        .where(F.bit_count("subset") > 1)
+        .withColumn("ids", F.concat("prefix", chosen))
+    )
+    return _counted(candidates, "ids")
 
 
-def _grow(projections: DataFrame, pairs_only: bool) -> list[DataFrame]:
-    """Frames of ``(ids, freq)`` that together hold every frequent set of two or more items."""
-    found = []
+def _grow(baskets: DataFrame, pairs_only: bool) -> Iterator[DataFrame]:
+    """Frames of ``(ids, freq)`` that together hold every frequent set."""
+    projections = materialize(_folded(baskets))
+    singles = _counted(projections.withColumn("id", F.explode("tail")), "id")
+    yield singles.select(F.array("id").alias("ids"), "freq")
     while True:
-        projections = _advanced(projections if pairs_only else materialize(projections))
+        projections = _advanced(projections)
         extensions = _extensions(projections)
-        found.append(
-            extensions.table.select("prefix", F.inline("extensions")).select(
-                F.array_append("prefix", F.col("id")).alias("ids"), "freq"
-            )
+        yield extensions.table.select("prefix", F.inline("extensions")).select(
+            F.array_append("prefix", F.col("id")).alias("ids"), "freq"
         )
         if pairs_only or extensions.metrics["longest"] < 2:
-            return found
+            return
+        can_grow_twice = F.size("tail") >= 2
         still_frequent = F.sort_array(F.array_intersect("tail", F.col("extensions.id")))
-        projections = _folded(
-            extensions.join_to(projections.where(F.size("tail") >= 2), ["prefix"]).withColumn(
-                "tail", still_frequent
-            )
-        )
+        matched = extensions.join_to(projections.where(can_grow_twice), ["prefix"])
+        projections = _folded(with_computed(matched, tail=still_frequent).where(can_grow_twice))
         if extensions.metrics["longest"] <= _SHORT_TAIL:
-            return [*found, _all_larger_sets(projections)]
+            yield _all_larger_sets(projections)
+            return
+        projections = materialize(projections)
 
 
 def frequent_itemsets(
@@ -125,34 +128,30 @@ def frequent_itemsets(
 ) -> DataFrame:
     """Every set of products held by ``min_support`` of the baskets, and at least ``min_baskets``.
 
-    Returns the sorted ``items``, their exact ``freq``, each item's own count in ``item_freqs``
-    and the number of ``baskets``. With ``by``, all groups are mined at once, each against its
-    own baskets. ``pairs_only`` stops at sets of two.
+    Returns the sorted ``items``, their exact ``freq`` and the number of ``baskets``. With ``by``,
+    all groups are mined at once, each against its own baskets. ``pairs_only`` stops at pairs.
 
     This is pattern growth with aggregations in place of in-memory trees, so no task holds all
-    the baskets of a popular product. A basket is cut down to its frequent items, which number
-    at most the mean basket size over ``min_support`` however large the invoice. It is then
-    projected onto each frequent ``prefix`` that it holds, keeping as ``tail`` only the items
-    that can still extend that prefix.
+    the baskets of a popular product. A basket is first cut down to the candidate items, which
+    number at most the mean lines per invoice over ``min_support`` however large the invoice. It
+    is then projected onto each frequent ``prefix`` that it holds, keeping as ``tail`` only the
+    items that can still extend that prefix.
     """
     if not 0 < min_support <= 1:
         raise ValueError("min_support must be above 0 and at most 1")
-    members = materialize(basket_items(sales, by))
-    items = _frequent_items(members, min_support, min_baskets, by)
+    items = _candidate_items(sales, min_support, min_baskets, by)
     baskets = (
-        items.join_to(members, [*by, "item"])
+        items.join_to(sales.select(*by, "invoice_no", "description"), [*by, "description"])
         .groupBy(*by, "invoice_no", "needed")
-        .agg(F.sort_array(F.collect_list("id")).alias("tail"))
+        .agg(F.sort_array(F.collect_set("id")).alias("tail"))
         .withColumns({"prefix": F.array().cast("array<bigint>"), "weight": F.lit(1)})
     )
-    singles = items.table.select(F.array("id").alias("ids"), F.col("item_freq").alias("freq"))
-    sets = union_all([singles, *_grow(_folded(baskets), pairs_only)])
-    by_name = F.sort_array(F.collect_list(F.struct("item", "item_freq")))
+    sets = union_all(_grow(baskets, pairs_only))
     return (
         items.join_to(sets.withColumn("id", F.explode("ids")), ["id"])
         .groupBy(*by, "ids", "freq", "baskets")
-        .agg(by_name["item"].alias("items"), by_name["item_freq"].alias("item_freqs"))
-        .select(*by, "items", "freq", "item_freqs", "baskets")
+        .agg(F.sort_array(F.collect_list("description")).alias("items"))
+        .select(*by, "items", "freq", "baskets")
     )
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.labels import forecast_label, month_label, month_number_label
 from tillbook.functions.money import ratio
+from tillbook.functions.statistics import exact_mean, line_at, snap_to_zero, trend_line
 from tillbook.functions.times import month_number, month_of_year
-from tillbook.functions.statistics import line_at, snap_to_zero, trend_line
 from tillbook.operators.frames import union_all
 from tillbook.operators.joins import join_on
 from tillbook.scratch import materialize
@@ -163,7 +163,7 @@ def seasonal_country_forecasts(sales: DataFrame, horizon: int = HORIZON) -> Data
     )
     seasons = (
         points.groupBy("country", "season")
-        .agg(F.avg("x").alias("x"), F.avg(F.col("y").cast("double")).alias("y"), F.count("*").alias("n"))
+        .agg(F.avg("x").alias("x"), exact_mean(F.col("y")).alias("y"), F.count("*").alias("n"))
         .where(F.col("n") >= 2)
     )
     target = F.col("last_month_no") + F.col("step")

@@ -7,6 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, StructField, TimestampNTZType
 
+from tillbook.functions.times import utc_instant
+
+_FEW_SPLITS = 4
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that one lacks is null there."""
@@ -14,12 +18,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Share a scan out over all cores if it has too few splits to occupy half of them.
+    """Share a scan of only a few splits out over all cores.
 
-    Only a small input is shuffled, so a hot key does no harm. Any other is returned as it is.
+    Only such a small input is shuffled, so a hot key does no harm. Any other is returned as it is.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if 2 * frame.rdd.getNumPartitions() > cores:
+    if frame.rdd.getNumPartitions() > min(_FEW_SPLITS, cores // 2):
         return frame
     return frame.repartition(cores, *keys)
 
@@ -43,8 +47,7 @@ def _report_column(field: StructField) -> Column:
     elif isinstance(field.dataType, IntegerType):
         column = column.cast("bigint")
     elif isinstance(field.dataType, TimestampNTZType):
-        parts = (part(column) for part in (F.year, F.month, F.day, F.hour, F.minute, F.second))
-        column = F.make_timestamp(*parts, timezone=F.lit("UTC"))
+        column = utc_instant(column)
     return column.alias(field.name)
 
 

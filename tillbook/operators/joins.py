@@ -15,7 +15,9 @@ _BYTES_PER_VALUE = 16
 _SALTED_KEYS = 1000
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on same-named ``keys``, a null matching a null, and keep the left side's keys."""
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
@@ -88,15 +90,20 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     return join_on(scattered, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def unseen_rows(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+def unseen_rows(
+    rows: DataFrame, known: DataFrame, keys: Sequence[str], row_count: int | None = None
+) -> DataFrame:
     """The ``rows`` that match no row of ``known``, a far larger table, in all ``keys``.
 
     While the hashes of ``rows`` are few enough to broadcast, ``known`` is only scanned and
-    just its likely matches are shuffled. The values themselves always decide.
+    just its likely matches are shuffled. The values themselves always decide. Pass
+    ``row_count`` if the rows are already materialized and counted.
     """
+    if row_count is None:
+        rows, size = measured(rows, rows=F.count("*"))
+        row_count = size["rows"]
     fingerprint = F.xxhash64(*keys).alias("_fingerprint")
-    fingerprints = Lookup(rows.select(fingerprint))
     known = known.select(*keys, fingerprint)
-    if fingerprints.is_small:
-        known = known.join(F.broadcast(fingerprints.table), "_fingerprint", "left_semi")
+    if row_count * _BYTES_PER_VALUE <= setting(rows.sparkSession, "broadcastBytes"):
+        known = known.join(F.broadcast(rows.select(fingerprint)), "_fingerprint", "left_semi")
     return join_on(rows, known.select(*keys).distinct(), keys, "left_anti")

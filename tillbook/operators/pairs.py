@@ -19,7 +19,7 @@ from tillbook.operators.ranking import top_n, top_n_per_group
 from tillbook.scratch import materialize, measured
 
 TILE_SIZE = 128
-_BULK_BITS = 10
+_BULK_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -76,18 +76,20 @@ def _pair_counts(members: DataFrame) -> DataFrame:
     The count covers all baskets, the bulk ones included.
     """
     own, other = F.pmod(F.xxhash64("code"), F.col("tiles")), F.col("other_tile")
+    low, high = F.least(own, other).alias("low"), F.greatest(own, other).alias("high")
     blocks = (
         members.withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .groupBy("invoice_no", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
+        .groupBy("invoice_no", low, high)
         .agg(
             F.collect_list(F.when(own <= other, F.col("code"))).alias("low_codes"),
             F.collect_list(F.when(own > other, F.col("code"))).alias("high_codes"),
         )
     )
     one_tile = F.col("low") == F.col("high")
+    opposite = F.when(one_tile, F.col("low_codes")).otherwise(F.col("high_codes"))
     return (
         blocks.withColumn("x", F.explode("low_codes"))
-        .withColumn("y", F.explode(F.when(one_tile, F.col("low_codes")).otherwise(F.col("high_codes"))))
+        .withColumn("y", F.explode(opposite))
         .where(~one_tile | (F.col("x") < F.col("y")))
         .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .count()

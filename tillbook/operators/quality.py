@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import priced, sum_or_zero
-from tillbook.functions.times import month_number
 from tillbook.functions.parsing import parse_sale_time
+from tillbook.functions.times import month_number
 from tillbook.operators.cleaning import conform, is_complete, usable_lines
 from tillbook.operators.frames import union_all, with_computed
 from tillbook.operators.joins import lookup, unseen_rows
 from tillbook.schema import LINE_FIELDS, PROVENANCE_FIELDS, REQUIRED_FIELDS
-from tillbook.scratch import materialize
 
 
 def _identity(lines: DataFrame) -> list[str]:
@@ -64,10 +63,10 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
         "complete": F.when(F.col("complete"), 1),
         "dated": F.when(F.col("complete") & F.col("dated"), 1),
     }
-    stages = list(rows_left)
+    stages, weights = list(rows_left), rows_left.values()
     totals = judged.agg(
-        F.array(*(sum_or_zero(rows) for rows in rows_left.values())).alias("rows"),
-        F.array(*(sum_or_zero(rows * F.col("amount")) for rows in rows_left.values())).alias("sums"),
+        F.array(*(sum_or_zero(rows) for rows in weights)).alias("rows"),
+        F.array(*(sum_or_zero(rows * F.col("amount")) for rows in weights)).alias("sums"),
     )
     index = F.col("index")
     row_count = F.col("rows")[index]
@@ -114,7 +113,7 @@ def delivery_audit(landing: DataFrame, history: DataFrame) -> DataFrame:
     usable = usable_lines(landing)
     waited = (F.col("arrived_at") - F.col("invoice_ts")).cast("decimal(24,6)")
     first_seen = usable.groupBy(*LINE_FIELDS).agg(F.min("delivery_id").alias("delivery_id"))
-    new_lines = unseen_rows(materialize(first_seen), history, LINE_FIELDS)
+    new_lines = unseen_rows(first_seen, history, LINE_FIELDS)
     facts = union_all(
         [
             landing.select("delivery_id", F.lit(True).alias("delivered")),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.labels import month_number_label
 from tillbook.functions.money import growth_pct, round_money, sum_or_zero
-from tillbook.functions.times import month_number
+from tillbook.functions.times import month_number, year_and_month
 from tillbook.operators.ranking import with_position
 
 ROLLUP_GRAINS = {
@@ -20,13 +20,6 @@ ROLLUP_GRAINS = {
 }
 
 
-def _year_and_month() -> list[Column]:
-    return [
-        F.year("invoice_ts").cast("bigint").alias("year"),
-        F.month("invoice_ts").cast("bigint").alias("month"),
-    ]
-
-
 def at_grains(frame: DataFrame, grains: dict[str, Sequence[str]], *measures: Column) -> DataFrame:
     """Aggregate at several levels in one pass; ``grain`` names the level of each row.
 
@@ -56,7 +49,7 @@ def latest_invoice_time(sales: DataFrame) -> DataFrame:
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Revenue per calendar month; a month without lines has no row."""
-    return sales.groupBy(*_year_and_month()).agg(F.sum("total_amount").alias("monthly_revenue"))
+    return sales.groupBy(*year_and_month()).agg(F.sum("total_amount").alias("monthly_revenue"))
 
 
 def month_index(months: DataFrame) -> DataFrame:
@@ -142,7 +135,7 @@ def monthly_kpis(sales: DataFrame) -> DataFrame:
 def revenue_rollup(sales: DataFrame) -> DataFrame:
     """Revenue, units and exact counts of invoices and customers at each of ``ROLLUP_GRAINS``."""
     # Grouping sets copy every row once per level, so lines are folded into invoices first.
-    invoices = sales.groupBy("country", *_year_and_month(), "invoice_no", "customer_id").agg(
+    invoices = sales.groupBy("country", *year_and_month(), "invoice_no", "customer_id").agg(
         F.sum("total_amount").alias("revenue"), F.sum("quantity").alias("units")
     )
     return at_grains(

@@ -41,16 +41,20 @@ def association_rules(
 ) -> DataFrame:
     """All rules from a sorted ``antecedent`` of any size to one ``consequent``; bounds included."""
     itemsets = materialize(frequent_itemsets(sales, min_support, min_baskets, by))
-    each_item = F.inline(F.arrays_zip("items", "item_freqs")).alias("consequent", "consequent_freq")
+    size = F.size("items")
     candidates = (
-        itemsets.where(F.size("items") > 1)
-        .select("*", each_item)
+        itemsets.where(size > 1)
+        .withColumn("consequent", F.explode("items"))
         .withColumn("antecedent", F.array_remove("items", F.col("consequent")))
     )
     antecedents = itemsets.select(
         *by, F.col("items").alias("antecedent"), F.col("freq").alias("antecedent_freq")
     )
-    rules = confident_rules(join_on(candidates, antecedents, [*by, "antecedent"]), min_confidence)
+    consequents = itemsets.where(size == 1).select(
+        *by, F.get("items", 0).alias("consequent"), F.col("freq").alias("consequent_freq")
+    )
+    candidates = join_on(candidates, antecedents, [*by, "antecedent"])
+    rules = confident_rules(join_on(candidates, consequents, [*by, "consequent"]), min_confidence)
     return rules.select(*by, "antecedent", "consequent", *RULE_MEASURES, "freq", "antecedent_freq")
 
 
@@ -80,9 +84,9 @@ def _matches(sales: DataFrame, rules: Lookup) -> DataFrame:
         F.explode(F.array_append("antecedent", F.col("consequent"))).alias("description")
     )
     baskets = (
-        lookup(sales.select("invoice_no", "description").distinct(), named.distinct(), ["description"])
+        lookup(sales.select("invoice_no", "description"), named.distinct(), ["description"])
         .groupBy("invoice_no")
-        .agg(F.sort_array(F.collect_list("description")).alias("items"))
+        .agg(F.sort_array(F.collect_set("description")).alias("items"))
         .withColumn("first_item", F.explode("items"))
     )
     by_first_item = ["*", F.get("antecedent", 0).alias("first_item")]
@@ -105,11 +109,10 @@ def cross_sell_suggestions(sales: DataFrame, rules: DataFrame) -> DataFrame:
 
 def rule_holdout_check(rules: DataFrame, history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """How each rule fares on the invoices of ``arrivals`` that ``history`` does not have."""
-    arrived = materialize(arrivals.select("invoice_no", "description").distinct())
-    known = history.select("invoice_no").distinct()
+    arrived = arrivals.select("invoice_no", "description").distinct()
     mined = Lookup(rules.select("antecedent", "consequent", "confidence"))
     counts = (
-        _matches(unseen_rows(arrived, known, ["invoice_no"]), mined)
+        _matches(unseen_rows(arrived, history, ["invoice_no"]), mined)
         .groupBy("antecedent", "consequent")
         .agg(F.count("*").alias("antecedent_baskets"), F.count_if("hit").alias("hit_baskets"))
     )

@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.times import year_and_month
 from tillbook.operators.customers import customer_totals
 from tillbook.operators.frames import union_all
 from tillbook.operators.joins import join_on, unseen_rows
@@ -32,6 +33,7 @@ def unseen_lines(lines: DataFrame, table: Table) -> DataFrame:
         return lines
     lines, span = measured(
         lines,
+        rows=F.count("*"),
         partitions=table.partitions_of_rows(),
         first=F.min("invoice_ts").cast("string"),
         last=F.max("invoice_ts").cast("string"),
@@ -40,7 +42,7 @@ def unseen_lines(lines: DataFrame, table: Table) -> DataFrame:
     stored = table.read(span["partitions"]).where(F.col("invoice_ts").between(first, last))
     lines, stored = union_all([stored.limit(0), lines]), union_all([stored, lines.limit(0)])
     identity = [name for name in lines.columns if name not in _DERIVED_FIELDS]
-    return unseen_rows(lines, stored, identity)
+    return unseen_rows(lines, stored, identity, span["rows"])
 
 
 def append_unseen(lines: DataFrame, table: Table) -> int:
@@ -64,7 +66,9 @@ class RunningTotals:
 
     def read(self) -> DataFrame:
         """The stored totals; no rows before the first ``catch_up``."""
-        return self.table.read() if self.table.version else self.summarize(self.lines.read(version=0))
+        if not self.table.version:
+            return self.summarize(self.lines.read(version=0))
+        return self.table.read()
 
     def catch_up(self) -> None:
         """Upsert the rows that new lines change, rewriting only their partitions.
@@ -113,7 +117,7 @@ def stored_monthly_totals(store: Store) -> RunningTotals:
     """Each calendar month's revenue and lines."""
 
     def summarize(sales: DataFrame) -> DataFrame:
-        months = sales.groupBy(F.year("invoice_ts").alias("year"), F.month("invoice_ts").alias("month"))
+        months = sales.groupBy(*year_and_month())
         return months.agg(F.sum("total_amount").alias("revenue"), F.count("*").alias("line_count"))
 
     by_year = Partitioning("invoice_year", lambda: F.col("year"))

@@ -8,28 +8,34 @@ from pyspark.sql import functions as F
 from tillbook.operators.cleaning import line_amount, usable_lines
 from tillbook.operators.frames import union_all
 from tillbook.schema import CLEAN_FIELDS, LINE_FIELDS, SALE_FIELDS
-from tillbook.scratch import materialize
+from tillbook.scratch import materialize, measured
 from tillbook.sources.csv_exports import parse_exports
 from tillbook.sources.csv_files import read_documents
 from tillbook.sources.fetch import WEB_SCHEMES, fetch_answers
 from tillbook.sources.json_feed import parse_answers
 from tillbook.sources.tables import Table
 
+_LEAST_ROWS_PER_FILE = 50_000
+
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The raw lines among the rows that a source parsed."""
     return parsed.where(F.col("reason").isNull()).drop("reason", "rejected_text")
 
 
-def set_aside(parsed: DataFrame, origin: str) -> DataFrame:
-    """What a source could not load: its ``origin`` column, the reason and the text."""
-    return parsed.where(F.col("reason").isNotNull()).select(origin, "reason", "rejected_text")
+def sort_out(parsed: DataFrame, origin: str) -> tuple[DataFrame, DataFrame]:
+    """Parse once; return the raw lines, and the ``origin``, reason and text of all the rest."""
+    parsed, size = measured(parsed, rows=F.count("*"))
+    rejected = parsed.dropna(subset="reason").select(origin, "reason", "rejected_text")
+    # Thousands of small inputs should not turn into thousands of small files.
+    lines = accepted(parsed).coalesce(size["rows"] // _LEAST_ROWS_PER_FILE + 1)
+    return lines, rejected.hint("rebalance")
 
 
 def _load(parsed: DataFrame, origin: str, raw: Table, quarantine: Table) -> int:
-    parsed = materialize(parsed)
-    quarantine.replace(set_aside(parsed, origin))
-    return raw.replace(accepted(parsed), unless_empty=True)
+    lines, rejected = sort_out(parsed, origin)
+    quarantine.replace(rejected)
+    return raw.replace(lines, unless_empty=True)
 
 
 def load_csv_exports(folder: str, raw: Table, quarantine: Table) -> int:

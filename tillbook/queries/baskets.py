@@ -7,8 +7,8 @@ from tillbook.functions.labels import items_label
 from tillbook.operators import baskets, pairs, rules
 from tillbook.operators.cleaning import usable_lines
 from tillbook.operators.frames import as_report
-from tillbook.queries.inputs import WITH_SALES, clean_sql, landing_lines, sales
-from tillbook.scratch import materialize
+from tillbook.queries.inputs import WITH_SALES, clean_sql, landing_lines, raw_lines, sales
+from tillbook.scratch import stage
 
 # Below this many baskets, a rule mined at low support or in a small market is mostly chance.
 EVIDENCE_BASKETS = 20
@@ -22,7 +22,7 @@ def with_rules_sql(
     min_baskets: int = 1,
     market: str = "''",
 ) -> str:
-    """SQL that defines ``itemsets`` and ``rules`` within each value of the expression ``market``."""
+    """SQL that defines ``itemsets`` and ``rules`` within each value of ``market``."""
     return f"""{WITH_SALES},
 members AS (
     SELECT *, count(*) OVER (PARTITION BY market, item) AS freq,
@@ -37,12 +37,13 @@ held(market, invoice_no, items, freq, baskets) AS (
     SELECT h.market, h.invoice_no, list_append(items, item),
         count(*) OVER (PARTITION BY h.market, items, item) AS together, h.baskets
     FROM held h JOIN frequent f
-        ON h.market IS NOT DISTINCT FROM f.market AND h.invoice_no = f.invoice_no AND item > items[-1]
+        ON h.market IS NOT DISTINCT FROM f.market AND h.invoice_no = f.invoice_no
+        AND item > items[-1]
     QUALIFY together >= needed),
 itemsets AS MATERIALIZED (SELECT DISTINCT market, items, freq, baskets FROM held),
 rules AS (
-    SELECT xy.market, x.items AS if_items, array_to_string(x.items, ' + ') AS antecedent, consequent,
-        xy.freq / x.freq AS confidence, confidence / (y.freq / xy.baskets) AS lift,
+    SELECT xy.market, x.items AS if_items, array_to_string(x.items, ' + ') AS antecedent,
+        consequent, xy.freq / x.freq AS confidence, confidence / (y.freq / xy.baskets) AS lift,
         xy.freq / xy.baskets AS support, round_even(100 * xy.freq / x.freq, 0) AS percent
     FROM (SELECT *, unnest(items) AS consequent FROM itemsets) xy
     JOIN itemsets x ON x.market IS NOT DISTINCT FROM xy.market
@@ -71,8 +72,9 @@ def _labelled(mined: DataFrame, *by: str) -> DataFrame:
     return mined.select(*by, antecedent, "consequent", *rules.RULE_MEASURES)
 
 
-def _stored_basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(sales(spark, data_dir).select("invoice_no", "description").distinct())
+def _basket_lines(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+    """The few columns that mining reads several times, parsed and filtered once."""
+    return stage(usable_lines(raw_lines(spark, data_dir)).select(*by, "invoice_no", "description"))
 
 
 def invoice_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +88,7 @@ SELECT invoice_no, {_BASKET} AS items, len(items) AS item_count FROM sales GROUP
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of products that are together in at least five percent of the baskets."""
-    sets = baskets.frequent_itemsets(sales(spark, data_dir))
+    sets = baskets.frequent_itemsets(_basket_lines(spark, data_dir))
     return as_report(
         sets, items_label("items").alias("itemset"), F.size("items").alias("item_count"), "freq"
     )
@@ -98,7 +100,7 @@ SELECT array_to_string(items, ' + ') AS itemset, len(items) AS item_count, freq
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """All basket rules with their confidence, lift and support."""
-    return _labelled(rules.association_rules(sales(spark, data_dir)))
+    return _labelled(rules.association_rules(_basket_lines(spark, data_dir)))
 
 
 ASSOCIATION_RULES_SQL = f"{with_rules_sql()} SELECT {RULE_COLUMNS_SQL} FROM rules"
@@ -106,7 +108,8 @@ ASSOCIATION_RULES_SQL = f"{with_rules_sql()} SELECT {RULE_COLUMNS_SQL} FROM rule
 
 def top_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most confident rules, labelled for the dashboard."""
-    best = rules.rule_labels(rules.top_rules(rules.association_rules(sales(spark, data_dir))))
+    mined = rules.association_rules(_basket_lines(spark, data_dir))
+    best = rules.rule_labels(rules.top_rules(mined))
     return best.select("position", "if_items", "then_item", *rules.RULE_MEASURES, "confidence_pct")
 
 
@@ -120,7 +123,7 @@ FROM rules QUALIFY position <= 10"""
 
 def long_tail_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules at low support, which reach products beyond the best sellers."""
-    lines = sales(spark, data_dir)
+    lines = _basket_lines(spark, data_dir)
     return _labelled(
         rules.association_rules(lines, LONG_TAIL_SUPPORT, LONG_TAIL_CONFIDENCE, EVIDENCE_BASKETS)
     )
@@ -133,7 +136,7 @@ SELECT {RULE_COLUMNS_SQL} FROM rules"""
 
 def rules_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules mined within each country, to find local habits."""
-    lines = sales(spark, data_dir)
+    lines = _basket_lines(spark, data_dir, "country")
     mined = rules.association_rules(lines, min_baskets=EVIDENCE_BASKETS, by=["country"])
     return _labelled(mined, "country")
 
@@ -144,7 +147,7 @@ SELECT market AS country, {RULE_COLUMNS_SQL} FROM rules"""
 
 def cross_sell_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mined rules applied to every basket, to suggest the products that it lacks."""
-    lines = _stored_basket_lines(spark, data_dir)
+    lines = _basket_lines(spark, data_dir)
     return rules.cross_sell_suggestions(lines, rules.association_rules(lines))
 
 
@@ -157,7 +160,7 @@ GROUP BY ALL"""
 
 def rule_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the rules mined from the history still hold on newly delivered invoices."""
-    history = _stored_basket_lines(spark, data_dir)
+    history = _basket_lines(spark, data_dir)
     arrivals = usable_lines(landing_lines(spark, data_dir))
     checked = rules.rule_holdout_check(rules.association_rules(history), history, arrivals)
     return checked.withColumn("antecedent", items_label("antecedent"))
@@ -176,7 +179,7 @@ GROUP BY if_items, antecedent, consequent, confidence"""
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products in at least one percent of the baskets. The estimates have no error."""
-    found = baskets.frequent_pairs(sales(spark, data_dir))
+    found = baskets.frequent_pairs(_basket_lines(spark, data_dir))
     return found.withColumnsRenamed({"freq": "pair_estimate", "baskets": "basket_count"})
 
 

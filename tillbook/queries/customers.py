@@ -145,7 +145,7 @@ def at_risk_winback(spark: SparkSession, data_dir: str) -> DataFrame:
 AT_RISK_WINBACK_SQL = f"""{WITH_RFM}
 SELECT customer_id, recency, frequency, monetary,
     (SELECT description FROM sales WHERE customer_id = c.customer_id AND description IS NOT NULL
-     GROUP BY description ORDER BY sum(total_amount) DESC, description LIMIT 1) AS favourite_product,
+     GROUP BY 1 ORDER BY sum(total_amount) DESC, description LIMIT 1) AS favourite_product,
     (SELECT country FROM sales WHERE customer_id = c.customer_id AND country IS NOT NULL
      ORDER BY invoice_ts DESC, country LIMIT 1) AS last_country
 FROM segments c WHERE segment = 'At Risk'"""
@@ -158,7 +158,8 @@ def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SEGMENT_TOP_PRODUCTS_SQL = f"""{WITH_RFM}
 SELECT segment,
-    row_number() OVER (PARTITION BY segment ORDER BY amount DESC, description NULLS LAST) AS position,
+    row_number() OVER (PARTITION BY segment ORDER BY amount DESC, description NULLS LAST)
+        AS position,
     description, amount::DOUBLE AS total_revenue, buyer_count,
     amount::DOUBLE / nullif(sum(amount) OVER (PARTITION BY segment), 0)::DOUBLE AS revenue_share
 FROM (SELECT segment, description, sum(total_amount) AS amount,

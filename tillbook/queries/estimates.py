@@ -44,7 +44,7 @@ def lapse_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten offers per customer learned from the history, and which were bought in later deliveries."""
+    """Ten offers per customer learned from the history, and which of them were bought later."""
     offers = recommendations.recommend(sales(spark, data_dir))
     return recommendations.with_hits(offers, usable_lines(landing_lines(spark, data_dir)))
 

@@ -20,12 +20,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``raw_invoice_lines``: a ``record_id`` and the sale fields of every record ever loaded."""
     raw = with_declared_names(read_table(spark, data_dir, "raw_invoice_lines"))
-    # Copies of a line agree in these keys, so removing them needs no second shuffle.
-    return spread(raw, "invoice_no", "description")
+    # Copies of a line are on the same invoice, so removing them needs no second shuffle.
+    return spread(raw, "invoice_no")
 
 
 def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``landing_lines``: the sale fields delivered since, with ``delivery_id`` and ``arrived_at``."""
+    """``landing_lines``: the lines delivered since, with ``delivery_id`` and ``arrived_at``."""
     return read_table(spark, data_dir, "landing_lines")
 
 
@@ -93,7 +93,7 @@ def clean_sql(table: str) -> str:
 
 
 def rounded_sql(amount: str) -> str:
-    """SQL that rounds exact money half-even to two decimals, without passing through a double."""
+    """SQL for exact money at two decimals, half to even, without passing through a double."""
     return f"""(CASE WHEN abs({amount}) % 0.02 = 0.005 THEN {amount} - sign({amount}) * 0.005
         ELSE round({amount}, 2) END)::DOUBLE"""
 

@@ -38,7 +38,7 @@ winners AS (
     SELECT * FROM invoice_revisions
     QUALIFY revision_id = max(revision_id) OVER (PARTITION BY invoice_no))
 SELECT {REPORTED_LINE_SQL}, revision_id FROM (
-    SELECT *, NULL AS revision_id FROM sales WHERE invoice_no NOT IN (SELECT invoice_no FROM winners)
+    SELECT *, NULL AS revision_id FROM sales ANTI JOIN winners USING (invoice_no)
     UNION
     SELECT {LINE_FIELDS_SQL}, total_amount, revision_id FROM {typed_sql("winners")} WHERE usable)"""
 
@@ -75,7 +75,8 @@ def restate_late_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RESTATE_LATE_MONTHS_SQL = f"""{WITH_ADDED}
-SELECT year(invoice_ts) AS year, month(invoice_ts) AS month, count(*) FILTER (is_new) AS added_lines,
+SELECT year(invoice_ts) AS year, month(invoice_ts) AS month,
+    count(*) FILTER (is_new) AS added_lines,
     (sum(total_amount) FILTER (NOT is_new))::DOUBLE AS revenue_before,
     sum(total_amount)::DOUBLE AS revenue_after
 FROM merged GROUP BY 1, 2 HAVING bool_or(is_new)"""

@@ -22,7 +22,7 @@ def unpack_files(archive: DataFrame, name: Column, content: Column, folder: str)
     address = urllib.parse.quote(target.path, safe=":/@")
 
     def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = pyarrow.fs.FileSystem.from_uri(address)
+        filesystem, root = pyarrow.fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
         for batch in batches:
             for relative, data in zip(batch["name"].to_pylist(), batch["content"]):
                 if ".." in relative.split("/"):

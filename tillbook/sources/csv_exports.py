@@ -60,11 +60,12 @@ def parse_exports(documents: DataFrame) -> DataFrame:
     entries = F.transform(
         "header", lambda name, index: F.struct(name.alias("key"), value(index).alias("value"))
     )
+    has_extras = F.size("header") > len(SOURCE_NAMES)
     body = records.where(F.col("unusable") | (F.col("record_no") > 0))
     return with_computed(body, fields=split_fields(F.col("record"))).select(
         *origin,
         *typed_sale_fields(texts),
-        F.when(F.size("header") > len(SOURCE_NAMES), extra_fields_json(entries)).alias(EXTRA_FIELDS),
+        F.when(has_extras, extra_fields_json(entries)).alias(EXTRA_FIELDS),
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("record")).alias("rejected_text"),
     )

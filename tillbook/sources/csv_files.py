@@ -4,7 +4,7 @@ An ordinary export is one document. A large one is read by many tasks and cut in
 record boundaries, even where quoted fields hold line breaks.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.csv_text import ends_inside_quotes, first_record
@@ -20,17 +20,22 @@ _LONGEST_RECORD_PAGES = 64
 
 
 def read_documents(
-    spark: SparkSession, paths: str | list[str], page_lines: int = PAGE_LINES
+    spark: SparkSession, folder: str, only: list[str] | None = None, page_lines: int = PAGE_LINES
 ) -> DataFrame:
-    """``(source_file, content)`` for all files at or below ``paths``."""
+    """``(source_file, content)`` for the files at or below ``folder``, or ``only`` some of them.
+
+    Files are chosen by address and size while they are listed, so the others are never opened.
+    """
     files = spark.read.option("recursiveFileLookup", True)
-    source_file = F.col("_metadata.file_path").alias("source_file")
+    address = F.col("_metadata.file_path")
+    source_file = address.alias("source_file")
+    wanted = F.lit(True) if only is None else address.isin(only)
     is_large = F.col("_metadata.file_size") > setting(spark, "wholeFileBytes")
-    whole = files.text(paths, wholetext=True)
+    whole = files.text(folder, wholetext=True).where(wanted)
     documents = whole.where(~is_large).select(source_file, F.col("value").alias("content"))
     if whole.where(is_large).rdd.getNumPartitions() == 0:
         return documents
-    lines = files.text(paths, wholetext=False, lineSep="\n").where(is_large)
+    lines = files.text(folder, wholetext=False, lineSep="\n").where(wanted & is_large)
     numbered = lines.select(
         source_file,
         F.col("_metadata.file_block_start").alias("block"),
@@ -40,7 +45,7 @@ def read_documents(
     return documents.unionByName(_cut_at_records(_pages(numbered, page_lines)))
 
 
-def _text_in_order(*order: str):
+def _text_in_order(*order: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], "")
 
 

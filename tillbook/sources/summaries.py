@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.schema import CLEAN_SCHEMA, MONEY
+from tillbook.sources.files import Folder
 from tillbook.sources.tables import CommitLog, empty_frame
 
 _MONEY = MONEY.simpleString()
@@ -53,13 +54,13 @@ class Summary:
     source_version: int = 0
 
     def section(self, name: str) -> DataFrame:
-        """A section's entries. If nothing is published there are none, and the total is 0."""
+        """A section's entries. A missing section has none, and a missing total is 0."""
         schema = section_schema(name)
-        if self.folder:
+        if self.folder and Folder(self.spark, self.folder).holds(name):
             return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
         if name == "overall_summary":
             zero = F.lit(0).cast(MONEY).alias("total_revenue")
-            return self.spark.range(1, 2, numPartitions=1).select(F.col("id").alias("position"), zero)
+            return self.spark.range(1, 2, numPartitions=1).toDF("position").select("*", zero)
         return empty_frame(self.spark, schema)
 
 

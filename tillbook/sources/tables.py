@@ -25,7 +25,8 @@ from tillbook.sources.files import Folder
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame with these columns and no rows, which the optimizer knows to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).limit(0)
 
 
 class CommitLog:
@@ -106,7 +107,9 @@ class Table:
         """How many changes have been committed."""
         return self._log.latest_version()
 
-    def read(self, partitions: Iterable[int] | None = None, version: int | None = None) -> DataFrame:
+    def read(
+        self, partitions: Iterable[int] | None = None, version: int | None = None
+    ) -> DataFrame:
         """The rows of the table or of some ``partitions``. Later writes do not affect the frame."""
         snapshot = self.snapshot(version)
         folders = snapshot.folders if partitions is None else _within(snapshot.folders, partitions)
@@ -185,7 +188,9 @@ def _within(folders: Sequence[str], partitions: Iterable[int]) -> list[str]:
     return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
 
 
-def read_any(spark: SparkSession, location: str, format: str = "parquet", **options: str) -> DataFrame:
+def read_any(
+    spark: SparkSession, location: str, format: str = "parquet", **options: str
+) -> DataFrame:
     """Read a ``Table``, or else whatever Spark's data source ``format`` finds at ``location``."""
     table = Table(spark, location, options=options)
     return table.read() if table.version else spark.read.load(location, format, **options)

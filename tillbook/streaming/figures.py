@@ -60,7 +60,8 @@ def _by_month_of(time: str) -> Partitioning:
 
 def hourly_totals(store: Store) -> RunningTotals:
     """Revenue and lines per hour of sale and country, over the lines that came in time."""
-    lines = store.table("timely_lines", schema=CLEAN_SCHEMA, partitioning=_by_month_of("invoice_ts"))
+    by_month = _by_month_of("invoice_ts")
+    lines = store.table("timely_lines", schema=CLEAN_SCHEMA, partitioning=by_month)
     table = store.table("totals/hours", partitioning=_by_month_of("hour_start"))
     return RunningTotals(table, lines, ["hour_start", "country"], hourly_revenue)
 

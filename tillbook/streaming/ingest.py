@@ -1,6 +1,5 @@
 """Streams that grow the clean table. A line counts once, however often and late it arrives."""
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -8,13 +7,12 @@ from pyspark.sql import DataFrame
 from tillbook.operators.cleaning import clean_sales, distinct_sales, usable_lines
 from tillbook.operators.joins import unseen_rows
 from tillbook.plans.increments import append_unseen
-from tillbook.plans.loading import accepted, set_aside
+from tillbook.plans.loading import sort_out
 from tillbook.plans.refresh import republish
-from tillbook.scratch import materialize
 from tillbook.sources.csv_exports import parse_exports
 from tillbook.sources.csv_files import read_documents
 from tillbook.sources.store import Store
-from tillbook.streaming.job import StreamJob, landed_lines, landed_paths
+from tillbook.streaming.job import StreamJob, landed_files, landed_lines
 
 
 def ingest_lines(landing: str, store: Store, name: str, then: Callable[[], object]) -> StreamJob:
@@ -27,7 +25,8 @@ def ingest_lines(landing: str, store: Store, name: str, then: Callable[[], objec
         append_unseen(distinct_sales(batch), store.clean)
         then()
 
-    return StreamJob(usable_lines(landed_lines(store.spark, landing)), apply, store.checkpoint(name))
+    source = usable_lines(landed_lines(store.spark, landing))
+    return StreamJob(source, apply, store.checkpoint(name))
 
 
 def incremental_refresh(landing: str, store: Store) -> StreamJob:
@@ -39,24 +38,18 @@ def incremental_refresh(landing: str, store: Store) -> StreamJob:
     return ingest_lines(landing, store, "incremental_refresh", lambda: republish(store))
 
 
-def _as_literal(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 def watch_csv_folder(folder: str, store: Store) -> StreamJob:
     """Append the unseen clean lines of each new CSV export, and quarantine what cannot load."""
     quarantine = store.quarantine("exports")
 
     def apply(batch: DataFrame) -> None:
-        # A batch is a bounded list of file names, which the reader would take for patterns.
-        paths = [_as_literal(row.path) for row in batch.collect()]
-        if not paths:
-            return
-        parsed = materialize(parse_exports(read_documents(store.spark, paths)))
-        rejected = set_aside(parsed, "source_file")
+        # The stream only names the new files, a bounded number at a time.
+        new_files = [row.source_file for row in batch.collect()]
+        documents = read_documents(store.spark, folder, only=new_files)
+        raw, rejected = sort_out(parse_exports(documents), "source_file")
         if quarantine.version:
             rejected = unseen_rows(rejected, quarantine.read(), rejected.columns)
-        quarantine.append(rejected.hint("rebalance"))
-        append_unseen(clean_sales(accepted(parsed)), store.clean)
+        quarantine.append(rejected)
+        append_unseen(clean_sales(raw), store.clean)
 
-    return StreamJob(landed_paths(store.spark, folder), apply, store.checkpoint("csv_folder"))
+    return StreamJob(landed_files(store.spark, folder), apply, store.checkpoint("csv_folder"))

@@ -4,7 +4,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillbook.schema import LANDING_SCHEMA
 
@@ -39,7 +40,7 @@ class StreamJob:
         )
 
 
-def _new_files(spark: SparkSession):
+def _new_files(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH)
 
 
@@ -48,7 +49,8 @@ def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _new_files(spark).schema(LANDING_SCHEMA).parquet(folder)
 
 
-def landed_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each file that arrives at or below ``folder``; no file is opened."""
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The address of each file that arrives at or below ``folder``; no file is opened."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return _new_files(spark).schema(schema).format("binaryFile").load(folder).select("path")
+    files = _new_files(spark).schema(schema).format("binaryFile").load(folder)
+    return files.select(F.col("_metadata.file_path").alias("source_file"))

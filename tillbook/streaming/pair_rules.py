@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.money import exact
-from tillbook.operators.baskets import MIN_SUPPORT, basket_items
+from tillbook.operators.baskets import MIN_SUPPORT
 from tillbook.operators.frames import union_all
 from tillbook.operators.joins import Lookup
 from tillbook.operators.rules import MIN_CONFIDENCE, RULE_MEASURES, confident_rules
@@ -67,8 +67,9 @@ class PairCounts:
             new_baskets.where("is_new").select(F.lit(0).alias("size")),
             members.where("is_new").dropna(subset="item").select(F.lit(1).alias("size"), "item"),
         ]
+        gained = union_all(gains).withColumn("freq", F.lit(1))
         singles, totals = measured(
-            union_all([counts.where(F.col("size") < 2), union_all(gains).withColumn("freq", F.lit(1))])
+            union_all([counts.where(F.col("size") < 2), gained])
             .groupBy("size", "item")
             .agg(F.sum("freq").alias("freq"), (F.count_if("tracked") > 0).alias("was_tracked")),
             baskets=F.coalesce(F.max("freq"), F.lit(0)),
@@ -103,8 +104,8 @@ def _flagged(history: DataFrame, added: DataFrame) -> DataFrame:
     """The basket items of both sets of lines; ``is_new`` if only ``added`` has them."""
     flags = [history.withColumn("is_new", F.lit(False)), added.withColumn("is_new", F.lit(True))]
     return (
-        basket_items(union_all(flags), by=["is_new"])
-        .groupBy("invoice_no", "item")
+        union_all(flags)
+        .groupBy("invoice_no", F.col("description").alias("item"))
         .agg(F.bool_and("is_new").alias("is_new"))
     )
 
@@ -112,8 +113,8 @@ def _flagged(history: DataFrame, added: DataFrame) -> DataFrame:
 def _touched_baskets(history: DataFrame, added: DataFrame) -> DataFrame:
     """``_flagged`` for just the invoices that ``added`` has lines of."""
     invoices = Lookup(added.select("invoice_no").distinct())
-    earlier = invoices.join_to(history.select("invoice_no", "description"), ["invoice_no"], "left_semi")
-    return materialize(_flagged(earlier, added))
+    earlier = history.select("invoice_no", "description")
+    return materialize(_flagged(invoices.join_to(earlier, ["invoice_no"], "left_semi"), added))
 
 
 def _pairs_of(counts: DataFrame, tracked: Lookup) -> DataFrame:

@@ -53,9 +53,12 @@ def replay_lines(
     _deliver(waiting, job, store)
 
 
-def replay_exports(exports: DataFrame, job: JobFactory, store: Store, batches: int = BATCHES) -> None:
+def replay_exports(
+    exports: DataFrame, job: JobFactory, store: Store, batches: int = BATCHES
+) -> None:
     """Deliver archived ``(file_id, arrived_at, content)`` to ``job`` as files, batch by batch."""
     waiting = scratch_folder(store.spark, "waiting")
-    name = F.format_string("%06d/%d.csv", batch_number(exports, arrival_order(), batches), "file_id")
+    batch = batch_number(exports, arrival_order(), batches)
+    name = F.format_string("%06d/%d.csv", batch, "file_id")
     unpack_files(exports, name, F.col("content"), waiting)
     _deliver(waiting, job, store)
