@@ -9,7 +9,8 @@ from tests.samples import odd_tables, write_tables
 from tillbook.session import session_builder
 from tillbook.sources.store import Store
 
-pytest.register_assert_rewrite("tests.compare")
+# The tests run thousands of tiny jobs, on which the optimizing compiler never pays back.
+_SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +20,7 @@ def spark():
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _SHORT_LIVED_JVM)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

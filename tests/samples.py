@@ -166,6 +166,7 @@ def _odd_lines(rng: random.Random, invoices: range, days: Sequence[int]) -> list
                 name = rng.choice(list(_ODD_VALUES))
                 fields[name] = rng.choice(_ODD_VALUES[name])
             lines += [fields] * rng.choice([1] * 9 + [3])
+    lines += [fields | {"stock_code": f"{fields['stock_code']} ".lower()} for fields in lines[:9]]
     rng.shuffle(lines)
     return lines
 

@@ -39,6 +39,11 @@ def test_outliers_equally_far_on_both_sides_tie_and_nothing_fills_the_list(spark
     )
 
 
+def test_a_price_is_judged_by_the_most_common_one_of_its_product(spark):
+    found = anomalies.price_anomalies(amounts(spark, [2.0] * 5 + [10.0, 20.0, 0.4, 0.0]))
+    assert_rows(found.select("unit_price", "overcharge"), [(20.0, 18.0), (0.0, -2.0)])
+
+
 def test_repeated_trimming_equals_plain_python_across_many_magnitudes(spark):
     values = [1 + n % 7 / 100 for n in range(60)] + [9e13, -3e9, 4e5, 70.0, 70.0, 2.0]
     expected, left = [], values

@@ -77,7 +77,7 @@ def test_the_session_time_zone_changes_nothing(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_rows(times, [(START,), (datetime.datetime(2023, 3, 12, 2, 30),)])
-    assert_rows(months, [(2023, 1, 1.0), (2023, 3, 1.0)])
+    assert_rows(months, [(2023, 1, 1.0, 1), (2023, 3, 1.0, 1)])
     assert_rows(hours, [(START,), (datetime.datetime(2023, 3, 12, 2),)])
 
 

@@ -8,6 +8,7 @@ from tests.samples import START, at, frame_of, line, sales_frame
 from tillbook.operators.customers import customer_totals
 from tillbook.plans import increments
 from tillbook.plans.revisions import merge_revisions
+from tillbook.plans.totals import CUSTOMERS, MONTHS, RunningTotals, restated_months
 
 HISTORY = [line(country=None), line(invoice_no="2", customer_id=2, invoice_date=at(400))]
 
@@ -24,7 +25,7 @@ def revision(spark, revision_id, *lines):
 
 
 def test_a_rerun_changes_neither_table_and_other_years_keep_their_files(spark, stocked):
-    months = increments.stored_monthly_totals(stocked)
+    months = RunningTotals(stocked, MONTHS)
     months.catch_up()
     tables = (stocked.clean, months.table)
     old_files = [table.read([2023]).inputFiles() for table in tables]
@@ -34,17 +35,17 @@ def test_a_rerun_changes_neither_table_and_other_years_keep_their_files(spark, s
         months.catch_up()
         assert [table.version for table in tables] == [2, 2]
     assert [table.read([2023]).inputFiles() for table in tables] == old_files
-    assert_rows(increments.restated_months(months, 1), [(2024, 2, 2, 1.0, 1.0)])
+    assert_rows(restated_months(months, 1), [(2024, 2, 2, 1.0, 1.0)])
 
 
 def test_totals_catch_up_on_lines_that_a_stopped_run_left_behind(spark, stocked):
-    totals = increments.stored_customer_totals(stocked)
+    totals = RunningTotals(stocked, CUSTOMERS)
     totals.catch_up()
     for fields in (line(customer_id=2), line(customer_id=3)):
         increments.append_unseen(sales_frame(spark, [fields]), stocked.clean)
     totals.catch_up()
     assert_rows(totals.read(), customer_totals(stocked.clean.read()))
-    changes = increments.customer_changes(totals, 1)
+    changes = totals.changes_since(1)
     assert_rows(
         changes.select("customer_id", F.year("last_purchase"), "status"),
         [(1, 2023, "unchanged"), (2, 2024, "updated"), (3, 2023, "inserted")],
@@ -52,7 +53,7 @@ def test_totals_catch_up_on_lines_that_a_stopped_run_left_behind(spark, stocked)
 
 
 def test_totals_are_rebuilt_when_lines_were_revised(spark, stocked):
-    totals = increments.stored_customer_totals(stocked)
+    totals = RunningTotals(stocked, CUSTOMERS)
     totals.catch_up()
     merge_revisions(revision(spark, 1, {"invoice_no": "2"}), stocked)
     totals.catch_up()

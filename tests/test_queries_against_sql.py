@@ -39,7 +39,7 @@ def comparisons(request, spark):
         for item in request.session.items
         if item.originalname == "test_query_gives_the_rows_of_its_sql"
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (tables, name): pool.submit(compare, spark, name, request.getfixturevalue(tables))
         for tables, name in selected

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tillbook.operators import baskets, customers, forecast, products, quality, revenue
+from tillbook.operators import anomalies, baskets, customers, forecast, products, quality, revenue
 from tillbook.operators.cleaning import clean_sales
 from tillbook.queries.inputs import read_table, store_with_history
 from tillbook.sources.csv_exports import parse_exports
@@ -41,11 +41,15 @@ def test_basket_items_need_no_separate_removal_of_repeats(spark, odd_dir, plan):
 
 
 def test_a_top_list_reads_its_own_columns_and_sorts_nothing_whole(stored, plan):
-    text = plan(products.top_products(stored))
+    text = plan(products.top_products(products.product_sales(stored)))
     assert "ReadSchema: struct<description:string,quantity:bigint,total_amount:" in text
     assert "TakeOrderedAndProject" in text and shuffles(text) == 1
 
 
+def test_the_top_outliers_are_fetched_by_a_filter_that_reaches_the_scan(stored, plan):
+    assert "PushedFilters: [In(total_amount" in plan(anomalies.top_anomalies(stored))
+
+
 def test_top_lists_per_group_are_cut_before_the_shuffle(stored, plan):
     assert "row_number(), 10, Partial" in plan(products.top_products_by_market(stored))
 

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.samples import at, line, sales_frame
-from tillbook.operators import customers, lifecycle, products, revenue
+from tillbook.operators import customers, lifecycle, products, returns, revenue
 
 
 def test_products_rank_by_revenue_then_name_with_the_unnamed_last(spark):
     lines = [line(description=name, quantity=2) for name in (None, "b", "B", "")]
     lines.append(line(description="many", quantity=9, unit_price=0.1))
     lines.append(line(description="z", quantity=3))
-    best = products.top_products(sales_frame(spark, lines), 5).orderBy("position")
+    totals = products.product_sales(sales_frame(spark, lines))
+    best = products.top_products(totals, 5).orderBy("position")
     assert [row.description for row in best.collect()] == ["z", "", "B", "b", None]
 
 
@@ -35,6 +36,15 @@ def test_blank_descriptions_link_no_stock_codes(spark):
     )
 
 
+def test_a_return_is_traced_to_the_latest_purchase_up_to_its_own_minute(spark):
+    moves = [(0, -1), (1, 5), (2, 2), (2, -2), (3, -3), (4, 9)]
+    sales = sales_frame(spark, [line(invoice_date=at(day), quantity=n) for day, n in moves])
+    assert_rows(
+        returns.return_matches(sales).select("returned_units", "sold_units", "status"),
+        [(1, None, "no_sale"), (2, 2, "matched"), (3, 2, "exceeds_sale")],
+    )
+
+
 def test_growth_compares_the_last_two_months_with_sales(spark):
     lines = [line(quantity=0, country=None), line(quantity=4, invoice_date=at(40), country="")]
     assert_rows(revenue.headline_kpis(sales_frame(spark, lines)), [(4.0, None, 1, 1)])

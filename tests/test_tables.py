@@ -55,6 +55,15 @@ def test_added_rows_are_known_until_some_are_taken_out(spark, store):
     assert table.added_between(2, 3) is None
 
 
+def test_compaction_merges_files_and_adds_no_rows(spark, store):
+    for units in range(3):
+        store.clean.append(sales_frame(spark, [line(quantity=units)]))
+    store.clean.compact([2023])
+    assert len(store.clean.read().inputFiles()) == 1
+    assert_rows(store.clean.read(), store.clean.read(version=3))
+    assert_rows(store.clean.added_between(2, 4).select("quantity"), [(2,)])
+
+
 def test_two_writers_cannot_commit_the_same_version(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path))
     log.add(1, {"writer": "first"})

@@ -104,6 +104,12 @@ def _merge_revisions(spark: SparkSession, args: Namespace) -> Report:
     return {"outcome": refresh.republish(store)}
 
 
+def _compact(spark: SparkSession, args: Namespace) -> Report:
+    """Merge the small files that appends have left in some years of the clean table."""
+    _store(spark, args).clean.compact(args.years)
+    return {"years": args.years}
+
+
 def _stream(spark: SparkSession, args: Namespace) -> Report:
     """Run a streaming job over the new files of a folder, once or at an interval."""
     job = _STREAMS[args.job](args.folder, _store(spark, args))
@@ -164,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, folder, store)
     command("refresh-feed", _refresh_feed, table, store)
     command("merge-revisions", _merge_revisions, table, store)
+    command("compact", _compact, store).add_argument("years", type=int, nargs="+")
     stream = command("stream", _stream, folder, store)
     stream.add_argument("--job", choices=_STREAMS, default="refresh")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 hour'")

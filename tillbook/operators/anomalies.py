@@ -82,8 +82,11 @@ def top_anomalies(sales: DataFrame, n: int = 10, deviations: float = DEVIATIONS)
     norm = amount_norm(amount_stats(sales))
     # In decimal, two lines equally far above and below the mean tie exactly.
     distance = F.abs(F.col("total_amount") - Decimal(f"{norm.mean or 0:.6f}"))
-    order = [distance.desc(), *map(F.asc_nulls_last, CLEAN_FIELDS)]
-    return top_n(norm.outliers(sales, deviations).select(*CLEAN_FIELDS), order, n)
+    # The amounts are found first, so that a file scan can skip all that holds none of them.
+    extremes = top_n(norm.outliers(sales, deviations).select("total_amount"), [distance.desc()], n)
+    amounts = [row.total_amount for row in extremes.collect()]
+    lines = sales.where(F.col("total_amount").isin(amounts)).select(*CLEAN_FIELDS)
+    return top_n(lines, [distance.desc(), *map(F.asc_nulls_last, CLEAN_FIELDS)], n)
 
 
 def product_amount_anomalies(sales: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
@@ -97,6 +100,30 @@ def product_amount_anomalies(sales: DataFrame, deviations: float = DEVIATIONS) -
     )
 
 
+def price_anomalies(sales: DataFrame, factor: int = 5, min_lines: int = 5) -> DataFrame:
+    """Lines priced more than ``factor`` times above or below their product's usual price.
+
+    The usual price is the positive one on the most lines of the stock code in that year, the
+    lowest of several, and needs ``min_lines``. ``overcharge`` is what the difference adds to
+    revenue. A slipped decimal point on a cheap line passes every test of amounts, but not this.
+    """
+    keys, price, usual = ["stock_code", "year"], F.col("unit_price"), F.col("usual_price")
+    lines = sales.dropna(subset="stock_code").withColumn("year", F.year("invoice_ts"))
+    usual_prices = (
+        lines.where(price > 0)
+        .groupBy(*keys, price)
+        .count()
+        .where(F.col("count") >= min_lines)
+        .groupBy(*keys)
+        .agg(F.min(F.struct(-F.col("count"), price))["unit_price"].alias("usual_price"))
+    )
+    return (
+        lookup(lines, usual_prices, keys)
+        .where((price > usual * factor) | (price * factor < usual))
+        .select(*CLEAN_FIELDS, usual, ((price - usual) * F.col("quantity")).alias("overcharge"))
+    )
+
+
 def customer_invoice_anomalies(
     sales: DataFrame, deviations: float = DEVIATIONS, min_past: int = 10
 ) -> DataFrame:

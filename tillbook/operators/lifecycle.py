@@ -24,23 +24,25 @@ NEW = "New"
 _SHORTEST_MONTH_DAYS = 28
 
 
-def _purchases(sales: DataFrame, key: Column | str, *more: Column) -> DataFrame:
-    """Each customer's totals per ``key``. These add up to the customer's own totals."""
-    return sales.groupBy("customer_id", key).agg(
+def _purchases(sales: DataFrame, *keys: Column | str) -> DataFrame:
+    """Each customer's totals per ``keys``. These add up to the customer's own totals."""
+    return sales.groupBy("customer_id", *keys).agg(
         F.max("invoice_ts").alias("last_purchase"),
         F.count("*").alias("frequency"),
         F.sum("total_amount").alias("monetary"),
-        *more,
     )
 
 
-def _segmented(purchases: DataFrame, rules: SegmentRules, *more: Column) -> DataFrame:
-    totals = purchases.groupBy("customer_id").agg(
+def _added_up() -> list[Column]:
+    return [
         F.max("last_purchase").alias("last_purchase"),
         F.sum("frequency").alias("frequency"),
         F.sum("monetary").alias("monetary"),
-        *more,
-    )
+    ]
+
+
+def _segmented(purchases: DataFrame, rules: SegmentRules, *more: Column) -> DataFrame:
+    totals = purchases.groupBy("customer_id").agg(*_added_up(), *more)
     return rfm_segments(with_recency(materialize(totals)), rules)
 
 
@@ -135,9 +137,11 @@ def at_risk_winback(sales: DataFrame, rules: SegmentRules = SegmentRules()) -> D
     def candidate(rank: Column, name: str) -> Column:
         return F.when(F.col(name).isNotNull(), F.struct(rank.alias("rank"), name))
 
-    newest_first = -epoch_seconds(F.col("invoice_ts"))
-    purchases = _purchases(
-        sales, "description", F.min(candidate(newest_first, "country")).alias("destination")
+    latest = F.min(candidate(-epoch_seconds(F.col("last_purchase")), "country"))
+    purchases = (
+        _purchases(sales, "description", "country")
+        .groupBy("customer_id", "description")
+        .agg(*_added_up(), latest.alias("destination"))
     )
     favourite = F.min(candidate(-F.col("monetary"), "description"))["description"]
     customers = _segmented(

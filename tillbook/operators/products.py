@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import month_number_label
-from tillbook.functions.money import exact, ratio, sum_or_zero
+from tillbook.functions.money import exact, ratio
 from tillbook.functions.times import month_number
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup
@@ -26,14 +26,14 @@ def product_sales(sales: DataFrame, key: str = "description") -> DataFrame:
     return sales.groupBy(key).agg(*_revenue_and_units())
 
 
-def top_products(sales: DataFrame, n: int = 10, key: str = "description") -> DataFrame:
-    """The ``n`` products that earn the most."""
-    return top_n(product_sales(sales, key), best_first(key), n)
+def top_products(totals: DataFrame, n: int = 10, key: str = "description") -> DataFrame:
+    """The ``n`` rows of ``product_sales`` that earn the most."""
+    return top_n(totals, best_first(key), n)
 
 
-def product_catalog(sales: DataFrame, n: int = 100, key: str = "description") -> DataFrame:
+def product_catalog(totals: DataFrame, n: int = 100, key: str = "description") -> DataFrame:
     """The longer list of the products page."""
-    return top_products(sales, n, key)
+    return top_products(totals, n, key)
 
 
 def stock_code_sales(sales: DataFrame) -> DataFrame:
@@ -86,22 +86,6 @@ def product_abc_classes(sales: DataFrame, a_share: float = 0.8, b_share: float =
     )
 
 
-def product_returns(sales: DataFrame) -> DataFrame:
-    """Each product's net revenue split into sales and returns, by the sign of the quantity."""
-    quantity, amount = F.col("quantity"), F.col("total_amount")
-    return (
-        sales.groupBy("description")
-        .agg(
-            sum_or_zero(F.when(quantity > 0, quantity)).alias("sold_units"),
-            sum_or_zero(F.when(quantity < 0, -quantity)).alias("returned_units"),
-            sum_or_zero(F.when(quantity > 0, amount)).alias("gross_revenue"),
-            sum_or_zero(F.when(quantity < 0, -amount)).alias("returned_value"),
-        )
-        .withColumn("net_revenue", F.col("gross_revenue") - F.col("returned_value"))
-        .withColumn("return_rate", ratio(F.col("returned_units"), F.col("sold_units")))
-    )
-
-
 def product_identity_groups(sales: DataFrame) -> DataFrame:
     """Reunite the stock codes that chains of shared descriptions show to be one product.
 

@@ -104,6 +104,22 @@ def invoice_conflicts(sales: DataFrame) -> DataFrame:
     )
 
 
+def near_duplicate_lines(sales: DataFrame) -> DataFrame:
+    """Sales that count more than once because their copies differ in case or outer spaces.
+
+    Cleaning compares text as stored, so it keeps them all. Each is listed once, with its text
+    trimmed and in lower case, its ``copies``, and the ``excess_revenue`` of all but one.
+    """
+    texts = ("invoice_no", "stock_code", "description", "country")
+    return (
+        sales.withColumns({name: F.lower(F.trim(name)) for name in texts})
+        .groupBy(*LINE_FIELDS)
+        .agg(F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+        .withColumn("excess_revenue", priced() * (F.col("copies") - 1))
+    )
+
+
 def delivery_audit(landing: DataFrame, history: DataFrame) -> DataFrame:
     """Per delivery: rows rejected, new and repeated, the new revenue, and the longest delay.
 

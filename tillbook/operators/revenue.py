@@ -48,8 +48,10 @@ def latest_invoice_time(sales: DataFrame) -> DataFrame:
 
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
-    """Revenue per calendar month; a month without lines has no row."""
-    return sales.groupBy(*year_and_month()).agg(F.sum("total_amount").alias("monthly_revenue"))
+    """Revenue and lines per calendar month; a month without lines has no row."""
+    return sales.groupBy(*year_and_month()).agg(
+        F.sum("total_amount").alias("monthly_revenue"), F.count("*").alias("line_count")
+    )
 
 
 def month_index(months: DataFrame) -> DataFrame:
@@ -74,9 +76,9 @@ def hourly_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
-def ranked_countries(sales: DataFrame) -> DataFrame:
-    """All countries with their ``position`` by revenue, highest first."""
-    return with_position(country_revenue(sales), [F.desc("revenue"), F.asc_nulls_last("country")])
+def ranked_countries(countries: DataFrame) -> DataFrame:
+    """All rows of ``country_revenue`` with their ``position`` by revenue, highest first."""
+    return with_position(countries, [F.desc("revenue"), F.asc_nulls_last("country")])
 
 
 def headline_kpis(sales: DataFrame) -> DataFrame:

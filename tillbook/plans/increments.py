@@ -1,23 +1,16 @@
-"""Adding lines to a table exactly once, and keeping totals current from what was added.
+"""Adding lines to a table exactly once.
 
-The table of lines is its own memory of what has been seen, and a table of totals records which
-version of the lines it reflects. Every step can therefore be repeated after a failure, however
-old a line is, with no state that grows in the executors.
+The table is its own memory of what has been seen. An append can therefore be repeated after a
+failure, and a line is recognised however old it is, with no state that grows in the executors.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.times import year_and_month
-from tillbook.operators.customers import customer_totals
 from tillbook.operators.frames import union_all
-from tillbook.operators.joins import join_on, unseen_rows
+from tillbook.operators.joins import unseen_rows
 from tillbook.scratch import measured
-from tillbook.sources.store import Store
-from tillbook.sources.tables import Partitioning, Table, hash_buckets
+from tillbook.sources.tables import Table
 
 # Columns that jobs add to a line. They play no part in telling lines apart.
 _DERIVED_FIELDS = ("total_amount", "revision_id", "z_score")
@@ -47,105 +40,4 @@ def unseen_lines(lines: DataFrame, table: Table) -> DataFrame:
 
 def append_unseen(lines: DataFrame, table: Table) -> int:
     """Append those of the distinct ``lines`` that ``table`` lacks, and return their number."""
-    return table.append(unseen_lines(lines, table).hint("rebalance"))
-
-
-@dataclass(frozen=True)
-class RunningTotals:
-    """A stored aggregate of a table of lines, upserted with the lines that were added since.
-
-    ``summarize`` gives one row per ``keys`` for any set of lines. Two such rows combine by
-    adding each figure, or by the aggregate that ``combine`` names for it.
-    """
-
-    table: Table
-    lines: Table
-    keys: Sequence[str]
-    summarize: Callable[[DataFrame], DataFrame]
-    combine: dict[str, Callable[[str], Column]] = field(default_factory=dict)
-
-    def read(self) -> DataFrame:
-        """The stored totals; no rows before the first ``catch_up``."""
-        if not self.table.version:
-            return self.summarize(self.lines.read(version=0))
-        return self.table.read()
-
-    def catch_up(self) -> None:
-        """Upsert the rows that new lines change, rewriting only their partitions.
-
-        Without new lines nothing is written. If lines were replaced or revised rather than
-        added, the totals are rebuilt.
-        """
-        current, target = self.table.snapshot(), self.lines.version
-        if current.version and current.source_version == target:
-            return
-        added = self.lines.added_between(current.source_version, target)
-        if added is None or not current.version:
-            totals = self.summarize(self.lines.read(version=target))
-            self.table.replace(self._clustered(totals), source_version=target)
-            return
-        changes, touched = measured(self.summarize(added), all=self.table.partitions_of_rows())
-        figures = [name for name in changes.columns if name not in self.keys]
-        merged = (
-            self.table.read(touched["all"])
-            .unionByName(changes)
-            .groupBy(*self.keys)
-            .agg(*(self.combine.get(name, F.sum)(name).alias(name) for name in figures))
-        )
-        self.table.replace_partitions(self._clustered(merged), touched["all"], target)
-
-    def _clustered(self, totals: DataFrame) -> DataFrame:
-        """Few files per partition, while Spark still splits a large one between tasks."""
-        placed = totals.withColumn("_partition", self.table.partitioning.value())
-        return placed.hint("rebalance", "_partition").drop("_partition")
-
-    def changes_since(self, version: int) -> DataFrame:
-        """Every current row, with its figures as of ``version`` in the struct ``before``."""
-        earlier = self.table.read(version=version)
-        before = earlier.select(*self.keys, F.struct(*earlier.columns).alias("before"))
-        return join_on(self.table.read(), before, self.keys, "left")
-
-
-def stored_customer_totals(store: Store) -> RunningTotals:
-    """Each customer's last purchase, frequency and spend. A late line never moves a date back."""
-    keys = ["customer_id"]
-    table = store.table("totals/customers", partitioning=hash_buckets(keys))
-    return RunningTotals(table, store.clean, keys, customer_totals, {"last_purchase": F.max})
-
-
-def stored_monthly_totals(store: Store) -> RunningTotals:
-    """Each calendar month's revenue and lines."""
-
-    def summarize(sales: DataFrame) -> DataFrame:
-        months = sales.groupBy(*year_and_month())
-        return months.agg(F.sum("total_amount").alias("revenue"), F.count("*").alias("line_count"))
-
-    by_year = Partitioning("invoice_year", lambda: F.col("year"))
-    table = store.table("totals/months", partitioning=by_year)
-    return RunningTotals(table, store.clean, ["year", "month"], summarize)
-
-
-def customer_changes(totals: RunningTotals, version: int) -> DataFrame:
-    """All customer totals, with a ``status`` since ``version``: inserted, updated or unchanged."""
-    status = (
-        F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("before") == F.struct(*totals.table.read().columns), "unchanged")
-        .otherwise("updated")
-    )
-    return totals.changes_since(version).withColumn("status", status).drop("before")
-
-
-def restated_months(totals: RunningTotals, version: int) -> DataFrame:
-    """The months that gained lines since ``version``, with their revenue before and after."""
-    added = F.col("line_count") - F.coalesce("before.line_count", F.lit(0))
-    return (
-        totals.changes_since(version)
-        .where(added > 0)
-        .select(
-            "year",
-            "month",
-            added.alias("added_lines"),
-            F.col("before.revenue").alias("revenue_before"),
-            F.col("revenue").alias("revenue_after"),
-        )
-    )
+    return table.append(table.clustered(unseen_lines(lines, table)))

@@ -12,6 +12,7 @@ from tillbook.operators.cleaning import clean_sales
 from tillbook.operators.quality import rejected_lines
 from tillbook.plans.loading import load_csv_exports, load_json_feed
 from tillbook.plans.summary import section_builders
+from tillbook.plans.totals import Aggregate, RunningTotals
 from tillbook.sources.store import Store
 from tillbook.sources.tables import Table
 
@@ -35,12 +36,23 @@ def quarantine_rejected_lines(raw: DataFrame, store: Store) -> Table:
     return quarantine
 
 
-def republish(store: Store) -> Outcome:
-    """Publish the summary of the clean table, unless the current one already describes it."""
+def republish(store: Store, keep_totals: bool = False) -> Outcome:
+    """Publish the summary of the clean table, unless the current one already describes it.
+
+    With ``keep_totals``, the aggregates behind it are stored, and later runs add only the new
+    lines to them.
+    """
     version = store.clean.version
     if version == store.summaries.open().source_version:
         return Outcome.SKIPPED
-    store.summaries.publish(section_builders(store.clean.read(version=version)), version)
+
+    def caught_up(aggregate: Aggregate) -> DataFrame:
+        totals = RunningTotals(store, aggregate)
+        totals.catch_up()
+        return totals.read()
+
+    sales = store.clean.read(version=version)
+    store.summaries.publish(section_builders(sales, caught_up if keep_totals else None), version)
     return Outcome.PUBLISHED
 
 

@@ -1,5 +1,6 @@
 """The eleven sections of the summary, grouped by the aggregate that they share."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,20 +9,26 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import sum_or_zero
 from tillbook.operators import anomalies, customers, forecast, products, revenue, rules
 from tillbook.operators.ranking import top_n
+from tillbook.plans.totals import COUNTRIES, CUSTOMERS, MONTHS, PRODUCTS, Aggregate
 from tillbook.scratch import materialize
 from tillbook.sources.summaries import SectionBuilder
 
-_TOP_PRODUCTS = 10
 _SEGMENTS = 4
 
+Sections = dict[str, DataFrame]
 
-def _basket_sections(sales: DataFrame) -> dict[str, DataFrame]:
+
+def _basket_sections(sales: DataFrame) -> Sections:
     best = rules.top_rules(rules.association_rules(sales))
     return {"market_basket": best.withColumn("consequent", F.array("consequent"))}
 
 
-def _month_sections(sales: DataFrame) -> dict[str, DataFrame]:
-    months = materialize(revenue.month_index(revenue.monthly_revenue(sales)))
+def _anomaly_sections(sales: DataFrame) -> Sections:
+    return {"anomalies": anomalies.top_anomalies(sales)}
+
+
+def _month_sections(totals: DataFrame) -> Sections:
+    months = materialize(revenue.month_index(totals))
     total = months.agg(sum_or_zero("monthly_revenue").alias("total_revenue"))
     next_months = forecast.revenue_forecast(forecast.revenue_trend_fit(months))
     return {
@@ -31,16 +38,14 @@ def _month_sections(sales: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _product_sections(sales: DataFrame) -> dict[str, DataFrame]:
-    catalog = materialize(products.product_catalog(sales))
-    return {
-        "top_products": catalog.where(F.col("position") <= _TOP_PRODUCTS),
-        "all_products": catalog,
-    }
+def _product_sections(totals: DataFrame) -> Sections:
+    catalog = materialize(products.product_catalog(totals))
+    best = products.top_products(catalog.drop("position"))
+    return {"top_products": best, "all_products": catalog}
 
 
-def _customer_sections(sales: DataFrame) -> dict[str, DataFrame]:
-    rfm = customers.rfm_metrics(sales)
+def _customer_sections(totals: DataFrame) -> Sections:
+    rfm = customers.with_recency(materialize(totals))
     frequencies = rfm.withColumnRenamed("frequency", "purchase_count")
     segments = customers.segment_counts(customers.rfm_segments(rfm))
     return {
@@ -50,25 +55,27 @@ def _customer_sections(sales: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _country_sections(sales: DataFrame) -> dict[str, DataFrame]:
-    return {"geo_distribution": revenue.ranked_countries(sales)}
-
+def _country_sections(totals: DataFrame) -> Sections:
+    return {"geo_distribution": revenue.ranked_countries(totals)}
 
-def _anomaly_sections(sales: DataFrame) -> dict[str, DataFrame]:
-    return {"anomalies": anomalies.top_anomalies(sales)}
 
-
-def section_builders(sales: DataFrame) -> list[SectionBuilder]:
+def section_builders(
+    sales: DataFrame, stored: Callable[[Aggregate], DataFrame] | None = None
+) -> list[SectionBuilder]:
     """Independent pieces of work that give all sections.
 
-    ``sales`` should be a stored table: each piece then reads only the columns that it needs.
+    ``sales`` should be a stored table, of which each piece reads only the columns that it needs.
+    Nine sections follow from four aggregates, which ``stored`` can supply without any lines.
     """
-    groups = (
-        _basket_sections,
-        _month_sections,
-        _product_sections,
-        _customer_sections,
-        _country_sections,
-        _anomaly_sections,
-    )
-    return [partial(group, sales) for group in groups]
+
+    def from_totals(aggregate: Aggregate, sections: Callable[[DataFrame], Sections]) -> Sections:
+        return sections(stored(aggregate) if stored else aggregate.summarize(sales))
+
+    return [
+        partial(_basket_sections, sales),
+        partial(_anomaly_sections, sales),
+        partial(from_totals, MONTHS, _month_sections),
+        partial(from_totals, PRODUCTS, _product_sections),
+        partial(from_totals, CUSTOMERS, _customer_sections),
+        partial(from_totals, COUNTRIES, _country_sections),
+    ]

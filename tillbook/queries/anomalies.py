@@ -59,6 +59,22 @@ FROM (SELECT *, (avg(total_amount) OVER product)::DOUBLE AS mean_amount,
 WHERE abs(z_score) > 3.0000000001"""
 
 
+def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines priced far from their product's usual price, with the effect on revenue."""
+    return as_report(anomalies.price_anomalies(materialize(sales(spark, data_dir))))
+
+
+PRICE_ANOMALIES_SQL = f"""{WITH_SALES},
+usual AS (
+    SELECT stock_code AS code, year(invoice_ts) AS price_year, unit_price AS price
+    FROM sales WHERE unit_price > 0 GROUP BY 1, 2, 3 HAVING count(*) >= 5
+    QUALIFY row_number() OVER (PARTITION BY code, price_year ORDER BY count(*) DESC, price) = 1)
+SELECT {REPORTED_LINE_SQL}, price::DOUBLE AS usual_price,
+    ((unit_price - price) * quantity)::DOUBLE AS overcharge
+FROM sales JOIN usual ON stock_code = code AND year(invoice_ts) = price_year
+WHERE unit_price > 5 * price OR 5 * unit_price < price"""
+
+
 def customer_invoice_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices that are far out of line with the same customer's earlier invoices."""
     return as_report(anomalies.customer_invoice_anomalies(sales(spark, data_dir)))

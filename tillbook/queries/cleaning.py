@@ -144,6 +144,19 @@ FROM sales GROUP BY invoice_no
 HAVING greatest(customer_count, country_count, month_count) > 1"""
 
 
+def near_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales that cleaning keeps twice over a space or a capital, and the revenue that adds."""
+    return as_report(quality.near_duplicate_lines(sales(spark, data_dir)))
+
+
+NEAR_DUPLICATE_LINES_SQL = f"""{WITH_SALES}
+SELECT lower(trim(invoice_no, ' ')) AS invoice_no, lower(trim(stock_code, ' ')) AS stock_code,
+    lower(trim(description, ' ')) AS description, quantity, invoice_ts,
+    unit_price::DOUBLE AS unit_price, customer_id, lower(trim(country, ' ')) AS country,
+    count(*) AS copies, (sum(total_amount) - min(total_amount))::DOUBLE AS excess_revenue
+FROM sales GROUP BY ALL HAVING copies > 1"""
+
+
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivery, how many rows were bad, repeated or new, and how late they came."""
     history = cleaning.usable_lines(raw_lines(spark, data_dir))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.cleaning import clean_sales
 from tillbook.operators.frames import as_report
-from tillbook.plans import increments
+from tillbook.plans.increments import append_unseen
 from tillbook.plans.revisions import merge_revisions
+from tillbook.plans.totals import CUSTOMERS, MONTHS, RunningTotals, restated_months
 from tillbook.queries.inputs import (
     LINE_FIELDS_SQL,
     REPORTED_LINE_SQL,
@@ -46,13 +47,13 @@ SELECT {REPORTED_LINE_SQL}, revision_id FROM (
 def upsert_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the deliveries into stored customer totals, and tell whose totals they changed."""
     store = store_with_history(spark, data_dir)
-    totals = increments.stored_customer_totals(store)
+    totals = RunningTotals(store, CUSTOMERS)
     totals.catch_up()
     history = totals.table.version
     for batch in in_batches(landing_lines(spark, data_dir), arrival_order(), batches=2):
-        increments.append_unseen(clean_sales(batch), store.clean)
+        append_unseen(clean_sales(batch), store.clean)
         totals.catch_up()
-    return as_report(increments.customer_changes(totals, history))
+    return as_report(totals.changes_since(history).drop("before"))
 
 
 UPSERT_CUSTOMER_TOTALS_SQL = f"""{WITH_ADDED}
@@ -66,12 +67,12 @@ FROM merged GROUP BY customer_id"""
 def restate_late_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries into the stored monthly trend, and report the months that changed."""
     store = store_with_history(spark, data_dir)
-    months = increments.stored_monthly_totals(store)
+    months = RunningTotals(store, MONTHS)
     months.catch_up()
     history = months.table.version
-    increments.append_unseen(clean_sales(landing_lines(spark, data_dir)), store.clean)
+    append_unseen(clean_sales(landing_lines(spark, data_dir)), store.clean)
     months.catch_up()
-    return as_report(increments.restated_months(months, history))
+    return as_report(restated_months(months, history))
 
 
 RESTATE_LATE_MONTHS_SQL = f"""{WITH_ADDED}

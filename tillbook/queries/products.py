@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.labels import product_label
 from tillbook.functions.money import round_money
-from tillbook.operators import products
+from tillbook.operators import products, returns
 from tillbook.operators.frames import as_report
 from tillbook.queries.inputs import WITH_SALES, rounded_sql, sales
+from tillbook.scratch import materialize
 
 WITH_PRODUCTS = f"""{WITH_SALES},
 products AS (
@@ -16,10 +17,14 @@ products AS (
     FROM sales GROUP BY description)"""
 
 
+def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_sales(sales(spark, data_dir))
+
+
 def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and units of every product, with its short chart label."""
     label = product_label(F.col("description")).alias("label")
-    totals = products.product_sales(sales(spark, data_dir))
+    totals = _totals(spark, data_dir)
     return as_report(totals, "description", label, "total_revenue", "total_quantity")
 
 
@@ -48,7 +53,7 @@ GROUP BY stock_code"""
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products that earn the most."""
-    return as_report(products.top_products(sales(spark, data_dir)))
+    return as_report(products.top_products(_totals(spark, data_dir)))
 
 
 TOP_PRODUCTS_SQL = f"""{WITH_PRODUCTS}
@@ -59,7 +64,7 @@ FROM products WHERE position <= 10"""
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products page: the hundred best, with units and rounded revenue."""
     rounded = round_money("total_revenue").alias("total_revenue")
-    catalog = products.product_catalog(sales(spark, data_dir))
+    catalog = products.product_catalog(_totals(spark, data_dir))
     return as_report(catalog, "position", "description", "total_quantity", rounded)
 
 
@@ -99,7 +104,7 @@ FROM (SELECT *, sum(amount) OVER (ORDER BY position) AS running, sum(amount) OVE
 
 def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's net revenue split into the sales and returns that the totals hide."""
-    return as_report(products.product_returns(sales(spark, data_dir)))
+    return as_report(returns.product_returns(sales(spark, data_dir)))
 
 
 PRODUCT_RETURNS_SQL = f"""{WITH_SALES}
@@ -111,6 +116,27 @@ SELECT description, sum(greatest(quantity, 0))::BIGINT AS sold_units,
 FROM sales GROUP BY description"""
 
 
+def return_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return traced to the purchase behind it, to find refunds that no sale supports."""
+    return as_report(returns.return_matches(materialize(sales(spark, data_dir))))
+
+
+RETURN_MATCHES_SQL = f"""{WITH_SALES},
+returns AS (
+    SELECT customer_id, stock_code, invoice_ts AS return_ts,
+        -sum(quantity)::BIGINT AS returned_units, -sum(total_amount)::DOUBLE AS refund
+    FROM sales WHERE quantity < 0 AND stock_code IS NOT NULL GROUP BY ALL),
+purchases AS (
+    SELECT customer_id AS buyer, stock_code AS code, invoice_ts AS sale_ts,
+        sum(quantity)::BIGINT AS sold_units
+    FROM sales WHERE quantity > 0 GROUP BY ALL)
+SELECT returns.*, sale_ts, sold_units,
+    CASE WHEN sale_ts IS NULL THEN 'no_sale' WHEN returned_units > sold_units THEN 'exceeds_sale'
+         ELSE 'matched' END AS status
+FROM returns ASOF LEFT JOIN purchases
+    ON customer_id = buyer AND stock_code = code AND return_ts >= sale_ts"""
+
+
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock codes reunited across renames and new codes, with the revenue of all their aliases."""
     return as_report(products.product_identity_groups(sales(spark, data_dir)))

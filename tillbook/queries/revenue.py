@@ -39,7 +39,7 @@ SELECT year, month, label, x::DOUBLE AS time_index, y::DOUBLE AS monthly_revenue
 
 def country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per country, highest first."""
-    return as_report(revenue.ranked_countries(sales(spark, data_dir)))
+    return as_report(revenue.ranked_countries(revenue.country_revenue(sales(spark, data_dir))))
 
 
 COUNTRY_REVENUE_SQL = f"""{WITH_SALES}

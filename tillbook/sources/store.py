@@ -10,6 +10,11 @@ from tillbook.sources.tables import Partitioning, Table
 BY_INVOICE_YEAR = Partitioning("invoice_year", lambda: F.year("invoice_ts"), sort_by=["invoice_ts"])
 
 
+def by_month_of(time: str) -> Partitioning:
+    """A layout with one folder per calendar month of a time column, named as ``yyyyMM``."""
+    return Partitioning("month", lambda: F.year(time) * 100 + F.month(time), sort_by=[time])
+
+
 class Store:
     """Raw lines, clean lines, quarantines, summaries and stream checkpoints under one ``root``."""
 

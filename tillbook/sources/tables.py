@@ -68,10 +68,15 @@ def hash_buckets(keys: Sequence[str], buckets: int = 8) -> Partitioning:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table. ``source_version`` is that of the table it was derived from."""
+    """One version of a table.
+
+    ``added`` lists the folders whose rows are new in it, and is None if it may also have lost
+    rows. ``source_version`` is the version of the table that it was derived from.
+    """
 
     version: int = 0
     folders: Sequence[str] = ()
+    added: Sequence[str] | None = None
     schema: dict | None = None
     format: str = "parquet"
     source_version: int = 0
@@ -117,21 +122,29 @@ class Table:
 
     def added_between(self, earlier: int, later: int) -> DataFrame | None:
         """The rows appended from one version to another; None if rows were also taken out."""
-        before, after = set(self.snapshot(earlier).folders), self.snapshot(later)
-        if not before.issubset(after.folders):
-            return None
-        return self._scan(after, [folder for folder in after.folders if folder not in before])
+        folders = []
+        for version in range(earlier + 1, later + 1):
+            added = self.snapshot(version).added
+            if added is None:
+                return None
+            folders += added
+        return self._scan(self.snapshot(later), folders)
 
     def partitions_of_rows(self) -> Column:
         """Aggregate: the partitions that rows belong to."""
         return F.collect_set(self.partitioning.value())
 
+    def clustered(self, frame: DataFrame) -> DataFrame:
+        """Shuffle rows so that they give few files; Spark still splits a large partition."""
+        placed = frame.withColumn("_partition", self.partitioning.value())
+        return placed.hint("rebalance", "_partition").drop("_partition")
+
     def replace(self, frame: DataFrame, unless_empty: bool = False, source_version: int = 0) -> int:
         """Make ``frame`` the whole table, and return its number of rows."""
         base = self.snapshot()
         folders, rows = self._write(frame)
         if rows or not unless_empty:
-            self._commit(base, frame, folders, source_version)
+            self._commit(base, frame, folders, source_version=source_version)
         return rows
 
     def append(self, frame: DataFrame) -> int:
@@ -139,18 +152,26 @@ class Table:
         base = self.snapshot()
         folders, rows = self._write(frame)
         if rows or not base.version:
-            self._commit(base, frame, [*base.folders, *folders], base.source_version)
+            self._commit(base, frame, [*base.folders, *folders], added=folders)
         return rows
 
     def replace_partitions(
         self, frame: DataFrame, partitions: Iterable[int], source_version: int = 0
     ) -> None:
         """Make ``frame`` the content of ``partitions``, and leave all others untouched."""
+        self._swap(self.snapshot(), frame, partitions, source_version=source_version)
+
+    def compact(self, partitions: Sequence[int]) -> None:
+        """Rewrite ``partitions`` that many appends have left in small files. No row changes."""
         base = self.snapshot()
+        rows = self.clustered(self.read(partitions, base.version))
+        self._swap(base, rows, partitions, added=[], source_version=base.source_version)
+
+    def _swap(self, base: Snapshot, frame: DataFrame, partitions: Iterable[int], **about) -> None:
         replaced = set(_within(base.folders, partitions))
         kept = [folder for folder in base.folders if folder not in replaced]
         folders, _ = self._write(frame)
-        self._commit(base, frame, [*kept, *folders], source_version)
+        self._commit(base, frame, [*kept, *folders], **about)
 
     def _scan(self, snapshot: Snapshot, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(snapshot.schema) if snapshot.schema else self._schema
@@ -178,8 +199,9 @@ class Table:
             return [f"{name}/{partition}" for partition in Folder(self.spark, path).names()], rows
         return [name] if rows else [], rows
 
-    def _commit(self, base: Snapshot, frame: DataFrame, folders: list[str], source: int) -> None:
-        after = Snapshot(base.version + 1, folders, frame.schema.jsonValue(), self._format, source)
+    def _commit(self, base: Snapshot, frame: DataFrame, folders: list[str], **about) -> None:
+        schema = frame.schema.jsonValue()
+        after = Snapshot(base.version + 1, folders, schema=schema, format=self._format, **about)
         self._log.add(after.version, asdict(after))
 
 

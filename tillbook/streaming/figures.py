@@ -9,31 +9,25 @@ from tillbook.functions.money import sum_or_zero
 from tillbook.operators.cleaning import distinct_sales, usable_lines
 from tillbook.operators.customers import RFM_COLUMNS, SegmentRules, rfm_segments, with_recency
 from tillbook.operators.frames import union_all
-from tillbook.operators.revenue import hourly_revenue, revenue_breakdowns
-from tillbook.plans.increments import RunningTotals, append_unseen, stored_customer_totals
+from tillbook.plans.increments import append_unseen
+from tillbook.plans.totals import BREAKDOWNS, CUSTOMERS, HOURS, RunningTotals
 from tillbook.schema import CLEAN_SCHEMA
-from tillbook.sources.store import Store
-from tillbook.sources.tables import Partitioning, Table, hash_buckets
+from tillbook.sources.store import Store, by_month_of
+from tillbook.sources.tables import Table
 from tillbook.streaming.ingest import ingest_lines
 from tillbook.streaming.job import StreamJob, landed_lines
 
 MAX_DELAY = datetime.timedelta(hours=48)
 
 
-def _breakdown_totals(store: Store) -> RunningTotals:
-    keys = ["breakdown", "group_key"]
-    table = store.table("totals/breakdowns", partitioning=hash_buckets(keys))
-    return RunningTotals(table, store.clean, keys, revenue_breakdowns)
-
-
 def live_revenue(landing: str, store: Store) -> StreamJob:
     """Keep the figures of ``current_revenue`` up to date."""
-    return ingest_lines(landing, store, "live_revenue", _breakdown_totals(store).catch_up)
+    return ingest_lines(landing, store, "live_revenue", RunningTotals(store, BREAKDOWNS).catch_up)
 
 
 def current_revenue(store: Store) -> DataFrame:
     """Revenue, units and lines by product, month, country and customer, and always a total."""
-    figures = _breakdown_totals(store).read()
+    figures = RunningTotals(store, BREAKDOWNS).read()
     is_total = F.col("breakdown") == "total"
     sums = (sum_or_zero(name).alias(name) for name in ("revenue", "total_quantity", "line_count"))
     total = figures.where(is_total).agg(F.lit("total").alias("breakdown"), *sums)
@@ -42,7 +36,7 @@ def current_revenue(store: Store) -> DataFrame:
 
 def live_rfm_segments(landing: str, store: Store) -> StreamJob:
     """Keep the customer totals behind ``current_segments`` up to date."""
-    return ingest_lines(landing, store, "live_segments", stored_customer_totals(store).catch_up)
+    return ingest_lines(landing, store, "live_segments", RunningTotals(store, CUSTOMERS).catch_up)
 
 
 def current_segments(store: Store, rules: SegmentRules = SegmentRules()) -> DataFrame:
@@ -50,25 +44,20 @@ def current_segments(store: Store, rules: SegmentRules = SegmentRules()) -> Data
 
     Recency is worked out on reading, so customers age without their rows being rewritten.
     """
-    rfm = with_recency(stored_customer_totals(store).read())
+    rfm = with_recency(RunningTotals(store, CUSTOMERS).read())
     return rfm_segments(rfm.select(*RFM_COLUMNS), rules)
 
 
-def _by_month_of(time: str) -> Partitioning:
-    return Partitioning("sale_month", lambda: F.year(time) * 100 + F.month(time), sort_by=[time])
-
-
 def hourly_totals(store: Store) -> RunningTotals:
     """Revenue and lines per hour of sale and country, over the lines that came in time."""
-    by_month = _by_month_of("invoice_ts")
+    by_month = by_month_of("invoice_ts")
     lines = store.table("timely_lines", schema=CLEAN_SCHEMA, partitioning=by_month)
-    table = store.table("totals/hours", partitioning=_by_month_of("hour_start"))
-    return RunningTotals(table, lines, ["hour_start", "country"], hourly_revenue)
+    return RunningTotals(store, HOURS, lines)
 
 
 def late_lines(store: Store) -> Table:
     """The rows that came too late for the hourly figures, each once per delivery."""
-    return store.quarantine("late_lines", partitioning=_by_month_of("arrived_at"))
+    return store.quarantine("late_lines", partitioning=by_month_of("arrived_at"))
 
 
 def live_hourly_revenue(

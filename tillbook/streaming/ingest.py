@@ -1,6 +1,7 @@
 """Streams that grow the clean table. A line counts once, however often and late it arrives."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -32,10 +33,11 @@ def ingest_lines(landing: str, store: Store, name: str, then: Callable[[], objec
 def incremental_refresh(landing: str, store: Store) -> StreamJob:
     """Add newly landed lines to the clean table and publish the summary of all lines.
 
-    Recency, outlier bounds, rules and the forecast depend on every line, so they are computed
-    anew from the clean table, but nothing is loaded or cleaned twice.
+    Nine sections come from running totals, which only the new lines are added to. Rules and
+    outliers depend on every line, and read three columns of the clean table again.
     """
-    return ingest_lines(landing, store, "incremental_refresh", lambda: republish(store))
+    publish = partial(republish, store, keep_totals=True)
+    return ingest_lines(landing, store, "incremental_refresh", publish)
 
 
 def watch_csv_folder(folder: str, store: Store) -> StreamJob:
