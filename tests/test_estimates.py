@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, sql_over
 from tests.samples import at, line, sales_frame
 from tillbook.models import clusters, invoice_scores, lapse, recommendations
+from tillbook.operators import sketches
 from tillbook.operators.cleaning import line_amount
 from tillbook.operators.customers import RFM_COLUMNS
 from tillbook.queries import estimates
@@ -79,6 +80,11 @@ def test_outliers_are_counted_exactly_against_the_returned_quartiles(spark, any_
         assert row.outlier_count == sum(not low <= amount <= high for amount in amounts)
 
 
+def test_a_huge_amount_is_no_outlier_of_itself(spark):
+    lines = sales_frame(spark, [line(quantity=2**55 + 1, unit_price=2.675)])
+    assert sketches.product_fences(lines).first().outlier_count == 0
+
+
 def test_clusters_are_tight_and_numbered_by_spend(spark, any_dir):
     result = estimates.rfm_clusters(spark, any_dir)
     truth = exact(any_dir, f"{WITH_RFM} SELECT {', '.join(RFM_COLUMNS)} FROM rfm")

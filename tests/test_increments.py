@@ -84,7 +84,7 @@ def test_a_stopped_merge_leaves_the_table_readable_and_can_be_rerun(spark, stock
     correction = revision(spark, 1, line(quantity=9))
     untouched = stocked.clean.read([2024]).inputFiles()
 
-    def stop(*_):
+    def stop(*args, **kwargs):
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):

@@ -41,7 +41,7 @@ def test_a_failed_write_changes_nothing_and_open_frames_stay_valid(spark, store)
 def test_other_partitions_keep_their_files(spark, store):
     store.clean.replace(sales_frame(spark, TWO_YEARS))
     untouched = store.clean.read([2023]).inputFiles()
-    store.clean.replace_partitions(store.clean.read([2024]).limit(0), [2024])
+    store.clean.replace_partitions(store.clean.read([2024]).limit(0), [2024], based_on=1)
     assert store.clean.read().inputFiles() == untouched
 
 
@@ -72,6 +72,21 @@ def test_two_writers_cannot_commit_the_same_version(spark, tmp_path):
     assert log.read(log.latest_version()) == {"writer": "first"}
 
 
+def test_the_latest_version_is_found_in_a_log_of_any_length(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    for version in range(20):
+        assert log.latest_version() == version
+        log.add(version + 1, {})
+
+
+def test_a_change_based_on_an_outdated_version_is_refused(spark, store):
+    table = store.table("numbers")
+    table.append(spark.range(2))
+    with pytest.raises(FileExistsError):
+        table.append(spark.range(2), based_on=0)
+    assert table.read().count() == 2
+
+
 def test_any_location_is_read_as_a_table_or_as_plain_files(spark, store, tmp_path):
     store.table("numbers", format="orc").replace(spark.range(3))
     spark.range(4).write.json(str(tmp_path / "plain"))

@@ -8,6 +8,7 @@ from tillbook.functions.money import exact
 from tillbook.functions.times import month_number
 from tillbook.operators.joins import lookup
 from tillbook.operators.revenue import at_grains
+from tillbook.schema import MONEY
 
 REACH_GRAINS = {
     "country_month": ("country", "label"),
@@ -63,6 +64,8 @@ def product_fences(sales: DataFrame, spreads: float = 3, accuracy: int = 1000) -
     Far means more than ``spreads`` interquartile ranges, a bound that outliers cannot inflate.
     """
     amount, q1, q3 = F.col("total_amount"), F.col("q1"), F.col("q3")
+    # The sketch holds doubles. An amount too long for one must not end up beyond its own value.
+    amount = F.when(F.abs(amount) < 10**11, amount).otherwise(amount.cast("double").cast(MONEY))
     both = F.percentile_approx(amount, [0.25, 0.75], accuracy)
     quartiles = sales.groupBy("description").agg(both[0].alias("q1"), both[1].alias("q3"))
     reach = (q3 - q1) * exact(spreads)

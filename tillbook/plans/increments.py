@@ -40,4 +40,5 @@ def unseen_lines(lines: DataFrame, table: Table) -> DataFrame:
 
 def append_unseen(lines: DataFrame, table: Table) -> int:
     """Append those of the distinct ``lines`` that ``table`` lacks, and return their number."""
-    return table.append(table.clustered(unseen_lines(lines, table)))
+    version = table.version
+    return table.append(table.clustered(unseen_lines(lines, table)), based_on=version)

@@ -83,12 +83,12 @@ class RunningTotals:
         summarize = self.aggregate.summarize
         added = self.lines.added_between(current.source_version, target)
         if added is not None and current.version:
-            self._upsert(summarize(added), target)
+            self._upsert(summarize(added), current.version, target)
         else:
             totals = summarize(self.lines.read(version=target))
             self.table.replace(self.table.clustered(totals), source_version=target)
 
-    def _upsert(self, changes: DataFrame, source_version: int) -> None:
+    def _upsert(self, changes: DataFrame, based_on: int, source_version: int) -> None:
         keys, combine = self.aggregate.keys, self.aggregate.combine
         changes, touched = measured(changes, partitions=self.table.partitions_of_rows())
         figures = [name for name in changes.columns if name not in keys]
@@ -99,7 +99,7 @@ class RunningTotals:
             .agg(*(combine.get(name, F.sum)(name).alias(name) for name in figures))
         )
         self.table.replace_partitions(
-            self.table.clustered(merged), touched["partitions"], source_version
+            self.table.clustered(merged), touched["partitions"], based_on, source_version
         )
 
     def changes_since(self, version: int) -> DataFrame:

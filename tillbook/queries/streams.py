@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.frames import as_report
 from tillbook.plans.dashboard import summary_entries
-from tillbook.plans.refresh import republish
 from tillbook.queries.baskets import RULE_COLUMNS_SQL, with_rules_sql
 from tillbook.queries.customers import RFM_SEGMENTS_SQL
 from tillbook.queries.inputs import (
@@ -43,8 +42,6 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the deliveries into the clean table, republishing each time; list the last summary."""
     store = store_with_history(spark, data_dir)
     _replayed_deliveries(store, data_dir, ingest.incremental_refresh)
-    # This does nothing unless there were no deliveries, and the history is still unpublished.
-    republish(store)
     return summary_entries(store.summaries.open())
 
 

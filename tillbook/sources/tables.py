@@ -7,11 +7,13 @@ every write goes to a new folder and counts only once a small commit file lists
     <table>/_commits/<version>.json
 
 Nothing is deleted or changed in place. A table has one writer at a time and any number of
-readers.
+readers. A change that was worked out from the table names the version that it is ``based_on``,
+and fails rather than undo or repeat what another writer has committed since.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -36,17 +38,30 @@ class CommitLog:
         self._folder = Folder(spark, f"{path}/_commits")
 
     def latest_version(self) -> int:
-        """The number of the newest record, 0 if there is none."""
-        names = self._folder.names()
-        return int(names[-1].removesuffix(".json")) if names else 0
+        """The number of the newest record, 0 if there is none.
+
+        Numbers have no gaps, so a binary search finds it without listing years of commits.
+        """
+
+        def is_absent(version: int) -> bool:
+            return not self._folder.holds(self._name(version))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
 
     def read(self, version: int) -> dict:
         """The record with this number."""
-        return json.loads(self._folder.read_text(f"{version:010d}.json"))
+        return json.loads(self._folder.read_text(self._name(version)))
 
     def add(self, version: int, record: dict) -> None:
         """Store a record. Fails if another writer has taken its number in the meantime."""
-        self._folder.add_text(f"{version:010d}.json", json.dumps(record))
+        self._folder.add_text(self._name(version), json.dumps(record))
+
+    @staticmethod
+    def _name(version: int) -> str:
+        return f"{version:010d}.json"
 
 
 @dataclass(frozen=True)
@@ -147,19 +162,19 @@ class Table:
             self._commit(base, frame, folders, source_version=source_version)
         return rows
 
-    def append(self, frame: DataFrame) -> int:
+    def append(self, frame: DataFrame, based_on: int | None = None) -> int:
         """Add the rows of ``frame``, and return their number. Adding none changes nothing."""
-        base = self.snapshot()
+        base = self.snapshot(based_on)
         folders, rows = self._write(frame)
         if rows or not base.version:
             self._commit(base, frame, [*base.folders, *folders], added=folders)
         return rows
 
     def replace_partitions(
-        self, frame: DataFrame, partitions: Iterable[int], source_version: int = 0
+        self, frame: DataFrame, partitions: Iterable[int], based_on: int, source_version: int = 0
     ) -> None:
         """Make ``frame`` the content of ``partitions``, and leave all others untouched."""
-        self._swap(self.snapshot(), frame, partitions, source_version=source_version)
+        self._swap(self.snapshot(based_on), frame, partitions, source_version=source_version)
 
     def compact(self, partitions: Sequence[int]) -> None:
         """Rewrite ``partitions`` that many appends have left in small files. No row changes."""

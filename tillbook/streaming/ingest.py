@@ -1,6 +1,7 @@
 """Streams that grow the clean table. A line counts once, however often and late it arrives."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,13 +14,15 @@ from tillbook.plans.refresh import republish
 from tillbook.sources.csv_exports import parse_exports
 from tillbook.sources.csv_files import read_documents
 from tillbook.sources.store import Store
-from tillbook.streaming.job import StreamJob, landed_files, landed_lines
+from tillbook.streaming.job import StreamJob, landed_files, landed_lines, nothing
 
 
-def ingest_lines(landing: str, store: Store, name: str, then: Callable[[], object]) -> StreamJob:
+def ingest_lines(
+    landing: str, store: Store, name: str, then: Callable[[], object] = nothing
+) -> StreamJob:
     """Append each batch's unseen clean lines to the clean table, ``then`` update what follows it.
 
-    Jobs with different names keep separate checkpoints, but only one may run at a time per store.
+    Jobs with different names keep separate checkpoints, and take turns on a store.
     """
 
     def apply(batch: DataFrame) -> None:
@@ -36,8 +39,8 @@ def incremental_refresh(landing: str, store: Store) -> StreamJob:
     Nine sections come from running totals, which only the new lines are added to. Rules and
     outliers depend on every line, and read three columns of the clean table again.
     """
-    publish = partial(republish, store, keep_totals=True)
-    return ingest_lines(landing, store, "incremental_refresh", publish)
+    ingest = ingest_lines(landing, store, "incremental_refresh")
+    return replace(ingest, finish=partial(republish, store, keep_totals=True))
 
 
 def watch_csv_folder(folder: str, store: Store) -> StreamJob:

@@ -12,28 +12,39 @@ from tillbook.schema import LANDING_SCHEMA
 FILES_PER_BATCH = 10_000
 
 
+def nothing() -> None:
+    """The step of a job that has no work to do there."""
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """``apply`` is given each batch of ``source``, and again if it was stopped halfway.
 
-    It must therefore be repeatable, which makes the effect of the whole job exactly-once.
+    It must therefore be repeatable, which makes the effect of the whole job exactly-once. So must
+    ``finish``, which is for work that a backlog of batches needs only once.
     """
 
     source: DataFrame
     apply: Callable[[DataFrame], None]
     checkpoint: str
+    finish: Callable[[], object] = nothing
 
     def drain(self) -> None:
         """Process all files that have arrived since the last run, then stop."""
-        self._start(availableNow=True).awaitTermination()
+        self._start(after_batch=nothing, availableNow=True).awaitTermination()
+        self.finish()
 
     def start(self, every: str = "1 hour") -> StreamingQuery:
         """Keep running, and process new files at this interval."""
-        return self._start(processingTime=every)
+        return self._start(after_batch=self.finish, processingTime=every)
+
+    def _start(self, after_batch: Callable[[], object], **trigger) -> StreamingQuery:
+        def process(batch: DataFrame, _batch_id: int) -> None:
+            self.apply(batch)
+            after_batch()
 
-    def _start(self, **trigger) -> StreamingQuery:
         return (
-            self.source.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+            self.source.writeStream.foreachBatch(process)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()

@@ -18,7 +18,6 @@ from tillbook.operators.joins import Lookup
 from tillbook.operators.rules import MIN_CONFIDENCE, RULE_MEASURES, confident_rules
 from tillbook.scratch import materialize, measured
 from tillbook.sources.store import Store
-from tillbook.sources.tables import Table
 from tillbook.streaming.ingest import ingest_lines
 from tillbook.streaming.job import StreamJob
 
@@ -32,7 +31,7 @@ class PairCounts:
     def __init__(self, store: Store, min_support: float = MIN_SUPPORT):
         self._lines = store.clean
         self._min_support = min_support
-        self._table: Table = store.table(
+        self._table = store.table(
             f"totals/pairs_at_{min_support}", schema=StructType.fromDDL(_COUNTS)
         )
 

@@ -38,9 +38,12 @@ def in_batches(rows: DataFrame, order: Column, batches: int = BATCHES) -> list[D
 def _deliver(waiting: str, job: JobFactory, store: Store) -> None:
     """Move the waiting folders in one at a time. The job stops and resumes between them."""
     landing = Folder(store.spark, scratch_folder(store.spark, "landing"))
-    for name in Folder(store.spark, waiting).names():
+    batches = Folder(store.spark, waiting).names()
+    for name in batches:
         landing.move_in(f"{waiting}/{name}", name)
         job(landing.path, store).drain()
+    if not batches:
+        job(landing.path, store).drain()
 
 
 def replay_lines(
