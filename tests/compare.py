@@ -7,6 +7,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tests.samples import SCHEMAS
@@ -63,10 +64,8 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
-    """``frame`` has the columns and rows of ``sql`` over ``data_dir``; returns how many rows."""
-    result = sql_over(data_dir).sql(sql)
-    assert frame.columns == result.columns
-    expected = result.fetchall()
-    assert_rows(frame, expected)
-    return len(expected)
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
+    """``result`` has the columns and the rows of ``sql`` over the tables in ``data_dir``."""
+    expected = sql_over(data_dir).sql(sql)
+    assert result.column_names == expected.columns
+    assert_rows(result.to_pylist(), expected.fetchall())

@@ -4,8 +4,9 @@ import json
 
 import pytest
 
-from tests.samples import csv_text, feed_body, land, line
+from tests.samples import csv_text, feed_body, frame_of, land, line
 from tillbook.cli import main
+from tillbook.sources.tables import read_any
 
 
 @pytest.fixture
@@ -34,6 +35,18 @@ def test_refresh_then_stream_then_read_a_section(run, folder, tmp_path):
     assert run("section", "monthly_trend") == (0, [month])
 
 
+def test_watch_exports_then_revise_compact_and_export(spark, run, store, folder, tmp_path):
+    (folder / "export.csv").write_text(csv_text([line(quantity=3)]))
+    assert run("stream", folder, "--job", "csv-folder", "--publish") == success(job="csv-folder")
+    assert run("section", "overall_summary") == (0, [{"position": 1, "total_revenue": 3}])
+    revisions = frame_of(spark, "invoice_revisions", [line(revision_id=1, quantity=2)])
+    revisions.write.parquet(str(tmp_path / "revisions"))
+    assert run("merge-revisions", tmp_path / "revisions") == success(outcome="published")
+    assert run("compact", 2023) == success(years=[2023])
+    _, [report] = run("export")
+    assert read_any(spark, report["tables"][0]).first().overall_summary.total_revenue == 2
+
+
 def test_fetch_load_and_clean_step_by_step(run, store, folder):
     (folder / "lines.json").write_text(feed_body([line(), line()]))
     addresses = folder / "addresses.csv"

@@ -80,6 +80,13 @@ def test_an_older_revision_never_undoes_a_newer_one(spark, stocked, order):
     )
 
 
+def test_a_replayed_line_does_not_revive_a_cancelled_invoice(spark, stocked):
+    merge_revisions(revision(spark, 1, {"invoice_no": "2"}), stocked)
+    delivery = sales_frame(spark, [*HISTORY, line(invoice_no="3")])
+    assert increments.add_to_clean_table(delivery, stocked) == 1
+    assert_rows(stocked.clean.read().select("invoice_no"), [("1",), ("3",)])
+
+
 def test_a_stopped_merge_leaves_the_table_readable_and_can_be_rerun(spark, stocked, monkeypatch):
     correction = revision(spark, 1, line(quantity=9))
     untouched = stocked.clean.read([2024]).inputFiles()

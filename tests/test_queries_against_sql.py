@@ -21,45 +21,51 @@ WITH_LOOKUPS = [
     "product_amount_anomalies",
     "product_identity_groups",
     "rejected_lines",
+    "return_matches",
     "rules_by_country",
     "segment_top_products",
 ]
+NO_BROADCASTS = {"spark.tillbook.broadcastBytes": "-1", "spark.tillbook.hotKeyRows": "20"}
 
 
-def compare(spark, name: str, data_dir: str) -> int:
-    query = QUERIES[name]
-    return assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The result of each selected test's query, a few at a time: small jobs leave cores idle."""
 
+    def run(name: str, data_dir: str, settings: dict[str, str]):
+        session = spark.newSession() if settings else spark
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return QUERIES[name](session, data_dir).toArrow()
+
+    def start(name: str, tables: str, settings: dict[str, str] | None = None):
+        return pool.submit(run, name, request.getfixturevalue(tables), settings or {})
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark):
-    """The selected comparisons, run a few at a time because small jobs leave most cores idle."""
-    selected = [
-        (item.callspec.params["tables"], item.callspec.params["name"])
-        for item in request.session.items
-        if item.originalname == "test_query_gives_the_rows_of_its_sql"
-    ]
     pool = ThreadPoolExecutor(6)
-    yield {
-        (tables, name): pool.submit(compare, spark, name, request.getfixturevalue(tables))
-        for tables, name in selected
-    }
+    selected = [item for item in request.session.items if item.module is request.module]
+    yield {item.nodeid: start(**item.callspec.params) for item in selected}
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture
+def result(request, results):
+    return results[request.node.nodeid].result()
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
-def test_query_gives_the_rows_of_its_sql(comparisons, tables, name):
-    rows = comparisons[tables, name].result()
-    assert rows > 0 or tables == "empty_dir"
+def test_query_gives_the_rows_of_its_sql(request, result, tables, name):
+    assert_matches_sql(result, sql_of(QUERIES[name]), request.getfixturevalue(tables))
+    assert result.num_rows > 0 or tables == "empty_dir"
 
 
 @pytest.mark.parametrize("name", WITH_LOOKUPS)
-def test_result_is_the_same_when_nothing_may_be_broadcast(spark, configure, odd_dir, name):
-    configure(broadcastBytes=-1, hotKeyRows=20)
-    assert compare(spark, name, odd_dir) > 0
+@pytest.mark.parametrize("tables, settings", [("odd_dir", NO_BROADCASTS)])
+def test_result_is_the_same_when_lookups_are_salted(request, result, tables, settings, name):
+    assert_matches_sql(result, sql_of(QUERIES[name]), request.getfixturevalue(tables))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITH_SQL))
-def test_query_without_sql_copes_with_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ALWAYS_HAVE_ROWS.get(name, 0)
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_query_without_sql_copes_with_empty_tables(result, tables, name):
+    assert result.num_rows == ALWAYS_HAVE_ROWS.get(name, 0)

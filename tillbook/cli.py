@@ -112,7 +112,10 @@ def _compact(spark: SparkSession, args: Namespace) -> Report:
 
 def _stream(spark: SparkSession, args: Namespace) -> Report:
     """Run a streaming job over the new files of a folder, once or at an interval."""
-    job = _STREAMS[args.job](args.folder, _store(spark, args))
+    store = _store(spark, args)
+    job = _STREAMS[args.job](args.folder, store)
+    if args.publish:
+        job = ingest.with_publishing(job, store)
     if args.every:
         job.start(args.every).awaitTermination()
     else:
@@ -174,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, folder, store)
     stream.add_argument("--job", choices=_STREAMS, default="refresh")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 hour'")
+    stream.add_argument("--publish", action="store_true", help="also publish, as 'refresh' does")
     command("export", _export, store)
     command("section", _section, store).add_argument("name", choices=SECTIONS)
 

@@ -61,6 +61,7 @@ def _scored(visits: DataFrame, first_day: int, cutoff: int, horizon_days: int) -
         F.col("lapsed").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled)
+    # Scoring by expression stays in generated code, and the model need not travel to the tasks.
     terms = (feature * float(weight) for feature, weight in zip(_features(), model.coefficients))
     return customers.withColumn("lapse_probability", 1 / (1 + F.exp(-sum(terms, model.intercept))))
 

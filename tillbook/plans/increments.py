@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 from tillbook.operators.frames import union_all
 from tillbook.operators.joins import unseen_rows
 from tillbook.scratch import measured
+from tillbook.sources.store import Store
 from tillbook.sources.tables import Table
 
 # Columns that jobs add to a line. They play no part in telling lines apart.
 _DERIVED_FIELDS = ("total_amount", "revision_id", "z_score")
 
 
-def unseen_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """Those of the distinct ``lines`` that ``table`` does not hold, with the columns of both.
+def unseen_lines(lines: DataFrame, table: Table, version: int) -> DataFrame:
+    """Those of the distinct ``lines`` that a version of ``table`` lacks, with the columns of both.
 
     Only the partitions and the time span that the lines fall in are read. A column that one
     side lacks counts as null there.
     """
-    if not table.version:
+    if not version:
         return lines
     lines, span = measured(
         lines,
@@ -32,7 +33,7 @@ def unseen_lines(lines: DataFrame, table: Table) -> DataFrame:
         last=F.max("invoice_ts").cast("string"),
     )
     first, last = (F.lit(span[end]).cast("timestamp_ntz") for end in ("first", "last"))
-    stored = table.read(span["partitions"]).where(F.col("invoice_ts").between(first, last))
+    stored = table.read(span["partitions"], version).where(F.col("invoice_ts").between(first, last))
     lines, stored = union_all([stored.limit(0), lines]), union_all([stored, lines.limit(0)])
     identity = [name for name in lines.columns if name not in _DERIVED_FIELDS]
     return unseen_rows(lines, stored, identity, span["rows"])
@@ -41,4 +42,18 @@ def unseen_lines(lines: DataFrame, table: Table) -> DataFrame:
 def append_unseen(lines: DataFrame, table: Table) -> int:
     """Append those of the distinct ``lines`` that ``table`` lacks, and return their number."""
     version = table.version
-    return table.append(table.clustered(unseen_lines(lines, table)), based_on=version)
+    new = unseen_lines(lines, table, version)
+    # Each file then covers a narrow span of time, and later batches can skip most of them.
+    by_time = new.repartitionByRange("invoice_ts", "invoice_no", "description")
+    return table.append(by_time, based_on=version)
+
+
+def add_to_clean_table(lines: DataFrame, store: Store) -> int:
+    """Append unseen clean lines to a store, and return their number.
+
+    A revision is the whole truth about its invoice, so lines of revised invoices are left out.
+    A replay of an old line would otherwise undo a correction or revive a cancelled invoice.
+    """
+    if store.revisions.version:
+        lines = unseen_rows(lines, store.revisions.read(), ["invoice_no"])
+    return append_unseen(lines, store.clean)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.cleaning import clean_sales
 from tillbook.operators.frames import as_report
-from tillbook.plans.increments import append_unseen
+from tillbook.plans.increments import add_to_clean_table
 from tillbook.plans.revisions import merge_revisions
 from tillbook.plans.totals import CUSTOMERS, MONTHS, RunningTotals, restated_months
 from tillbook.queries.inputs import (
@@ -51,7 +51,7 @@ def upsert_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     totals.catch_up()
     history = totals.table.version
     for batch in in_batches(landing_lines(spark, data_dir), arrival_order(), batches=2):
-        append_unseen(clean_sales(batch), store.clean)
+        add_to_clean_table(clean_sales(batch), store)
         totals.catch_up()
     return as_report(totals.changes_since(history).drop("before"))
 
@@ -70,7 +70,7 @@ def restate_late_months(spark: SparkSession, data_dir: str) -> DataFrame:
     months = RunningTotals(store, MONTHS)
     months.catch_up()
     history = months.table.version
-    append_unseen(clean_sales(landing_lines(spark, data_dir)), store.clean)
+    add_to_clean_table(clean_sales(landing_lines(spark, data_dir)), store)
     months.catch_up()
     return as_report(restated_months(months, history))
 

@@ -16,13 +16,14 @@ def by_month_of(time: str) -> Partitioning:
 
 
 class Store:
-    """Raw lines, clean lines, quarantines, summaries and stream checkpoints under one ``root``."""
+    """Lines, revisions, quarantines, summaries and stream checkpoints under one ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self.raw = self.table("raw", schema=LOADED_SCHEMA)
         self.clean = self.table("clean", schema=CLEAN_SCHEMA, partitioning=BY_INVOICE_YEAR)
+        self.revisions = self.table("revisions")
         self.summaries = SummaryStore(spark, f"{root}/summaries")
 
     def table(self, name: str, **layout) -> Table:

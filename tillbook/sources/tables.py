@@ -28,7 +28,7 @@ from tillbook.sources.files import Folder
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame with these columns and no rows, which the optimizer knows to be empty."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(1).select(*nulls).limit(0)
 
 
 class CommitLog:
@@ -86,7 +86,8 @@ class Snapshot:
     """One version of a table.
 
     ``added`` lists the folders whose rows are new in it, and is None if it may also have lost
-    rows. ``source_version`` is the version of the table that it was derived from.
+    rows. ``replaced_in`` is the last version that replaced the whole table, and
+    ``source_version`` the version of the table that this one was derived from.
     """
 
     version: int = 0
@@ -94,6 +95,7 @@ class Snapshot:
     added: Sequence[str] | None = None
     schema: dict | None = None
     format: str = "parquet"
+    replaced_in: int = 0
     source_version: int = 0
 
 
@@ -159,7 +161,8 @@ class Table:
         base = self.snapshot()
         folders, rows = self._write(frame)
         if rows or not unless_empty:
-            self._commit(base, frame, folders, source_version=source_version)
+            about = {"replaced_in": base.version + 1, "source_version": source_version}
+            self._commit(base, frame, folders, **about)
         return rows
 
     def append(self, frame: DataFrame, based_on: int | None = None) -> int:
@@ -215,6 +218,7 @@ class Table:
         return [name] if rows else [], rows
 
     def _commit(self, base: Snapshot, frame: DataFrame, folders: list[str], **about) -> None:
+        about.setdefault("replaced_in", base.replaced_in)
         schema = frame.schema.jsonValue()
         after = Snapshot(base.version + 1, folders, schema=schema, format=self._format, **about)
         self._log.add(after.version, asdict(after))

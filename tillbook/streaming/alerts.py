@@ -1,4 +1,4 @@
-"""Alerts on arriving lines whose amount is an outlier by the standards of the clean table."""
+"""Alerts on arriving lines whose amount is an outlier by the bounds of the last full refresh."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -29,19 +29,18 @@ def _stored_stats(store: Store, version: int) -> DataFrame:
 
 
 def live_anomaly_alerts(landing: str, store: Store, deviations: float = DEVIATIONS) -> StreamJob:
-    """Append each outlier to ``alerts`` once, unless the clean table already holds it.
+    """Append each outlier to ``alerts`` once, unless the last full refresh already had it.
 
-    The bounds are those of the clean table when the job is made; arriving lines never move
-    them. They are applied first, so only outliers are ever shuffled or looked up.
+    The bounds are those of that refresh, so neither arriving lines nor the jobs that append them
+    move them. They are applied first, and only outliers are ever shuffled or looked up.
     """
-    norm = amount_norm(_stored_stats(store, store.clean.version))
-    table = alerts(store)
 
     def apply(batch: DataFrame) -> None:
-        new = unseen_lines(distinct_sales(batch), store.clean)
-        append_unseen(new.select(*CLEAN_FIELDS, norm.z_score().alias("z_score")), table)
-
-    outliers = norm.outliers(
-        line_amount(usable_lines(landed_lines(store.spark, landing))), deviations
-    )
-    return StreamJob(outliers, apply, store.checkpoint("live_anomaly_alerts"))
+        refreshed = store.clean.snapshot().replaced_in
+        norm = amount_norm(_stored_stats(store, refreshed))
+        outliers = distinct_sales(norm.outliers(line_amount(batch), deviations))
+        new = unseen_lines(outliers, store.clean, refreshed)
+        append_unseen(new.select(*CLEAN_FIELDS, norm.z_score().alias("z_score")), alerts(store))
+
+    source = usable_lines(landed_lines(store.spark, landing))
+    return StreamJob(source, apply, store.checkpoint("live_anomaly_alerts"))

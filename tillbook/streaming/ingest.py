@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.operators.cleaning import clean_sales, distinct_sales, usable_lines
 from tillbook.operators.joins import unseen_rows
-from tillbook.plans.increments import append_unseen
+from tillbook.plans.increments import add_to_clean_table
 from tillbook.plans.loading import sort_out
 from tillbook.plans.refresh import republish
 from tillbook.sources.csv_exports import parse_exports
@@ -26,21 +26,25 @@ def ingest_lines(
     """
 
     def apply(batch: DataFrame) -> None:
-        append_unseen(distinct_sales(batch), store.clean)
+        add_to_clean_table(distinct_sales(batch), store)
         then()
 
     source = usable_lines(landed_lines(store.spark, landing))
     return StreamJob(source, apply, store.checkpoint(name))
 
 
-def incremental_refresh(landing: str, store: Store) -> StreamJob:
-    """Add newly landed lines to the clean table and publish the summary of all lines.
+def with_publishing(job: StreamJob, store: Store) -> StreamJob:
+    """The same job, publishing the summary of all lines whenever a run has changed them.
 
     Nine sections come from running totals, which only the new lines are added to. Rules and
     outliers depend on every line, and read three columns of the clean table again.
     """
-    ingest = ingest_lines(landing, store, "incremental_refresh")
-    return replace(ingest, finish=partial(republish, store, keep_totals=True))
+    return replace(job, finish=partial(republish, store, keep_totals=True))
+
+
+def incremental_refresh(landing: str, store: Store) -> StreamJob:
+    """The hourly refresh: add newly landed lines to the clean table, and publish."""
+    return with_publishing(ingest_lines(landing, store, "incremental_refresh"), store)
 
 
 def watch_csv_folder(folder: str, store: Store) -> StreamJob:
@@ -55,6 +59,6 @@ def watch_csv_folder(folder: str, store: Store) -> StreamJob:
         if quarantine.version:
             rejected = unseen_rows(rejected, quarantine.read(), rejected.columns)
         quarantine.append(rejected)
-        append_unseen(clean_sales(raw), store.clean)
+        add_to_clean_table(clean_sales(raw), store)
 
     return StreamJob(landed_files(store.spark, folder), apply, store.checkpoint("csv_folder"))
