@@ -93,7 +93,7 @@ def recommend(sales: DataFrame, n: int = 10, max_clusters: int = 48, seed: int =
     taken = rankings.join_to(bought, ["cluster", "description"])
     taken = taken.where(F.col("rank") <= F.col("products") + n).select("customer_id", "rank")
     free = _leading_ranks(members.table, n).join(taken, ["customer_id", "rank"], "left_anti")
-    offers = top_n_per_group(free, ["customer_id"], ["rank"], n)
+    offers = materialize(top_n_per_group(free, ["customer_id"], ["rank"], n))
     return rankings.join_to(offers, ["cluster", "rank"]).select(
         "customer_id", "position", "description"
     )

@@ -40,7 +40,8 @@ class Lookup:
 
     It is broadcast if its measured size allows. Otherwise both sides are shuffled, and each key
     that is hot among the rows, such as a best seller or a marketplace account, is salted over
-    as many tasks as its row count calls for.
+    as many tasks as its row count calls for. Finding those keys is a pass of its own over the
+    rows, so they should be stored if they are costly to compute.
 
     Further aggregates of the table may be named; their values are in ``metrics``.
     """

@@ -30,11 +30,14 @@ class _Baskets:
     products: Lookup
     ordinary_members: DataFrame
 
-    def describe(self, rows: DataFrame, code: str) -> DataFrame:
-        """Add ``<code>_item`` and ``<code>_freq`` for the product in the column ``code``."""
-        names = {"code": code, "item": f"{code}_item", "freq": f"{code}_freq"}
-        columns = [F.col(name).alias(alias) for name, alias in names.items()]
-        return self.products.join_to(rows, [code], columns=columns)
+    def describe(self, pairs: DataFrame) -> DataFrame:
+        """Add ``a_item``, ``a_freq``, ``b_item`` and ``b_freq`` for the codes ``a`` and ``b``."""
+        pairs = materialize(pairs)
+        for side in ("a", "b"):
+            names = {"code": side, "item": f"{side}_item", "freq": f"{side}_freq"}
+            columns = [F.col(name).alias(alias) for name, alias in names.items()]
+            pairs = self.products.join_to(pairs, [side], columns=columns)
+        return pairs
 
 
 def _bulk_bits(code: str) -> Column:
@@ -141,7 +144,7 @@ def bought_together(sales: DataFrame, n: int = 5, tile_size: int = TILE_SIZE) ->
         .agg(F.max("pair_count").alias("pair_count"))
     )
     confidence = F.col("pair_count") / F.col("a_freq")
-    return baskets.describe(baskets.describe(_best_partners(candidates, "a", n), "a"), "b").select(
+    return baskets.describe(_best_partners(candidates, "a", n)).select(
         F.col("a_item").alias("description"),
         "position",
         F.col("b_item").alias("partner"),
@@ -169,7 +172,7 @@ def affinity_links(
     shared = F.col("pair_count")
     pairs = _pair_counts(baskets.ordinary_members.where(can_link)).where(shared >= min_baskets)
     return (
-        baskets.describe(baskets.describe(pairs, "a"), "b")
+        baskets.describe(pairs)
         .where(shared >= F.greatest("a_freq", "b_freq") * exact(min_share))
         .where(shared * exact(baskets.count) >= exact(min_lift) * F.col("a_freq") * F.col("b_freq"))
         .select("a_item", "b_item")
