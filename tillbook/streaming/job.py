@@ -52,7 +52,10 @@ class StreamJob:
 
 
 def _new_files(spark: SparkSession) -> DataStreamReader:
-    return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH)
+    # By default Spark skips files modified a week before the newest, as a restored one would be.
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d"
+    )
 
 
 def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
