@@ -120,6 +120,14 @@ def test_rows_of_which_none_is_clean_publish_only_a_total_of_zero(spark, store):
     assert_rows(entries, [("overall_summary", 1, None, 0.0)])
 
 
+def test_absurd_quantities_do_not_stop_the_summary(spark, store):
+    lines = [line(quantity=2**63 - 1), line(quantity=2), line(description="JUG", quantity=-(2**63))]
+    publish_summary(raw_frame(spark, lines), store)
+    assert total(store) == 1
+    best = as_report(store.summaries.open().section("top_products"), "position", "total_quantity")
+    assert_rows(best, [(1, None), (2, -(2**63))])
+
+
 def test_without_a_summary_sections_are_empty_and_the_total_is_zero(store):
     summary = store.summaries.open()
     assert total(store) == 0

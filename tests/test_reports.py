@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.samples import at, line, sales_frame
 from tillbook.operators import customers, lifecycle, products, returns, revenue
+from tillbook.operators.frames import as_report
 
 
 def test_products_rank_by_revenue_then_name_with_the_unnamed_last(spark):
@@ -40,7 +41,7 @@ def test_a_return_is_traced_to_the_latest_purchase_up_to_its_own_minute(spark):
     moves = [(0, -1), (1, 5), (2, 2), (2, -2), (3, -3), (4, 9)]
     sales = sales_frame(spark, [line(invoice_date=at(day), quantity=n) for day, n in moves])
     assert_rows(
-        returns.return_matches(sales).select("returned_units", "sold_units", "status"),
+        as_report(returns.return_matches(sales), "returned_units", "sold_units", "status"),
         [(1, None, "no_sale"), (2, 2, "matched"), (3, 2, "exceeds_sale")],
     )
 

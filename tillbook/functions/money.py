@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.schema import MONEY
+from tillbook.schema import MONEY, UNITS
 
 
 def priced() -> Column:
@@ -13,6 +13,11 @@ def priced() -> Column:
     return (F.col("quantity") * F.col("unit_price")).cast(MONEY)
 
 
+def units() -> Column:
+    """The quantity of a line, in a type wide enough to add up any number of them."""
+    return F.col("quantity").cast(UNITS)
+
+
 def sum_or_zero(values: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(values), F.lit(0))

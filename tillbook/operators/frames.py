@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, StructField, TimestampNTZType
 
 from tillbook.functions.times import utc_instant
+from tillbook.schema import UNITS
 
 _FEW_SPLITS = 4
 
@@ -42,10 +43,10 @@ def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
 
 def _report_column(field: StructField) -> Column:
     column = F.col(field.name)
-    if isinstance(field.dataType, DecimalType):
+    if field.dataType in (UNITS, IntegerType()):
+        column = column.try_cast("bigint")
+    elif isinstance(field.dataType, DecimalType):
         column = column.cast("double")
-    elif isinstance(field.dataType, IntegerType):
-        column = column.cast("bigint")
     elif isinstance(field.dataType, TimestampNTZType):
         column = utc_instant(column)
     return column.alias(field.name)
@@ -54,7 +55,8 @@ def _report_column(field: StructField) -> Column:
 def as_report(frame: DataFrame, *columns: Column | str) -> DataFrame:
     """The given columns, or all, in the types that reporting tools expect.
 
-    Money becomes double, counts bigint, and sale times become instants read as UTC.
+    Money becomes double, and sale times become instants read as UTC. Counts and units become
+    bigint; a sum of units that does not fit is null.
     """
     chosen = frame.select(*columns) if columns else frame
     return chosen.select(*map(_report_column, chosen.schema))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import month_number_label
-from tillbook.functions.money import exact, ratio
+from tillbook.functions.money import exact, ratio, units
 from tillbook.functions.times import month_number
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup
@@ -13,7 +13,7 @@ from tillbook.scratch import materialize
 
 
 def _revenue_and_units() -> list[Column]:
-    return [F.sum("total_amount").alias("total_revenue"), F.sum("quantity").alias("total_quantity")]
+    return [F.sum("total_amount").alias("total_revenue"), F.sum(units()).alias("total_quantity")]
 
 
 def best_first(key: str = "description") -> list[Column]:

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import ratio, sum_or_zero
+from tillbook.functions.money import ratio, sum_or_zero, units
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import totals_before
 
 
 def product_returns(sales: DataFrame) -> DataFrame:
     """Each product's net revenue split into sales and returns."""
-    quantity, amount = F.col("quantity"), F.col("total_amount")
+    quantity, amount = units(), F.col("total_amount")
     return (
         sales.groupBy("description")
         .agg(
@@ -38,7 +38,7 @@ def return_matches(sales: DataFrame) -> DataFrame:
     events = (
         lookup(lines, lines.where(is_return).select(*keys).distinct(), keys, "left_semi")
         .groupBy(*keys, "invoice_ts", "is_return")
-        .agg(F.abs(F.sum("quantity")).alias("units"), F.sum("total_amount").alias("amount"))
+        .agg(F.abs(F.sum(units())).alias("units"), F.sum("total_amount").alias("amount"))
     )
     counted = totals_before(
         events, ["invoice_ts", "is_return"], by=keys, sale_no=(~is_return).cast("int")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import month_number_label
-from tillbook.functions.money import growth_pct, round_money, sum_or_zero
+from tillbook.functions.money import growth_pct, round_money, sum_or_zero, units
 from tillbook.functions.times import month_number, year_and_month
 from tillbook.operators.ranking import with_position
 
@@ -138,7 +138,7 @@ def revenue_rollup(sales: DataFrame) -> DataFrame:
     """Revenue, units and exact counts of invoices and customers at each of ``ROLLUP_GRAINS``."""
     # Grouping sets copy every row once per level, so lines are folded into invoices first.
     invoices = sales.groupBy("country", *year_and_month(), "invoice_no", "customer_id").agg(
-        F.sum("total_amount").alias("revenue"), F.sum("quantity").alias("units")
+        F.sum("total_amount").alias("revenue"), F.sum(units()).alias("units")
     )
     return at_grains(
         invoices,
@@ -173,7 +173,7 @@ def revenue_breakdowns(sales: DataFrame) -> DataFrame:
         sales.withColumn("month_no", month_number()),
         grains,
         F.sum("total_amount").alias("revenue"),
-        F.sum("quantity").alias("total_quantity"),
+        F.sum(units()).alias("total_quantity"),
         F.count("*").alias("line_count"),
     ).select(
         F.col("grain").alias("breakdown"),

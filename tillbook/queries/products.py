@@ -13,7 +13,8 @@ from tillbook.scratch import materialize
 WITH_PRODUCTS = f"""{WITH_SALES},
 products AS (
     SELECT row_number() OVER (ORDER BY sum(total_amount) DESC, description NULLS LAST) AS position,
-        description, sum(total_amount) AS amount, sum(quantity)::BIGINT AS total_quantity
+        description, sum(total_amount) AS amount,
+        TRY_CAST(sum(quantity) AS BIGINT) AS total_quantity
     FROM sales GROUP BY description)"""
 
 
@@ -44,7 +45,7 @@ STOCK_CODE_SALES_SQL = f"""{WITH_SALES}
 SELECT stock_code,
     first(name ORDER BY lines DESC, name) FILTER (name IS NOT NULL) AS description,
     count(name) AS description_count, sum(amount)::DOUBLE AS total_revenue,
-    sum(units)::BIGINT AS total_quantity
+    TRY_CAST(sum(units) AS BIGINT) AS total_quantity
 FROM (SELECT stock_code, description AS name, count(*) AS lines, sum(total_amount) AS amount,
           sum(quantity) AS units
       FROM sales GROUP BY ALL)
@@ -83,7 +84,8 @@ SELECT country, label,
     row_number() OVER (
         PARTITION BY country, label ORDER BY sum(total_amount) DESC, description NULLS LAST
     ) AS position,
-    description, sum(total_amount)::DOUBLE AS total_revenue, sum(quantity)::BIGINT AS total_quantity
+    description, sum(total_amount)::DOUBLE AS total_revenue,
+    TRY_CAST(sum(quantity) AS BIGINT) AS total_quantity
 FROM (SELECT *, strftime(invoice_ts, '%Y-%m') AS label FROM sales)
 GROUP BY country, label, description QUALIFY position <= 10"""
 
@@ -108,12 +110,13 @@ def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRODUCT_RETURNS_SQL = f"""{WITH_SALES}
-SELECT description, sum(greatest(quantity, 0))::BIGINT AS sold_units,
-    sum(-least(quantity, 0))::BIGINT AS returned_units,
+SELECT description, TRY_CAST(sum(sold) AS BIGINT) AS sold_units,
+    TRY_CAST(-sum(returned) AS BIGINT) AS returned_units,
     sum(if(quantity > 0, total_amount, 0))::DOUBLE AS gross_revenue,
     sum(if(quantity < 0, -total_amount, 0))::DOUBLE AS returned_value,
-    sum(total_amount)::DOUBLE AS net_revenue, returned_units / nullif(sold_units, 0) AS return_rate
-FROM sales GROUP BY description"""
+    sum(total_amount)::DOUBLE AS net_revenue, -sum(returned) / nullif(sum(sold), 0) AS return_rate
+FROM (SELECT *, greatest(quantity, 0) AS sold, least(quantity, 0) AS returned FROM sales)
+GROUP BY description"""
 
 
 def return_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,11 +127,11 @@ def return_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 RETURN_MATCHES_SQL = f"""{WITH_SALES},
 returns AS (
     SELECT customer_id, stock_code, invoice_ts AS return_ts,
-        -sum(quantity)::BIGINT AS returned_units, -sum(total_amount)::DOUBLE AS refund
+        TRY_CAST(-sum(quantity) AS BIGINT) AS returned_units, -sum(total_amount)::DOUBLE AS refund
     FROM sales WHERE quantity < 0 AND stock_code IS NOT NULL GROUP BY ALL),
 purchases AS (
     SELECT customer_id AS buyer, stock_code AS code, invoice_ts AS sale_ts,
-        sum(quantity)::BIGINT AS sold_units
+        TRY_CAST(sum(quantity) AS BIGINT) AS sold_units
     FROM sales WHERE quantity > 0 GROUP BY ALL)
 SELECT returns.*, sale_ts, sold_units,
     CASE WHEN sale_ts IS NULL THEN 'no_sale' WHEN returned_units > sold_units THEN 'exceeds_sale'

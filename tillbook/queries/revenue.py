@@ -90,7 +90,7 @@ REVENUE_ROLLUP_SQL = f"""{WITH_SALES}
 SELECT CASE grouping(country, year, month) WHEN 0 THEN 'country_month' WHEN 1 THEN 'country_year'
         WHEN 3 THEN 'country' WHEN 4 THEN 'month' WHEN 5 THEN 'year' ELSE 'total' END AS grain,
     country, year, month, sum(total_amount)::DOUBLE AS revenue,
-    sum(quantity)::BIGINT AS total_quantity, count(DISTINCT invoice_no) AS invoice_count,
-    count(DISTINCT customer_id) AS customer_count
+    TRY_CAST(sum(quantity) AS BIGINT) AS total_quantity,
+    count(DISTINCT invoice_no) AS invoice_count, count(DISTINCT customer_id) AS customer_count
 FROM (SELECT *, year(invoice_ts) AS year, month(invoice_ts) AS month FROM sales)
 GROUP BY ROLLUP (country), ROLLUP (year, month) HAVING count(*) > 0"""

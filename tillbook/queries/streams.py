@@ -67,7 +67,7 @@ SELECT CASE grouping(description, label, country, customer_id) WHEN 7 THEN 'prod
         AS breakdown,
     coalesce(description, label, country, customer_id::VARCHAR) AS group_key,
     coalesce(sum(total_amount), 0)::DOUBLE AS revenue,
-    coalesce(sum(quantity), 0)::BIGINT AS total_quantity, count(*) AS line_count
+    TRY_CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_quantity, count(*) AS line_count
 FROM (SELECT *, strftime(invoice_ts, '%Y-%m') AS label FROM sales)
 GROUP BY GROUPING SETS ((), (description), (label), (country), (customer_id))"""
 

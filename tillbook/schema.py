@@ -14,6 +14,9 @@ from pyspark.sql.types import (
 PRICE = DecimalType(18, 4)
 MONEY = DecimalType(38, 4)
 
+# Quantities are added in this type, so that one absurd line cannot overflow and stop a job.
+UNITS = DecimalType(38, 0)
+
 # The eight sale fields, with the name that each has in CSV headers and JSON keys.
 SOURCE_NAMES = {
     "invoice_no": "InvoiceNo",

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.schema import CLEAN_SCHEMA, MONEY
+from tillbook.schema import CLEAN_SCHEMA, MONEY, UNITS
 from tillbook.sources.files import Folder
 from tillbook.sources.tables import CommitLog, empty_frame
 
 _MONEY = MONEY.simpleString()
-_PRODUCTS = f"description string, total_revenue {_MONEY}, total_quantity bigint"
+_PRODUCTS = f"description string, total_revenue {_MONEY}, total_quantity {UNITS.simpleString()}"
 
 # The columns of each section, after the ``position`` that keeps its order.
 SECTIONS = {
