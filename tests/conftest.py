@@ -14,11 +14,12 @@ _SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         session_builder("tillbook-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", _SHORT_LIVED_JVM)
         .getOrCreate()
@@ -30,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Generated tables with about 50,000 raw lines."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -50,6 +50,10 @@ class Lookup:
         self.table, self.metrics = measured(table, bytes=total_bytes(table), **metrics)
         self.is_small = self.metrics["bytes"] <= setting(table.sparkSession, "broadcastBytes")
 
+    def hinted(self) -> DataFrame:
+        """The table, marked for broadcast if it is small, for a join in which no key is hot."""
+        return F.broadcast(self.table) if self.is_small else self.table
+
     def join_to(
         self,
         rows: DataFrame,
@@ -61,7 +65,7 @@ class Lookup:
         table = self.table.select(*columns)
         if self.is_small:
             return join_on(rows, F.broadcast(table), keys, how)
-        return _salted_join(rows, table, keys, how)
+        return salted_join(rows, table, keys, how)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -69,12 +73,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return Lookup(table).join_to(rows, keys, how)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_counts: DataFrame | None = None,
+) -> DataFrame:
+    """Shuffle both sides, and split each key that is hot among ``rows`` over several tasks.
+
+    ``row_counts``, the keys with their ``occurrences``, saves the pass that finds the hot ones.
+    """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     rows_per_task = setting(rows.sparkSession, "hotKeyRows")
+    if row_counts is None:
+        row_counts = rows.groupBy(key_hash).agg(F.count("*").alias("occurrences"))
+    else:
+        row_counts = row_counts.select(key_hash, "occurrences")
     hot_keys = materialize(
-        rows.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
+        row_counts.select("_key_hash", F.ceil(F.col("occurrences") / rows_per_task).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), "_key_hash")
         .limit(_SALTED_KEYS)

@@ -3,7 +3,6 @@
 Nothing here lives on an executor, so losing one never loses a finished step.
 """
 
-import tempfile
 import uuid
 from collections.abc import Callable
 from typing import Any
@@ -13,6 +12,23 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillbook.sources.files import Folder
 
+_local_default: list[str] = []
+
+
+def set_local_default(folder: str) -> None:
+    """Name the scratch folder for sessions on one machine that have no ``spark.checkpoint.dir``."""
+    _local_default[:] = [folder]
+
+
+def _default_folder(spark: SparkSession) -> str:
+    """Without a setting, scratch goes below the warehouse, which a cluster shares as well."""
+    if _local_default and spark.sparkContext.master.split("[")[0] == "local":
+        return _local_default[0]
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if urlsplit(warehouse).scheme == "file" and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{warehouse}/tillbook-scratch"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``."""
@@ -20,9 +36,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
     if current and (not configured or urlsplit(configured).path in current):
         return current
-    if not configured and context.master.split("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillbook-"))
+    context.setCheckpointDir(configured or _default_folder(spark))
     return context.getCheckpointDir()
 
 

@@ -49,11 +49,15 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        """Make a new UTF-8 file appear whole or not at all."""
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all."""
         draft = self._child(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move_in(draft.toString(), name)
