@@ -96,7 +96,7 @@ def _parts_of(text: str, rules: list[int]) -> Iterator[tuple]:
                 yield number, rule.role, bisect_right(breaks, start), start, end
 
 
-def _candidate_parts(texts: pa.Array) -> Columns:
+def candidate_parts(texts: pa.Array) -> Columns:
     """RE2 says quickly which rules occur in a text; only those are run again for positions."""
     any_rule = "|".join(f"(?:{rule.pattern})" for rule in _RULES)
     rows = pc.indices_nonzero(pc.match_substring_regex(texts, any_rule))
@@ -138,7 +138,7 @@ def _linked_parts(parts: DataFrame, reach: int) -> DataFrame:
 
 def _spans(docs: DataFrame, reach: int, name: str) -> DataFrame:
     """``KEY`` and, under ``name``, the ordered spans of each document that has any."""
-    parts = stage(scan_texts(keyed_texts(docs), _candidate_parts, _PARTS))
+    parts = stage(scan_texts(keyed_texts(docs), candidate_parts, _PARTS))
     reported = parts.where(F.col("rule") < len(STRONG_RULES)).union(_linked_parts(parts, reach))
     kinds = F.lit([rule.kind for rule in _RULES])
 

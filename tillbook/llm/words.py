@@ -15,7 +15,10 @@ _WHITE = b" \t\n\v\f\r"
 _NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 # The common spaces, quotes and dashes beyond ASCII, and the bytes with which they begin in UTF-8.
-_WIDE_PUNCTUATION = "[\u00a0-\u00bf\u2000-\u206f\u3000-\u3003\ufeff-\uff0f\uff1a-\uff1f]"
+_WIDE_PUNCTUATION = (
+    "[\u00a0-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf"
+    "\u2000-\u206f\u3000-\u3003\ufeff-\uff0f\uff1a-\uff1f]"
+)
 _WIDE_PUNCTUATION_LEADS = b"\xc2\xe2\xe3\xef"
 
 # Words up to this long are hashed eight bytes at a time, all together; longer ones one by one.
