@@ -2,6 +2,7 @@
 
 import gzip
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -71,6 +72,7 @@ def test_what_cannot_be_loaded_is_quarantined_with_its_text(store, folder):
     (folder / "nested" / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{RECORD}".encode()))
     (folder / "other.csv").write_text("a;b\n1;2\n")
     (folder / "blank.csv").write_text("\n")
+    (folder / "no bytes, 0%.csv").write_text("")
     quarantine = store.quarantine("exports")
     assert load_csv_exports(str(folder), store.raw, quarantine) == 2
     assert_rows(
@@ -80,6 +82,7 @@ def test_what_cannot_be_loaded_is_quarantined_with_its_text(store, folder):
             ("missing_columns", "a;b"),
             ("missing_columns", "1;2"),
             ("empty", None),
+            ("empty", None),
         ],
     )
 
@@ -123,7 +126,25 @@ def test_large_files_are_cut_only_between_records(spark, small_splits, folder, p
     )
 
 
-def test_an_unclosed_quote_does_not_swallow_a_large_file(spark, small_splits, folder):
-    (folder / "broken.csv").write_text(f'{HEADER}\n1,"never closed\n' + f"{RECORD}\n" * 500)
-    parts = read_documents(spark, str(folder), page_lines=1)
-    assert accepted(parse_exports(parts)).where("quantity = 2").count() > 400
+@pytest.mark.parametrize("page_lines", [1, 101])
+def test_quoted_fields_of_many_pages_stay_whole(spark, small_splits, folder, page_lines):
+    note = "\n".join(f'line "{number}", cont.' for number in range(101))
+    content = csv_text([line(quantity=number, description=note) for number in range(70)])
+    (folder / "notes.csv").write_text(content, newline="")
+    parts = read_documents(spark, str(folder), page_lines=page_lines).select("content")
+    assert parts.agg(F.max(F.length("content"))).first()[0] < 3 * len(note)
+    assert_rows(accepted(parse_exports(parts)), read_export(content)[1])
+
+
+@pytest.mark.parametrize("whole_file_bytes", [1000, 10**6], ids=["in pages", "whole"])
+def test_the_tail_after_an_open_quote_is_quarantined(spark, configure, folder, whole_file_bytes):
+    configure(wholeFileBytes=whole_file_bytes)
+    records = f"{RECORD}\n" * 200
+    (folder / "broken.csv").write_text(f'{HEADER}\n{records}1,"never closed\n{records}')
+    (folder / "blank.csv").write_text("\n" * 2000)
+    rows = parse_exports(read_documents(spark, str(folder), page_lines=7)).collect()
+    tail = [row.rejected_text for row in rows if row.reason == "unclosed_quote"]
+    assert sum(text.count(RECORD) for text in tail) == 200
+    assert max(map(len, tail)) < whole_file_bytes
+    others = Counter(row.reason for row in rows if row.reason != "unclosed_quote")
+    assert others == {None: 200, "empty": 1}

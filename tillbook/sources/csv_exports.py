@@ -7,7 +7,12 @@ which identify it and are passed through.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.csv_text import split_fields, split_records, without_byte_order_mark
+from tillbook.functions.csv_text import (
+    ends_inside_quotes,
+    split_fields,
+    split_records,
+    without_byte_order_mark,
+)
 from tillbook.functions.parsing import extra_fields_json, typed_sale_fields
 from tillbook.operators.frames import with_computed
 from tillbook.schema import EXTRA_FIELDS, SOURCE_NAMES
@@ -18,20 +23,25 @@ def _origin(documents: DataFrame) -> list[str]:
 
 
 def _with_headers(documents: DataFrame) -> DataFrame:
-    """Add all ``records``, the ``header``'s fields, and the source names ``missing`` from it."""
+    """Add all ``records``, the ``header``'s fields, and the source names ``missing`` from it.
+
+    The first ``closed`` records are whole; the last is not if the text ends inside a quote.
+    """
     records = split_records(without_byte_order_mark(F.col("content")))
     header = F.coalesce(split_fields(F.get("records", 0)), F.array())
     missing = F.array_except(F.lit(sorted(SOURCE_NAMES.values())), header)
     split = with_computed(documents, records=records).drop("content")
-    return with_computed(split, header=header, missing=missing)
+    last = F.concat_ws("", F.try_element_at("records", F.lit(-1)), F.lit("\n"))
+    closed = F.size("records") - ends_inside_quotes(last, starts_inside=False).cast("int")
+    return with_computed(split, header=header, missing=missing, closed=closed)
 
 
 def parse_exports(documents: DataFrame) -> DataFrame:
     """One row per record: the typed sale fields and extra fields, or why it was set aside.
 
     A row that cannot be loaded has a ``reason`` and keeps its text in ``rejected_text``. The
-    reason is ``long_record``, ``missing_columns`` for every line of such a file, or ``empty``.
-    Short records are padded with nulls, and empty fields are null.
+    reason is ``long_record``, ``unclosed_quote``, ``missing_columns`` for every line of such a
+    file, or ``empty``. Short records are padded with nulls, and empty fields are null.
     """
     origin = _origin(documents)
     files = _with_headers(documents)
@@ -40,6 +50,7 @@ def parse_exports(documents: DataFrame) -> DataFrame:
         *origin,
         "header",
         "records",
+        "closed",
         (F.size("missing") > 0).alias("unusable"),
         F.array(*columns_at).cast("array<int>").alias("columns_at"),
     ).select("*", F.posexplode_outer("records").alias("record_no", "record"))
@@ -47,6 +58,7 @@ def parse_exports(documents: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("record").isNull(), "empty")
         .when(F.col("unusable"), "missing_columns")
+        .when(F.col("record_no") >= F.col("closed"), "unclosed_quote")
         .when(F.size(fields) > F.size("header"), "long_record")
     )
 
@@ -75,7 +87,7 @@ def audit_exports(documents: DataFrame) -> DataFrame:
     """One row per document: its ``status``, what its header lacks, and what a load takes."""
     has_all_columns = F.size("missing") == 0
     width = F.size("header")
-    body = F.slice("records", 2, F.when(has_all_columns, F.size("records")).otherwise(0))
+    body = F.slice("records", 2, F.greatest(F.when(has_all_columns, F.col("closed") - 1), F.lit(0)))
     files = with_computed(
         _with_headers(documents), widths=F.transform(body, lambda r: F.size(split_fields(r)))
     )

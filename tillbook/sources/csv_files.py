@@ -1,48 +1,71 @@
 """Reading CSV files as documents: texts of bounded size that start with their file's header.
 
-An ordinary export is one document. A large one is read by many tasks and cut into several at
-record boundaries, even where quoted fields hold line breaks.
+An ordinary export is one document. A large or compressed one is read as lines by Spark, and its
+pages of lines are cut at record boundaries, even where quoted fields hold line breaks.
 """
 
+import re
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.csv_text import ends_inside_quotes, first_record
+from tillbook.functions.csv_text import (
+    ends_inside_quotes,
+    first_record,
+    without_byte_order_mark,
+)
+from tillbook.operators.frames import union_all
 from tillbook.operators.joins import lookup
 from tillbook.scratch import materialize
 from tillbook.session import setting
 
-# A prime, so that page breaks cannot keep step with records of a fixed number of lines.
-PAGE_LINES = 10_007
+PAGE_LINES = 10_000
 
-# A quote still open after this many pages is broken, and must not swallow the rest of its file.
-_LONGEST_RECORD_PAGES = 64
+# The size of such a file says nothing about the size of its text.
+_COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+_PAGE = ["source_file", "block", "page"]
 
 
 def read_documents(
-    spark: SparkSession, folder: str, only: list[str] | None = None, page_lines: int = PAGE_LINES
+    spark: SparkSession, locations: str | Sequence[str], page_lines: int = PAGE_LINES
 ) -> DataFrame:
-    """``(source_file, content)`` for the files at or below ``folder``, or ``only`` some of them.
-
-    Files are chosen by address and size while they are listed, so the others are never opened.
-    """
+    """``(source_file, content)`` for the files at or below one location or several."""
+    locations = [locations] if isinstance(locations, str) else locations
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location) for location in locations]
     files = spark.read.option("recursiveFileLookup", True)
-    address = F.col("_metadata.file_path")
-    source_file = address.alias("source_file")
-    wanted = F.lit(True) if only is None else address.isin(only)
+    source_file = F.col("_metadata.file_path").alias("source_file")
     is_large = F.col("_metadata.file_size") > setting(spark, "wholeFileBytes")
-    whole = files.text(folder, wholetext=True).where(wanted)
-    documents = whole.where(~is_large).select(source_file, F.col("value").alias("content"))
-    if whole.where(is_large).rdd.getNumPartitions() == 0:
-        return documents
-    lines = files.text(folder, wholetext=False, lineSep="\n").where(wanted & is_large)
-    numbered = lines.select(
-        source_file,
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.concat("value", F.lit("\n")).alias("text"),
+    is_paged = is_large | F.col("_metadata.file_name").rlike(_COMPRESSED)
+
+    whole = files.text(paths, wholetext=True)
+    parts = [
+        whole.where(~is_paged).select(source_file, F.col("value").alias("content")),
+        _files_without_bytes(whole),
+    ]
+    if whole.where(is_paged).rdd.getNumPartitions():
+        lines = files.text(paths, wholetext=False, lineSep="\n").where(is_paged)
+        numbered = lines.select(
+            source_file,
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line_no"),
+            F.concat("value", F.lit("\n")).alias("text"),
+        )
+        parts.append(_cut_at_records(_pages(numbered, page_lines)))
+    return union_all(parts)
+
+
+def _files_without_bytes(files: DataFrame) -> DataFrame:
+    """Empty documents for the files that Spark lists but, as they have no bytes, never scans."""
+    listed = pa.table({"source_file": pa.array(files.inputFiles(), pa.string())})
+    scanned = files.select(F.col("_metadata.file_path").alias("source_file"))
+    return (
+        files.sparkSession.createDataFrame(listed)
+        .select(F.regexp_replace("source_file", r"^(\w+):///", "$1:/").alias("source_file"))
+        .join(scanned, "source_file", "left_anti")
+        .withColumn("content", F.lit(""))
     )
-    return documents.unionByName(_cut_at_records(_pages(numbered, page_lines)))
 
 
 def _text_in_order(*order: str) -> Column:
@@ -50,49 +73,75 @@ def _text_in_order(*order: str) -> Column:
 
 
 def _pages(lines: DataFrame, page_lines: int) -> DataFrame:
+    """Pages, with the ``overhang`` that would finish a record left open by the page before."""
     page = F.floor(F.col("line_no") / page_lines).alias("page")
     pages = lines.groupBy("source_file", "block", page).agg(_text_in_order("line_no").alias("text"))
-    return materialize(pages)
+    overhang = F.length(first_record(F.concat(F.lit('"'), "text"))) - 1
+    return materialize(pages.withColumn("overhang", overhang))
 
 
-def _cut_at_records(pages: DataFrame) -> DataFrame:
-    """Join each page that starts within a quoted field to the page before it.
+def _page_states(pages: DataFrame) -> DataFrame:
+    """Whether each page ``continues`` a quoted field, and the ``run`` of records that it ends in.
 
     Every page reports how it would end if it started outside or inside quotes. If both agree,
     that settles the state; otherwise the page keeps or flips the state that it started in. Only
     these flags, one row per page, pass through the window over the file.
     """
     text, if_outside, if_inside = F.col("text"), F.col("if_outside"), F.col("if_inside")
-    in_file = Window.partitionBy("source_file").orderBy("block", "page")
-    flips = F.count_if(if_outside & ~if_inside).over(in_file)
+    file = Window.partitionBy("source_file")
+    so_far = file.orderBy("block", "page")
     settled = F.when(if_outside == if_inside, if_outside.cast("int") + F.col("flips"))
-    last_settled = F.coalesce(F.last(settled, ignorenulls=True).over(in_file), F.lit(0))
-    in_run = F.row_number().over(Window.partitionBy("source_file", "run").orderBy("block", "page"))
-    keys = ["source_file", "block", "page"]
-    cuts = (
+    last_settled = F.coalesce(F.last(settled, ignorenulls=True).over(so_far), F.lit(0))
+    ends_open = F.max_by("ends_inside", F.struct("block", "page")).over(file)
+    return (
         pages.select(
-            *keys,
+            *_PAGE,
             ends_inside_quotes(text, starts_inside=False).alias("if_outside"),
             ends_inside_quotes(text, starts_inside=True).alias("if_inside"),
+            (F.col("overhang") < F.length(text)).alias("closes"),
         )
-        .withColumn("flips", flips)
+        .withColumn("flips", F.count_if(if_outside & ~if_inside).over(so_far))
         .withColumn("ends_inside", (last_settled + F.col("flips")) % 2 == 1)
-        .withColumn("starts_run", ~F.lag("ends_inside", 1, False).over(in_file))
-        .withColumn("run", F.count_if("starts_run").over(in_file))
-        .select(*keys, "run", F.ceil(in_run / _LONGEST_RECORD_PAGES).alias("piece"))
+        .withColumn("continues", F.lag("ends_inside", 1, False).over(so_far))
+        .withColumn("starts_run", ~F.col("continues") | F.col("closes"))
+        .withColumn("run", F.count_if("starts_run").over(so_far))
+        .withColumn("never_closed", ends_open & (F.col("run") == F.max("run").over(file)))
+        .select(*_PAGE, "continues", "starts_run", "run", "never_closed")
     )
+
+
+def _cut_at_records(pages: DataFrame) -> DataFrame:
+    """Cut each page at its first record boundary, and give what precedes it to the run before.
+
+    A run is thus at most a page and a record long. If a file ends inside a quote, the pages of
+    that tail are not gathered: each becomes a document of one record whose quote is not closed.
+    """
+    text, run, starts_run = F.col("text"), F.col("run"), F.col("starts_run")
     place = F.struct("block", "page")
+    cut = F.when(F.col("continues"), F.col("overhang")).otherwise(0)
+    in_tail = F.col("never_closed") & ~starts_run
+    lead = F.when(in_tail, F.concat(F.lit('"'), text)).otherwise(F.left(text, cut))
+    halves = F.stack(F.lit(2), run - starts_run.cast("int"), lead, run, F.substr(text, cut + 1))
+    pieces = (
+        lookup(pages, _page_states(pages), _PAGE)
+        .select(*_PAGE, F.when(in_tail, place).alias("tail_page"), halves.alias("run", "text"))
+        .where(text != "")
+        .groupBy("source_file", "run", "tail_page")
+        .agg(F.min(place).alias("place"), _text_in_order("block", "page").alias("text"))
+    )
+    header = first_record(without_byte_order_mark(text)).alias("header")
     headers = (
-        pages.select("source_file", place.alias("place"), first_record(text).alias("header"))
+        pages.select("source_file", place.alias("place"), header)
         .where(F.col("header").isNotNull())
         .groupBy("source_file")
         .agg(F.min("place").alias("header_place"), F.min_by("header", "place").alias("header"))
     )
-    pieces = (
-        lookup(pages, cuts, keys)
-        .groupBy("source_file", "run", "piece")
-        .agg(F.min(place).alias("place"), _text_in_order("block", "page").alias("text"))
-    )
     lacks_header = F.col("place") > F.col("header_place")
-    content = F.concat_ws("\n", F.when(lacks_header, F.col("header")), text)
-    return lookup(pieces, headers, ["source_file"]).select("source_file", content.alias("content"))
+    content = F.concat_ws("\n", F.when(lacks_header, F.col("header")), text).alias("content")
+    # Blank pages before the header are no documents, but a file of nothing else must leave one.
+    is_blank = ~without_byte_order_mark(text).rlike(r"[^\r\n]")
+    return (
+        lookup(pieces, headers, ["source_file"], "left")
+        .where(~is_blank | (F.col("header").isNull() & (run == 1)))
+        .select("source_file", content)
+    )
