@@ -72,8 +72,8 @@ def test_a_basket_is_offered_only_what_it_lacks(spark):
     assert_rows(offers, [("1", "C", 0.5, 3)])
 
 
-@pytest.mark.parametrize("wide_baskets", [1, 14])
-def test_partners_are_exact_with_bulk_and_tiled_baskets(spark, wide_baskets):
+@pytest.mark.parametrize("wide_baskets, most_bits", [(1, 4096), (14, 8), (70, 4096)])
+def test_partners_are_exact_with_wide_and_tiled_baskets(spark, wide_baskets, most_bits):
     contents = random_baskets(4, 25, 60, [1, 2, 3])
     contents += random_baskets(5, wide_baskets, 80, range(9, 50))
     counts = subset_counts(contents, [2])
@@ -81,7 +81,7 @@ def test_partners_are_exact_with_bulk_and_tiled_baskets(spark, wide_baskets):
     for pair, count in counts.items():
         for item, partner in itertools.permutations(pair):
             partners.setdefault(item, []).append((-count, partner))
-    found = pairs.bought_together(sales_frame(spark, basket_lines(contents)), tile_size=4)
+    found = pairs.bought_together(sales_frame(spark, basket_lines(contents)), 5, 4, most_bits)
     assert_rows(
         found.select("description", "position", "partner", "pair_count"),
         [
@@ -92,8 +92,11 @@ def test_partners_are_exact_with_bulk_and_tiled_baskets(spark, wide_baskets):
     )
 
 
-def test_links_are_exact_with_bulk_and_tiled_baskets(spark):
-    contents = random_baskets(6, 60, 30, [1, 2, 3]) + random_baskets(7, 5, 40, range(15, 30))
+@pytest.mark.parametrize("wide_baskets, products, most_bits", [(5, 40, 2), (70, 500, 4096)])
+def test_groups_are_exact_with_wide_and_tiled_baskets(spark, wide_baskets, products, most_bits):
+    contents = random_baskets(6, 60, 30, [1, 2, 3])
+    contents += random_baskets(7, wide_baskets, products, range(15, 30))
+    contents += [[f"set {number:02}" for number in range(70)]] * 3
     counts = subset_counts(contents, [1, 2])
     expected = [
         (a, b)
@@ -103,14 +106,24 @@ def test_links_are_exact_with_bulk_and_tiled_baskets(spark):
         and shared * len(contents) >= 2 * counts[a,] * counts[b,]
     ]
     assert expected
+    links, groups = Counter(itertools.chain(*expected)), {}
+    for a, b in expected:
+        joined = groups.get(a, {a}) | groups.get(b, {b})
+        groups |= dict.fromkeys(joined, joined)
     sales = sales_frame(spark, basket_lines(contents))
-    assert_rows(pairs.affinity_links(sales, tile_size=4), expected)
+    ties = pairs.affinity_ties(sales, wide_basket=4, most_bits=most_bits)
+    assert_rows(
+        pairs.product_affinity_groups(ties),
+        [(item, min(group), len(group), links[item]) for item, group in groups.items()],
+    )
 
 
-def test_baskets_with_billions_of_pairs_are_never_paired_out(spark):
+@pytest.mark.parametrize("count", [2, 12])
+def test_baskets_with_billions_of_pairs_are_never_paired_out(spark, count):
     products = spark.range(60_000).select(F.format_string("P%05d", "id").alias("description"))
-    sales = products.withColumn("invoice_no", F.explode(F.lit(["0", "unknown"])))
+    sales = products.withColumn("invoice_no", F.explode(F.lit(list(map(str, range(count))))))
     found = pairs.bought_together(sales).where(F.col("description") > "P00004")
     assert_rows(
-        found.groupBy("partner", "pair_count").count(), [(f"P0000{n}", 2, 59_995) for n in range(5)]
+        found.groupBy("partner", "pair_count").count(),
+        [(f"P0000{n}", count, 59_995) for n in range(5)],
     )

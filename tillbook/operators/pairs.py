@@ -1,25 +1,34 @@
 """Exact counts of products bought together, with no minimum support to prune by.
 
-The pairs of a basket grow with the square of its size, so the widest baskets, such as a
-placeholder invoice number that holds most of the catalogue, are never paired out. Each gets
-one bit in its products' codes, and what two products share there is the number of bits that
-they have in common. The other baskets are paired in tiles of bounded size.
+The pairs of a basket grow with the square of its size, so only ordinary baskets are paired out.
+Each wider one, such as a placeholder invoice number that holds most of the catalogue, becomes one
+bit of its products instead; ``wide_baskets`` finds the pairs that meet only there.
 """
 
+import math
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import exact
+from tillbook.operators import wide_baskets
 from tillbook.operators.baskets import basket_items
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import Lookup, lookup
 from tillbook.operators.ranking import top_n, top_n_per_group
-from tillbook.scratch import materialize, measured
+from tillbook.scratch import materialize, measured, stage
 
-TILE_SIZE = 128
-_BULK_BITS = 8
+# A basket with more products than this is wide.
+WIDE_BASKET = 128
+
+# This many bits take 512 bytes per product. Any further wide baskets, which are the narrowest, are
+# paired out in tiles.
+MOST_BITS = 4096
+
+# Bits are compared in tiles of this many times the width of an ordinary basket.
+_TILE_FACTOR = 8
 
 
 @dataclass(frozen=True)
@@ -27,57 +36,54 @@ class _Baskets:
     """Baskets with integer codes for products. Codes sort as the descriptions do."""
 
     count: int
+    words: int
     products: Lookup
     ordinary_members: DataFrame
 
-    def describe(self, pairs: DataFrame) -> DataFrame:
-        """Add ``a_item``, ``a_freq``, ``b_item`` and ``b_freq`` for the codes ``a`` and ``b``."""
-        pairs = materialize(pairs)
+    def describe(self, pairs: DataFrame, *names: str) -> DataFrame:
+        """Add ``a_<name>`` and ``b_<name>`` from the products with the codes ``a`` and ``b``."""
         for side in ("a", "b"):
-            names = {"code": side, "item": f"{side}_item", "freq": f"{side}_freq"}
-            columns = [F.col(name).alias(alias) for name, alias in names.items()]
+            columns = [F.col(name).alias(f"{side}_{name}") for name in names]
+            columns.append(F.col("code").alias(side))
+            pairs = pairs if self.products.is_small else stage(pairs)
             pairs = self.products.join_to(pairs, [side], columns=columns)
         return pairs
 
-
-def _bulk_bits(code: str) -> Column:
-    return F.col(code).bitwiseAND(2**_BULK_BITS - 1)
+    def shared_wide(self) -> Column:
+        """The number of wide baskets in both ``a_bits`` and ``b_bits``."""
+        words = (f"bit_count(a_bits[{word}] & b_bits[{word}])" for word in range(self.words))
+        return F.expr(" + ".join(["0", *words]))
 
 
-def _shared_bulk(one: str, other: str) -> Column:
-    return F.bit_count(_bulk_bits(one).bitwiseAND(F.col(other)))
-
-
-def _encode(sales: DataFrame, bulk_baskets: int, tile_size: int) -> _Baskets:
-    """Turn up to ``bulk_baskets`` of the widest baskets into bits, and tile the rest."""
+def _encode(sales: DataFrame, wide_basket: int, most_bits: int) -> _Baskets:
+    """Turn the wide baskets into ``bits`` of their products, and tile the rest."""
     members = materialize(basket_items(sales))
-    size = F.col("size")
+    size, bit = F.col("size"), F.col("bit")
     wide, totals = measured(
         members.groupBy("invoice_no").agg(F.count("item").alias("size")),
-        lambda sizes: Lookup(sizes.where(size > tile_size)),
+        lambda sizes: Lookup(sizes.where(size > wide_basket), baskets=F.count("*")),
         baskets=F.count("*"),
     )
-    bulk = top_n(wide.table, [size.desc(), "invoice_no"], min(bulk_baskets, _BULK_BITS)).select(
-        "invoice_no", F.pow(F.lit(2), F.col("position") - 1).cast("bigint").alias("bit")
+    words = math.ceil(min(wide.metrics["baskets"], most_bits) / 64)
+    numbered = top_n(wide.table, [size.desc(), "invoice_no"], most_bits).select(
+        "invoice_no", (F.col("position") - 1).cast("int").alias("bit")
     )
-    members = members.where(F.col("item").isNotNull()).join(F.broadcast(bulk), "invoice_no", "left")
-    code = F.shiftleft(F.monotonically_increasing_id(), _BULK_BITS) + F.col("bits")
+    members = members.dropna(subset="item").join(F.broadcast(numbered), "invoice_no", "left")
+    bits = (F.expr(f"bit_or(if(bit DIV 64 = {word}, 1L << bit % 64, 0))") for word in range(words))
     products = Lookup(
         members.groupBy("item")
-        .agg(F.count("*").alias("freq"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("bits"))
+        .agg(F.count("*").alias("freq"), F.array(*bits).cast("array<bigint>").alias("bits"))
         .orderBy("item")
-        .select("item", "freq", code.alias("code"))
+        .withColumn("code", F.monotonically_increasing_id())
     )
-    ordinary = wide.join_to(members.where(F.col("bit").isNull()), ["invoice_no"], "left")
-    ordinary = ordinary.withColumn("tiles", F.coalesce(F.ceil(size / tile_size), F.lit(1)))
-    return _Baskets(totals["baskets"], products, products.join_to(ordinary, ["item"]))
-
+    ordinary = wide.join_to(members.where(bit.isNull()), ["invoice_no"], "left")
+    ordinary = ordinary.withColumn("tiles", F.coalesce(F.ceil(size / wide_basket), F.lit(1)))
+    coded = products.join_to(ordinary, ["item"], columns=["item", "freq", "code"])
+    return _Baskets(totals["baskets"], words, products, coded)
 
-def _pair_counts(members: DataFrame) -> DataFrame:
-    """``(a, b, pair_count)`` with ``a < b`` for the products that share an ordinary basket.
 
-    The count covers all baskets, the bulk ones included.
-    """
+def _ordinary_pairs(members: DataFrame) -> DataFrame:
+    """``(a, b, count)`` with ``a < b`` for the products that share ordinary baskets."""
     own, other = F.pmod(F.xxhash64("code"), F.col("tiles")), F.col("other_tile")
     low, high = F.least(own, other).alias("low"), F.greatest(own, other).alias("high")
     blocks = (
@@ -96,55 +102,32 @@ def _pair_counts(members: DataFrame) -> DataFrame:
         .where(~one_tile | (F.col("x") < F.col("y")))
         .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         .count()
-        .select("a", "b", (F.col("count") + _shared_bulk("a", "b")).alias("pair_count"))
     )
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"), "pair_count")
-
-
-def _best_partners(pairs: DataFrame, of: str, n: int) -> DataFrame:
-    return top_n_per_group(pairs, [of], [F.desc("pair_count"), "b"], n)
+def _both_ways(pairs: DataFrame, figure: Column) -> DataFrame:
+    return pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"), figure)
 
 
-def _bulk_candidates(products: DataFrame, n: int) -> DataFrame:
-    """The partners that could reach a product's first ``n`` on bulk baskets alone.
-
-    Products with the same bits tie there, and ties go by name, so only the first ``n + 1`` of
-    each bit pattern can. The number of patterns is fixed, and with it the size of this join.
-    """
-    patterns = products.select("code", _bulk_bits("code").alias("bits")).where(F.col("bits") > 0)
-    leaders = top_n_per_group(patterns, ["bits"], ["code"], n + 1)
-    per_basket = leaders.withColumn("basket", F.explode(F.lit(list(range(_BULK_BITS))))).where(
-        F.getbit("bits", "basket") == 1
-    )
-    meetings = (
-        per_basket.where(F.col("position") == 1)
-        .select("bits", "basket")
-        .join(per_basket.select(F.col("code").alias("b"), "basket"), "basket")
-        .groupBy("bits", "b")
-        .agg(F.count("*").alias("pair_count"))
-    )
-    return (
-        patterns.join(F.broadcast(_best_partners(meetings, "bits", n + 1)), "bits")
-        .select(F.col("code").alias("a"), "b", "pair_count")
-        .where(F.col("a") != F.col("b"))
-    )
+def _best_partners(pairs: DataFrame, n: int) -> DataFrame:
+    return top_n_per_group(pairs, ["a"], [F.desc("pair_count"), "b"], n)
 
 
-def bought_together(sales: DataFrame, n: int = 5, tile_size: int = TILE_SIZE) -> DataFrame:
+def bought_together(
+    sales: DataFrame, n: int = 5, wide_basket: int = WIDE_BASKET, most_bits: int = MOST_BITS
+) -> DataFrame:
     """For every product, exactly the ``n`` that most often share an invoice with it."""
-    baskets = _encode(sales, _BULK_BITS, tile_size)
-    counted = _best_partners(_both_ways(_pair_counts(baskets.ordinary_members)), "a", n)
-    candidates = (
-        counted.drop("position")
-        .unionByName(_bulk_candidates(baskets.products.table, n))
-        .groupBy("a", "b")
-        .agg(F.max("pair_count").alias("pair_count"))
-    )
+    baskets = _encode(sales, wide_basket, most_bits)
+    pairs = baskets.describe(_ordinary_pairs(baskets.ordinary_members), "bits")
+    pair_count = (F.col("count") + baskets.shared_wide()).alias("pair_count")
+    best = _best_partners(_both_ways(pairs, pair_count), n)
+    if baskets.words:
+        tile_size = _TILE_FACTOR * wide_basket
+        wide = wide_baskets.partner_candidates(baskets.products.table, n, tile_size)
+        both = best.drop("position").unionByName(wide).groupBy("a", "b")
+        best = _best_partners(both.agg(F.max("pair_count").alias("pair_count")), n)
     confidence = F.col("pair_count") / F.col("a_freq")
-    return baskets.describe(_best_partners(candidates, "a", n)).select(
+    return baskets.describe(best, "item", "freq").select(
         F.col("a_item").alias("description"),
         "position",
         F.col("b_item").alias("partner"),
@@ -154,39 +137,50 @@ def bought_together(sales: DataFrame, n: int = 5, tile_size: int = TILE_SIZE) ->
     )
 
 
-def affinity_links(
+def affinity_ties(
     sales: DataFrame,
     min_baskets: int = 3,
     min_share: float = 0.15,
     min_lift: float = 2,
-    tile_size: int = TILE_SIZE,
+    wide_basket: int = WIDE_BASKET,
+    most_bits: int = MOST_BITS,
 ) -> DataFrame:
-    """Pairs ``(a_item, b_item)`` that are strongly tied.
+    """Rows ``(a_item, b_item, links)`` that connect the linked products and count their links.
 
-    They share ``min_baskets``, that is ``min_share`` of the baskets of each, at ``min_lift``.
+    Two products are linked if they share ``min_baskets``, that is ``min_share`` of the baskets of
+    each, at ``min_lift``. Products that always come in the same wide baskets are all linked with
+    each other, so one row can stand for many ``links`` of its ``a_item``.
     """
-    # With fewer bulk baskets than a link needs, every link shows up in an ordinary basket.
-    baskets = _encode(sales, min_baskets - 1, tile_size)
-    freq = F.col("freq")
-    can_link = (freq >= min_baskets) & (freq * exact(min_lift) <= baskets.count)
-    shared = F.col("pair_count")
-    pairs = _pair_counts(baskets.ordinary_members.where(can_link)).where(shared >= min_baskets)
-    return (
-        baskets.describe(pairs)
-        .where(shared >= F.greatest("a_freq", "b_freq") * exact(min_share))
-        .where(shared * exact(baskets.count) >= exact(min_lift) * F.col("a_freq") * F.col("b_freq"))
-        .select("a_item", "b_item")
-    )
+    baskets = _encode(sales, wide_basket, most_bits)
 
+    def needed(freq: Column) -> Column:
+        return F.greatest(F.ceil(freq * exact(min_share)), F.lit(min_baskets)).cast("bigint")
 
-def product_affinity_groups(links: DataFrame) -> DataFrame:
-    """Chain ``affinity_links`` into groups, each named after its first product."""
-    links = materialize(links)
-    roots = connected_components(links).withColumnRenamed("node", "description")
+    def is_link(shared: Column) -> Column:
+        by_chance = exact(min_lift) * F.col("a_freq") * F.col("b_freq")
+        enough = shared >= needed(F.greatest("a_freq", "b_freq"))
+        return enough & (shared * exact(baskets.count) >= by_chance)
+
+    freq, wide = F.col("freq"), baskets.shared_wide()
+    can_link = (freq >= min_baskets) & (freq * exact(min_lift) <= baskets.count)
+    ordinary = _ordinary_pairs(baskets.ordinary_members.where(can_link))
+    pairs = baskets.describe(ordinary, "bits", "freq")
+    linked = pairs.where(is_link(F.col("count") + wide) & ~is_link(wide))
+    ties = _both_ways(linked, F.lit(1).alias("links"))
+    if baskets.words:
+        products = baskets.products.table.where(can_link).withColumn("needed", needed(freq))
+        lift = (Fraction(str(min_lift)) / baskets.count).as_integer_ratio()
+        ties = ties.union(wide_baskets.ties(products, lift, _TILE_FACTOR * wide_basket))
+    return baskets.describe(ties, "item").select("a_item", "b_item", "links")
+
+
+def product_affinity_groups(ties: DataFrame) -> DataFrame:
+    """Chain ``affinity_ties`` into groups, each named after its first product."""
+    ties = materialize(ties)
+    roots = connected_components(ties.drop("links")).withColumnRenamed("node", "description")
     products = materialize(
-        links.select(F.explode(F.array(*links.columns)).alias("description"))
-        .groupBy("description")
-        .agg(F.count("*").alias("link_count"))
+        ties.groupBy(F.col("a_item").alias("description"))
+        .agg(F.sum("links").alias("link_count"))
         .join(roots, "description", "left")
         .withColumn("group_name", F.coalesce("root", "description"))
     )

@@ -202,7 +202,7 @@ FROM pairs QUALIFY position <= 5"""
 
 def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strongly tied products chained into groups, as candidates for bundles and shelves."""
-    return pairs.product_affinity_groups(pairs.affinity_links(sales(spark, data_dir)))
+    return pairs.product_affinity_groups(pairs.affinity_ties(sales(spark, data_dir)))
 
 
 PRODUCT_AFFINITY_GROUPS_SQL = f"""{_WITH_PAIRS},
