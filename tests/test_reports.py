@@ -2,6 +2,7 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
@@ -37,13 +38,19 @@ def test_blank_descriptions_link_no_stock_codes(spark):
     )
 
 
-def test_a_return_is_traced_to_the_latest_purchase_up_to_its_own_minute(spark):
-    moves = [(0, -1), (1, 5), (2, 2), (2, -2), (3, -3), (4, 9)]
-    sales = sales_frame(spark, [line(invoice_date=at(day), quantity=n) for day, n in moves])
-    assert_rows(
-        as_report(returns.return_matches(sales), "returned_units", "sold_units", "status"),
-        [(1, None, "no_sale"), (2, 2, "matched"), (3, 2, "exceeds_sale")],
-    )
+@pytest.mark.parametrize(
+    "moves, expected",
+    [
+        ([5, -5, -5, -5], [(5, 5, "matched"), (5, 10, "exceeds_sale"), (5, 15, "exceeds_sale")]),
+        ([5, 5, -10], [(10, 10, "matched")]),
+        ([-1, 5, -2, 9], [(None, 1, "no_sale"), (5, 3, "matched")]),
+    ],
+    ids=["a repeated refund", "two purchases returned together", "a return before any sale"],
+)
+def test_returns_are_held_against_all_earlier_purchases(spark, moves, expected):
+    lines = [line(invoice_date=at(day), quantity=units) for day, units in enumerate(moves)]
+    matches = returns.return_matches(sales_frame(spark, lines))
+    assert_rows(as_report(matches, "bought_so_far", "returned_so_far", "status"), expected)
 
 
 def test_growth_compares_the_last_two_months_with_sales(spark):

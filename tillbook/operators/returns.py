@@ -25,10 +25,11 @@ def product_returns(sales: DataFrame) -> DataFrame:
 
 
 def return_matches(sales: DataFrame) -> DataFrame:
-    """Trace each return to the customer's latest purchase of that stock code up to then.
+    """Hold each return against all that the customer had bought of that stock code up to then.
 
-    Lines of the same minute count together. ``status`` is ``no_sale`` if there was none,
-    ``exceeds_sale`` if more units came back than it had, and otherwise ``matched``.
+    Lines of the same minute count together, and ``sale_ts`` is the latest purchase. ``status`` is
+    ``no_sale`` if there was none, ``exceeds_sale`` if ``returned_so_far``, this return included, is
+    more than ``bought_so_far``, and otherwise ``matched``.
 
     Purchases are numbered by a running count, which turns the as-of join into an equi-join.
     """
@@ -41,17 +42,23 @@ def return_matches(sales: DataFrame) -> DataFrame:
         .agg(F.abs(F.sum(units())).alias("units"), F.sum("total_amount").alias("amount"))
     )
     counted = totals_before(
-        events, ["invoice_ts", "is_return"], by=keys, sale_no=(~is_return).cast("int")
+        events,
+        ["invoice_ts", "is_return"],
+        by=keys,
+        sale_no=(~is_return).cast("int"),
+        bought=F.when(~is_return, F.col("units")),
+        returned=F.when(is_return, F.col("units")),
     )
     purchases = counted.where(~is_return).select(
         *keys,
         (F.col("sale_no") + 1).alias("sale_no"),
         F.col("invoice_ts").alias("sale_ts"),
-        F.col("units").alias("sold_units"),
+        (F.col("bought") + F.col("units")).alias("bought_so_far"),
     )
+    returned_so_far = F.col("returned") + F.col("units")
     status = (
         F.when(F.col("sale_ts").isNull(), "no_sale")
-        .when(F.col("units") > F.col("sold_units"), "exceeds_sale")
+        .when(returned_so_far > F.col("bought_so_far"), "exceeds_sale")
         .otherwise("matched")
     )
     return lookup(counted.where(is_return), purchases, [*keys, "sale_no"], "left").select(
@@ -60,6 +67,7 @@ def return_matches(sales: DataFrame) -> DataFrame:
         F.col("units").alias("returned_units"),
         (-F.col("amount")).alias("refund"),
         "sale_ts",
-        "sold_units",
+        "bought_so_far",
+        returned_so_far.alias("returned_so_far"),
         status.alias("status"),
     )

@@ -8,7 +8,7 @@ from tillbook.functions.money import round_money
 from tillbook.operators import products, returns
 from tillbook.operators.frames import as_report
 from tillbook.queries.inputs import WITH_SALES, rounded_sql, sales
-from tillbook.scratch import materialize
+from tillbook.scratch import stage
 
 WITH_PRODUCTS = f"""{WITH_SALES},
 products AS (
@@ -120,24 +120,26 @@ GROUP BY description"""
 
 
 def return_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each return traced to the purchase behind it, to find refunds that no sale supports."""
-    return as_report(returns.return_matches(materialize(sales(spark, data_dir))))
+    """Each return held against the purchases before it, to find refunds that no sale supports."""
+    return as_report(returns.return_matches(stage(sales(spark, data_dir))))
 
 
 RETURN_MATCHES_SQL = f"""{WITH_SALES},
-returns AS (
-    SELECT customer_id, stock_code, invoice_ts AS return_ts,
-        TRY_CAST(-sum(quantity) AS BIGINT) AS returned_units, -sum(total_amount)::DOUBLE AS refund
-    FROM sales WHERE quantity < 0 AND stock_code IS NOT NULL GROUP BY ALL),
-purchases AS (
-    SELECT customer_id AS buyer, stock_code AS code, invoice_ts AS sale_ts,
-        TRY_CAST(sum(quantity) AS BIGINT) AS sold_units
-    FROM sales WHERE quantity > 0 GROUP BY ALL)
-SELECT returns.*, sale_ts, sold_units,
-    CASE WHEN sale_ts IS NULL THEN 'no_sale' WHEN returned_units > sold_units THEN 'exceeds_sale'
+events AS (
+    SELECT customer_id, stock_code, invoice_ts, quantity < 0 AS is_return,
+        abs(sum(quantity)) AS units, sum(total_amount) AS amount,
+        sum(units) OVER (
+            PARTITION BY customer_id, stock_code, is_return ORDER BY invoice_ts) AS so_far
+    FROM sales WHERE quantity != 0 AND stock_code IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT r.customer_id, r.stock_code, r.invoice_ts AS return_ts,
+    TRY_CAST(r.units AS BIGINT) AS returned_units, -r.amount::DOUBLE AS refund,
+    p.invoice_ts AS sale_ts, TRY_CAST(p.so_far AS BIGINT) AS bought_so_far,
+    TRY_CAST(r.so_far AS BIGINT) AS returned_so_far,
+    CASE WHEN p.so_far IS NULL THEN 'no_sale' WHEN r.so_far > p.so_far THEN 'exceeds_sale'
          ELSE 'matched' END AS status
-FROM returns ASOF LEFT JOIN purchases
-    ON customer_id = buyer AND stock_code = code AND return_ts >= sale_ts"""
+FROM (FROM events WHERE is_return) r ASOF LEFT JOIN (FROM events WHERE NOT is_return) p
+    ON r.customer_id = p.customer_id AND r.stock_code = p.stock_code
+    AND r.invoice_ts >= p.invoice_ts"""
 
 
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
