@@ -2,15 +2,17 @@
 
 import datetime
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, sql_over
 from tests.samples import at, line, sales_frame
-from tillbook.models import clusters, invoice_scores, lapse, recommendations
+from tillbook.models import clusters, customer_value, invoice_scores, lapse, recommendations
 from tillbook.operators import sketches
 from tillbook.operators.cleaning import line_amount
 from tillbook.operators.customers import RFM_COLUMNS
@@ -108,6 +110,54 @@ def test_few_distinct_customers_give_one_cluster_each(spark, profiles):
     assert_rows(found, enumerate(sorted(set(spends)), 1))
 
 
+def test_groups_that_k_means_leaves_empty_are_reseeded(spark, monkeypatch):
+    monkeypatch.setattr(KMeansModel, "clusterCenters", lambda _: list(np.zeros((4, 3))))
+    rows = [(n, n % 4 * 100 + n % 3, 1, 5) for n in range(60)]
+    found = clusters.rfm_clusters(spark.createDataFrame(rows, list(RFM_COLUMNS)))
+    assert_rows(found.groupBy("cluster").count(), [(number, 15) for number in (1, 2, 3, 4)])
+
+
+@pytest.mark.parametrize("months", [7, 9, 12])
+def test_lapse_prediction_holds_up_on_a_short_history(spark, data_dir, months):
+    lines = sales(spark, str(Path(data_dir).with_name("sf0.1")))
+    start = lines.agg(F.add_months(F.max("invoice_ts"), -months)).first()[0]
+    found = lapse.lapse_backtest(lines.where(F.to_date("invoice_ts") > start)).toPandas()
+    chance, lapsed = found.lapse_probability, found.lapsed
+    assert lapsed.value_counts().min() >= 100
+    assert area_under_curve(chance, lapsed) >= area_under_curve(found.recency, lapsed) - 0.05
+    assert ((chance - lapsed) ** 2).mean() <= lapsed.var(ddof=0) + 0.01
+
+
+def test_the_spend_forecast_beats_repeating_the_recent_spend(spark, data_dir):
+    result = estimates.customer_value_forecast(spark, data_dir)
+    truth = f"""{WITH_SALES}
+        SELECT customer_id, sum(if(cutoff - day BETWEEN 1 AND 181, total_amount, 0)),
+            sum(if(day >= cutoff, total_amount, 0))
+        FROM (SELECT *, invoice_ts::DATE AS day, max(day) OVER () - 180 AS cutoff FROM sales)
+        GROUP BY customer_id, cutoff HAVING min(day) < cutoff"""
+    assert_rows(result.drop("predicted_spend"), exact(data_dir, truth))
+    found = result.toPandas()
+    predicted, actual = found.predicted_spend, found.actual_spend.clip(0)
+
+    def error(spend: pd.Series) -> float:
+        return ((spend**0.5 - actual**0.5) ** 2).mean()
+
+    assert (predicted >= 0).all() and 0.5 < predicted.sum() / actual.sum() < 2
+    assert error(predicted) < 0.9 * error(found.recent_spend.clip(0))
+
+
+def test_spend_is_forecast_from_lines_before_the_cutoff_alone(spark, odd_dir):
+    lines = materialize(sales(spark, odd_dir))
+    cutoff = lines.agg(F.max("invoice_ts")).first()[0].date() - datetime.timedelta(days=100)
+    earlier = lines.where(F.to_date("invoice_ts") < cutoff)
+    with_later, without = (customer_value.forecast_spend(rows, cutoff) for rows in (lines, earlier))
+    assert_rows(with_later.drop("actual_spend"), without.drop("actual_spend"))
+
+
+def test_the_number_of_features_follows_the_catalogue():
+    assert [recommendations.feature_count(size) for size in (1000, 50_000)] == [4096, 262_144]
+
+
 def test_lapse_prediction_holds_up_on_the_last_180_days(spark, data_dir):
     result = estimates.lapse_prediction(spark, data_dir)
     truth = f"""{WITH_SALES}

@@ -1,15 +1,18 @@
 """Customer segments learned from recency, frequency and spend, in place of fixed bounds."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.statistics import exact_mean, sample_deviation
 from tillbook.operators.ranking import top_n
 from tillbook.scratch import materialize
 
-_RESTARTS = 5
+_MOST_STEPS = 100
+_TOLERANCE = 3e-3
 
 
 def _standardised(rfm: DataFrame) -> DataFrame:
@@ -27,18 +30,43 @@ def _standardised(rfm: DataFrame) -> DataFrame:
     return rfm.withColumn("point", F.array(*coordinates))
 
 
+def _nearest(centres: list[list[float]]) -> Column:
+    """The squared ``distance`` to the nearest centre, and its number as ``group``."""
+    point = F.col("point")
+    options = (
+        F.struct(
+            sum((point[axis] - at) ** 2 for axis, at in enumerate(centre)).alias("distance"),
+            F.lit(group).alias("group"),
+        )
+        for group, centre in enumerate(centres)
+    )
+    return F.array_min(F.array(*options))
+
+
+def _settled(points: DataFrame, centres: list[list[float]]) -> list[list[float]]:
+    """Move centres to the means of their points until they rest. Those without points are gone."""
+    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(centres[0]))))
+    for _ in range(_MOST_STEPS):
+        means = sorted(points.groupBy(_nearest(centres)["group"]).agg(mean).collect())
+        occupied, centres = [centres[group] for group, _ in means], [mean for _, mean in means]
+        if max(map(math.dist, occupied, centres)) < 2 * _TOLERANCE:
+            break
+    return occupied
+
+
 def _grouped(points: DataFrame, k: int, seed: int) -> DataFrame:
-    """Add each point's k-means ``group``, starting again if a group ends up empty."""
+    """Add each point's k-means ``group``. An empty group is reseeded at the farthest point."""
     k = points.select("point").distinct().limit(k).count()
     if k < 2:
         return points.withColumn("group", F.lit(0))
-    vectors = points.withColumn("features", array_to_vector("point"))
-    for restart in range(_RESTARTS):
-        means = KMeans(k=k, seed=seed + restart, initSteps=k, maxIter=100, tol=3e-3)
-        model = means.setPredictionCol("group").fit(vectors)
-        if all(model.summary.clusterSizes):
-            break
-    return model.transform(vectors)
+    means = KMeans(k=k, seed=seed, initSteps=k, maxIter=_MOST_STEPS, tol=_TOLERANCE, solver="row")
+    model = means.fit(points.select(array_to_vector("point").alias("features")))
+    centres = _settled(points, [centre.tolist() for centre in model.clusterCenters()])
+    # Every new seed lowers the sum of squared distances, so this cannot go round in circles.
+    while len(centres) < k:
+        farthest = points.agg(F.max(F.struct(_nearest(centres)["distance"], "point"))["point"])
+        centres = _settled(points, [*centres, farthest.first()[0]])
+    return points.withColumn("group", _nearest(centres)["group"])
 
 
 def rfm_clusters(rfm: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:

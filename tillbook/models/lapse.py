@@ -1,95 +1,31 @@
 """Predicting which customers will stay away long enough to be at risk."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.times import sale_date
+from tillbook.models.buying import daily_visits, fit_buying_model, standing
 from tillbook.operators.customers import RFM_COLUMNS, SegmentRules
-from tillbook.scratch import measured
 
 HORIZON_DAYS = SegmentRules().at_risk_recency
 
 
-def _standing(visits: DataFrame, cutoff: int) -> DataFrame:
-    """What was known of each customer before day ``cutoff``, and whether they then ``lapsed``."""
-
-    def known(name: str) -> Column:
-        return F.when(F.col("day") < cutoff, F.col(name))
-
-    customers = visits.groupBy("customer_id").agg(
-        (cutoff - F.max(known("day"))).alias("recency"),
-        F.sum(known("lines")).alias("frequency"),
-        F.sum(known("amount")).alias("monetary"),
-        (cutoff - F.min(known("day"))).alias("tenure"),
-        F.count(known("day")).alias("visits"),
-        (F.max("day") < cutoff).alias("lapsed"),
-    )
-    return customers.where(F.col("visits") > 0)
-
-
-def _features() -> list[Column]:
-    """RFM, the usual days between visits, and how many visits the present silence has missed."""
-    return [
-        F.log1p("recency"),
-        F.log1p("frequency"),
-        F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))),
-        F.log1p(F.col("tenure") / F.col("visits")),
-        F.log1p(F.col("recency") * (F.col("visits") - 1) / F.col("tenure")),
-    ]
-
-
-def _scored(visits: DataFrame, first_day: int, cutoff: int, horizon_days: int) -> DataFrame:
-    """The standing at ``cutoff``, with a ``lapse_probability`` learned from days before it alone.
-
-    The model is trained at an earlier cutoff, whose outcomes were all known by this one.
-    """
-    looked_back = min(horizon_days + 1, max(cutoff - first_day, 0) // 2)
-    examples, outcomes = measured(
-        _standing(visits.where(F.col("day") < cutoff), cutoff - looked_back),
-        lapsed=F.count_if("lapsed"),
-        stayed=F.count_if(~F.col("lapsed")),
-    )
-    customers = _standing(visits, cutoff)
-    if not all(outcomes.values()):
-        # With nothing to learn from, the odds are even and grow with the customer's silence.
-        odds = 1 + F.col("recency") / horizon_days
-        return customers.withColumn("lapse_probability", odds / (1 + odds))
-    labelled = examples.select(
-        array_to_vector(F.array(*_features())).alias("features"),
-        F.col("lapsed").cast("double").alias("label"),
-    )
-    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled)
-    # Scoring by expression stays in generated code, and the model need not travel to the tasks.
-    terms = (feature * float(weight) for feature, weight in zip(_features(), model.coefficients))
-    return customers.withColumn("lapse_probability", 1 / (1 + F.exp(-sum(terms, model.intercept))))
-
-
-def _visits(sales: DataFrame) -> tuple[DataFrame, int, int]:
-    """Each customer's lines and amount per day, and the first and last day of all."""
-    day = F.unix_date(sale_date()).alias("day")
-    visits, span = measured(
-        sales.groupBy("customer_id", day).agg(
-            F.count("*").alias("lines"), F.sum("total_amount").alias("amount")
-        ),
-        first=F.min("day"),
-        last=F.max("day"),
-    )
-    return visits, span["first"] or 0, span["last"] or 0
+def _scored(customers: DataFrame, days: int) -> DataFrame:
+    returns = fit_buying_model(customers).returns_within(days)
+    return customers.withColumn("lapse_probability", 1 - returns)
 
 
 def lapse_backtest(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Predict from ``horizon_days`` before the latest sale, next to whether each one ``lapsed``."""
-    visits, first_day, last_day = _visits(sales)
-    scored = _scored(visits, first_day, last_day - horizon_days, horizon_days)
-    return scored.select(*RFM_COLUMNS, "lapsed", "lapse_probability")
+    visits, last_day = daily_visits(sales)
+    cutoff = last_day - horizon_days
+    customers = standing(visits, cutoff, (F.max("day") < cutoff).alias("lapsed"))
+    return _scored(customers, horizon_days + 1).select(*RFM_COLUMNS, "lapsed", "lapse_probability")
 
 
 def lapse_outlook(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Each customer's chance of not buying within ``horizon_days`` after the latest sale."""
-    visits, first_day, last_day = _visits(sales)
-    scored = _scored(visits, first_day, last_day + 1, horizon_days)
+    visits, last_day = daily_visits(sales)
+    scored = _scored(standing(visits, last_day + 1), horizon_days)
     return scored.withColumn("recency", F.col("recency") - 1).select(
         *RFM_COLUMNS, "lapse_probability"
     )

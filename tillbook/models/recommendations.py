@@ -1,12 +1,10 @@
 """Personal offers from what customers of similar taste bought.
 
-Customers are clustered by their purchases, each cluster ranks the whole catalogue, and a
-customer gets the best products of that ranking which they have not bought. No customer is ever
-scored against every product: the work grows with the purchases.
+Customers are clustered by their purchases, each cluster ranks its own products and the overall
+leaders, and a customer gets the best products of that ranking which they have not bought. No
+customer or cluster is ever scored against every product: the work grows with the purchases.
 """
 
-import math
-
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
@@ -18,8 +16,8 @@ from tillbook.operators.joins import Lookup
 from tillbook.operators.ranking import top_n_per_group, with_position
 from tillbook.scratch import materialize, measured
 
-# Products are hashed to this many tokens, which bounds the profile of even the largest account.
-_TOKENS = 4096
+# With this many features per product, few products are hashed to the same one.
+_FEATURES_PER_PRODUCT = 4
 
 # A cluster's ranking is blended with the overall one, as if it had this many average members more.
 _PRIOR_CUSTOMERS = 30
@@ -33,63 +31,87 @@ def purchases(sales: DataFrame) -> DataFrame:
     return bought.select("customer_id", "description").distinct()
 
 
-def _taste_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Add each customer's ``cluster``, by k-means on TF-IDF vectors of what they bought."""
-    if clusters < 2:
+def feature_count(products: int) -> int:
+    """The power of two that gives a catalogue of this size enough features."""
+    return 2 ** (_FEATURES_PER_PRODUCT * products - 1).bit_length()
+
+
+def _taste_clusters(bought: DataFrame, clusters: int, features: int, seed: int) -> DataFrame:
+    """Each customer's number of ``products`` and ``cluster``, by k-means on TF-IDF vectors."""
+    # HashingTF hashes as SQL does. One product per feature bounds even the largest account's list.
+    profiles, size = measured(
+        bought.groupBy("customer_id", F.pmod(F.hash("popularity"), F.lit(features)))
+        .agg(F.min("popularity").alias("token"), F.count("*").alias("products"))
+        .groupBy("customer_id")
+        .agg(F.collect_list("token").alias("tokens"), F.sum("products").alias("products")),
+        customers=F.count("*"),
+    )
+    if not size["customers"] or clusters == 1:
         return profiles.withColumn("cluster", F.lit(0))
+    # The block solver fails when equal profiles leave fewer centres than were asked for.
+    means = KMeans(k=clusters, seed=seed, initMode="random", maxIter=10, solver="row")
     steps = [
-        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=_TOKENS),
+        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=features),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=clusters, seed=seed, initMode="random", maxIter=10, predictionCol="cluster"),
+        means.setPredictionCol("cluster"),
     ]
     return Pipeline(stages=steps).fit(profiles).transform(profiles)
 
 
-def _cluster_rankings(bought: DataFrame, clusters: int, customers: int) -> DataFrame:
-    """Every product's ``rank`` in every cluster, by its buyers there and overall."""
-    inside = materialize(bought.groupBy("cluster", "description").agg(F.count("*").alias("score")))
-    overall = (
-        inside.groupBy("description")
-        .agg((F.sum("score") * _PRIOR_CUSTOMERS / customers).alias("score"))
-        .withColumn("cluster", F.explode(F.lit(list(range(clusters)))))
+def _cluster_rankings(
+    bought: DataFrame, catalogue: DataFrame, members: Lookup, n: int
+) -> DataFrame:
+    """Each cluster's products, ranked by buyers there and overall as deep as its members need.
+
+    A product that no member bought ranks by its overall buyers alone, so only the overall leaders
+    down to that depth can make the list.
+    """
+    depths = members.table.groupBy("cluster").agg(F.max("products").alias("products"))
+    leaders = _leading_ranks(depths, n).select("cluster", F.col("rank").alias("popularity"))
+    candidates = materialize(
+        union_all([bought.select("cluster", "popularity", "customer_id"), leaders])
+        .groupBy("cluster", "popularity")
+        .agg(F.count("customer_id").alias("inside"))
+    )
+    prior = F.col("buyers") * _PRIOR_CUSTOMERS / max(members.metrics["customers"], 1)
+    scored = candidates.join(catalogue, "popularity")
+    return (
+        with_position(scored, [(F.col("inside") + prior).desc(), "description"], by=["cluster"])
+        .join(F.broadcast(depths), "cluster")
+        .where(F.col("position") <= F.col("products") + n)
+        .select("cluster", "description", F.col("position").alias("rank"))
     )
-    scores = union_all([inside, overall]).groupBy("cluster", "description").sum("score")
-    ranked = with_position(scores, [F.desc("sum(score)"), "description"], by=["cluster"])
-    return ranked.select("cluster", "description", F.col("position").alias("rank"))
 
 
 def _leading_ranks(members: DataFrame, n: int) -> DataFrame:
-    """Ranks 1 to ``products + n`` for each customer, of which at least ``n`` are not bought."""
+    """Ranks 1 to ``products + n`` for each row, of which at least ``n`` are not bought."""
     depth, start = F.col("products") + n, F.col("start")
     starts = F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))
     ranks = F.sequence(start, F.least(start + _RANKS_PER_ROW - 1, depth))
     return members.withColumn("start", F.explode(starts)).select(
-        "customer_id", "cluster", F.explode(ranks).alias("rank")
+        *members.drop("products").columns, F.explode(ranks).alias("rank")
     )
 
 
-def recommend(sales: DataFrame, n: int = 10, max_clusters: int = 48, seed: int = 7) -> DataFrame:
-    """For every buyer, ``n`` products that others bought and they did not, best first."""
+def recommend(
+    sales: DataFrame, n: int = 10, clusters: int = 32, features: int | None = None, seed: int = 7
+) -> DataFrame:
+    """For every buyer, ``n`` products that others bought and they did not, best first.
+
+    By default the number of ``features`` follows the catalogue. The model takes 8 bytes per cluster
+    and feature on the driver and on each executor, so name fewer for millions of products.
+    """
     bought = materialize(purchases(sales))
-    profiles, size = measured(
-        bought.groupBy("customer_id").agg(
-            F.collect_set(F.pmod(F.xxhash64("description"), F.lit(_TOKENS))).alias("tokens"),
-            F.count("*").alias("products"),
-        ),
-        customers=F.greatest(F.count("*"), F.lit(1)),
-    )
-    clusters = min(max_clusters, math.isqrt(size["customers"]))
-    members = Lookup(
-        _taste_clusters(profiles, clusters, seed).select("customer_id", "cluster", "products")
-    )
+    buyers = bought.groupBy("description").agg(F.count("*").alias("buyers"))
+    ranked = with_position(buyers, [F.desc("buyers"), "description"])
+    catalogue = Lookup(ranked.withColumnRenamed("position", "popularity"), products=F.count("*"))
+    features = features or feature_count(catalogue.metrics["products"])
+    bought = catalogue.join_to(bought, ["description"], columns=["description", "popularity"])
+    tastes = _taste_clusters(bought, clusters, features, seed)
+    members = Lookup(tastes.select("customer_id", "cluster", "products"), customers=F.count("*"))
     bought = members.join_to(bought, ["customer_id"])
-    depths = members.table.groupBy("cluster").agg((F.max("products") + n).alias("depth"))
-    rankings = Lookup(
-        _cluster_rankings(bought, clusters, size["customers"])
-        .join(F.broadcast(depths), "cluster")
-        .where(F.col("rank") <= F.col("depth"))
-    )
+    rankings = Lookup(_cluster_rankings(bought, catalogue.table, members, n))
     taken = rankings.join_to(bought, ["cluster", "description"])
     taken = taken.where(F.col("rank") <= F.col("products") + n).select("customer_id", "rank")
     free = _leading_ranks(members.table, n).join(taken, ["customer_id", "rank"], "left_anti")

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.models import clusters, invoice_scores, lapse, recommendations
+from tillbook.models import clusters, customer_value, invoice_scores, lapse, recommendations
 from tillbook.operators import sketches
 from tillbook.operators.cleaning import usable_lines
 from tillbook.operators.customers import rfm_metrics
 from tillbook.operators.frames import as_report
 from tillbook.queries.inputs import landing_lines, new_store, sales
-from tillbook.scratch import materialize
+from tillbook.scratch import stage
 
 
 def approx_reach_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_product_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's quartiles, and the number of its lines far outside them."""
-    return as_report(sketches.product_fences(materialize(sales(spark, data_dir))))
+    return as_report(sketches.product_fences(stage(sales(spark, data_dir))))
 
 
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +43,11 @@ def lapse_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(lapse.lapse_outlook(sales(spark, data_dir)))
 
 
+def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's spend in the last half year, as forecast before it and as it turned out."""
+    return as_report(customer_value.forecast_spend(sales(spark, data_dir)))
+
+
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten offers per customer learned from the history, and which of them were bought later."""
     offers = recommendations.recommend(sales(spark, data_dir))
@@ -51,4 +56,4 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_invoice_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invoice scored by how unlike a normal one it is, with the signal that stands out."""
-    return as_report(invoice_scores.score_invoices(materialize(sales(spark, data_dir))))
+    return as_report(invoice_scores.score_invoices(stage(sales(spark, data_dir))))
