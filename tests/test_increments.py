@@ -1,12 +1,15 @@
 """Appends, upserts and revisions: repeatable, in any order, and sparing with rewrites."""
 
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.samples import START, at, frame_of, line, sales_frame
+from tests.samples import START, at, frame_of, line, raw_frame, sales_frame
 from tillbook.operators.customers import customer_totals
 from tillbook.plans import increments
+from tillbook.plans.refresh import rebuild_clean_table
 from tillbook.plans.revisions import merge_revisions
 from tillbook.plans.totals import CUSTOMERS, MONTHS, RunningTotals, restated_months
 
@@ -95,9 +98,56 @@ def test_a_stopped_merge_leaves_the_table_readable_and_can_be_rerun(spark, stock
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(stocked.clean, "replace_partitions", stop)
+        patch.setattr(stocked.clean, "rewrite_files", stop)
         merge_revisions(correction, stocked)
     assert_rows(stocked.clean.read(), sales_frame(spark, HISTORY))
     merge_revisions(correction, stocked)
     assert_rows(stocked.clean.read().select("quantity", "revision_id"), [(9, 1), (1, None)])
     assert stocked.clean.read([2024]).inputFiles() == untouched
+
+
+def test_a_full_refresh_forgets_revisions_so_that_no_later_line_is_lost(spark, stocked):
+    merge_revisions(revision(spark, 1, {"invoice_no": "2"}), stocked)
+    rebuild_clean_table(raw_frame(spark, HISTORY), stocked)
+    later = line(invoice_no="2", quantity=7)
+    assert increments.add_to_clean_table(sales_frame(spark, [later]), stocked) == 1
+    assert_rows(stocked.clean.read(), sales_frame(spark, [*HISTORY, later]))
+
+
+def test_a_revision_leaves_the_other_files_of_its_year_alone(spark, store):
+    lines = sales_frame(spark, [line(invoice_no=str(number)) for number in range(40)])
+    store.clean.replace(lines.repartition(4, "invoice_no"))
+    for number in (1, 2):
+        before = set(store.clean.read().inputFiles())
+        merge_revisions(revision(spark, number, line(invoice_no=str(number), quantity=2)), store)
+        assert len(before - set(store.clean.read([2023]).inputFiles())) == 1
+    assert store.clean.read().agg(F.count("*"), F.sum("quantity")).first() == (40, 42)
+
+
+def test_a_batch_appends_only_its_own_totals_until_they_are_folded(spark, stocked, monkeypatch):
+    monkeypatch.setattr("tillbook.plans.totals.MOST_PARTS", 3)
+    totals, stored_rows = RunningTotals(stocked, CUSTOMERS), []
+    totals.catch_up()
+    first_files = set(totals.table.read().inputFiles())
+    for units in (2, 3, 4):
+        assert first_files <= set(totals.table.read().inputFiles())
+        old_line = line(quantity=units, invoice_date=at(-900))
+        increments.add_to_clean_table(sales_frame(spark, [old_line]), stocked)
+        totals.catch_up()
+        assert_rows(totals.read(), customer_totals(stocked.clean.read()))
+        stored_rows.append(totals.table.read().count())
+    assert stored_rows == [3, 4, 2]
+
+
+def test_one_old_line_does_not_open_the_days_in_between(spark, store, capsys):
+    store.clean.replace(sales_frame(spark, [line(invoice_date=at(day)) for day in range(300)]))
+    first_day = (START - datetime.datetime(1970, 1, 1)).days
+    few = store.clean.read(days=[first_day, first_day + 298, first_day + 299])
+    few.explain("formatted")
+    assert few.count() == 3 and f"LessThanOrEqual(_day,{first_day})" in capsys.readouterr().out
+    assert 150 <= store.clean.read(days=range(first_day, first_day + 300, 2)).count() < 300
+
+
+def test_a_batch_too_large_to_broadcast_still_adds_only_unseen_lines(spark, stocked, configure):
+    configure(broadcastBytes=-1)
+    assert increments.append_unseen(sales_frame(spark, [*HISTORY, line()]), stocked.clean) == 1

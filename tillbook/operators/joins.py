@@ -86,16 +86,17 @@ def salted_join(
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     rows_per_task = setting(rows.sparkSession, "hotKeyRows")
+
+    def hottest(counts: DataFrame) -> DataFrame:
+        tasks = F.ceil(F.col("occurrences") / rows_per_task).alias("_salts")
+        hot = counts.select("_key_hash", tasks).where(F.col("_salts") > 1)
+        return hot.orderBy(F.desc("_salts"), "_key_hash").limit(_SALTED_KEYS)
+
     if row_counts is None:
-        row_counts = rows.groupBy(key_hash).agg(F.count("*").alias("occurrences"))
+        counted = rows.groupBy(key_hash).agg(F.count("*").alias("occurrences"))
+        hot_keys = materialize(hottest(counted))
     else:
-        row_counts = row_counts.select(key_hash, "occurrences")
-    hot_keys = materialize(
-        row_counts.select("_key_hash", F.ceil(F.col("occurrences") / rows_per_task).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_key_hash")
-        .limit(_SALTED_KEYS)
-    )
+        hot_keys = hottest(row_counts.select(key_hash, "occurrences"))
     salts = F.coalesce(F.col("_salts"), F.lit(1))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
@@ -109,13 +110,18 @@ def salted_join(
 
 
 def unseen_rows(
-    rows: DataFrame, known: DataFrame, keys: Sequence[str], row_count: int | None = None
+    rows: DataFrame,
+    known: DataFrame,
+    keys: Sequence[str],
+    row_count: int | None = None,
+    coarse_key: str | None = None,
+    known_is_distinct: bool = False,
 ) -> DataFrame:
     """The ``rows`` that match no row of ``known``, a far larger table, in all ``keys``.
 
-    While the hashes of ``rows`` are few enough to broadcast, ``known`` is only scanned and
-    just its likely matches are shuffled. The values themselves always decide. Pass
-    ``row_count`` if the rows are already materialized and counted.
+    ``known`` is only scanned, and just its likely matches are shuffled: those with the hash of one
+    of the rows or, if these are too many to broadcast, with the value of their ``coarse_key``. The
+    values themselves always decide. Pass ``row_count`` if the rows are materialized and counted.
     """
     if row_count is None:
         rows, size = measured(rows, rows=F.count("*"))
@@ -124,4 +130,20 @@ def unseen_rows(
     known = known.select(*keys, fingerprint)
     if row_count * _BYTES_PER_VALUE <= setting(rows.sparkSession, "broadcastBytes"):
         known = known.join(F.broadcast(rows.select(fingerprint)), "_fingerprint", "left_semi")
-    return join_on(rows, known.select(*keys).distinct(), keys, "left_anti")
+    elif coarse_key:
+        known = lookup(known, rows.select(coarse_key).distinct(), [coarse_key], "left_semi")
+    known = known.select(*keys)
+    return join_on(rows, known if known_is_distinct else known.distinct(), keys, "left_anti")
+
+
+class KeySet(Lookup):
+    """The distinct non-null values of one column, to pick their rows from a far larger table."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        super().__init__(rows.select(key).dropna().distinct(), low=F.min(key), high=F.max(key))
+        self._key = key
+
+    def pick_from(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` with one of the values. A scan skips whatever lies outside their range."""
+        in_range = F.col(self._key).between(self.metrics["low"], self.metrics["high"])
+        return self.join_to(rows.where(in_range), [self._key], "left_semi")

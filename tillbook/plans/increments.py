@@ -20,8 +20,8 @@ _DERIVED_FIELDS = ("total_amount", "revision_id", "z_score")
 def unseen_lines(lines: DataFrame, table: Table, version: int) -> DataFrame:
     """Those of the distinct ``lines`` that a version of ``table`` lacks, with the columns of both.
 
-    Only the partitions and the time span that the lines fall in are read. A column that one
-    side lacks counts as null there.
+    Only the days that the lines fall on are read, so one old line does not open the whole history.
+    A column that one side lacks counts as null there.
     """
     if not version:
         return lines
@@ -29,14 +29,14 @@ def unseen_lines(lines: DataFrame, table: Table, version: int) -> DataFrame:
         lines,
         rows=F.count("*"),
         partitions=table.partitions_of_rows(),
-        first=F.min("invoice_ts").cast("string"),
-        last=F.max("invoice_ts").cast("string"),
+        days=F.collect_set(table.partitioning.day()),
     )
-    first, last = (F.lit(span[end]).cast("timestamp_ntz") for end in ("first", "last"))
-    stored = table.read(span["partitions"], version).where(F.col("invoice_ts").between(first, last))
+    stored = table.read(span["partitions"], version, span["days"])
     lines, stored = union_all([stored.limit(0), lines]), union_all([stored, lines.limit(0)])
     identity = [name for name in lines.columns if name not in _DERIVED_FIELDS]
-    return unseen_rows(lines, stored, identity, span["rows"])
+    return unseen_rows(
+        lines, stored, identity, span["rows"], coarse_key="invoice_ts", known_is_distinct=True
+    )
 
 
 def append_unseen(lines: DataFrame, table: Table) -> int:

@@ -16,7 +16,10 @@ from tillbook.operators.joins import join_on
 from tillbook.operators.products import product_sales
 from tillbook.scratch import measured
 from tillbook.sources.store import Store, by_month_of
-from tillbook.sources.tables import Partitioning, Table, hash_buckets
+from tillbook.sources.tables import Partitioning, Snapshot, Table
+
+# Appended partial totals are folded into one row per key once there are this many sets of them.
+MOST_PARTS = 48
 
 
 @dataclass(frozen=True)
@@ -24,38 +27,50 @@ class Aggregate:
     """Figures per ``keys`` that can be computed for any set of lines and then combined.
 
     Two rows combine by adding each figure, or by the function that ``combine`` names for it.
+    Keys that follow the calendar have a ``partitioning``, of which a batch touches little.
     """
 
     name: str
     keys: Sequence[str]
     summarize: Callable[[DataFrame], DataFrame]
-    partitioning: Partitioning
+    partitioning: Partitioning | None = None
     combine: dict[str, Callable[[str], Column]] = field(default_factory=dict)
 
+    def added_up(self, parts: DataFrame) -> DataFrame:
+        """One row per key from any number of partial totals."""
+        figures = (name for name in parts.columns if name not in self.keys)
+        return parts.groupBy(*self.keys).agg(
+            *(self.combine.get(name, F.sum)(name).alias(name) for name in figures)
+        )
+
 
 _BY_YEAR = Partitioning("invoice_year", lambda: F.col("year"))
-_BREAKDOWN = ["breakdown", "group_key"]
 
 MONTHS = Aggregate("months", ["year", "month"], revenue.monthly_revenue, _BY_YEAR)
-PRODUCTS = Aggregate("products", ["description"], product_sales, hash_buckets(["description"]))
-COUNTRIES = Aggregate(
-    "countries", ["country"], revenue.country_revenue, hash_buckets(["country"], buckets=1)
-)
+PRODUCTS = Aggregate("products", ["description"], product_sales)
+COUNTRIES = Aggregate("countries", ["country"], revenue.country_revenue)
 CUSTOMERS = Aggregate(
-    "customers",
-    ["customer_id"],
-    customer_totals,
-    hash_buckets(["customer_id"]),
-    combine={"last_purchase": F.max},
-)
-BREAKDOWNS = Aggregate(
-    "breakdowns", _BREAKDOWN, revenue.revenue_breakdowns, hash_buckets(_BREAKDOWN)
+    "customers", ["customer_id"], customer_totals, combine={"last_purchase": F.max}
 )
+BREAKDOWNS = Aggregate("breakdowns", ["breakdown", "group_key"], revenue.revenue_breakdowns)
 HOURS = Aggregate(
     "hours", ["hour_start", "country"], revenue.hourly_revenue, by_month_of("hour_start")
 )
 
 
+def add_parts(
+    table: Table,
+    parts: DataFrame,
+    added_up: Callable[[DataFrame], DataFrame],
+    based_on: Snapshot,
+    source_version: int,
+) -> None:
+    """Append partial totals to a table, and fold it if reading it has become too much adding."""
+    table.append(parts, based_on.version, source_version)
+    if len(based_on.folders) >= MOST_PARTS:
+        table.replace(added_up(table.read()), source_version=source_version)
+
+
 class RunningTotals:
     """The table in ``store`` that holds ``aggregate`` for its clean table, or for ``lines``."""
 
@@ -66,41 +81,37 @@ class RunningTotals:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The stored totals, now or at an earlier ``version``; none before the first write."""
-        version = self.table.version if version is None else version
-        if not version:
+        snapshot = self.table.snapshot(version)
+        if not snapshot.version:
             return self.aggregate.summarize(self.lines.read(version=0))
-        return self.table.read(version=version)
+        stored = self.table.read(version=snapshot.version)
+        return self.aggregate.added_up(stored) if snapshot.added else stored
 
     def catch_up(self) -> None:
-        """Upsert the rows that new lines change, rewriting only their partitions.
+        """Add the totals of the new lines, at a cost that follows those lines.
 
-        Without new lines nothing is written. If lines were replaced or revised rather than
-        added, the totals are rebuilt.
+        They are merged into their partitions or, without a partitioning, appended and added up on
+        reading. Without new lines nothing is written. If lines were replaced or revised rather
+        than added, the totals are rebuilt.
         """
         current, target = self.table.snapshot(), self.lines.version
         if current.version and current.source_version == target:
             return
-        summarize = self.aggregate.summarize
+        aggregate = self.aggregate
         added = self.lines.added_between(current.source_version, target)
-        if added is not None and current.version:
-            self._upsert(summarize(added), current.version, target)
+        if added is None or not current.version:
+            totals = aggregate.summarize(self.lines.read(version=target))
+            self.table.replace(totals, source_version=target)
+        elif aggregate.partitioning:
+            self._upsert(aggregate.summarize(added), current.version, target)
         else:
-            totals = summarize(self.lines.read(version=target))
-            self.table.replace(self.table.clustered(totals), source_version=target)
+            add_parts(self.table, aggregate.summarize(added), aggregate.added_up, current, target)
 
     def _upsert(self, changes: DataFrame, based_on: int, source_version: int) -> None:
-        keys, combine = self.aggregate.keys, self.aggregate.combine
         changes, touched = measured(changes, partitions=self.table.partitions_of_rows())
-        figures = [name for name in changes.columns if name not in keys]
-        merged = (
-            self.table.read(touched["partitions"])
-            .unionByName(changes)
-            .groupBy(*keys)
-            .agg(*(combine.get(name, F.sum)(name).alias(name) for name in figures))
-        )
-        self.table.replace_partitions(
-            self.table.clustered(merged), touched["partitions"], based_on, source_version
-        )
+        partitions = touched["partitions"]
+        merged = self.aggregate.added_up(self.table.read(partitions).unionByName(changes))
+        self.table.replace_partitions(merged, partitions, based_on, source_version)
 
     def changes_since(self, version: int) -> DataFrame:
         """Every current row, with the row as of ``version`` in the struct ``before``.

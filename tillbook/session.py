@@ -9,6 +9,10 @@ _DEFAULTS = {
     "hotKeyRows": 1_000_000,
     # A CSV file above this size is read by many tasks instead of one.
     "wholeFileBytes": 16 * 2**20,
+    # A stream cuts its backlog into batches of this many files.
+    "filesPerBatch": 10_000,
+    # A stream ignores, and forgets the names of, files modified this long before the newest.
+    "maxFileAgeDays": 36_500,
 }
 
 

@@ -7,12 +7,12 @@ from tillbook.schema import CLEAN_SCHEMA, LOADED_SCHEMA
 from tillbook.sources.summaries import SummaryStore
 from tillbook.sources.tables import Partitioning, Table
 
-BY_INVOICE_YEAR = Partitioning("invoice_year", lambda: F.year("invoice_ts"), sort_by=["invoice_ts"])
+BY_INVOICE_YEAR = Partitioning("invoice_year", lambda: F.year("invoice_ts"), time="invoice_ts")
 
 
 def by_month_of(time: str) -> Partitioning:
     """A layout with one folder per calendar month of a time column, named as ``yyyyMM``."""
-    return Partitioning("month", lambda: F.year(time) * 100 + F.month(time), sort_by=[time])
+    return Partitioning("month", lambda: F.year(time) * 100 + F.month(time), time=time)
 
 
 class Store:
@@ -23,9 +23,13 @@ class Store:
         self.root = root
         self.raw = self.table("raw", schema=LOADED_SCHEMA)
         self.clean = self.table("clean", schema=CLEAN_SCHEMA, partitioning=BY_INVOICE_YEAR)
-        self.revisions = self.table("revisions")
         self.summaries = SummaryStore(spark, f"{root}/summaries")
 
+    @property
+    def revisions(self) -> Table:
+        """The revisions merged since the clean table was last replaced, which retires the rest."""
+        return self.table(f"revisions/since-{self.clean.snapshot().replaced_in}")
+
     def table(self, name: str, **layout) -> Table:
         """The table of this name; ``layout`` is passed on to ``Table``."""
         return Table(self.spark, f"{self.root}/{name}", **layout)

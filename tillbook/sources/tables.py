@@ -16,6 +16,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
+from itertools import batched, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,10 @@ from pyspark.sql.types import StructType
 from tillbook.scratch import measured
 from tillbook.sources.files import Folder
 
+_DAY = "_day"
+# A filter on days is widened to this many ranges, by closing the smallest gaps.
+_DAY_RANGES = 64
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame with these columns and no rows, which the optimizer knows to be empty."""
@@ -68,26 +73,26 @@ class CommitLog:
 class Partitioning:
     """How rows are laid out in folders: by an integer, derived on write, with few values.
 
-    Files are ordered by ``sort_by``, which lets readers skip the pages outside a range of it.
+    Files are ordered by the column ``time``, if there is one, and also hold its day. Readers skip
+    pages by that day, since Spark passes no filter on a time without a zone to Parquet.
     """
 
     name: str
     value: Callable[[], Column]
-    sort_by: Sequence[str] = ()
-
+    time: str | None = None
 
-def hash_buckets(keys: Sequence[str], buckets: int = 8) -> Partitioning:
-    """A layout for a keyed table without a natural one."""
-    return Partitioning("bucket", lambda: F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+    def day(self) -> Column:
+        """The day of ``time``, counted from 1970."""
+        return F.unix_date(F.col(self.time).cast("date"))
 
 
 @dataclass(frozen=True)
 class Snapshot:
     """One version of a table.
 
-    ``added`` lists the folders whose rows are new in it, and is None if it may also have lost
-    rows. ``replaced_in`` is the last version that replaced the whole table, and
-    ``source_version`` the version of the table that this one was derived from.
+    ``folders`` may also name single files. ``added`` lists those whose rows are new in it, and is
+    None if it may also have lost rows. ``replaced_in`` is the last version that replaced the whole
+    table, and ``source_version`` the version of the input that this one was derived from.
     """
 
     version: int = 0
@@ -130,12 +135,18 @@ class Table:
         return self._log.latest_version()
 
     def read(
-        self, partitions: Iterable[int] | None = None, version: int | None = None
+        self,
+        partitions: Iterable[int] | None = None,
+        version: int | None = None,
+        days: Sequence[int] = (),
     ) -> DataFrame:
-        """The rows of the table or of some ``partitions``. Later writes do not affect the frame."""
+        """The rows of the table or of some ``partitions``. Later writes do not affect the frame.
+
+        If ``days`` are given, the rows of other days may be left out.
+        """
         snapshot = self.snapshot(version)
         folders = snapshot.folders if partitions is None else _within(snapshot.folders, partitions)
-        return self._scan(snapshot, folders)
+        return self._scan(snapshot, folders, days)
 
     def added_between(self, earlier: int, later: int) -> DataFrame | None:
         """The rows appended from one version to another; None if rows were also taken out."""
@@ -165,12 +176,13 @@ class Table:
             self._commit(base, frame, folders, **about)
         return rows
 
-    def append(self, frame: DataFrame, based_on: int | None = None) -> int:
+    def append(self, frame: DataFrame, based_on: int | None = None, source_version: int = 0) -> int:
         """Add the rows of ``frame``, and return their number. Adding none changes nothing."""
         base = self.snapshot(based_on)
         folders, rows = self._write(frame)
         if rows or not base.version:
-            self._commit(base, frame, [*base.folders, *folders], added=folders)
+            about = {"added": folders, "source_version": source_version}
+            self._commit(base, frame, [*base.folders, *folders], **about)
         return rows
 
     def replace_partitions(
@@ -179,6 +191,20 @@ class Table:
         """Make ``frame`` the content of ``partitions``, and leave all others untouched."""
         self._swap(self.snapshot(based_on), frame, partitions, source_version=source_version)
 
+    def rewrite_files(
+        self, files: Iterable[str], change: Callable[[DataFrame], DataFrame], based_on: int
+    ) -> None:
+        """Replace the rows of the ``files`` at these addresses by ``change(rows)``."""
+        base, files = self.snapshot(based_on), set(map(_relative, files))
+        opened = {file.rpartition("/")[0] for file in files}.intersection(base.folders)
+        entries = [entry for entry in base.folders if entry not in opened]
+        for folder in sorted(opened):
+            names = Folder(self.spark, f"{self.path}/{folder}").names()
+            entries += [f"{folder}/{name}" for name in names]
+        frame = change(self._scan(base, sorted(files)))
+        written, _ = self._write(frame)
+        self._commit(base, frame, [*(entry for entry in entries if entry not in files), *written])
+
     def compact(self, partitions: Sequence[int]) -> None:
         """Rewrite ``partitions`` that many appends have left in small files. No row changes."""
         base = self.snapshot()
@@ -191,14 +217,20 @@ class Table:
         folders, _ = self._write(frame)
         self._commit(base, frame, [*kept, *folders], **about)
 
-    def _scan(self, snapshot: Snapshot, folders: Sequence[str]) -> DataFrame:
+    def _scan(
+        self, snapshot: Snapshot, folders: Sequence[str], days: Sequence[int] = ()
+    ) -> DataFrame:
         schema = StructType.fromJson(snapshot.schema) if snapshot.schema else self._schema
         if schema is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         if not folders:
             return empty_frame(self.spark, schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, snapshot.format, schema, **self._options)
+        reader = self.spark.read.format(snapshot.format).options(**self._options)
+        if not days:
+            return reader.schema(schema).load(paths)
+        dated = reader.schema(StructType([*schema]).add(_DAY, "integer")).load(paths)
+        return dated.where(_on_days(days)).drop(_DAY)
 
     def _write(self, frame: DataFrame) -> tuple[list[str], int]:
         """Write to a new folder; return the folders that hold rows, and the number of rows."""
@@ -206,10 +238,12 @@ class Table:
         path = f"{self.path}/{name}"
         if layout:
             frame = frame.withColumn(layout.name, layout.value())
+        if layout and layout.time:
+            frame = frame.withColumn(_DAY, layout.day())
 
         def save(rows: DataFrame) -> None:
             if layout:
-                rows = rows.sortWithinPartitions(layout.name, *layout.sort_by)
+                rows = rows.sortWithinPartitions(*filter(None, (layout.name, layout.time)))
             rows.write.save(path, self._format, partitionBy=layout and layout.name, **self._options)
 
         rows = measured(frame, save, rows=F.count("*"))[1]["rows"]
@@ -226,7 +260,21 @@ class Table:
 
 def _within(folders: Sequence[str], partitions: Iterable[int]) -> list[str]:
     wanted = {str(value) for value in partitions}
-    return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
+    return [folder for folder in folders if folder.split("/")[1].partition("=")[2] in wanted]
+
+
+def _on_days(days: Sequence[int]) -> Column:
+    """A filter that passes at least these days, and the rows of files that hold no day."""
+    days = sorted(days)
+    gaps = [(before, after) for before, after in pairwise(days) if after - before > 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _DAY_RANGES - 1])
+    ends = [days[0], *(day for gap in widest for day in gap), days[-1]]
+    ranges = (f"{_DAY} >= {first} AND {_DAY} <= {last}" for first, last in batched(ends, 2))
+    return F.expr(" OR ".join([f"{_DAY} IS NULL", *ranges]))
+
+
+def _relative(address: str) -> str:
+    return address[address.rindex("/write=") + 1 :]
 
 
 def read_any(

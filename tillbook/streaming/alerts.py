@@ -35,7 +35,7 @@ def live_anomaly_alerts(landing: str, store: Store, deviations: float = DEVIATIO
     move them. They are applied first, and only outliers are ever shuffled or looked up.
     """
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _number: int) -> None:
         refreshed = store.clean.snapshot().replaced_in
         norm = amount_norm(_stored_stats(store, refreshed))
         outliers = distinct_sales(norm.outliers(line_amount(batch), deviations))

@@ -71,7 +71,7 @@ def live_hourly_revenue(
     totals, side_table = hourly_totals(store), late_lines(store)
     too_late = F.coalesce(F.col("arrived_at") > F.col("invoice_ts") + max_delay, F.lit(False))
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _number: int) -> None:
         append_unseen(batch.where(too_late).distinct(), side_table)
         append_unseen(distinct_sales(batch.where(~too_late)), totals.lines)
         totals.catch_up()

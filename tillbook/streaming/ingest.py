@@ -7,14 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillbook.operators.cleaning import clean_sales, distinct_sales, usable_lines
-from tillbook.operators.joins import unseen_rows
 from tillbook.plans.increments import add_to_clean_table
 from tillbook.plans.loading import sort_out
 from tillbook.plans.refresh import republish
 from tillbook.sources.csv_exports import parse_exports
 from tillbook.sources.csv_files import read_documents
 from tillbook.sources.store import Store
-from tillbook.streaming.job import StreamJob, landed_files, landed_lines, nothing
+from tillbook.streaming.job import StreamJob, files_of_batch, landed_files, landed_lines, nothing
 
 
 def ingest_lines(
@@ -25,7 +24,7 @@ def ingest_lines(
     Jobs with different names keep separate checkpoints, and take turns on a store.
     """
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _number: int) -> None:
         add_to_clean_table(distinct_sales(batch), store)
         then()
 
@@ -49,16 +48,14 @@ def incremental_refresh(landing: str, store: Store) -> StreamJob:
 
 def watch_csv_folder(folder: str, store: Store) -> StreamJob:
     """Append the unseen clean lines of each new CSV export, and quarantine what cannot load."""
-    quarantine = store.quarantine("exports")
+    quarantine, checkpoint = store.quarantine("exports"), store.checkpoint("csv_folder")
 
-    def apply(batch: DataFrame) -> None:
-        # The stream only names the new files, a bounded number at a time.
-        new_files = [row.source_file for row in batch.collect()]
-        documents = read_documents(store.spark, folder, only=new_files)
+    def apply(_batch: DataFrame, number: int) -> None:
+        documents = read_documents(store.spark, files_of_batch(store.spark, checkpoint, number))
         raw, rejected = sort_out(parse_exports(documents), "source_file")
-        if quarantine.version:
-            rejected = unseen_rows(rejected, quarantine.read(), rejected.columns)
-        quarantine.append(rejected)
+        # Only the last batch is ever repeated, and its commit tells whether it got this far.
+        if quarantine.snapshot().source_version != number + 1:
+            quarantine.append(rejected, source_version=number + 1)
         add_to_clean_table(clean_sales(raw), store)
 
-    return StreamJob(landed_files(store.spark, folder), apply, store.checkpoint("csv_folder"))
+    return StreamJob(landed_files(store.spark, folder), apply, checkpoint)

@@ -2,14 +2,16 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillbook.schema import LANDING_SCHEMA
-
-FILES_PER_BATCH = 10_000
+from tillbook.scratch import scratch_folder
+from tillbook.session import setting
+from tillbook.sources.files import Folder
 
 
 def nothing() -> None:
@@ -18,43 +20,43 @@ def nothing() -> None:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """``apply`` is given each batch of ``source``, and again if it was stopped halfway.
+    """``apply`` is given each batch of ``source`` with its number, and again if it was stopped.
 
     It must therefore be repeatable, which makes the effect of the whole job exactly-once. So must
     ``finish``, which is for work that a backlog of batches needs only once.
     """
 
     source: DataFrame
-    apply: Callable[[DataFrame], None]
+    apply: Callable[[DataFrame, int], None]
     checkpoint: str
     finish: Callable[[], object] = nothing
 
     def drain(self) -> None:
-        """Process all files that have arrived since the last run, then stop."""
-        self._start(after_batch=nothing, availableNow=True).awaitTermination()
+        """Process all files that have arrived since the last run, in as many batches as needed."""
+        writer = self.source.writeStream.foreachBatch(self.apply).trigger(availableNow=True)
+        writer.start(checkpointLocation=self.checkpoint).awaitTermination()
         self.finish()
 
     def start(self, every: str = "1 hour") -> StreamingQuery:
-        """Keep running, and process new files at this interval."""
-        return self._start(after_batch=self.finish, processingTime=every)
-
-    def _start(self, after_batch: Callable[[], object], **trigger) -> StreamingQuery:
-        def process(batch: DataFrame, _batch_id: int) -> None:
-            self.apply(batch)
-            after_batch()
-
-        return (
-            self.source.writeStream.foreachBatch(process)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**trigger)
-            .start()
+        """Keep running, and drain at this interval.
+
+        A timed trigger on the files themselves would take one batch per tick and could fall behind
+        for good. So the trigger drives a stream of mere ticks, each of which takes the backlog.
+        """
+        spark = self.source.sparkSession
+        ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        writer = ticks.writeStream.foreachBatch(lambda *_: self.drain())
+        return writer.trigger(processingTime=every).start(
+            checkpointLocation=scratch_folder(spark, "ticks")
         )
 
 
 def _new_files(spark: SparkSession) -> DataStreamReader:
     # By default Spark skips files modified a week before the newest, as a restored one would be.
     return spark.readStream.options(
-        recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d"
+        recursiveFileLookup=True,
+        maxFilesPerTrigger=setting(spark, "filesPerBatch"),
+        maxFileAge=f"{setting(spark, 'maxFileAgeDays')}d",
     )
 
 
@@ -64,7 +66,16 @@ def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The address of each file that arrives at or below ``folder``; no file is opened."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = _new_files(spark).schema(schema).format("binaryFile").load(folder)
-    return files.select(F.col("_metadata.file_path").alias("source_file"))
+    """A stream that notes the files arriving at or below ``folder``; see ``files_of_batch``."""
+    return _new_files(spark).text(folder)
+
+
+def files_of_batch(spark: SparkSession, checkpoint: str, number: int) -> list[str]:
+    """The files of one batch, at most ``filesPerBatch``, from the stream's own record of them.
+
+    Unlike the rows of the batch, that record also names files without bytes.
+    """
+    log = Folder(spark, f"{checkpoint}/sources/0")
+    name = str(number) if log.holds(str(number)) else f"{number}.compact"
+    entries = spark.read.json(f"{log.path}/{name}", "path string, batchId bigint")
+    return [unquote(entry.path) for entry in entries.where(F.col("batchId") == number).collect()]

@@ -3,26 +3,33 @@
 One table counts the baskets, the baskets of every product, and those of every pair of tracked
 products. A product is tracked from when it reaches the minimum support until it falls below
 half of it, which bounds the pairs and stops borderline products from being recounted all the
-time. A batch adds only the pairs that it completes. The history is paired only for a product
-that has just become tracked.
+time. A batch appends only what it changes: its baskets, its products and the pairs that it
+completes. Older baskets are paired again only if they hold a product that has just become tracked.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.functions.money import exact
+from tillbook.functions.money import exact, sum_or_zero
 from tillbook.operators.baskets import MIN_SUPPORT
 from tillbook.operators.frames import union_all
-from tillbook.operators.joins import Lookup
+from tillbook.operators.joins import KeySet, Lookup
 from tillbook.operators.rules import MIN_CONFIDENCE, RULE_MEASURES, confident_rules
-from tillbook.scratch import materialize, measured
+from tillbook.plans.totals import add_parts
+from tillbook.scratch import materialize
 from tillbook.sources.store import Store
 from tillbook.streaming.ingest import ingest_lines
 from tillbook.streaming.job import StreamJob
 
 # ``size`` is 0 for the count of all baskets, 1 for a product and 2 for a pair in name order.
-_COUNTS = "size int, item string, partner string, freq bigint, tracked boolean"
+# Rows are changes, which add up; so does ``tracked``, to 1 or 0.
+_COUNTS = "size int, item string, partner string, freq bigint, tracked bigint"
+
+
+def _added_up(changes: DataFrame) -> DataFrame:
+    sums = (sum_or_zero(name).alias(name) for name in ("freq", "tracked"))
+    return changes.groupBy("size", "item", "partner").agg(*sums).where("freq != 0 OR tracked != 0")
 
 
 class PairCounts:
@@ -37,51 +44,51 @@ class PairCounts:
 
     def catch_up(self) -> None:
         """Count the lines added since the last call; recount all if any were taken out."""
-        counted, target = self._table.snapshot().source_version, self._lines.version
-        if counted == target:
+        stored, target = self._table.snapshot(), self._lines.version
+        if stored.source_version == target:
             return
-        counts, added = self._table.read(), self._lines.added_between(counted, target)
+        counts = self._table.read(version=stored.version)
+        added = self._lines.added_between(stored.source_version, target)
         if added is None:
-            counted, counts, added = 0, counts.limit(0), self._lines.read(version=target)
-        history = self._lines.read(version=counted)
-
-        members = _touched_baskets(history, added)
-        singles = self._single_counts(counts, members)
-        tracked = Lookup(
-            singles.where("tracked").select("item", "promoted"), promoted=F.count_if("promoted")
-        )
-        if counted and tracked.metrics["promoted"]:
-            members = _flagged(history, added)
-        pairs = union_all([_pairs_of(counts, tracked), _completed_pairs(members, tracked)])
-        totals = pairs.groupBy("item", "partner").agg(F.sum("freq").alias("freq"))
-        self._table.replace(
-            union_all([singles.drop("promoted"), totals.withColumn("size", F.lit(2))]),
-            source_version=target,
+            lines = self._lines.read(version=target)
+            everything = self._changes(counts.limit(0), lines.limit(0), lines)
+            self._table.replace(everything, source_version=target)
+        else:
+            changes = self._changes(counts, self._lines.read(version=stored.source_version), added)
+            add_parts(self._table, changes, _added_up, stored, target)
+
+    def _changes(self, counts: DataFrame, history: DataFrame, added: DataFrame) -> DataFrame:
+        """What the ``added`` lines change in the ``counts`` of the ``history``."""
+        members = _baskets_of(added, history, added)
+        gains = _single_gains(members)
+        watched = self._watched(union_all([counts.where(F.col("size") < 2), gains]))
+        if watched.metrics["promoted"]:
+            promoted = [F.when(F.col("change") > 0, F.col("item")).alias("description")]
+            named = history.dropna(subset="description")
+            holders = watched.join_to(named, ["description"], "left_semi", promoted)
+            members = _baskets_of(union_all([holders, added]), history, added)
+        pairs = union_all([_dropped_pairs(counts, watched), _completed_pairs(members, watched)])
+        tracking = watched.table.select("size", "item", F.col("change").alias("tracked"))
+        return _added_up(union_all([gains, tracking, pairs.withColumn("size", F.lit(2))]))
+
+    def _watched(self, singles: DataFrame) -> Lookup:
+        """The products tracked before or now: ``is_tracked``, and the ``change`` in that."""
+        baskets = singles.where(F.col("size") == 0).agg(F.sum("freq")).scalar()
+        needed, freq = exact(self._min_support) * baskets, F.col("freq")
+        was_tracked = F.col("tracked") == 1
+        is_tracked = (freq >= needed) | (was_tracked & (2 * freq >= needed))
+        change = (F.col("is_tracked").cast("bigint") - F.col("tracked")).alias("change")
+        return Lookup(
+            _added_up(singles.where(F.col("size") == 1))
+            .withColumn("is_tracked", is_tracked)
+            .where(was_tracked | F.col("is_tracked"))
+            .select("size", "item", "is_tracked", change),
+            promoted=F.count_if(F.col("change") > 0),
         )
 
-    def _single_counts(self, counts: DataFrame, members: DataFrame) -> DataFrame:
-        """The updated rows of size 0 and 1; ``promoted`` marks newly tracked products."""
-        new_baskets = members.groupBy("invoice_no").agg(F.bool_and("is_new").alias("is_new"))
-        gains = [
-            new_baskets.where("is_new").select(F.lit(0).alias("size")),
-            members.where("is_new").dropna(subset="item").select(F.lit(1).alias("size"), "item"),
-        ]
-        gained = union_all(gains).withColumn("freq", F.lit(1))
-        singles, totals = measured(
-            union_all([counts.where(F.col("size") < 2), gained])
-            .groupBy("size", "item")
-            .agg(F.sum("freq").alias("freq"), (F.count_if("tracked") > 0).alias("was_tracked")),
-            baskets=F.coalesce(F.max("freq"), F.lit(0)),
-        )
-        needed = exact(self._min_support) * totals["baskets"]
-        was_tracked, freq = F.col("was_tracked"), F.col("freq")
-        tracked = (F.col("size") == 1) & ((freq >= needed) | (was_tracked & (2 * freq >= needed)))
-        flags = {"tracked": tracked, "promoted": tracked & ~was_tracked}
-        return singles.withColumns(flags).drop("was_tracked")
-
     def rules(self, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
         """The current rules from one ``antecedent`` product to one ``consequent``."""
-        counts = self._table.read()
+        counts = _added_up(self._table.read())
         baskets = counts.where(F.col("size") == 0).agg(F.max("freq")).scalar()
         both_ways = F.stack(F.lit(2), "item", "partner", "partner", "item")
         candidates = (
@@ -91,7 +98,7 @@ class PairCounts:
             .select(both_ways.alias("antecedent", "consequent"), "freq", "baskets")
         )
         for side in ("antecedent", "consequent"):
-            own = counts.where("tracked").select(
+            own = counts.where("tracked = 1").select(
                 F.col("item").alias(side), F.col("freq").alias(f"{side}_freq")
             )
             candidates = candidates.join(own, side)
@@ -99,36 +106,43 @@ class PairCounts:
         return rules.select("antecedent", "consequent", *RULE_MEASURES)
 
 
-def _flagged(history: DataFrame, added: DataFrame) -> DataFrame:
-    """The basket items of both sets of lines; ``is_new`` if only ``added`` has them."""
-    flags = [history.withColumn("is_new", F.lit(False)), added.withColumn("is_new", F.lit(True))]
-    return (
+def _baskets_of(lines: DataFrame, history: DataFrame, added: DataFrame) -> DataFrame:
+    """The items of the invoices that ``lines`` are on; ``is_new`` if only ``added`` has them."""
+    earlier = KeySet(lines, "invoice_no").pick_from(history.select("invoice_no", "description"))
+    flags = [earlier.withColumn("is_new", F.lit(False)), added.withColumn("is_new", F.lit(True))]
+    return materialize(
         union_all(flags)
         .groupBy("invoice_no", F.col("description").alias("item"))
         .agg(F.bool_and("is_new").alias("is_new"))
     )
 
 
-def _touched_baskets(history: DataFrame, added: DataFrame) -> DataFrame:
-    """``_flagged`` for just the invoices that ``added`` has lines of."""
-    invoices = Lookup(added.select("invoice_no").distinct())
-    earlier = history.select("invoice_no", "description")
-    return materialize(_flagged(invoices.join_to(earlier, ["invoice_no"], "left_semi"), added))
+def _single_gains(members: DataFrame) -> DataFrame:
+    """One row of size 0 per new basket, and one of size 1 per product that is new in its basket."""
+    baskets = members.groupBy("invoice_no").agg(F.bool_and("is_new").alias("is_new"))
+    gains = [
+        baskets.where("is_new").select(F.lit(0).alias("size")),
+        members.where("is_new").dropna(subset="item").select(F.lit(1).alias("size"), "item"),
+    ]
+    return union_all(gains).withColumn("freq", F.lit(1))
 
 
-def _pairs_of(counts: DataFrame, tracked: Lookup) -> DataFrame:
-    """The stored pairs whose products are both still tracked."""
-    pairs = counts.where(F.col("size") == 2).select("item", "partner", "freq")
+def _dropped_pairs(counts: DataFrame, watched: Lookup) -> DataFrame:
+    """Changes that cancel the stored pairs of the products that are no longer tracked."""
+    pairs = counts.where(F.col("size") == 2)
     for side in ("item", "partner"):
-        pairs = tracked.join_to(pairs, [side], "left_semi", [F.col("item").alias(side)])
-    return pairs
+        columns = [F.col("item").alias(side), F.col("is_tracked").alias(f"{side}_stays")]
+        pairs = watched.join_to(pairs, [side], columns=columns)
+    dropped = pairs.where(~(F.col("item_stays") & F.col("partner_stays")))
+    return dropped.select("item", "partner", (-F.col("freq")).alias("freq"))
 
 
-def _completed_pairs(members: DataFrame, tracked: Lookup) -> DataFrame:
+def _completed_pairs(members: DataFrame, watched: Lookup) -> DataFrame:
     """One row per basket and pair of tracked products that has not been counted there yet."""
-    uncounted = F.col("is_new") | F.col("promoted")
+    uncounted = F.col("is_new") | (F.col("change") > 0)
     baskets = (
-        tracked.join_to(members, ["item"])
+        watched.join_to(members, ["item"])
+        .where("is_tracked")
         .groupBy("invoice_no")
         .agg(
             F.sort_array(F.collect_list(F.when(uncounted, F.col("item")))).alias("fresh"),

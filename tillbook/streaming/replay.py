@@ -1,5 +1,6 @@
 """Replaying a stored table through an incremental job, to backfill a store or rehearse one."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -23,9 +24,13 @@ def arrival_order() -> Column:
 
 
 def batch_number(rows: DataFrame, order: Column, batches: int = BATCHES) -> Column:
-    """The batch, from 0, of each row, for batches of similar size that follow ``order``."""
+    """The batch, from 0, of each row, for batches of similar size that follow ``order``.
+
+    ``order`` is a whole number. Rows that tie in it are spread by their hashes.
+    """
+    order = order + F.pmod(F.hash(*rows.columns), F.lit(1024)) / 1024
     shares = [cut / batches for cut in range(1, batches)]
-    cuts = rows.select(order.alias("order")).approxQuantile("order", shares, 0.01)
+    cuts = rows.select(order.alias("order")).approxQuantile("order", shares, 0.01) if shares else []
     return sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
 
 
@@ -37,10 +42,11 @@ def in_batches(rows: DataFrame, order: Column, batches: int = BATCHES) -> list[D
 
 def _deliver(waiting: str, job: JobFactory, store: Store) -> None:
     """Move the waiting folders in one at a time. The job stops and resumes between them."""
-    landing = Folder(store.spark, scratch_folder(store.spark, "landing"))
+    landing = Folder(store.spark, f"{store.root}/replayed")
+    landing.create()
     batches = Folder(store.spark, waiting).names()
     for name in batches:
-        landing.move_in(f"{waiting}/{name}", name)
+        landing.move_in(f"{waiting}/{name}", uuid.uuid4().hex)
         job(landing.path, store).drain()
     if not batches:
         job(landing.path, store).drain()
