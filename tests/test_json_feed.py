@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.plain_loaders import read_answer
 from tests.samples import feed_body, line
-from tillbook.plans.loading import accepted, fetch_feed, load_json_feed
+from tillbook.plans.loading import accepted, fetch_feed, load_feed_urls, load_json_feed
 from tillbook.queries import loading
 from tillbook.schema import REQUIRED_FIELDS, SALE_FIELDS
 from tillbook.sources import fetch
@@ -24,6 +24,7 @@ GOOD = feed_body([line()])
 MALFORMED = ["", "null", "{}", "[1]", "[null]", "[[{}]]", '[{},""]', "[{},]", "[{'a': 1}]", None]
 MALFORMED += [GOOD[:-1], f"{GOOD} x", f"{GOOD}]", f"{GOOD},{GOOD}", f'{{"records": {GOOD}}}']
 MALFORMED += ['[{"a": NaN}]', '[{"a": 01}]', '[{"a": "\n"}]', "[{}] // note", '[],[{"end":"1"}]']
+MALFORMED += ["[{1: 2}]", *(f'[{{"a": {text}}}]' for text in ("1.", "+1", "-", ".5", "1e", "1 2"))]
 VALID = [
     "[]",
     "[{}]",
@@ -58,6 +59,35 @@ def test_awkward_answers_are_read_as_the_standard_library_reads_them(spark):
     )
 
 
+def test_numbers_keep_every_digit_however_they_are_spelled(spark):
+    cases = [
+        ('"CustomerID":9.007199254740993e15', "customer_id", 9007199254740993),
+        ('"Quantity":1.00000000000000001e0', "quantity", None),
+        ('"Quantity":1e-400', "quantity", None),
+        (f'"InvoiceNo":{"1234567" * 7}', "invoice_no", "1234567" * 7),
+        (f'"Quantity":{"9" * 1200},"CustomerID":7', "customer_id", 7),
+        ('"Fee":1.50', "extra_fields", '{"Fee":"1.50"}'),
+        ('"Fee":"1.50"', "extra_fields", '{"Fee":"1.50"}'),
+        (r'"Description":"a\":5,\\","Quantity":-3', "description", 'a":5,\\'),
+    ]
+    answers = answers_frame(spark, [(200, f"[{{{fields}}}]") for fields, _, _ in cases])
+    rows = accepted(parse_answers(answers)).orderBy("response_id").collect()
+    assert all(row[name] == value for row, (_, name, value) in zip(rows, cases, strict=True))
+
+
+def test_addresses_are_loaded_in_one_step_and_bad_ones_never_wipe_the_table(store, folder):
+    (folder / "good").write_text(GOOD)
+    (folder / "blank").write_text("")
+    good, blank, gone = ((folder / name).as_uri() for name in ("good", "blank", "gone"))
+    assert load_feed_urls(good, store, schemes=["file"]) == 1
+    assert load_feed_urls([blank, gone], store, schemes=["file"]) == 0
+    assert_rows(store.raw.read().select(*SALE_FIELDS), [line()])
+    assert_rows(
+        store.quarantine("addresses").read().select("url", "reason", F.isnotnull("error")),
+        [(blank, "malformed", False), (gone, "no_answer", True)],
+    )
+
+
 def test_repeated_keys_do_not_stop_the_load(spark):
     answers = answers_frame(spark, [(200, '[{"Quantity": 1, "Till": "a", "Till": "b"}]')])
     assert accepted(parse_answers(answers)).first().quantity == 1

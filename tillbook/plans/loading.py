@@ -1,7 +1,8 @@
 """Jobs that fill the raw table from CSV exports or the JSON feed."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from tillbook.sources.csv_exports import parse_exports
 from tillbook.sources.csv_files import read_documents
 from tillbook.sources.fetch import WEB_SCHEMES, fetch_answers
 from tillbook.sources.json_feed import parse_answers
+from tillbook.sources.store import Store
 from tillbook.sources.tables import Table
 
 _LEAST_ROWS_PER_FILE = 50_000
@@ -64,6 +66,31 @@ def fetch_feed(
     return answers.replace(fetch_answers(addresses, timeout, schemes=schemes))
 
 
+def load_feed_urls(
+    addresses: str | Sequence[str] | DataFrame,
+    store: Store,
+    timeout: float = 30.0,
+    schemes: Collection[str] = WEB_SCHEMES,
+) -> int:
+    """Fetch each address once, replace the raw table by the records, and return their number.
+
+    ``addresses`` is one address, a list, which is numbered from 1, or a table of ``response_id``
+    and ``url``. If there are no records, the old rows stay. Every address that gave none goes to
+    the quarantine ``addresses`` with its ``reason`` and ``error``.
+    """
+    if not isinstance(addresses, DataFrame):
+        urls = pa.array([addresses] if isinstance(addresses, str) else addresses, pa.string())
+        numbers = pa.array(range(1, len(urls) + 1), pa.int64())
+        addresses = store.spark.createDataFrame(pa.table({"response_id": numbers, "url": urls}))
+    saved = store.table("answers")
+    fetch_feed(addresses, saved, timeout, schemes)
+    answers = saved.read()
+    lines, rejected = sort_out(parse_answers(answers), "response_id")
+    failures = answers.select("response_id", "url", "error").join(rejected, "response_id")
+    store.quarantine("addresses").replace(failures)
+    return store.raw.replace(lines, unless_empty=True)
+
+
 def combine_sources(documents: DataFrame, answers: DataFrame, combined: Table) -> int:
     """Clean CSV documents and feed answers into one table, a sale that both report counting once.
 

@@ -14,17 +14,26 @@ from tillbook.schema import EXTRA_FIELDS, SOURCE_NAMES
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Everything from the previous match up to the next JSON number that is a value, and that number.
+# Matching stops at a number that is not valid, which is left for the parser to refuse.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
+    r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?=\s*+[,\]}])"
+)
+
 
 def _objects(answers: DataFrame) -> DataFrame:
     """Add ``objects``, each a map from key to text, or null if the body is not wholly valid.
 
     Spark ignores whatever follows the first JSON value. The body is therefore parsed together
     with a marker that it cannot contain, which is reached only if nothing lies in between.
-    Values are read as variants, which keep every digit of a number.
+    Numbers are put in quotes first, so that they keep their own text and never become doubles.
+    Reading values as variants gives nested ones the same text whatever their layout.
     """
     body = F.when(F.col("http_status") < 400, F.col("body"))
     marker = F.xxhash64(body).cast("string")
-    marked = F.concat(F.lit("["), body, F.lit(',[{"end":"'), marker, F.lit('"}]]'))
+    quoted = F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"')
+    marked = F.concat(F.lit("["), quoted, F.lit(',[{"end":"'), marker, F.lit('"}]]'))
     parsed = F.from_json(marked, "array<array<map<string,variant>>>", _STRICT_JSON)
     objects = F.get("parsed", 0)
     is_whole = F.get(F.get("parsed", 1), 0)["end"] == marker
