@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from tillbook.operators import anomalies, baskets, customers, forecast, products, quality, revenue
+from tillbook.operators import baskets, customers, forecast, products, quality, revenue
 from tillbook.operators.cleaning import clean_sales
-from tillbook.queries.inputs import read_table, store_with_history
+from tillbook.queries.catalog import all_queries
+from tillbook.queries.inputs import read_table, sales, store_with_history
 from tillbook.sources.csv_exports import parse_exports
 from tillbook.sources.json_feed import parse_answers
 
@@ -46,8 +47,20 @@ def test_a_top_list_reads_its_own_columns_and_sorts_nothing_whole(stored, plan):
     assert "TakeOrderedAndProject" in text and shuffles(text) == 1
 
 
-def test_the_top_outliers_are_fetched_by_a_filter_that_reaches_the_scan(stored, plan):
-    assert "PushedFilters: [In(total_amount" in plan(anomalies.top_anomalies(stored))
+@pytest.mark.parametrize(
+    "name, pushed",
+    [
+        ("top_anomalies", "In(total_amount"),
+        ("amount_anomalies", "GreaterThanOrEqual(total_amount"),
+        ("approx_product_fences", "ReadSchema: struct<description:string,total_amount:"),
+    ],
+)
+def test_a_query_that_rereads_its_lines_prunes_them_at_the_scan(spark, odd_dir, plan, name, pushed):
+    assert pushed in plan(all_queries()[name](spark, odd_dir))
+
+
+def test_a_small_table_is_spread_without_a_second_shuffle(spark, odd_dir, plan):
+    assert shuffles(plan(sales(spark, odd_dir))) == 1
 
 
 def test_top_lists_per_group_are_cut_before_the_shuffle(stored, plan):

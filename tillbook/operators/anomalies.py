@@ -19,11 +19,13 @@ from tillbook.functions.statistics import (
 from tillbook.functions.times import month_number, sale_date
 from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import chunked_totals_before, top_n
-from tillbook.schema import CLEAN_FIELDS
+from tillbook.schema import CLEAN_FIELDS, MONEY
 from tillbook.scratch import materialize, measured
 
 DEVIATIONS = 3.0
 
+_SAFELY_INSIDE = 0.99
+
 _TRIMMING_REPORT = pa.schema(
     {
         "round_no": pa.int64(),
@@ -49,6 +51,11 @@ class AmountNorm:
 
     def outliers(self, sales: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
         """The lines strictly more than ``deviations`` from the mean, on either side."""
+        if self.deviation:
+            # A scan can apply these plain, slightly narrower bounds. The z-score decides.
+            reach = _SAFELY_INSIDE * deviations * self.deviation
+            low, high = (F.lit(self.mean + side * reach).try_cast(MONEY) for side in (-1, 1))
+            sales = sales.where((F.col("total_amount") <= low) | (F.col("total_amount") >= high))
         return sales.where(is_beyond(self.z_score(), deviations))
 
 

@@ -11,7 +11,7 @@ from tillbook.functions.times import date_literal, sale_date
 from tillbook.operators.ranking import top_n, totals_before
 from tillbook.operators.revenue import latest_invoice_time
 from tillbook.schema import MONEY
-from tillbook.scratch import materialize
+from tillbook.scratch import materialize, stage
 
 AT_RISK = "At Risk"
 RFM_COLUMNS = ("customer_id", "recency", "frequency", "monetary")
@@ -103,6 +103,7 @@ def rfm_listing(rfm: DataFrame, n: int = 100) -> DataFrame:
 
 def rfm_at_last_year_end(sales: DataFrame, unit: FrequencyUnit = "invoices") -> DataFrame:
     """RFM as it stood on ``as_of``, the 31 December before the year of the latest sale."""
+    sales = stage(sales.select("customer_id", "invoice_no", "invoice_ts", "total_amount"))
     year = latest_invoice_time(sales).select(F.year("as_of")).first()[0]
     if year is None or year == datetime.MINYEAR:
         sales, as_of = sales.limit(0), datetime.date.min

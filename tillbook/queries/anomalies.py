@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators import anomalies
 from tillbook.operators.frames import as_report
 from tillbook.queries.inputs import LINE_FIELDS_SQL, REPORTED_LINE_SQL, WITH_SALES, sales
-from tillbook.scratch import materialize
+from tillbook.scratch import stage
 
 _WITH_OUTLIERS = f"""{WITH_SALES},
 outliers AS (
@@ -27,7 +27,7 @@ FROM sales"""
 
 def amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line whose amount is more than three standard deviations from the mean."""
-    return as_report(anomalies.amount_anomalies(materialize(sales(spark, data_dir))))
+    return as_report(anomalies.amount_anomalies(stage(sales(spark, data_dir))))
 
 
 AMOUNT_ANOMALIES_SQL = f"{_WITH_OUTLIERS} SELECT {REPORTED_LINE_SQL} FROM outliers"
@@ -35,7 +35,7 @@ AMOUNT_ANOMALIES_SQL = f"{_WITH_OUTLIERS} SELECT {REPORTED_LINE_SQL} FROM outlie
 
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most extreme outlier lines."""
-    return as_report(anomalies.top_anomalies(materialize(sales(spark, data_dir))))
+    return as_report(anomalies.top_anomalies(stage(sales(spark, data_dir))))
 
 
 TOP_ANOMALIES_SQL = f"""{_WITH_OUTLIERS}
@@ -46,7 +46,7 @@ FROM outliers QUALIFY position <= 10"""
 
 def product_amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that are unusual for their own product, which one bound for all lines misses."""
-    return as_report(anomalies.product_amount_anomalies(materialize(sales(spark, data_dir))))
+    return as_report(anomalies.product_amount_anomalies(stage(sales(spark, data_dir))))
 
 
 PRODUCT_AMOUNT_ANOMALIES_SQL = f"""{WITH_SALES}
@@ -61,7 +61,7 @@ WHERE abs(z_score) > 3.0000000001"""
 
 def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines priced far from their product's usual price, with the effect on revenue."""
-    return as_report(anomalies.price_anomalies(materialize(sales(spark, data_dir))))
+    return as_report(anomalies.price_anomalies(stage(sales(spark, data_dir))))
 
 
 PRICE_ANOMALIES_SQL = f"""{WITH_SALES},

@@ -20,8 +20,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``raw_invoice_lines``: a ``record_id`` and the sale fields of every record ever loaded."""
     raw = with_declared_names(read_table(spark, data_dir, "raw_invoice_lines"))
-    # Copies of a line are on the same invoice, so removing them needs no second shuffle.
-    return spread(raw, "invoice_no")
+    # Copies of a line agree in the fields that need no parsing, so removing them needs no second
+    # shuffle, and even the largest invoice is spread out.
+    return spread(raw, "invoice_no", "stock_code", "description", "quantity", "customer_id")
 
 
 def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
