@@ -13,10 +13,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.frames import as_report
-from tillbook.plans import dashboard, loading, refresh
+from tillbook.plans import dashboard, front_page, loading, refresh
 from tillbook.plans.revisions import merge_revisions
 from tillbook.queries.catalog import all_queries
 from tillbook.session import session_builder
+from tillbook.sources.exports import export_table
 from tillbook.sources.fetch import WEB_SCHEMES
 from tillbook.sources.store import Store
 from tillbook.sources.summaries import SECTIONS
@@ -42,9 +43,12 @@ def _store(spark: SparkSession, args: Namespace) -> Store:
     return Store(spark, args.store)
 
 
+def _options(args: Namespace) -> dict[str, str]:
+    return dict(option.split("=", 1) for option in args.option)
+
+
 def _input(spark: SparkSession, args: Namespace) -> DataFrame:
-    options = dict(option.split("=", 1) for option in args.option)
-    return read_any(spark, args.input, args.format, **options)
+    return read_any(spark, args.input, args.format, **_options(args))
 
 
 def _raw_table(store: Store, args: Namespace) -> Table:
@@ -77,6 +81,13 @@ def _load_feed(spark: SparkSession, args: Namespace) -> Report:
     return {"records": loading.load_json_feed(_input(spark, args), raw, quarantine)}
 
 
+def _load_urls(spark: SparkSession, args: Namespace) -> Report:
+    """Fetch feed addresses and replace the raw table by their records."""
+    store = _store(spark, args)
+    records = loading.load_feed_urls(args.urls, store, args.timeout, args.schemes)
+    return {"records": records, "quarantined": store.quarantine("addresses").read().count()}
+
+
 def _clean(spark: SparkSession, args: Namespace) -> Report:
     """Replace the clean table by the clean lines of a raw table."""
     return {"lines": refresh.rebuild_clean_table(_input(spark, args), _store(spark, args))}
@@ -129,6 +140,18 @@ def _export(spark: SparkSession, args: Namespace) -> Report:
     return {"tables": [dashboard.export_document(store).path, dashboard.export_charts(store).path]}
 
 
+def _export_page(spark: SparkSession, args: Namespace) -> Report:
+    """Write the dashboard's front page, with its tiles, trend and charts, as JSON files."""
+    front_page.export_front_page(_store(spark, args), args.destination)
+    return {"destination": args.destination}
+
+
+def _export_table(spark: SparkSession, args: Namespace) -> Report:
+    """Write the current rows of the raw or clean table for other tools."""
+    export_table(_store(spark, args), args.table, args.destination, args.format, **_options(args))
+    return {"destination": args.destination}
+
+
 def _section(spark: SparkSession, args: Namespace) -> Report:
     """Print one section of the current summary as JSON lines."""
     entries = _store(spark, args).summaries.open().section(args.name)
@@ -145,12 +168,15 @@ def _query(spark: SparkSession, args: Namespace) -> Report:
 
 
 def _parser() -> argparse.ArgumentParser:
-    store, folder, table, raw = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    store, folder, source, raw, web = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     store.add_argument("--store", required=True, help="the folder that holds all tables")
     folder.add_argument("folder", help="the folder of input files")
+    source.add_argument("--format", default="parquet", help="a Spark data source")
+    source.add_argument("--option", action="append", default=[], metavar="KEY=VALUE")
+    table = argparse.ArgumentParser(add_help=False, parents=[source])
     table.add_argument("input", help="a table of a store, or any location that Spark can read")
-    table.add_argument("--format", default="parquet", help="the input's Spark data source")
-    table.add_argument("--option", action="append", default=[], metavar="KEY=VALUE")
+    web.add_argument("--timeout", type=float, default=30.0, help="seconds per address")
+    web.add_argument("--schemes", nargs="+", default=WEB_SCHEMES, help="allowed address schemes")
     raw.add_argument("--raw", help="where to keep the raw table, by default STORE/raw")
     raw.add_argument("--raw-format", default="parquet", choices=["parquet", "orc", "json"])
 
@@ -164,9 +190,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("load-csv", _load_csv, folder, store, raw)
-    fetch = command("fetch-feed", _fetch_feed, table, store)
-    fetch.add_argument("--timeout", type=float, default=30.0, help="seconds per address")
-    fetch.add_argument("--schemes", nargs="+", default=WEB_SCHEMES, help="allowed address schemes")
+    command("fetch-feed", _fetch_feed, table, store, web)
+    command("load-urls", _load_urls, store, web).add_argument("urls", nargs="+", metavar="URL")
     command("load-feed", _load_feed, table, store, raw)
     command("clean", _clean, table, store)
     command("publish", _publish, table, store)
@@ -179,6 +204,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 hour'")
     stream.add_argument("--publish", action="store_true", help="also publish, as 'refresh' does")
     command("export", _export, store)
+    command("export-page", _export_page, store).add_argument("destination")
+    export = command("export-table", _export_table, store, source)
+    export.add_argument("table", choices=["raw", "clean"])
+    export.add_argument("destination", nargs="?", help="a folder, unless the options name a target")
     command("section", _section, store).add_argument("name", choices=SECTIONS)
 
     queries = all_queries()

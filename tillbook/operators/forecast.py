@@ -45,7 +45,7 @@ def revenue_forecast(fit: DataFrame, horizon: int = HORIZON) -> DataFrame:
     )
 
 
-def trend_with_forecast(months: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def joined_series(months: DataFrame, forecast: DataFrame) -> DataFrame:
     """Actual and forecast revenue as two series, which share the last month so that they meet."""
     index, actual = F.col("time_index"), F.col("monthly_revenue").cast("double")
     past = months.select(
@@ -54,12 +54,17 @@ def trend_with_forecast(months: DataFrame, horizon: int = HORIZON) -> DataFrame:
         actual.alias("actual"),
         F.when(index == F.max(index).over(Window.partitionBy()), actual).alias("forecast"),
     )
-    future = revenue_forecast(revenue_trend_fit(months), horizon).select(
+    future = forecast.select(
         index.cast("bigint"), "label", F.col("forecast_revenue").alias("forecast")
     )
     return union_all([past, future])
 
 
+def trend_with_forecast(months: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """The indexed ``months`` joined to the forecast of their own trend."""
+    return joined_series(months, revenue_forecast(revenue_trend_fit(months), horizon))
+
+
 def forecast_backtest(months: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Forecast from every past month with only what was known then, and compare with the facts.
 

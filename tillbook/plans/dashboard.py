@@ -56,7 +56,7 @@ def summary_entries(summary: Summary, sections: Sequence[str] = tuple(SECTIONS))
     return entries if summary.folder else entries.limit(0)
 
 
-def _in_position_order(entry: Column) -> Column:
+def in_position_order(entry: Column) -> Column:
     """Aggregate: the non-null entries as an array ordered by ``position``."""
     placed = F.when(entry.isNotNull(), F.struct("position", entry.alias("entry")))
     return F.sort_array(F.collect_list(placed))["entry"]
@@ -70,7 +70,7 @@ def summary_document(summary: Summary) -> DataFrame:
         return entries.select("position", F.struct(*entries.columns[1:]).alias(name))
 
     arrays = union_all(map(nested, SECTIONS)).agg(
-        *(_in_position_order(F.col(name)).alias(name) for name in SECTIONS)
+        *(in_position_order(F.col(name)).alias(name) for name in SECTIONS)
     )
     return arrays.withColumn("overall_summary", F.get("overall_summary", 0))
 
@@ -90,7 +90,7 @@ def chart_series(points: DataFrame) -> DataFrame:
     every_chart = points.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(CHARTS))).alias("chart")
     )
-    ordered = _in_position_order(F.when(F.col("position").isNotNull(), F.struct("label", "value")))
+    ordered = in_position_order(F.when(F.col("position").isNotNull(), F.struct("label", "value")))
     return (
         union_all([points, every_chart])
         .groupBy("chart")

@@ -19,8 +19,16 @@ Sections = dict[str, DataFrame]
 
 
 def _basket_sections(sales: DataFrame) -> Sections:
-    best = rules.top_rules(rules.association_rules(sales))
-    return {"market_basket": best.withColumn("consequent", F.array("consequent"))}
+    best = materialize(rules.top_rules(rules.association_rules(sales)))
+    return {
+        "market_basket": best.withColumn("consequent", F.array("consequent")),
+        "rule_labels": rules.rule_labels(best),
+    }
+
+
+def _invoice_sections(sales: DataFrame) -> Sections:
+    invoices = sales.agg(F.count_distinct("invoice_no").alias("transaction_count"))
+    return {"transactions": invoices.withColumn("position", F.lit(1))}
 
 
 def _anomaly_sections(sales: DataFrame) -> Sections:
@@ -74,6 +82,7 @@ def section_builders(
     return [
         partial(_basket_sections, sales),
         partial(_anomaly_sections, sales),
+        partial(_invoice_sections, sales),
         partial(from_totals, MONTHS, _month_sections),
         partial(from_totals, PRODUCTS, _product_sections),
         partial(from_totals, CUSTOMERS, _customer_sections),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import month_label
-from tillbook.operators import revenue
+from tillbook.operators import bridge, revenue
 from tillbook.operators.frames import as_report
 from tillbook.queries.inputs import WITH_SALES, rounded_sql, sales
 
@@ -94,3 +94,30 @@ SELECT CASE grouping(country, year, month) WHEN 0 THEN 'country_month' WHEN 1 TH
     count(DISTINCT invoice_no) AS invoice_count, count(DISTINCT customer_id) AS customer_count
 FROM (SELECT *, year(invoice_ts) AS year, month(invoice_ts) AS month FROM sales)
 GROUP BY ROLLUP (country), ROLLUP (year, month) HAVING count(*) > 0"""
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's growth split into volume, prices, products gained and lost, and returns."""
+    return as_report(bridge.revenue_bridge(sales(spark, data_dir)))
+
+
+REVENUE_BRIDGE_SQL = f"""{WITH_MONTHS},
+sold AS (
+    SELECT x, description, sum(quantity) AS units, sum(total_amount) AS amount,
+        amount::DOUBLE / units AS price
+    FROM sales JOIN months ON label = strftime(invoice_ts, '%Y-%m')
+    WHERE quantity > 0 GROUP BY x, description),
+effects AS (
+    SELECT coalesce(now.x, base.x + 1) AS x, sum((now.units - base.units) * base.price) AS volume,
+        sum((now.price - base.price) * now.units) AS prices,
+        sum(now.amount) FILTER (base.x IS NULL) AS gained,
+        -sum(base.amount) FILTER (now.x IS NULL) AS lost,
+        coalesce(sum(now.amount), 0) - coalesce(sum(base.amount), 0) AS all_four
+    FROM sold now FULL JOIN sold base
+        ON now.x = base.x + 1 AND now.description IS NOT DISTINCT FROM base.description
+    GROUP BY 1)
+SELECT m.label, b.y::DOUBLE AS base_revenue, m.y::DOUBLE AS revenue,
+    coalesce(volume, 0) AS volume_effect, coalesce(prices, 0) AS price_effect,
+    coalesce(gained, 0)::DOUBLE AS gained_effect, coalesce(lost, 0)::DOUBLE AS lost_effect,
+    (m.y - b.y - coalesce(all_four, 0))::DOUBLE AS returns_effect
+FROM months m JOIN months b ON b.x = m.x - 1 LEFT JOIN effects ON effects.x = m.x"""

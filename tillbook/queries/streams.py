@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.frames import as_report
+from tillbook.operators.frames import as_report, union_all
 from tillbook.plans.dashboard import summary_entries
+from tillbook.plans.refresh import publish_summary, republish
+from tillbook.plans.revisions import merge_revisions
 from tillbook.queries.baskets import RULE_COLUMNS_SQL, with_rules_sql
 from tillbook.queries.customers import RFM_SEGMENTS_SQL
 from tillbook.queries.inputs import (
@@ -13,13 +15,15 @@ from tillbook.queries.inputs import (
     REPORTED_LINE_SQL,
     WITH_SALES,
     archived_exports,
+    clean_sql,
     landing_lines,
     new_store,
+    raw_lines,
     read_table,
     store_with_history,
     typed_sql,
 )
-from tillbook.queries.merges import WITH_ADDED
+from tillbook.queries.merges import MERGE_INVOICE_REVISIONS_SQL, WITH_ADDED
 from tillbook.queries.publishing import SUMMARY_ENTRIES_SQL
 from tillbook.schema import CLEAN_FIELDS
 from tillbook.sources.store import Store
@@ -48,6 +52,59 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 INCREMENTAL_REFRESH_SQL = SUMMARY_ENTRIES_SQL.replace("raw_invoice_lines", RAW_AND_LANDING_SQL)
 
 
+def _figures_after(run_no: int, store: Store) -> DataFrame:
+    total = store.summaries.open().section("overall_summary").select("total_revenue")
+    return store.clean.read().agg(
+        F.lit(run_no).alias("run_no"),
+        F.count("*").alias("line_count"),
+        F.count_distinct("invoice_no").alias("invoice_count"),
+        total.scalar().alias("total_revenue"),
+    )
+
+
+def refresh_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One store's figures as full refreshes, a merge of revisions and streams take turns on it."""
+    store = new_store(spark)
+    history, deliveries = raw_lines(spark, data_dir), landing_lines(spark, data_dir)
+
+    def merge(revisions: DataFrame, store: Store) -> None:
+        merge_revisions(revisions, store)
+        republish(store)
+
+    def stream(lines: DataFrame, store: Store) -> None:
+        replay_lines(lines, F.lit(0), ingest.incremental_refresh, store, batches=1)
+
+    runs = [
+        (publish_summary, history),
+        (merge, read_table(spark, data_dir, "invoice_revisions")),
+        (stream, deliveries),
+        (publish_summary, deliveries),
+        (stream, history),
+    ]
+    seen = []
+    for run_no, (job, lines) in enumerate(runs, 1):
+        job(lines, store)
+        seen.append(_figures_after(run_no, store))
+    return as_report(union_all(seen))
+
+
+REFRESH_AFTER_REVISIONS_SQL = f"""{WITH_ADDED},
+revised AS (
+    SELECT invoice_no, total_amount::DECIMAL(38, 4) AS total_amount
+    FROM ({MERGE_INVOICE_REVISIONS_SQL})),
+seen(runs, invoice_no, total_amount) AS (
+    SELECT [1], invoice_no, total_amount FROM sales
+    UNION ALL SELECT if(EXISTS (FROM landing_lines), [2, 3], [2, 3, 4, 5]), * FROM revised
+    UNION ALL SELECT [3], invoice_no, total_amount
+        FROM added ANTI JOIN invoice_revisions USING (invoice_no)
+    UNION ALL SELECT [4], invoice_no, total_amount FROM {clean_sql("landing_lines")}
+    UNION ALL SELECT [5], invoice_no, total_amount FROM merged WHERE EXISTS (FROM landing_lines)
+    UNION ALL SELECT [1, 2, 3, 4, 5], NULL, 0)
+SELECT run_no, count(invoice_no) AS line_count, count(DISTINCT invoice_no) AS invoice_count,
+    sum(total_amount)::DOUBLE AS total_revenue
+FROM (SELECT unnest(runs)::BIGINT AS run_no, * FROM seen) GROUP BY run_no"""
+
+
 def stream_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder while the CSV exports arrive in it, and read back the clean table."""
     store = new_store(spark)

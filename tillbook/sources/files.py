@@ -36,6 +36,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def is_empty(self) -> bool:
+        """Whether this is a folder without any entry, hidden or not."""
+        return self._fs.isDirectory(self._root) and not len(self._fs.listStatus(self._root))
+
     def holds(self, name: str) -> bool:
         """Whether there is an entry of this name."""
         return self._fs.exists(self._child(name))

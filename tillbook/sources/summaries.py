@@ -35,14 +35,21 @@ SECTIONS = {
     "anomalies": ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CLEAN_SCHEMA),
 }
 
+# Published with the sections: what the front page shows but cannot work out from them.
+_SUPPLEMENTS = {
+    "transactions": "transaction_count bigint",
+    "rule_labels": "if_items string, then_item string, confidence_pct bigint",
+}
+_PUBLISHED = SECTIONS | _SUPPLEMENTS
+
 SectionBuilder = Callable[[], dict[str, DataFrame]]
 
 
 def section_schema(name: str) -> StructType:
     """The declared schema of a section."""
-    if name not in SECTIONS:
+    if name not in _PUBLISHED:
         raise ValueError(f"unknown section {name!r}; the sections are {', '.join(SECTIONS)}")
-    return StructType.fromDDL(f"position bigint, {SECTIONS[name]}")
+    return StructType.fromDDL(f"position bigint, {_PUBLISHED[name]}")
 
 
 @dataclass(frozen=True)
@@ -100,7 +107,7 @@ class SummaryStore:
                 pool.submit(inheritable_thread_target(self.spark)(build_and_write), builder)
                 for builder in builders
             ]
-        missing = set(SECTIONS).difference(*(result.result() for result in results))
+        missing = set(_PUBLISHED).difference(*(result.result() for result in results))
         if missing:
             raise ValueError(f"the summary lacks the sections {', '.join(sorted(missing))}")
         self._log.add(version, {"run": run, "source_version": source_version})
