@@ -13,8 +13,9 @@ from tillbook.llm import credentials, queries
 
 ACCESS = "AKIA" + "MADEUP0" * 3
 RANDOM = "madeUpForTheTest0123456789/NotRealKey+xy"
+KEYWORDS = "password|passwd|secret|token|api_?key"
 BASE_PATTERNS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 2, 6),
+    "assign": (rf"""(?ai)({KEYWORDS})["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 2, 6),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
@@ -46,7 +47,8 @@ def test_strong_spans_are_those_of_plain_regular_expressions(spark, generated, t
     for doc_id, text in rows:
         spans = base_spans(text)
         counts = (sum(span.startswith(kind) for span in spans) for kind in BASE_PATTERNS)
-        expected.append((doc_id, *counts, hashlib.sha256(",".join(spans).encode()).hexdigest(), spans))
+        digest = hashlib.sha256(",".join(spans).encode()).hexdigest()
+        expected.append((doc_id, *counts, digest, spans))
     found = queries.secret_spans(spark, str(tmp_path)).collect()
     strong = re.compile(r"(?:assign|access|hex):\d+:\d+")
     assert_rows([(*row[:-1], strong.findall(row.spans)) for row in found], expected)
@@ -88,12 +90,13 @@ def test_the_interval_join_equals_a_comparison_of_all_parts(spark):
     ]
     found = credentials.find_credentials(corpus(spark, enumerate(texts)), reach)
     assert len(expected) < len(parts)
-    assert_rows(found.select("doc_id", F.inline("spans")).select("doc_id", "start", "end"), expected)
+    assert_rows(found.select("doc_id", F.inline("spans"))["doc_id", "start", "end"], expected)
 
 
 def test_redaction_masks_overlapping_spans_once_and_changes_nothing_else(spark):
     def frame(rows):
-        return with_clashes(corpus(spark, rows + odd_rows())).withColumn("n_chars", F.length("text"))
+        docs = with_clashes(corpus(spark, rows + odd_rows()))
+        return docs.withColumn("n_chars", F.length("text"))
 
     leaky = [(1008, f"é token={'ab12' * 8} and {ACCESS}"), *[(None, f"{RANDOM} {ACCESS}.")] * 2]
     masked = [(1008, "é * and *"), *[(None, "* *.")] * 2]

@@ -1,4 +1,4 @@
-"""Retrieval against exhaustive scoring, and leaks. The items and leaks are made up for the tests."""
+"""Retrieval against exhaustive scoring. The test items and their leaks are made up."""
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -56,7 +56,7 @@ def test_leaks_are_found_anywhere_and_look_alikes_are_not(spark, index_bytes):
         (41, "So who wrote zorblat, then?"),
         (None, prose("unnamed", 20)),
     ]
-    clean = [" ".join(sorted(words_of(whole(5)))), " ".join(words_of(whole(6))[:7]), "Who wrote it?"]
+    clean = [" ".join(sorted(words_of(whole(5)))), " ".join(words_of(whole(6))[:7]), "Who wrote?"]
     docs = corpus(spark, [*enumerate([text for _, text in leaks] + clean), *odd_rows()])
     found = decontamination.find_contamination(docs, items_frame(spark), index_bytes=index_bytes)
     rows = found.select("doc_id", "item_id", "question_overlap", "answer_overlap").collect()
@@ -68,9 +68,10 @@ def test_leaks_are_found_anywhere_and_look_alikes_are_not(spark, index_bytes):
 def test_only_the_contaminated_rows_are_flagged_and_dropped(spark):
     dirty = [(1008, ITEMS[7][1]), (None, ITEMS[8][1]), *[(5, f"{ITEMS[9][1]} {ITEMS[0][1]}")] * 2]
     docs, items = with_clashes(corpus(spark, odd_rows() + dirty)), with_clashes(items_frame(spark))
-    assert_rows(decontamination.drop_contaminated(docs, items), with_clashes(corpus(spark, odd_rows())))
+    clean = with_clashes(corpus(spark, odd_rows()))
+    assert_rows(decontamination.drop_contaminated(docs, items), clean)
     assert_rows(
-        decontamination.flag_contamination(docs, items).select("doc_id", "contaminated", "item_ids"),
+        decontamination.flag_contamination(docs, items)["doc_id", "contaminated", "item_ids"],
         [(doc_id, False, []) for doc_id, _ in odd_rows()]
         + [(1008, True, [7]), (None, True, [8]), *[(5, True, [0, 9])] * 2],
     )

@@ -61,16 +61,18 @@ def test_documents_without_a_main_language_are_rejected(spark, model):
 
 def test_languages_that_tie_go_by_name(spark):
     twins = languages.fit_language_model(corpus(spark, [(1, "same", "zz"), (2, "same", "yy")]))
-    assert languages.identify_languages(corpus(spark, [(1, "same")]), twins).first().lang_pred == "yy"
+    found = languages.identify_languages(corpus(spark, [(1, "same")]), twins)
+    assert found.first().lang_pred == "yy"
 
 
 def test_empty_tables(spark, model):
     assert languages.identify_languages(corpus(spark, []), model).isEmpty()
     blank = languages.fit_language_model(corpus(spark, []))
-    assert languages.identify_languages(corpus(spark, [(1, "word")]), blank).first().lang_pred == "und"
+    found = languages.identify_languages(corpus(spark, [(1, "word")]), blank)
+    assert found.first().lang_pred == "und"
 
 
-def test_held_out_documents_are_recognised_without_their_labels(spark, data_dir, generated, tmp_path):
+def test_held_out_documents_are_recognised_without_labels(spark, data_dir, generated, tmp_path):
     rows = queries.predicted_languages(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     right = [row.lang_pred == generated[row.doc_id]["lang"] for row in rows if row.held_out]

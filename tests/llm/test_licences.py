@@ -18,14 +18,18 @@ def test_every_template_is_recognised_as_a_comment_amid_other_text(spark):
     def commented(text: str) -> str:
         return "# " + re.sub(r"(.{60}\S*) ", "\\1\n# ", text)
 
-    texts = [f"{prose(n, n % 7 * 40)}\n{commented(t)}\n{prose(-n, n % 3 * 40)}" for n, (_, t) in enumerate(TEMPLATES)]
-    found = detect_licences(corpus(spark, enumerate(texts))).select("doc_id", "licence", "similarity")
+    texts = [
+        f"{prose(n, n % 7 * 40)}\n{commented(text)}\n{prose(-n, n % 3 * 40)}"
+        for n, (_, text) in enumerate(TEMPLATES)
+    ]
+    found = detect_licences(corpus(spark, enumerate(texts)))["doc_id", "licence", "similarity"]
     assert_rows(found, [(n, licence, 1.0) for n, (licence, _) in enumerate(TEMPLATES)])
 
 
 def test_variants_are_recognised_and_mere_mentions_are_not(spark):
+    reworded = TERMS["BSD-3-Clause"].replace("holder", "firm")
     cases = {
-        f"(c) Nobody. All rights reserved.\n{TERMS['BSD-3-Clause'].replace('holder', 'firm')}": "BSD-3-Clause",
+        f"(c) Nobody. All rights reserved.\n{reworded}": "BSD-3-Clause",
         "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
         f"{prose(0, 50_000)}\nLicensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
         "She studied at MIT and has a driving license, version 2.": None,
@@ -41,7 +45,8 @@ def test_the_similarity_is_the_best_cosine_of_all_windows(spark):
     wanted = Counter(pairwise(template.split()))
 
     def cosine(window: list) -> float:
-        vector = {p: n * (1 if p in wanted else 1 + math.log(2)) for p, n in Counter(window).items()}
+        unseen = 1 + math.log(2)
+        vector = {p: n * (1 if p in wanted else unseen) for p, n in Counter(window).items()}
         lengths = math.hypot(*vector.values()) * math.hypot(*wanted.values())
         return round(sum(vector[pair] * wanted[pair] for pair in vector) / (lengths or 1), 6)
 

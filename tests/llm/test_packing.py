@@ -28,7 +28,7 @@ def test_the_tree_places_like_a_linear_first_fit(sizes):
 @given(st.lists(st.integers(1, 50)), st.integers(0, 4))
 def test_filling_gaps_keeps_every_token_and_leaves_one_roomy_sequence(sizes, gap):
     filled = packing.fill_gaps(packing.first_fit_decreasing(sizes, 20), 20, gap)
-    tokens = [(d, start + n) for s in filled for d, start, length in s.pieces for n in range(length)]
+    tokens = [(d, at + n) for s in filled for d, at, length in s.pieces for n in range(length)]
     assert sorted(tokens) == [(d, n) for d, size in enumerate(sizes) for n in range(size)]
     assert all(0 < sequence.length <= 20 for sequence in filled)
     assert sum(sequence.length < 20 - gap for sequence in filled) <= 1

@@ -20,25 +20,28 @@ def plain_counts(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)})
+    repeated = len({at + n for at, run in enumerate(windows) if seen[run] > 1 for n in range(3)})
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 100 * repeated > 50 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
 def test_counts_and_base_rules_on_odd_rows(spark):
-    rng, fragments = random.Random(5), ["a ", "b ", "\n", " ", "\r\n", "#", "<é>", "😀", "\x85", "\v"]
+    rng = random.Random(5)
+    fragments = ["a ", "b ", "\n", " ", "\r\n", "#", "<é>", "😀", "\x85", "\v"]
     rows = [(n, "".join(rng.choices(fragments, k=n))) for n in range(300)] + odd_rows()
     numbers = [f"w{n}" for n in range(60)]
     rows += [(-n, " ".join(numbers[:n] + ["x"] * 25)) for n in (24, 25, 26)]
     verdicts = judge_quality(with_clashes(corpus(spark, rows))).collect()
     assert_rows([row[:7] for row in verdicts], [(n, *plain_counts(text)) for n, text in rows])
     for row in verdicts:
-        assert (row.distance is None) == row.base_failed and row.kept in (False, not row.base_failed)
+        assert (row.distance is None) == row.base_failed
+        assert row.kept in (False, not row.base_failed)
 
 
 def test_the_estimate_ignores_a_third_of_outliers_in_each_cohort(spark):
-    rng, covariance = np.random.default_rng(0), np.array([[2, 0.8, 0], [0.8, 1, 0.3], [0, 0.3, 0.5]])
+    rng = np.random.default_rng(0)
+    covariance = np.array([[2, 0.8, 0], [0.8, 1, 0.3], [0, 0.3, 0.5]])
     rows = [
         (cohort, (point + 5 * cohort + (number % 3 == 0) * np.array([9, -9, 4])).tolist())
         for cohort in (0, 1)
@@ -67,7 +70,8 @@ def test_documents_are_judged_among_their_peers(spark, configure):
         (prose(3, 200, "bb").upper(), "bb", "a site of its own"),
     ]
     verdicts = judge_quality(corpus(spark, [(n, *row) for n, row in enumerate(junk + usual)]))
-    assert_rows(verdicts.where("NOT kept").select("doc_id", "base_failed"), [(n, False) for n in range(4)])
+    rejected = verdicts.where("NOT kept").select("doc_id", "base_failed")
+    assert_rows(rejected, [(n, False) for n in range(len(junk))])
 
 
 def test_the_chi_square_quantile_matches_the_tables():

@@ -35,7 +35,8 @@ def outcomes(result) -> list[tuple]:
 @pytest.mark.parametrize("crowd", [1, 4, 64])
 def test_passages_around_the_threshold_are_removed_exactly(spark, crowd):
     passage = words_of(prose("passage", 90))
-    texts = [f"{prose(n, n)} {' '.join(passage[n:][: 30 + n % 9])} {prose(-n, 9)}" for n in range(50)]
+    excerpts = [" ".join(passage[n:][: 30 + n % 9]) for n in range(50)]
+    texts = [f"{prose(n, n)} {excerpt} {prose(-n, 9)}" for n, excerpt in enumerate(excerpts)]
     texts += [edited(prose("copied", 300), n % 5, n) for n in range(12)]
     texts += [f"{prose(n, 5)} {prose(n // 2, 34 + n // 2 % 2)} end{n}" for n in range(100, 108)]
     texts += ["la " * 35, "da " * 36, "a b c " * 500, f"{prose('own', 40)} x {prose('own', 40)}"]

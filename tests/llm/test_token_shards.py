@@ -60,12 +60,14 @@ def test_odd_rows_come_back_in_order_and_can_be_searched(spark, tmp_path, plain_
     )
     named = [row.doc_id for row in stored[2:]]
     assert named == sorted(named)
-    assert [row.start for row in stored] == np.cumsum([0] + [r.n_tokens for r in stored[:-1]]).tolist()
+    assert [row.start for row in stored] == [0, *np.cumsum([row.n_tokens for row in stored[:-1]])]
 
     ids = np.frombuffer(b"".join(row.ids for row in stored), ID)
-    assert_rows(shards.counts([2, 13, 10**6]), [(t, (ids == t).sum().item()) for t in (2, 13, 10**6)])
+    tokens = [2, 13, 10**6]
+    assert_rows(shards.counts(tokens), [(token, (ids == token).sum().item()) for token in tokens])
     assert_rows(
-        shards.occurrences(2), [(r.start + r.n_tokens - 1, r.doc_id, r.n_tokens - 1) for r in stored]
+        shards.occurrences(2),
+        [(row.start + row.n_tokens - 1, row.doc_id, row.n_tokens - 1) for row in stored],
     )
     inside = [0, 999, 1500, len(ids) - 1]
     asked = spark.createDataFrame([(p,) for p in [*inside, 0, -1, len(ids), None]], "position long")

@@ -27,7 +27,7 @@ def test_words_are_the_runs_between_ascii_white_space(texts):
 
 
 def test_hashes_depend_on_every_byte_and_on_the_order_of_words():
-    variants = [f"{'a' * place}b{'a' * (size - place)}" for size in range(70) for place in range(size)]
+    variants = [f"{'a' * at}b{'a' * (size - at)}" for size in range(70) for at in range(size)]
     assert len(set(Words(pa.array(variants)).hashes)) == len(variants)
     assert len(set(gram_hashes(Words(pa.array(["a a a b a b b b a a"])).hashes, 3))) == 8
 
@@ -57,5 +57,5 @@ def test_slices_cover_all_texts_and_cut_none():
 
 
 def test_bytes_that_are_not_utf8_are_replaced(spark):
-    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a \xff").cast("string").alias("text"))
+    docs = spark.range(1).toDF("doc_id").withColumn("text", F.lit(b"a \xff").cast("string"))
     assert remove_repeats(docs).select("n_words", "kept_text").first() == (2, "a \ufffd")

@@ -1,6 +1,7 @@
 """Running numpy over Arrow batches, in slices whose size does not depend on the session."""
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -42,9 +43,9 @@ def _ship_library(spark: SparkSession) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         _add_sources(archive, resources.files("tillbook"), "tillbook")
-    folder = Folder(spark, scratch_folder(spark, "library"))
-    folder.add_bytes("tillbook-sources.zip", content.getvalue())
-    context.addPyFile(f"{folder.path}/tillbook-sources.zip")
+    folder, name = Folder(spark, scratch_folder(spark, "library")), f"{uuid.uuid4().hex}.zip"
+    folder.add_bytes(name, content.getvalue())
+    context.addPyFile(f"{folder.path}/{name}")
     _contexts_with_library.add(context)
 
 

@@ -91,7 +91,8 @@ class Index:
             owner, posting = owner[alive], posting[alive]
             reached, block = self.entry[posting], pivot >> _BLOCK_BITS
             in_block = reached >> _BLOCK_BITS == block[owner]
-            open_block = np.bincount(owner, self._block_max[posting] * in_block, len(first)) >= threshold
+            block_bound = np.bincount(owner, self._block_max[posting] * in_block, len(first))
+            open_block = block_bound >= threshold
             scored = open_block[owner] & (reached == pivot[owner])
             score = np.bincount(owner[scored], self.weight[posting[scored]], len(first))
             found = score >= threshold
@@ -100,7 +101,8 @@ class Index:
             # A hopeless block is skipped as far as the next list that has not had its say.
             follower = first + np.add.reduceat(leads, first, dtype=np.int64)
             next_list = np.where(follower < end, entry.take(follower, mode="clip"), self.size)
-            target = np.where(open_block, pivot + 1, np.minimum(block + 1 << _BLOCK_BITS, next_list))
+            next_block = (block + 1) << _BLOCK_BITS
+            target = np.where(open_block, pivot + 1, np.minimum(next_block, next_list))
             posting, alive = self._seek(posting, target[owner])
             moved = query[first[owner[alive]]] << 32 | self._rank_of[posting[alive]]
             cursors = np.sort(np.concatenate([waiting, moved]))

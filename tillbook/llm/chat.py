@@ -122,7 +122,9 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
                 learned = unescape(text[span["start"] : span["end"]])
                 all_loss.update(learned.encode())
                 loss_chars += len(learned)
-            chars, tokens, attached = chars + len(text), tokens + own_tokens, attached + own_attached
+            chars += len(text)
+            tokens += own_tokens
+            attached += own_attached
         loss = loss_chars, all_loss.hexdigest()
         yield conv_id, n_turns, all_turns.hexdigest(), *loss, chars, tokens, attached
 

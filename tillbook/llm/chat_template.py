@@ -117,11 +117,13 @@ class Flattener:
     def visit_image(self, part: Part) -> None:
         sides, patch = (part.width, part.height), self._expansion.patch_pixels
         known = all(map(_is_size, sides))
-        self._attach("image", part, math.prod(-(-side // patch) for side in sides) if known else None)
+        patches = math.prod(math.ceil(side / patch) for side in sides) if known else None
+        self._attach("image", part, patches)
 
     def visit_audio(self, part: Part) -> None:
         rate = self._expansion.tokens_per_second
-        self._attach("audio", part, math.ceil(part.seconds * rate) if _is_size(part.seconds) else None)
+        frames = math.ceil(part.seconds * rate) if _is_size(part.seconds) else None
+        self._attach("audio", part, frames)
 
     def visit_document(self, part: Part) -> None:
         per_page = self._expansion.tokens_per_page

@@ -49,6 +49,10 @@ def _looks_random(match: re.Match) -> bool:
     return classes and len(token) <= 256 and len(set(token)) >= 14
 
 
+def _is_no_scheme(match: re.Match) -> bool:
+    return not match.string.startswith("://", match.end())
+
+
 STRONG_RULES = (
     Rule(
         "assign",
@@ -63,16 +67,18 @@ STRONG_RULES = (
 _LOGIN = r"[^\x00-\x20:/@]{1,128}"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?"
 _ACCOUNT_NAMES = "user(?:_?name)?|login|(?:client|account|app|tenant|key)_?id"
+_HOST_NAMES = "host(?:name)?|server|endpoint"
+_SECRET_NAMES = "pass(?:word|wd|phrase)?|pwd|(?:secret|access)_?key|secret"
 
 # In order of precedence: a weak candidate that overlaps an earlier part is not a part of its own.
 WEAK_RULES = (
     Rule("url_user", IDENTIFIER, f"://({_LOGIN}):{_LOGIN}@", group=1),
     Rule("url_password", SECRET, f"://{_LOGIN}:({_LOGIN})@", group=1),
     Rule("endpoint", ENDPOINT, f"://(?:{_LOGIN}(?::{_LOGIN})?@)?({_HOST})", group=1),
-    Rule("endpoint", ENDPOINT, _assignment("host(?:name)?|server|endpoint", _HOST), lambda match: not match.string.startswith("://", match.end()), 2),
+    Rule("endpoint", ENDPOINT, _assignment(_HOST_NAMES, _HOST), _is_no_scheme, group=2),
     Rule("account", IDENTIFIER, _assignment(_ACCOUNT_NAMES, "[A-Za-z0-9@_.-]{3,}"), group=2),
     Rule("session_id", IDENTIFIER, "ASIA[A-Z0-9]{16,}"),
-    Rule("short_secret", SECRET, _assignment("pass(?:word|wd|phrase)?|pwd|(?:secret|access)_?key|secret", r"""[^\x00-\x20"',;]{4,}"""), group=2),
+    Rule("short_secret", SECRET, _assignment(_SECRET_NAMES, r"""[^\x00-\x20"',;]{4,}"""), group=2),
     Rule("random_key", SECRET, "[A-Za-z0-9+/_-]{32,}={0,2}", _looks_random),
 )
 
@@ -161,7 +167,8 @@ def find_credentials(docs: DataFrame, reach: int = 256) -> DataFrame:
     Every row gives one row, whether its id is null or repeated. Whole texts are searched, and a
     null or empty one has no spans. Other columns are ignored, and no rows give no rows.
     """
-    found = docs.select(*key_columns(), document_id()).join(_spans(docs, reach, "spans"), list(KEY), "left")
+    named = docs.select(*key_columns(), document_id())
+    found = named.join(_spans(docs, reach, "spans"), list(KEY), "left")
     return found.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 

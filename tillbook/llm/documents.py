@@ -1,5 +1,7 @@
 """Naming documents, and joining results back to them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 KEY = ("id_key", "text_key")
 
 
-def whole_text() -> Column:
+def whole_text(column: str = "text") -> Column:
     """The text, with null as empty and U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
 def document_id() -> Column:
@@ -47,13 +49,15 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def shared_values(rows: DataFrame, column: str) -> DataFrame:
+def shared_values(
+    rows: DataFrame, column: str, save: Callable[[DataFrame], DataFrame] = stage
+) -> DataFrame:
     """The rows whose value of ``column`` occurs more than once, with its ``occurrences``.
 
     Values are counted before they are shuffled, and the frequent ones are salted in the join.
-    ``rows`` is read twice.
+    ``rows`` is read twice, and so are the counts, which pass through ``save``.
     """
-    counts = stage(
+    counts = save(
         rows.groupBy(column).agg(F.count("*").alias("occurrences")).where("occurrences > 1")
     )
     return salted_join(rows, counts, [column], row_counts=counts)

@@ -152,7 +152,9 @@ def infer_mixtures(evidence: np.ndarray, sizes: np.ndarray, penalties: np.ndarra
     return shares
 
 
-def _identify(model: LanguageModel, penalty: float, word_penalty: float, texts: pa.Array) -> Columns:
+def _identify(
+    model: LanguageModel, penalty: float, word_penalty: float, texts: pa.Array
+) -> Columns:
     results = [(UNDETERMINED, 0.0, [])] * len(texts)
     words = Words.normalised(
         pc.if_else(pc.match_substring_regex(texts, r"\pL"), texts, ""), ALPHABETIC

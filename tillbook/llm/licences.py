@@ -109,7 +109,8 @@ def _best_matches(templates: Templates, threshold: float, texts: pa.Array) -> Co
         rank = cosine + _LENGTH_BONUS * np.log(length)
         wins = (cosine >= threshold) & (rank > best_rank)
         best[wins], similarity[wins], best_rank[wins] = number, cosine[wins], rank[wins]
-    return [[*templates.licences, None][number] for number in best], pa.array(similarity, mask=best < 0)
+    names = [*templates.licences, None]
+    return [names[number] for number in best], pa.array(similarity, mask=best < 0)
 
 
 def detect_licences(
@@ -165,7 +166,7 @@ def scan_licences(
     """
     results = ["licence", "similarity", "origin", "stated_in"]
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
-    is_licence_file = F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(_LICENCE_FILE), F.lit(False))
+    is_licence_file = F.concat_ws("", F.try_element_at(steps, F.lit(-1))).rlike(_LICENCE_FILE)
     packed = files.drop(*results).select(
         F.struct("*").dropFields("text").alias("own"),
         "path",

@@ -35,7 +35,7 @@ from tillbook.llm.documents import (
     whole_text,
 )
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import Lookup, lookup
+from tillbook.operators.joins import Lookup, lookup, salted_join
 from tillbook.scratch import stage
 
 # A block holds about this many documents, and fewer if they exceed this many shingles each.
@@ -92,12 +92,13 @@ def _neighbourhoods(lists: DataFrame) -> DataFrame:
 
 
 def _link_tiles(members: DataFrame, similarity: Similarity, confirm: bool) -> DataFrame:
-    """Each member's ``leader`` in its tile, which is the hub if it can be, and if it is ``alone``."""
+    """Each member's ``leader`` in its tile, the hub if it can be, and whether it is ``alone``."""
 
     def with_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             sets = batch["values"].to_numpy(zero_copy_only=False)
-            yield from map(lambda row, own: (*row, own), rows_of([batch.drop_columns("values")]), sets)
+            for row, values in zip(rows_of([batch.drop_columns("values")]), sets):
+                yield *row, values
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for _, rows in groupby(with_arrays(batches), itemgetter(0, 4)):
@@ -112,7 +113,9 @@ def _link_tiles(members: DataFrame, similarity: Similarity, confirm: bool) -> Da
         .sortWithinPartitions("hub", "tile", F.col("node") != F.col("hub"), "node")
     )
     return map_batches(
-        tiles, lambda batches: as_columns(link(batches)), "hub long, node long, leader long, alone boolean"
+        tiles,
+        lambda batches: as_columns(link(batches)),
+        "hub bigint, node bigint, leader bigint, alone boolean",
     )
 
 
@@ -204,8 +207,9 @@ def _components(docs: DataFrame, similarity: Similarity, block_documents: int) -
     roots = connected_components(_links(docs, nodes, similarity, block_documents))
     rooted = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     keepers = rooted.groupBy("root").agg(F.min("keeper").alias("keeper"))
-    keeper_of_set = rooted.drop("keeper").join(stage(keepers), "root").select("fingerprint", "keeper")
-    return rows.join(keeper_of_set, "fingerprint", "left").select(
+    with_keeper = salted_join(rooted.select("fingerprint", "root"), keepers, ["root"]).drop("root")
+    slim = rows.drop("sketch")
+    return salted_join(slim, with_keeper, ["fingerprint"], "left").select(
         *KEY, "doc_id", "n_shingles", F.coalesce("keeper", name).alias("keeper")
     )
 

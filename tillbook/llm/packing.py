@@ -174,7 +174,9 @@ def padded_length(tokens: Column, sequence_length: int = 1024) -> Column:
     return F.when(F.bit_count(tokens) == 1, tokens).otherwise(F.lit(sequence_length))
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0
+) -> DataFrame:
     """One row per sequence: ``n_tokens``, padded ``ids``, and ``offsets`` for attention masks."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))

@@ -15,6 +15,8 @@ from tillbook.scratch import stage
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+_WORD_CHARACTER = r"[^\x20\x09-\x0D]"
+
 # Each statistic, transformed so that its variance depends little on its level, and its least
 # spread. Several are zero for most prose, where a few symbols or digits must not be an outlier.
 _STATISTICS = {
@@ -49,7 +51,7 @@ def _words_in_repeats(windows: Column) -> Column:
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``lang``, ``source``, the ``COUNTS``, and counts of lines, letters and capitals."""
+    """``doc_id``, ``lang``, ``source``, the ``COUNTS``, and the lines, letters and capitals."""
     names = ["doc_id", "lang", "source"]
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
 
@@ -72,7 +74,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         .select(
             *names,
             F.array_remove(F.split(spaced, " "), "").alias("words"),
-            F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
+            F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHARACTER)).alias("lines"),
         )
         .withColumns({"joined": F.array_join(words, ""), "windows": _sorted_windows(words)})
         .withColumn("word_chars", F.length("joined"))
@@ -106,7 +108,8 @@ def judge_quality(
     count and get the same verdict, and a group of equal documents is kept. Other columns are
     ignored, and no rows give no rows.
     """
-    failed = F.expr(f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words")
+    words, repeated = F.col("n_words"), F.col("n_repeat_words")
+    failed = (words < max(min_words, 1)) | (100 * repeated > max_repeat_percent * words)
     vector = F.when(~failed, F.array(*map(F.expr, _STATISTICS)))
     rows = stage(
         text_statistics(docs).select(

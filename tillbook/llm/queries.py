@@ -96,11 +96,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _WORDS_SQL = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
+_NUMBERED_SQL = """
+    SELECT doc_id, len(w) AS n, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM worded"""
 _FOLDED_SQL = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 NEAR_DUPLICATE_GROUPS_SQL = f"""
 WITH RECURSIVE worded AS (SELECT doc_id, {_WORDS_SQL.format(_FOLDED_SQL)} AS w FROM documents),
-words AS (SELECT doc_id, len(w) AS n, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM worded),
+words AS ({_NUMBERED_SQL}),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER d, lead(word, 2) OVER d) AS shingle
     FROM words WINDOW d AS (PARTITION BY doc_id ORDER BY i) QUALIFY i <= greatest(n - 2, 1)),
@@ -120,7 +122,7 @@ FROM reach JOIN sizes USING (doc_id) GROUP BY doc_id, n"""
 
 REPEATED_PASSAGES_SQL = f"""
 WITH worded AS (SELECT doc_id, {_WORDS_SQL.format("text")} AS w FROM documents),
-words AS (SELECT doc_id, len(w) AS n, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM worded),
+words AS ({_NUMBERED_SQL}),
 windows AS (
     SELECT *, string_agg(word, ' ') OVER (
         PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING) AS run

@@ -108,7 +108,7 @@ def _starts(points: DataFrame, least_spread: Sequence[float]) -> DataFrame:
 def _refit(
     points: DataFrame, estimates: Lookup, least_spread: Sequence[float], weight: str, share: float
 ) -> Lookup:
-    """New estimates from the bands of distance, each taken with ``weight``; about ``share`` in all."""
+    """New estimates from the bands of distance, each taken with ``weight``: ``share`` in all."""
     order, fit = len(least_spread), ["cohort", "start", "earlier_log_det"]
     products = _products(order)
     band = F.floor(F.log(F.greatest(squared_distance(order), F.lit(1e-6))) * _BANDS_PER_LOG)

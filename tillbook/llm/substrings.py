@@ -154,7 +154,8 @@ def _matches(docs: DataFrame, min_words: int, anchor_words: int, crowd: int) ->
         partial(_seeds, min_words, anchor_words),
         "anchor bigint, start int, end int, lead int",
     )
-    seed = F.struct("anchor", "start", "end", "lead", (F.col("occurrences") > crowd).alias("crowded"))
+    crowded = (F.col("occurrences") > crowd).alias("crowded")
+    seed = F.struct("anchor", "start", "end", "lead", crowded)
     per_document = (
         shared_values(stage(seeds), "anchor").groupBy(*KEY).agg(F.collect_set(seed).alias("seeds"))
     )
@@ -172,8 +173,8 @@ def _matches(docs: DataFrame, min_words: int, anchor_words: int, crowd: int) ->
         "id_key bigint, text_key int, start int, end int",
     )
     windows = scan(True, partial(_windows, min_words), "start int, window bigint")
-    repeated = windows.groupBy("window").count().where("count > 1")
-    counted = windows.join(repeated, "window", "left_semi")
+    # Not staged, so that all joins with the texts share one shuffle of them.
+    counted = shared_values(windows, "window", save=lambda counts: counts)
     return extended.union(counted.select(*KEY, "start", F.col("start") + min_words))
 
 
@@ -198,4 +199,5 @@ def remove_repeats(
         raise ValueError("anchor_words must lie between 1 and min_words")
     matches = _matches(docs, min_words, anchor_words, crowd)
     listed = matches.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
-    return with_text_results(attach(docs, listed), _cut_out, _RESULTS, whole_text(), F.col("repeats"))
+    matched = attach(docs, listed)
+    return with_text_results(matched, _cut_out, _RESULTS, whole_text(), F.col("repeats"))

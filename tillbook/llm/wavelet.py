@@ -60,7 +60,9 @@ def shard_bytes(ids: np.ndarray, doc_ids: Sequence[int | None], bounds: np.ndarr
 class _Plane:
     """One compressed bit-plane, with access, rank and select for arrays of arguments."""
 
-    def __init__(self, file: BinaryIO, start: int, length: int, ones: np.ndarray, sizes: np.ndarray):
+    def __init__(
+        self, file: BinaryIO, start: int, length: int, ones: np.ndarray, sizes: np.ndarray
+    ):
         self._file, self._length = file, length
         self._offsets = start + np.cumulative_sum(sizes, dtype=np.int64, include_initial=True)
         ones_before = np.cumulative_sum(ones, dtype=np.int64, include_initial=True)
