@@ -53,6 +53,7 @@ def test_leaks_are_found_anywhere_and_look_alikes_are_not(spark, index_bytes):
         (3, edited(whole(3), 2, 0)),
         (4, f"{prose('long', 100_000)} {whole(4)}"),
         (40, f"{prose('c', 33)} {whole(40)}"),
+        (40, f"{prose('d', 70)} {' '.join(words_of(whole(40))[100:160])}"),
         (41, "So who wrote zorblat, then?"),
         (None, prose("unnamed", 20)),
     ]
