@@ -8,10 +8,11 @@ files of a lost or repeated task do no harm. Executors reach the files through `
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +32,7 @@ _CELL_TOKENS = 2**20
 
 
 def _locate(folder: str) -> tuple[FileSystem, str]:
-    if folder.startswith("file:"):
-        return LocalFileSystem(), folder.removeprefix("file:")
-    return FileSystem.from_uri(folder)
+    return FileSystem.from_uri(quote(folder, safe=":/@").replace("s3a://", "s3://", 1))
 
 
 def _fill_shards(
