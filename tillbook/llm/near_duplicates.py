@@ -7,9 +7,10 @@
 3. Each list elects a hub, and the lists of one hub form a neighbourhood, cut into bounded blocks.
 4. Within a block, list overlaps name candidates, union sketches filter them and full sets confirm
    them. Only a spanning forest leaves the task, never the pairs.
-5. A member that its block did not connect with the hub is compared with the other blocks too.
+5. A member that its block did not connect with the hub is compared with the other blocks too,
+   unless a count of its own shingles proves that it has no link.
 
-A group of close copies thus costs time in proportion to its size, and is spread over many tasks.
+A group of copies thus costs time in proportion to its size, and is spread over many tasks.
 """
 
 from collections.abc import Iterator
@@ -132,6 +133,34 @@ def _every_block(blocks: str) -> Column:
     return F.sequence(F.lit(0), F.col(blocks) - 1)
 
 
+def _hopeless(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(hub, node)`` of members with too many shingles of their own to link in the neighbourhood.
+
+    The smaller of two linked sets shares enough to link with one of its own size. So every member
+    must share enough to link with the smallest of those.
+    """
+    own = (
+        members.select("hub", "node", F.explode("values").alias("value"))
+        .groupBy("hub", "value")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("hub", "node")
+        .agg(F.count("*").alias("own"))
+    )
+    sized = stage(members.select("hub", "node", "n_shingles").join(own, ["hub", "node"], "left"))
+    size, (part, whole) = F.col("n_shingles"), similarity.ratio
+
+    def could_link(other_size: Column) -> Column:
+        return (size - F.coalesce("own", F.lit(0))) * (part + whole) >= part * (size + other_size)
+
+    smallest = sized.where(could_link(size)).groupBy("hub").agg(F.min(size).alias("smallest"))
+    return (
+        lookup(sized, smallest, ["hub"], "left")
+        .where(~could_link(F.coalesce("smallest", size)))
+        .select("hub", "node")
+    )
+
+
 def _stray_tiles(members: DataFrame, strays: DataFrame, block_documents: int) -> DataFrame:
     """Each block of a neighbourhood's strays, as probes, with each block of all its members."""
     counts = Lookup(_block_counts(strays, "stray_blocks", block_documents))
@@ -168,7 +197,8 @@ def _links(
     needed = nodes.select("node", *KEY).join(members, "node", "left_semi")
     texts = lookup(keyed_texts(docs), needed, KEY).select("node", "text").distinct()
     sets = stage(scan_texts(texts, partial(_full_sets, similarity), "values array<bigint>"))
-    members = members.join(sets, "node")
+    hopeless = _hopeless(members.where("blocks > 1").join(sets, "node"), similarity)
+    members = members.join(hopeless, ["hub", "node"], "left_anti").join(sets, "node")
 
     is_hub = F.col("node") == F.col("hub")
     tiles = F.when(is_hub, _every_block("blocks")).otherwise(F.array(_own_block("blocks")))
