@@ -16,7 +16,7 @@ from tillbook.functions.times import sale_date
 from tillbook.scratch import measured, stage
 
 # For the fit, counts and days are rounded to this many steps per factor e, so the table that
-# reaches the driver is bounded by the calendar, at about 100,000 rows for ten years.
+# is collected is bounded by the calendar, at about 100,000 rows for ten years.
 _STEPS_PER_LOG = 12
 
 _log_gamma = np.vectorize(math.lgamma, otypes=[float])

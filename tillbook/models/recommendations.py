@@ -100,7 +100,7 @@ def recommend(
     """For every buyer, ``n`` products that others bought and they did not, best first.
 
     By default the number of ``features`` follows the catalogue. The model takes 8 bytes per cluster
-    and feature on the driver and on each executor, so name fewer for millions of products.
+    and feature on every machine, so name fewer for millions of products.
     """
     bought = materialize(purchases(sales))
     buyers = bought.groupBy("description").agg(F.count("*").alias("buyers"))
