@@ -18,14 +18,15 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
 # Each statistic, transformed so that its variance depends little on its level, and its least
-# spread. Several are zero for most prose, where a few symbols or digits must not be an outlier.
+# spread. Several are zero for most prose, where a few symbols, or a heading that returns as the
+# footer, must not make an outlier.
 _STATISTICS = {
     "ln(word_chars / n_words)": 0.05,
     "sqrt(n_symbols / (n_words + n_symbols))": 0.05,
     "sqrt(n_capitals / word_chars)": 0.04,
     "sqrt(1 - n_letters / word_chars)": 0.05,
-    "sqrt(n_dup_lines / n_lines)": 0.1,
-    "sqrt(n_repeat_words / n_words)": 0.1,
+    "sqrt(n_dup_lines / n_lines)": 0.14,
+    "sqrt(n_repeat_words / n_words)": 0.14,
 }
 
 
