@@ -4,6 +4,7 @@ import numpy as np
 
 import corpus_pipeline
 from tests.llm.samples import corpus, edited, odd_rows, prose, with_clashes
+from tillbook.llm.__main__ import main
 from tillbook.llm.tokens import ID
 from tillbook.scratch import stage
 
@@ -38,3 +39,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, plain_ids)
 
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, tables(spark, tmp_path, corpus(spark, []))).isEmpty()
+
+
+def test_a_single_job_is_run_by_name(spark, tmp_path):
+    folder = tables(spark, tmp_path, corpus(spark, [(1, ITEM)]))
+    main(["contaminated_documents", folder, str(tmp_path / "flags")])
+    assert spark.read.parquet(str(tmp_path / "flags")).first().item_ids == [1]
