@@ -151,3 +151,13 @@ def test_one_old_line_does_not_open_the_days_in_between(spark, store, capsys):
 def test_a_batch_too_large_to_broadcast_still_adds_only_unseen_lines(spark, stocked, configure):
     configure(broadcastBytes=-1)
     assert increments.append_unseen(sales_frame(spark, [*HISTORY, line()]), stocked.clean) == 1
+
+
+def test_appends_are_merged_now_and_then_without_touching_the_history(spark, stocked, monkeypatch):
+    monkeypatch.setattr(increments, "APPENDS_PER_MERGE", 4)
+    history = set(stocked.clean.snapshot().folders)
+    for units in (2, 3, 4):
+        increments.append_unseen(sales_frame(spark, [line(quantity=units)]), stocked.clean)
+    assert len(history ^ set(stocked.clean.snapshot().folders)) == 1
+    assert stocked.clean.read().count() == 5
+    assert stocked.clean.added_between(1, stocked.clean.version).count() == 3

@@ -16,6 +16,9 @@ from tillbook.sources.tables import Table
 # Columns that jobs add to a line. They play no part in telling lines apart.
 _DERIVED_FIELDS = ("total_amount", "revision_id", "z_score")
 
+# Appends are merged this often, so that neither small files nor the table's list of them pile up.
+APPENDS_PER_MERGE = 168
+
 
 def unseen_lines(lines: DataFrame, table: Table, version: int) -> DataFrame:
     """Those of the distinct ``lines`` that a version of ``table`` lacks, with the columns of both.
@@ -45,7 +48,10 @@ def append_unseen(lines: DataFrame, table: Table) -> int:
     new = unseen_lines(lines, table, version)
     # Each file then covers a narrow span of time, and later batches can skip most of them.
     by_time = new.repartitionByRange("invoice_ts", "invoice_no", "description")
-    return table.append(by_time, based_on=version)
+    added = table.append(by_time, based_on=version)
+    if added and table.version % APPENDS_PER_MERGE == 0:
+        table.compact_recent(APPENDS_PER_MERGE)
+    return added
 
 
 def add_to_clean_table(lines: DataFrame, store: Store) -> int:

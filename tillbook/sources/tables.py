@@ -189,7 +189,8 @@ class Table:
         self, frame: DataFrame, partitions: Iterable[int], based_on: int, source_version: int = 0
     ) -> None:
         """Make ``frame`` the content of ``partitions``, and leave all others untouched."""
-        self._swap(self.snapshot(based_on), frame, partitions, source_version=source_version)
+        base = self.snapshot(based_on)
+        self._swap(base, frame, _within(base.folders, partitions), source_version=source_version)
 
     def rewrite_files(
         self, files: Iterable[str], change: Callable[[DataFrame], DataFrame], based_on: int
@@ -209,11 +210,20 @@ class Table:
         """Rewrite ``partitions`` that many appends have left in small files. No row changes."""
         base = self.snapshot()
         rows = self.clustered(self.read(partitions, base.version))
-        self._swap(base, rows, partitions, added=[], source_version=base.source_version)
+        folders = _within(base.folders, partitions)
+        self._swap(base, rows, folders, added=[], source_version=base.source_version)
 
-    def _swap(self, base: Snapshot, frame: DataFrame, partitions: Iterable[int], **about) -> None:
-        replaced = set(_within(base.folders, partitions))
-        kept = [folder for folder in base.folders if folder not in replaced]
+    def compact_recent(self, versions: int) -> None:
+        """Like ``compact``, for only what the last ``versions`` have appended."""
+        base = self.snapshot()
+        recent = map(self.snapshot, range(max(base.version - versions, 0) + 1, base.version + 1))
+        added = {folder for snapshot in recent for folder in snapshot.added or ()}
+        folders = [folder for folder in base.folders if folder in added]
+        rows = self.clustered(self._scan(base, folders))
+        self._swap(base, rows, folders, added=[], source_version=base.source_version)
+
+    def _swap(self, base: Snapshot, frame: DataFrame, replaced: Sequence[str], **about) -> None:
+        kept = sorted(set(base.folders).difference(replaced))
         folders, _ = self._write(frame)
         self._commit(base, frame, [*kept, *folders], **about)
 
