@@ -70,6 +70,7 @@ def test_empty_tables(spark, model):
     blank = languages.fit_language_model(corpus(spark, []))
     found = languages.identify_languages(corpus(spark, [(1, "word")]), blank)
     assert found.first().lang_pred == "und"
+    assert languages.keep_identified(corpus(spark, [(1, "word")]), blank).count() == 1
 
 
 def test_held_out_documents_are_recognised_without_labels(spark, data_dir, generated, tmp_path):

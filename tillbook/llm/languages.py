@@ -202,7 +202,12 @@ def identify_languages(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The documents, unchanged, of which at least ``min_score`` is in one learned language."""
+    """The documents, unchanged, of which at least ``min_score`` is in one learned language.
+
+    A model without languages has no ground to reject any.
+    """
+    if not model.languages:
+        return docs
     row = unused_name(docs, "row")
     identified = identify_languages(docs.select(F.struct("*").alias(row), "text"), model)
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
