@@ -61,14 +61,15 @@ def _listed_stretches(words: Words, lists: pa.Array) -> tuple[np.ndarray, np.nda
     return rows, words.first[rows] + start, end - start
 
 
-def _contexts(texts: pa.Array, seeds: pa.Array) -> Columns:
-    """Each seed with the words over which it can be extended."""
+def _contexts(anchor_words: int, texts: pa.Array, seeds: pa.Array) -> Columns:
+    """Each seed with the words before and after its anchor, over which it can be extended."""
     words = Words(texts)
     rows, first, lengths = _listed_stretches(words, seeds)
+    anchor, start, lead = map(seeds.flatten().field, ("anchor", "start", "lead"))
+    at, offsets = first + lead.to_numpy(), np.append(words.starts, len(words.data))
+    edges = offsets[[first, at, at + anchor_words, first + lengths]]
     data = words.data.tobytes()
-    spans = zip(words.starts[first].tolist(), words.ends[first + lengths - 1].tolist())
-    fields = map(seeds.flatten().field, ("anchor", "start", "lead"))
-    return rows, *fields, [data[start:end] for start, end in spans]
+    return rows, anchor, start, lead, [data[a:b] + data[c:d] for a, b, c, d in edges.T.tolist()]
 
 
 def _windows(min_words: int, texts: pa.Array, seeds: pa.Array) -> Columns:
@@ -97,23 +98,23 @@ def _extend(min_words: int, anchor_words: int, seeds: pa.RecordBatch) -> Columns
     """For each seed, the union of its matches of at least ``min_words`` with other seeds."""
     words = Words(seeds["context"])
     anchor, start, lead = (seeds[name].to_numpy() for name in ("anchor", "start", "lead"))
-    # One row per seed, lined up at the anchor. The outer columns lie beyond every context.
+    # One row per seed, lined up where the anchor was. The outer columns lie beyond every context.
     centre = min_words - anchor_words + 1
-    place = lead[:, None] + np.arange(-centre, min_words + 1)
+    place = lead[:, None] + np.arange(-centre, centre)
     inside = (place >= 0) & (place < words.counts[:, None])
-    grid = words.hashes.take(words.first[:-1, None] + place, mode="clip")
+    grid = np.pad(words.hashes, (0, 1)).take(words.first[:-1, None] + place, mode="clip")
 
     left, right = np.zeros((2, len(anchor)), np.int64)
     for gap in range(1, len(anchor)):
         one = np.flatnonzero(anchor[:-gap] == anchor[gap:])
-        can_grow = left + right < words.counts
+        can_grow = left + right < words.counts + anchor_words
         one = one[can_grow[one] | can_grow[one + gap]]
         if not len(one):
             break
         other = one + gap
         equal = (grid[one] == grid[other]) & inside[one] & inside[other]
         backward = equal[:, centre - 1 :: -1].argmin(axis=1)
-        forward = equal[:, centre:].argmin(axis=1)
+        forward = anchor_words + equal[:, centre:].argmin(axis=1)
         is_long = backward + forward >= min_words
         for side in (one[is_long], other[is_long]):
             left[side] = np.maximum(left[side], backward[is_long])
@@ -166,7 +167,8 @@ def _matches(docs: DataFrame, min_words: int, anchor_words: int, crowd: int) ->
         rows = seeded.select(*key_columns(), whole_text().alias("text"), chosen)
         return scan_texts(rows.where(F.size("seeds") > 0), work, schema, ["text", "seeds"])
 
-    contexts = scan(False, _contexts, "anchor bigint, start int, lead int, context string")
+    with_context = "anchor bigint, start int, lead int, context string"
+    contexts = scan(False, partial(_contexts, anchor_words), with_context)
     extended = map_batches(
         contexts.repartition("anchor").sortWithinPartitions("anchor"),
         lambda batches: map(partial(_extend, min_words, anchor_words), _whole_anchors(batches)),
