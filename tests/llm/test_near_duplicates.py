@@ -12,7 +12,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.llm.samples import corpus, edited, odd_rows, prose, with_clashes, words_of
-from tillbook.llm import queries
+from tillbook.llm import near_duplicates, queries
 from tillbook.llm.bottom_k import Similarity, Tile, shingle_sets
 from tillbook.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
 
@@ -85,6 +85,21 @@ def test_a_tile_of_copies_takes_one_exact_test_per_member(monkeypatch):
     assert len(tests) == len(sets) - 1
 
 
+def test_a_large_group_is_not_compared_block_by_block(spark, monkeypatch):
+    # The excerpt has nothing of its own, so it is the hub, but it is too short to link.
+    text = prose("popular", 100)
+    rows = [(0, " ".join(words_of(text)[:70]))]
+    rows += [(n, f"{text} reader{n}") for n in range(1, 2000)]
+    rows += [(n, f"{text} {' '.join(f'w{n}x{k}' for k in range(24))}") for n in range(2000, 2600)]
+    strays, tiles = [], near_duplicates._stray_tiles
+    monkeypatch.setattr(
+        near_duplicates, "_stray_tiles", lambda *a: strays.append(a[1].count()) or tiles(*a)
+    )
+    found = near_duplicate_components(corpus(spark, rows)).select("doc_id", "component_id")
+    assert_rows(found, [(n, 1 if 0 < n < 2000 else n) for n, _ in rows])
+    assert sum(strays) < 10
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     text = prose(0, 200)
     kept = [(3, text), (4, None), (5, ""), (6, "again"), (None, "no id")]

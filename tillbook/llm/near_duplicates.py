@@ -7,8 +7,8 @@
 3. Each list elects a hub, and the lists of one hub form a neighbourhood, cut into bounded blocks.
 4. Within a block, list overlaps name candidates, union sketches filter them and full sets confirm
    them. Only a spanning forest leaves the task, never the pairs.
-5. A member that its block did not connect with the hub is compared with the other blocks too,
-   unless a count of its own shingles proves that it has no link.
+5. A few pivots sit in all blocks and connect the bulk of a large group. A member left outside it
+   is compared with every block, unless a count of its own shingles proves that it has no link.
 
 A group of copies thus costs time in proportion to its size, and is spread over many tasks.
 """
@@ -42,6 +42,7 @@ from tillbook.scratch import stage
 # A block holds about this many documents, and fewer if they exceed this many shingles each.
 _BLOCK_DOCUMENTS = 512
 _USUAL_SHINGLES = 2048
+_MEMBERS_PER_PIVOT = 32
 
 _MEMBER = ("hub", "node", "lists", "n_shingles", "values")
 
@@ -92,8 +93,14 @@ def _neighbourhoods(lists: DataFrame) -> DataFrame:
     )
 
 
+def _is_pivot() -> Column:
+    """Pivots join every block: the hub and, in case it is no typical member, a few at random."""
+    drawn = F.pmod(F.xxhash64("node", "hub"), F.col("blocks") * _MEMBERS_PER_PIVOT) == 0
+    return drawn | (F.col("node") == F.col("hub"))
+
+
 def _link_tiles(members: DataFrame, similarity: Similarity, confirm: bool) -> DataFrame:
-    """Each member's ``leader`` in its tile, the hub if it can be, and whether it is ``alone``."""
+    """Each member's ``leader`` in its tile, a pivot if it can be, and whether it is ``alone``."""
 
     def with_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -111,7 +118,7 @@ def _link_tiles(members: DataFrame, similarity: Similarity, confirm: bool) -> Da
     tiles = (
         members.select(*_MEMBER, "tile", "probe")
         .repartition("hub", "tile")
-        .sortWithinPartitions("hub", "tile", F.col("node") != F.col("hub"), "node")
+        .sortWithinPartitions("hub", "tile", ~_is_pivot(), "node")
     )
     return map_batches(
         tiles,
@@ -161,6 +168,19 @@ def _hopeless(members: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _strays(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """The members that no block connected with the commonest leader of their neighbourhood."""
+    led = stage(members.select("hub", "node", "n_shingles").join(linked, ["hub", "node"]))
+    followers = led.groupBy("hub", "leader").count()
+    main = followers.groupBy("hub").agg(F.max(F.struct("count", "leader"))["leader"].alias("main"))
+    return (
+        lookup(led, main, ["hub"])
+        .groupBy("hub", "node", "n_shingles")
+        .agg(F.bool_or(F.col("leader") == F.col("main")).alias("connected"))
+        .where("NOT connected")
+    )
+
+
 def _stray_tiles(members: DataFrame, strays: DataFrame, block_documents: int) -> DataFrame:
     """Each block of a neighbourhood's strays, as probes, with each block of all its members."""
     counts = Lookup(_block_counts(strays, "stray_blocks", block_documents))
@@ -200,17 +220,12 @@ def _links(
     hopeless = _hopeless(members.where("blocks > 1").join(sets, "node"), similarity)
     members = members.join(hopeless, ["hub", "node"], "left_anti").join(sets, "node")
 
-    is_hub = F.col("node") == F.col("hub")
-    tiles = F.when(is_hub, _every_block("blocks")).otherwise(F.array(_own_block("blocks")))
+    tiles = F.when(_is_pivot(), _every_block("blocks")).otherwise(F.array(_own_block("blocks")))
     blocks = members.withColumns({"tile": F.explode(tiles), "probe": F.lit(True)})
     within = stage(_link_tiles(blocks, similarity, confirm=True))
 
     divided = members.where("blocks > 1")
-    strays = stage(
-        divided.select("hub", "node", "n_shingles").join(
-            within.where("leader != hub"), ["hub", "node"], "left_semi"
-        )
-    )
+    strays = stage(_strays(divided, within))
     if strays.isEmpty():
         return within.select("node", "leader")
     across = _link_tiles(_stray_tiles(divided, strays, block_documents), similarity, confirm=True)
