@@ -13,7 +13,8 @@ from tillbook.llm.substrings import remove_repeats
 from tillbook.llm.tokens import Encoder, tokenizer_file
 from tillbook.llm.words import Words, gram_hashes
 
-FRAGMENTS = [*" \n\t\r.,'!<1aZéß漢\u00a0\u3000\u0085\u0301😀\0", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'!<1aZéß×÷漢\u00a0\u3000\u0085\u0301😀\0"]
+FRAGMENTS += ["  ", "\n\n", "'s", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text())
 
 

@@ -22,6 +22,10 @@ from tillbook.sources.files import Folder
 
 SLICE_BYTES = 2**20
 
+# A task holds about five copies of an Arrow batch outside the heap, and Spark allows 64 MB each.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * SLICE_BYTES
+
 Columns = Sequence[Any]
 
 _contexts_with_library = weakref.WeakSet()
@@ -49,6 +53,13 @@ def _ship_library(spark: SparkSession) -> None:
     _contexts_with_library.add(context)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for Python tasks. A batch size that the caller has set is left alone."""
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of about ``size`` bytes. A text is never cut."""
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
@@ -79,7 +90,7 @@ def map_batches(
     schema: StructType | str,
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns, which take the schema's types."""
-    _ship_library(frame.sparkSession)
+    _prepare(frame.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
     return frame.mapInArrow(
@@ -120,7 +131,7 @@ def with_text_results(
     size: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add or replace the columns of ``schema``. Only ``inputs``, the text first, go to Python."""
-    _ship_library(frame.sparkSession)
+    _prepare(frame.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 

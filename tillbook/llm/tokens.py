@@ -7,20 +7,26 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tillbook.llm.words import SPACE, flat_bytes
+from tillbook.llm.words import SPACE, flat_bytes, span_hashes
 
 ID = np.dtype("<u4")
 
-# The words that a worker remembers take about 70 MB at most. Frequent ones come early.
-_REMEMBERED_WORDS = 500_000
+# The words that a worker remembers take about 60 MB at most. Frequent ones come early.
+_REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_BYTES = 32
+_SLOTS = 2**22
 
 # Byte-level vocabularies spell printable bytes as themselves and number the others from 256.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLING = {byte: 256 + rank for rank, byte in enumerate(_UNPRINTABLE)}
 
+# The ASCII punctuation that special tokens such as <|end_of_text|> are not made of.
+_PUNCTUATION = "!\"#$%&'()*+,-./:;=?@[]^{}"
+_IS_PUNCTUATION = bytes(chr(byte) in _PUNCTUATION for byte in range(256))
+
 # Below this code point, which ends Cyrillic, all Unicode versions agree on what a letter is.
 _SETTLED_LETTERS = chr(0x530)
 
@@ -43,7 +49,7 @@ def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
         and not splitter.add_prefix_space
         and all(
             token.content.startswith("<")
-            and not set(token.content) & set(" \n.,")
+            and not set(token.content) & set(f" \n{_PUNCTUATION}")
             and not (token.lstrip or token.rstrip or token.single_word)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
@@ -53,42 +59,62 @@ def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
 def _word_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     """Mark, besides the starts of the texts, bytes at which the tokenizer always starts a word.
 
-    Those are a space or line break after a visible ASCII character, a full stop or comma after an
-    ASCII letter, and a space before a letter or a wide character that is no white space.
+    Those are a space or line break after a visible character, punctuation after a Latin letter, a
+    space before a word, and a word after a single line break.
     """
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    visible = data - np.uint8(ord("!")) <= ord("~") - ord("!")
     # White space beyond ASCII begins with 0xC2 or 0xE1 to 0xE3.
-    solid = letter | ((data > 0xC2) & (data - np.uint8(0xE1) > 2))
-    space = data == SPACE
+    begins_word = letter | ((data > 0xC2) & (data - np.uint8(0xE1) > 2))
+    begins_word &= ~text_starts[:-1]
+    # All that begins with 0xC3 is a letter, but for the signs of multiplication and division.
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    visible = letter | (data - np.uint8(ord("!")) <= ord("~") - ord("!"))
+    space, line_break = data == SPACE, data == ord("\n")
+    punctuation = np.frombuffer(data.tobytes().translate(_IS_PUNCTUATION), bool)
     marks = text_starts.copy()
-    marks[1:-1] |= (space | (data == ord("\n")))[1:] & visible[:-1]
-    marks[1:-1] |= ((data == ord(".")) | (data == ord(",")))[1:] & letter[:-1]
-    marks[:-2] |= space[:-1] & solid[1:] & ~text_starts[1:-1]
+    marks[1:-1] |= (space | line_break)[1:] & visible[:-1] | punctuation[1:] & letter[:-1]
+    marks[:-2] |= space[:-1] & begins_word[1:]
+    marks[2:-1] |= visible[:-2] & line_break[1:-1] & begins_word[2:]
     return marks
 
 
-class _Memory(dict):
-    """The packed ids of pieces of text, encoded when they are first asked for."""
+class _Memory:
+    """A tokenizer that remembers the ids of pieces of text, in a hash table of flat arrays."""
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.by_word = _splits_at_spaces(self.tokenizer)
-        self._merge = self.tokenizer.model.tokenize
-
-    def __missing__(self, piece: bytes) -> bytes:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.by_word = _splits_at_spaces(self._tokenizer)
+        self._merge = self._tokenizer.model.tokenize
+        # A free slot points at entry 0, the empty piece.
+        self._entry_at = np.zeros(_SLOTS, np.int32)
+        self._pieces = self._ids = pa.array([b""], pa.large_binary())
+
+    def _encode(self, piece: bytes) -> bytes:
         text = piece.decode()
         if self.by_word and text.removeprefix(" ").isalpha() and max(text) < _SETTLED_LETTERS:
             spelled = piece.decode("latin-1").translate(_BYTE_SPELLING)
             ids = [token.id for token in self._merge(spelled)]
         else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        packed = array("I", ids).tobytes()
-        if len(piece) <= _REMEMBERED_BYTES and len(self) < _REMEMBERED_WORDS:
-            self[piece] = packed
-        return packed
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
+    def ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of each of these distinct pieces."""
+        data, bounds = flat_bytes(pieces)
+        slots = (span_hashes(np.pad(data, (0, 8)), bounds[:-1], bounds[1:]) % _SLOTS).view(np.int64)
+        entries = self._entry_at[slots]
+        is_new = np.asarray(pc.not_equal(self._pieces.take(entries), pieces))
+        encoded = pa.array(map(self._encode, np.asarray(pieces.filter(is_new))), pa.large_binary())
+        ids = pc.replace_with_mask(self._ids.take(entries), is_new, encoded)
+        if len(self._pieces) < _REMEMBERED_WORDS:
+            fitting = np.flatnonzero((entries == 0) & (np.diff(bounds) <= _REMEMBERED_BYTES))
+            numbers = len(self._pieces) + np.arange(len(fitting))
+            self._pieces = pa.concat_arrays([self._pieces, pieces.take(fitting)])
+            self._ids = pa.concat_arrays([self._ids, ids.take(fitting)])
+            self._entry_at[slots[fitting]] = numbers
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -115,9 +141,7 @@ class Encoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        packed = pa.array([memory[piece] for piece in distinct], pa.large_binary())
-        id_bytes, piece_bounds = flat_bytes(packed.take(coded.indices))
+        id_bytes, piece_bounds = flat_bytes(memory.ids_of(coded.dictionary).take(coded.indices))
         ids = id_bytes.view(np.uint32).astype(ID, copy=False)
         bounds = piece_bounds[np.searchsorted(cuts, text_bounds)] // ID.itemsize
         if end_id is None:

@@ -49,6 +49,23 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each ``data[start:end]``. ``data`` must go on for eight more bytes."""
+    lanes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    lengths = ends - starts
+    hashes = lanes[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+    hashes = _mix(hashes + lengths.view(np.uint64) * _ODD)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD, 8):
+        rest = lengths[longer] - done
+        lane = lanes[starts[longer] + done] & _LOW_BYTES[np.minimum(rest, 8)]
+        hashes[longer] = _mix(hashes[longer] ^ lane)
+        longer = longer[rest > 8]
+    for span in longer.tolist():
+        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : ends[span]])
+    return hashes
+
+
 def sliding(values: np.ndarray, width: int, combine) -> np.ndarray:
     """Combine every ``width`` consecutive values in log steps, whose halves may overlap."""
     covered = 1
@@ -122,19 +139,7 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        lanes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        lengths = self.ends - self.starts
-        hashes = lanes[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
-        hashes = _mix(hashes + lengths.view(np.uint64) * _ODD)
-        longer = np.flatnonzero(lengths > 8)
-        for done in range(8, _SHORT_WORD, 8):
-            rest = lengths[longer] - done
-            lane = lanes[self.starts[longer] + done] & _LOW_BYTES[np.minimum(rest, 8)]
-            hashes[longer] = _mix(hashes[longer] ^ lane)
-            longer = longer[rest > 8]
-        for word in longer.tolist():
-            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
-        return hashes
+        return span_hashes(self.data, self.starts, self.ends)
 
     def window_starts(self, width: int) -> np.ndarray:
         """The words at which ``width`` consecutive words of one text start."""
