@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ FRAGMENTS += ["  ", "\n\n", "'s", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text())
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return Encoder(tokenizer_file())
+
+
 @given(TEXTS)
 @settings(deadline=None)
 def test_words_are_the_runs_between_ascii_white_space(texts):
@@ -40,8 +46,8 @@ def test_normalised_words_ignore_case_and_punctuation():
 
 @given(TEXTS)
 @settings(deadline=None, max_examples=400)
-def test_ids_are_those_of_the_plain_tokenizer(plain_ids, texts):
-    ids, bounds = Encoder(tokenizer_file()).encode(pa.array(texts, pa.string()), end_id=7)
+def test_ids_are_those_of_the_plain_tokenizer(encoder, plain_ids, texts):
+    ids, bounds = encoder.encode(pa.array(texts, pa.string()), end_id=7)
     found = [part.tolist() for part in np.split(ids, bounds[1:])[:-1]]
     assert found == [[*plain_ids(text), 7] for text in texts]
 

@@ -12,13 +12,14 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import Columns, as_columns, map_batches, rows_of
 from tillbook.llm.chat_template import Expansion, Flattener, Part, parse_turns, unescape
 from tillbook.llm.documents import whole_text
-from tillbook.llm.tokens import Encoder
+from tillbook.llm.tokens import shared_encoder
 
 PARTS = (
     "array<struct<kind: string, text: string, uri: string, width: int, height: int,"
@@ -42,7 +43,7 @@ def text_parts() -> Column:
 
 
 def _flatten(
-    encoder: Encoder, expansion: Expansion, batches: Iterator[pa.RecordBatch]
+    encoder: Broadcast, expansion: Expansion, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     for conv_ids, numbers, roles, contents in as_columns(rows_of(batches), step=512):
         turns = [Flattener(role or "", expansion) for role in roles]
@@ -51,7 +52,7 @@ def _flatten(
                 Part(*map(fields.get, Part._fields)).accept(turn)
         fixed_tokens = [turn.close() for turn in turns]
         plain = list(chain.from_iterable(turn.plain_texts for turn in turns))
-        _, bounds = encoder.encode(pa.array(plain, pa.large_string()))
+        _, bounds = encoder.value.encode(pa.array(plain, pa.large_string()))
         ends = np.cumsum([0, *(len(turn.plain_texts) for turn in turns)])
         formatted = zip(*((turn.text, turn.loss_spans, turn.attachments) for turn in turns))
         yield conv_ids, numbers, *formatted, np.diff(bounds[ends]) + fixed_tokens
@@ -95,7 +96,7 @@ def format_conversations(
         F.make_valid_utf8(F.col("role").cast("string")),
         "parts",
     )
-    work = partial(_flatten, Encoder(tokenizer_path), expansion)
+    work = partial(_flatten, shared_encoder(turns.sparkSession, tokenizer_path), expansion)
     flat = map_batches(typed, work, f"conv_id bigint, turn bigint, {_CONTENT}")
     ordered = (
         flat.select("conv_id", F.expr(f"turn DIV {segment_turns} AS block"), *flat.columns[1:])

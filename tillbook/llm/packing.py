@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import Columns, map_batches, rows_of
 from tillbook.llm.documents import document_id, whole_text
-from tillbook.llm.tokens import ID, Encoder
+from tillbook.llm.tokens import ID, shared_encoder
 
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint,"
@@ -139,7 +139,7 @@ def pack_documents(
     ids and repeated rows are packed like any other row. Ties are settled by the seeded order, so
     the result does not depend on partitioning. Other columns are ignored; no rows give no pieces.
     """
-    encoder = Encoder(tokenizer_path)
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
     texts = docs.select(document_id(), whole_text().cast("binary").alias("text"))
     total_bytes = texts.agg(F.sum(F.octet_length("text").cast("bigint") + 1)).first()[0] or 1
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
@@ -147,7 +147,7 @@ def pack_documents(
 
     def pack(portion: list[tuple], sequence_ids: Iterator[int]) -> Iterator[tuple]:
         _, doc_ids, contents = zip(*portion)
-        ids, bounds = encoder.encode(pa.array(contents, pa.large_binary()), end_id)
+        ids, bounds = encoder.value.encode(pa.array(contents, pa.large_binary()), end_id)
         lengths = np.diff(bounds).tolist()
         sequences = first_fit_decreasing(lengths, sequence_length)
         if max_gap is not None:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import SLICE_BYTES, Columns, map_batches, rows_of, slices
 from tillbook.llm.documents import document_id, whole_text
-from tillbook.llm.tokens import Encoder, packed_ids
+from tillbook.llm.tokens import Encoder, packed_ids, shared_encoder
 from tillbook.llm.wavelet import Shard, shard_bytes
 from tillbook.llm.words import run_starts
 from tillbook.operators.ranking import chunked_totals_before
@@ -63,7 +63,8 @@ def write_token_shards(
     alone. Null ids come first, and rows with equal ids all stay, ordered by their texts' hashes.
     Other columns are ignored, and no rows give a corpus without shards.
     """
-    spark, encoder = docs.sparkSession, Encoder(tokenizer_path)
+    spark = docs.sparkSession
+    encoder = shared_encoder(spark, tokenizer_path)
     if Folder(spark, f"{path}/manifest").names():
         raise FileExistsError(f"{path} already holds a corpus")
     shards = Folder(spark, f"{path}/shards")
@@ -72,7 +73,7 @@ def write_token_shards(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         file_system, folder = _locate(location)
-        filled = _fill_shards(batches, encoder, end_id, shard_tokens)
+        filled = _fill_shards(batches, encoder.value, end_id, shard_tokens)
         for number, (ids, doc_ids, bounds) in enumerate(filled):
             name = f"from-{doc_ids[0]}-{uuid.uuid4().hex}.wave"
             with file_system.open_output_stream(f"{folder}/{name}") as file:

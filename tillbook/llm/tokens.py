@@ -2,12 +2,14 @@
 
 import os
 from array import array
-from functools import lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tillbook.llm.words import SPACE, flat_bytes, span_hashes
@@ -117,11 +119,6 @@ class _Memory:
         return ids
 
 
-@lru_cache(maxsize=1)
-def _memory_of(definition: str) -> _Memory:
-    return _Memory(definition)
-
-
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
@@ -131,9 +128,13 @@ class Encoder:
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
 
+    @cached_property
+    def _memory(self) -> _Memory:
+        return _Memory(self._definition)
+
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, ``end_id`` after each text, and the offsets between the texts."""
-        memory = _memory_of(self._definition)
+        memory = self._memory
         data, text_bounds = flat_bytes(texts)
         text_starts = np.zeros(len(data) + 1, bool)
         text_starts[text_bounds] = True
@@ -149,6 +150,11 @@ class Encoder:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
+def shared_encoder(spark: SparkSession, path: str) -> Broadcast:
+    """An encoder for tasks. A worker keeps it, and what it remembers, until it gets other work."""
+    return spark.sparkContext.broadcast(Encoder(path))
+
+
 def packed_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The ids between each two bounds as one binary value of little-endian 32-bit integers."""
     offsets = ((bounds - bounds[0]) * ID.itemsize).astype(np.int64)
