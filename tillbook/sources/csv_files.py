@@ -39,13 +39,14 @@ def read_documents(
     is_large = F.col("_metadata.file_size") > setting(spark, "wholeFileBytes")
     is_paged = is_large | F.col("_metadata.file_name").rlike(_COMPRESSED)
 
-    whole = files.text(paths, wholetext=True)
+    # Unlike the text source, this one opens a file only if its content is asked for.
+    whole = files.load(paths, "binaryFile")
     parts = [
-        whole.where(~is_paged).select(source_file, F.col("value").alias("content")),
+        whole.where(~is_paged).select(source_file, F.col("content").cast("string")),
         _files_without_bytes(whole),
     ]
     if whole.where(is_paged).rdd.getNumPartitions():
-        lines = files.text(paths, wholetext=False, lineSep="\n").where(is_paged)
+        lines = files.text(paths, lineSep="\n").where(is_paged)
         numbered = lines.select(
             source_file,
             F.col("_metadata.file_block_start").alias("block"),
