@@ -8,6 +8,9 @@ word by word in both directions over the windows that picked them, and the match
 
 The seeds of a crowded anchor are not compared with each other. Each is extended to all of its
 windows, and those are counted, which finds the same matches for any number of copies.
+
+Winnowing costs less than shuffling its results. So a seed travels as its number within its
+document, and the few documents that share an anchor are winnowed again to find the seed's words.
 """
 
 from collections.abc import Iterator
@@ -36,47 +39,68 @@ _RESULTS = (
     " kept_text string"
 )
 
+# A match is listed as ``start * _LENGTHS + length``, which takes a quarter of a struct's bytes.
+_LENGTHS = 2**32
 
-def _seeds(min_words: int, anchor_words: int, texts: pa.Array) -> Columns:
-    """Each anchor, the words from ``start`` to ``end`` that picked it, and its place in those."""
-    words = Words(texts)
-    anchors = gram_hashes(words.hashes, anchor_words)
-    ranked = (anchors >> 32 << 32) | np.arange(len(anchors), dtype=np.uint64)
-    windows = words.window_starts(min_words)
-    lowest = sliding(ranked, min_words - anchor_words + 1, np.minimum)
-    picked = lowest[windows].astype(np.uint32).astype(np.int64)
-    runs = run_starts(picked)
-    position, start = picked[runs], windows[runs]
-    length = np.diff(runs, append=len(windows)) + min_words - 1
-    rows = words.text_of[position]
-    own_start = start - words.first[rows]
-    return rows, anchors[position].view(np.int64), own_start, own_start + length, position - start
-
-
-def _listed_stretches(words: Words, lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For lists of stretches per text: their texts, first words and lengths."""
+
+class _Seeds:
+    """The seeds of a slice of texts, in order.
+
+    Each has its text in ``rows`` and the hash of its anchor, which begins at word ``at``. The
+    windows that picked it cover the words from ``first`` up to ``stop``.
+    """
+
+    def __init__(self, min_words: int, anchor_words: int, texts: pa.Array):
+        self.words = words = Words(texts)
+        hashes = gram_hashes(words.hashes, anchor_words)
+        ranked = (hashes >> 32 << 32) | np.arange(len(hashes), dtype=np.uint64)
+        windows = words.window_starts(min_words)
+        lowest = sliding(ranked, min_words - anchor_words + 1, np.minimum)
+        picked = lowest[windows].astype(np.uint32).astype(np.int64)
+        runs = run_starts(picked)
+        self.at, self.first = picked[runs], windows[runs]
+        self.stop = self.first + np.diff(runs, append=len(windows)) + min_words - 1
+        self.rows, self.anchors = words.text_of[self.at], hashes[self.at].view(np.int64)
+        self._before = np.searchsorted(self.rows, np.arange(len(texts)))
+
+    def numbers(self) -> np.ndarray:
+        """The number of each seed within its text."""
+        return np.arange(len(self.rows)) - self._before[self.rows]
+
+    def numbered(self, lists: pa.Array) -> np.ndarray:
+        """The seeds that a list of numbers per text names."""
+        rows, numbers = _listed(lists)
+        return self._before[rows] + numbers
+
+
+def _listed(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the value of every element of some lists, which may be null."""
     counts = pc.list_value_length(lists).fill_null(0).to_numpy()
-    rows, stretches = np.repeat(np.arange(len(lists)), counts), lists.flatten()
-    start, end = (stretches.field(name).to_numpy() for name in ("start", "end"))
-    return rows, words.first[rows] + start, end - start
+    return np.repeat(np.arange(len(lists)), counts), lists.flatten().to_numpy()
 
 
-def _contexts(anchor_words: int, texts: pa.Array, seeds: pa.Array) -> Columns:
-    """Each seed with the words before and after its anchor, over which it can be extended."""
-    words = Words(texts)
-    rows, first, lengths = _listed_stretches(words, seeds)
-    anchor, start, lead = map(seeds.flatten().field, ("anchor", "start", "lead"))
-    at, offsets = first + lead.to_numpy(), np.append(words.starts, len(words.data))
-    edges = offsets[[first, at, at + anchor_words, first + lengths]]
-    data = words.data.tobytes()
-    return rows, anchor, start, lead, [data[a:b] + data[c:d] for a, b, c, d in edges.T.tolist()]
+def _anchors(min_words: int, anchor_words: int, texts: pa.Array) -> Columns:
+    """The anchor and the number of every seed."""
+    seeds = _Seeds(min_words, anchor_words, texts)
+    return seeds.rows, seeds.anchors, seeds.numbers()
 
 
-def _windows(min_words: int, texts: pa.Array, seeds: pa.Array) -> Columns:
-    """The start and hash of every window that picked one of the seeds."""
-    words = Words(texts)
-    _, first, lengths = _listed_stretches(words, seeds)
-    starts = ranges(first, lengths - min_words + 1)
+def _contexts(min_words: int, anchor_words: int, texts: pa.Array, numbers: pa.Array) -> Columns:
+    """Each listed seed with the ``lead`` words before its anchor and the words after it."""
+    seeds = _Seeds(min_words, anchor_words, texts)
+    words, chosen = seeds.words, seeds.numbered(numbers)
+    rows, first, at = seeds.rows[chosen], seeds.first[chosen], seeds.at[chosen]
+    offsets, data = np.append(words.starts, len(words.data)), words.data.tobytes()
+    edges = offsets[[first, at, at + anchor_words, seeds.stop[chosen]]]
+    contexts = [data[a:b] + data[c:d] for a, b, c, d in edges.T.tolist()]
+    return rows, seeds.anchors[chosen], first - words.first[rows], at - first, contexts
+
+
+def _windows(min_words: int, anchor_words: int, texts: pa.Array, numbers: pa.Array) -> Columns:
+    """The start and hash of every window that picked one of the listed seeds."""
+    seeds = _Seeds(min_words, anchor_words, texts)
+    words, chosen = seeds.words, seeds.numbered(numbers)
+    starts = ranges(seeds.first[chosen], (seeds.stop - seeds.first)[chosen] - min_words + 1)
     rows = words.text_of[starts]
     hashes = gram_hashes(words.hashes, min_words)[starts]
     return rows, starts - words.first[rows], hashes.view(np.int64)
@@ -127,7 +151,9 @@ def _extend(min_words: int, anchor_words: int, seeds: pa.RecordBatch) -> Columns
 def _cut_out(texts: pa.Array, matches: pa.Array) -> Columns:
     """Merge the matches of each text, and drop them with the white space that follows."""
     words = Words(texts)
-    _, first, lengths = _listed_stretches(words, matches)
+    rows, packed = _listed(matches)
+    starts, lengths = np.divmod(packed, _LENGTHS)
+    first = words.first[rows] + starts
     order = np.argsort(first)
     first, reach = first[order], np.maximum.accumulate((first + lengths)[order])
     rows = words.text_of[first]
@@ -150,31 +176,28 @@ def _cut_out(texts: pa.Array, matches: pa.Array) -> Columns:
 
 def _matches(docs: DataFrame, min_words: int, anchor_words: int, crowd: int) -> DataFrame:
     """``KEY``, ``start`` and ``end`` of stretches that together cover all repeated windows."""
-    seeds = scan_texts(
-        keyed_texts(docs),
-        partial(_seeds, min_words, anchor_words),
-        "anchor bigint, start int, end int, lead int",
-    )
-    crowded = (F.col("occurrences") > crowd).alias("crowded")
-    seed = F.struct("anchor", "start", "end", "lead", crowded)
-    per_document = (
-        shared_values(stage(seeds), "anchor").groupBy(*KEY).agg(F.collect_set(seed).alias("seeds"))
-    )
-    seeded = attach(docs.select("doc_id", "text"), per_document)
+    anchors = partial(_anchors, min_words, anchor_words)
+    seeds = stage(scan_texts(keyed_texts(docs), anchors, "anchor bigint, number int"))
+    # The lowest bit says whether the anchor is crowded. Both kinds then share one shuffle.
+    marked = 2 * F.col("number") + (F.col("occurrences") > crowd).cast("int")
+    listed = shared_values(seeds, "anchor").groupBy(*KEY).agg(F.collect_set(marked).alias("seeds"))
+    seeded = attach(docs.select("doc_id", "text"), listed)
 
     def scan(crowded: bool, work, schema: str) -> DataFrame:
-        chosen = F.filter("seeds", lambda seed: seed["crowded"] == crowded).alias("seeds")
-        rows = seeded.select(*key_columns(), whole_text().alias("text"), chosen)
-        return scan_texts(rows.where(F.size("seeds") > 0), work, schema, ["text", "seeds"])
-
-    with_context = "anchor bigint, start int, lead int, context string"
-    contexts = scan(False, partial(_contexts, anchor_words), with_context)
+        chosen = F.filter("seeds", lambda seed: seed % 2 == int(crowded))
+        numbers = F.sort_array(F.transform(chosen, lambda seed: F.shiftright(seed, 1)))
+        rows = seeded.where(F.size(chosen) > 0).select(
+            *key_columns(), whole_text().alias("text"), numbers.alias("numbers")
+        )
+        return scan_texts(rows, partial(work, min_words, anchor_words), schema, ["text", "numbers"])
+
+    contexts = scan(False, _contexts, "anchor bigint, start int, lead int, context string")
     extended = map_batches(
         contexts.repartition("anchor").sortWithinPartitions("anchor"),
         lambda batches: map(partial(_extend, min_words, anchor_words), _whole_anchors(batches)),
         "id_key bigint, text_key int, start int, end int",
     )
-    windows = scan(True, partial(_windows, min_words), "start int, window bigint")
+    windows = scan(True, _windows, "start int, window bigint")
     # Not staged, so that all joins with the texts share one shuffle of them.
     counted = shared_values(windows, "window", save=lambda counts: counts)
     return extended.union(counted.select(*KEY, "start", F.col("start") + min_words))
@@ -200,6 +223,7 @@ def remove_repeats(
     if not 0 < anchor_words <= min_words:
         raise ValueError("anchor_words must lie between 1 and min_words")
     matches = _matches(docs, min_words, anchor_words, crowd)
-    listed = matches.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
+    packed = F.col("start") * _LENGTHS + (F.col("end") - F.col("start"))
+    listed = matches.groupBy(*KEY).agg(F.collect_set(packed).alias("repeats"))
     matched = attach(docs, listed)
     return with_text_results(matched, _cut_out, _RESULTS, whole_text(), F.col("repeats"))
