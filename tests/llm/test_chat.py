@@ -96,6 +96,17 @@ def test_odd_and_long_conversations_survive_being_cut_into_segments(spark):
     assert_rows([row[:5] for row in audit_conversations(segments).collect()], digests(rows))
 
 
+def test_only_an_undivided_conversation_is_marked_whole(spark):
+    numbers = {1: [0, 1], 2: [0, 4], 3: [None, 0], 4: [8], 5: [0, 1, 2, 3], None: [3, 4], 6: [0]}
+    rows = [(conv_id, n, "user", f"turn {n}") for conv_id in numbers for n in numbers[conv_id]]
+    segments = formatted(spark, rows, segment_turns=4, segment_chars=40)
+    assert_rows(
+        segments.groupBy("conv_id", "is_whole").count(),
+        [(1, True, 1), (6, True, 1), (4, False, 1), *((n, False, 2) for n in (2, 3, 5, None))],
+    )
+    assert_rows([row[:5] for row in audit_conversations(segments).collect()], digests(rows))
+
+
 def test_no_turns_give_no_rows(spark):
     assert audit_conversations(formatted(spark, [])).isEmpty()
 

@@ -2,6 +2,7 @@
 
 Turns are flattened and counted where they are read. They are then joined in segments of whole
 turns, so that a conversation of any length is spread over tasks and never held in one value.
+A segment says whether it is the whole conversation, which spares its readers another shuffle.
 """
 
 import hashlib
@@ -31,6 +32,10 @@ _CONTENT = (
     " attachments array<struct<kind: string, uri: string, start: int, n_tokens: bigint>>,"
     " n_tokens bigint"
 )
+_SEGMENTS = (
+    "conv_id bigint, segment struct<block: bigint, piece: int>, is_whole boolean, n_turns bigint,"
+    f" {_CONTENT}"
+)
 _DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
     " formatted_chars bigint, n_tokens bigint, n_attachments bigint"
@@ -58,18 +63,31 @@ def _flatten(
         yield conv_ids, numbers, *formatted, np.diff(bounds[ends]) + fixed_tokens
 
 
+def _joined(turns: Iterator[tuple], max_chars: int) -> tuple:
+    """The count and content of as many of the ``turns`` as it takes to reach ``max_chars``."""
+    texts, spans, attachments, size, tokens = [], [], [], 0, 0
+    for _, _, text, own_spans, own_attachments, own_tokens in turns:
+        texts.append(text)
+        spans += [(size + span["start"], size + span["end"]) for span in own_spans]
+        attachments += [item | {"start": size + item["start"]} for item in own_attachments]
+        size, tokens = size + len(text), tokens + own_tokens
+        if size >= max_chars:
+            break
+    return len(texts), "".join(texts), spans, attachments, tokens
+
+
 def _segments(max_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Join each block's turns. A leading row without text announces further blocks."""
     for (conv_id, block), turns in groupby(rows_of(batches), itemgetter(0, 1)):
-        for piece, first in enumerate(turns):
-            texts, spans, attachments, size, tokens = [], [], [], 0, 0
-            for _, _, text, own_spans, own_attachments, own_tokens in chain([first], turns):
-                texts.append(text)
-                spans += [(size + span["start"], size + span["end"]) for span in own_spans]
-                attachments += [item | {"start": size + item["start"]} for item in own_attachments]
-                size, tokens = size + len(text), tokens + own_tokens
-                if size >= max_chars:
-                    break
-            yield conv_id, (block, piece), len(texts), "".join(texts), spans, attachments, tokens
+        piece, upcoming = 0, next(turns)
+        if announced := upcoming[2] is None:
+            upcoming = next(turns, None)
+        while upcoming:
+            content = _joined(chain([upcoming], turns), max_chars)
+            upcoming = next(turns, None)
+            is_whole = (block, piece) == (0, 0) and not announced and not upcoming
+            yield conv_id, (block, piece), is_whole, *content
+            piece += 1
 
 
 def format_conversations(
@@ -85,6 +103,7 @@ def format_conversations(
     column are the whole. A new one starts at each multiple of ``segment_turns`` and after
     ``segment_chars``. It has ``n_turns``, ``text``, ``loss_spans`` over the assistant's own words,
     ``attachments``, and ``n_tokens``, in which a marker is one token and attachments are expanded.
+    ``is_whole`` marks an only segment whose turns are all numbered below ``segment_turns``.
 
     A null role is empty, null or empty parts give an empty turn, and a long turn is never cut. Rows
     without ``conv_id`` are one conversation. Null turns come first, ties go by formatted text, and
@@ -98,16 +117,17 @@ def format_conversations(
     )
     work = partial(_flatten, shared_encoder(turns.sparkSession, tokenizer_path), expansion)
     flat = map_batches(typed, work, f"conv_id bigint, turn bigint, {_CONTENT}")
+    block = F.expr(f"turn DIV {segment_turns}")
+    divided = typed.where(~block.eqNullSafe(0)).select("conv_id").distinct()
     ordered = (
-        flat.select("conv_id", F.expr(f"turn DIV {segment_turns} AS block"), *flat.columns[1:])
+        flat.select("conv_id", block.alias("block"), *flat.columns[1:])
+        .unionByName(divided.withColumn("block", F.lit(0)), allowMissingColumns=True)
         .repartition("conv_id", "block")
-        .sortWithinPartitions("conv_id", "turn", "text", "attachments")
+        .sortWithinPartitions("conv_id", "block", "turn", "text", "attachments")
         .drop("turn")
     )
     return map_batches(
-        ordered,
-        lambda batches: as_columns(_segments(segment_chars, batches), step=64),
-        f"conv_id bigint, segment struct<block: bigint, piece: int>, n_turns bigint, {_CONTENT}",
+        ordered, lambda batches: as_columns(_segments(segment_chars, batches), step=64), _SEGMENTS
     )
 
 
@@ -135,11 +155,15 @@ def audit_conversations(segments: DataFrame) -> DataFrame:
 
     ``turns_sha256`` digests the role, a line break, the content and a line break of every turn.
     ``loss_sha256`` and ``loss_chars`` cover the unescaped text under the loss mask. A digest is
-    sequential, so the segments of one conversation stream through one task.
+    sequential, so the segments of a divided conversation stream through one task. Only those are
+    shuffled; a whole conversation is digested where it is read.
     """
-    ordered = (
-        segments.repartition("conv_id")
-        .sortWithinPartitions("conv_id", "segment")
-        .select("conv_id", "text", "loss_spans", "n_tokens", F.size("attachments"))
+
+    def digested(ordered: DataFrame) -> DataFrame:
+        needed = ordered.select("conv_id", "text", "loss_spans", "n_tokens", F.size("attachments"))
+        return map_batches(needed, lambda batches: as_columns(_digests(batches)), _DIGESTS)
+
+    divided = segments.where("NOT is_whole").repartition("conv_id")
+    return digested(segments.where("is_whole")).union(
+        digested(divided.sortWithinPartitions("conv_id", "segment"))
     )
-    return map_batches(ordered, lambda batches: as_columns(_digests(batches)), _DIGESTS)
