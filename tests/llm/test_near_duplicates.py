@@ -107,6 +107,13 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     assert_rows(drop_near_duplicates(with_clashes(docs)), with_clashes(corpus(spark, kept)))
 
 
+def test_rows_that_differ_only_in_other_columns_are_decided_by_their_values(spark):
+    orders = {1: "bac", 2: "cba", None: "acb"}
+    rows = [(n, prose(n, 30), "aa", source) for n, sources in orders.items() for source in sources]
+    kept = drop_near_duplicates(with_clashes(corpus(spark, rows)))
+    assert_rows(kept, with_clashes(corpus(spark, [row for row in rows if row[-1] == "a"])))
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_components(corpus(spark, [])).isEmpty()
 

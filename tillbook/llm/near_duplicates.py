@@ -281,8 +281,18 @@ def near_duplicate_components(
     )
 
 
+def _one_of_each(repeated: DataFrame) -> DataFrame:
+    """One row per id and text, chosen by its values so that a retried task picks the same."""
+    row = F.struct("*")
+    first = F.min_by(row, F.to_json(row.dropFields("text"))).alias("first")
+    return repeated.groupBy("doc_id", "text").agg(first).select("first.*")
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of ``docs``, unchanged, per component; of a repeated row only one copy stays."""
+    """One row of ``docs``, unchanged, per component; of a repeated row only one copy stays.
+
+    Of rows that agree in id and text, the one stays whose other columns sort first as JSON.
+    """
     copies = unused_name(docs, "copies")
     is_keeper = F.struct(*KEY) == F.struct(*(f"keeper.{key}" for key in KEY))
     verdicts = (
@@ -295,5 +305,5 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     judged = attach(docs, exceptions.hinted())
     kept = judged.where(F.isnull(copies))
     if exceptions.metrics["repeated"]:
-        kept = kept.union(judged.where(F.col(copies) > 1).dropDuplicates(["doc_id", "text"]))
+        kept = kept.union(_one_of_each(judged.where(F.col(copies) > 1)))
     return kept.drop(copies)
