@@ -10,7 +10,7 @@ The seeds of a crowded anchor are not compared with each other. Each is extended
 windows, and those are counted, which finds the same matches for any number of copies.
 
 Winnowing costs less than shuffling its results. So a seed travels as its number within its
-document, and the few documents that share an anchor are winnowed again to find the seed's words.
+document, and the documents that share an anchor are winnowed again to find the seed's words.
 """
 
 from collections.abc import Iterator
