@@ -11,7 +11,8 @@ from tillbook.scratch import stage
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
-# Results are filed under both id and text, so that null or repeated ids mix up no texts.
+# Results are filed under 96 bits that all depend on the text, so that null or repeated ids mix up
+# no texts. Equal texts with different ids always differ in ``id_key``.
 KEY = ("id_key", "text_key")
 
 
@@ -27,7 +28,7 @@ def document_id() -> Column:
 
 def key_columns() -> list[Column]:
     """The values of ``KEY`` for a document; never null."""
-    return [F.xxhash64(document_id()).alias("id_key"), F.hash("text").alias("text_key")]
+    return [F.xxhash64("text", document_id()).alias("id_key"), F.hash("text").alias("text_key")]
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
