@@ -66,6 +66,17 @@ def test_leaks_are_found_anywhere_and_look_alikes_are_not(spark, index_bytes):
     assert [overlaps[item] for item in (1, 2, 41)] == [(1.0, 1.0), (1.0, 0.0), (1.0, None)]
 
 
+def test_matches_and_scores_do_not_depend_on_the_size_of_the_blocks(spark):
+    excerpts = [" ".join(words_of(f"{ITEMS[n][1]} {ITEMS[n][2]}")[n % 35 :]) for n in range(40)]
+    docs = corpus(spark, [(n, f"{prose(n, 50)} {text}") for n, text in enumerate(excerpts)])
+    whole, divided = (
+        decontamination.find_contamination(docs, items_frame(spark), index_bytes=size).collect()
+        for size in (2**22, 4000)
+    )
+    assert len(whole) > 25
+    assert_rows(divided, whole)
+
+
 def test_only_the_contaminated_rows_are_flagged_and_dropped(spark):
     dirty = [(1008, ITEMS[7][1]), (None, ITEMS[8][1]), *[(5, f"{ITEMS[9][1]} {ITEMS[0][1]}")] * 2]
     docs, items = with_clashes(corpus(spark, odd_rows() + dirty)), with_clashes(items_frame(spark))

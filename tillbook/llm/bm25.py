@@ -4,9 +4,11 @@ Weights are divided by the entry's score for its own words, so one threshold sui
 length. The cursors of all queries of a slice advance together, which lets numpy take each step.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
-from tillbook.llm.words import run_starts
+from tillbook.llm.words import positions_in, run_starts
 
 K1, B = 1.2, 0.75
 
@@ -20,20 +22,40 @@ _LOW = 2**32 - 1
 _ROUNDING = 1e-9
 
 
+class Collection(NamedTuple):
+    """How many ``entries`` and ``words`` there are in all, and the ``holders`` of some terms."""
+
+    entries: int
+    words: int
+    terms: np.ndarray
+    holders: np.ndarray
+
+
+def postings(entries: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The vocabulary, and then the term, entry and frequency of each posting, ordered by term."""
+    vocabulary, terms = np.unique(words, return_inverse=True)
+    pairs, frequency = np.unique(terms << 32 | entries, return_counts=True)
+    return vocabulary, pairs >> 32, pairs & _LOW, frequency
+
+
 class Index:
-    """Postings of entries that are given as two arrays: entry numbers and their words' hashes."""
+    """Postings of entries that are given as two arrays: entry numbers and their words' hashes.
+
+    Entries that are part of a larger ``collection`` get the weights they would have in its index.
+    """
 
-    def __init__(self, entries: np.ndarray, words: np.ndarray):
-        self.size = size = int(entries.max()) + 1
-        vocabulary, terms = np.unique(words, return_inverse=True)
-        pairs, frequency = np.unique(terms * size + entries, return_counts=True)
-        term, entry = np.divmod(pairs, size)
+    def __init__(
+        self, entries: np.ndarray, words: np.ndarray, collection: Collection | None = None
+    ):
+        self.size = int(entries.max()) + 1
+        vocabulary, term, entry, frequency = postings(entries, words)
+        whole = collection or Collection(self.size, len(words), vocabulary, np.bincount(term))
 
-        holders, lengths = np.bincount(term)[term], np.bincount(entries)
-        rarity = np.log1p((size - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * lengths[entry] / lengths.mean())
+        holders = whole.holders[positions_in(vocabulary, whole.terms)][term]
+        rarity = np.log1p((whole.entries - holders + 0.5) / (holders + 0.5))
+        damping = K1 * (1 - B + B * np.bincount(entries)[entry] * whole.entries / whole.words)
         weight = rarity * frequency * (K1 + 1) / (frequency + damping)
-        telling = holders <= max(_STOP_SHARE * size, _STOP_ENTRIES)
+        telling = holders <= max(_STOP_SHARE * whole.entries, _STOP_ENTRIES)
         kept = telling | (np.bincount(entry, telling)[entry] < _FEWEST_TERMS)
 
         indexed, self.term = np.unique(term[kept], return_inverse=True)
