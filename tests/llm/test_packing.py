@@ -60,6 +60,18 @@ def test_every_token_of_odd_rows_is_in_exactly_one_piece(spark, plain_ids):
     assert max(filled_lengths(pieces)) == 256
 
 
+def test_the_copies_of_one_row_are_spread_over_the_groups(spark):
+    rows = [(n, prose(n, 20)) for n in range(1000)] + [(None, prose("copied", 20))] * 1000
+    one, other = (
+        packing.pack_documents(docs, tokenizer_file(), 256, group_bytes=20_000).collect()
+        for docs in (corpus(spark, rows), corpus(spark, rows[::-1]).repartition(5))
+    )
+    assert_rows(one, other)
+    groups = Counter(piece.sequence_id >> 32 for piece in one if piece.start == 0)
+    assert groups.total() == len(rows)
+    assert max(groups.values()) < 2 * len(rows) / len(groups)
+
+
 def test_partitioning_does_not_matter_and_short_documents_can_stay_whole(spark):
     docs = corpus(spark, [(n, prose(n, 5 + n % 30)) for n in range(200)])
     one, other = (

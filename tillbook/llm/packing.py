@@ -2,6 +2,7 @@
 
 Documents are dealt into groups by a seeded hash, and each group is packed on its own. A group
 holds hundreds of sequences, which is enough to fill them, and its texts are shuffled only once.
+No hash tells the copies of one row apart, so a much repeated row is counted and dealt in bundles.
 """
 
 import math
@@ -20,6 +21,11 @@ from pyspark.sql import functions as F
 from tillbook.llm.batches import Columns, map_batches, rows_of
 from tillbook.llm.documents import document_id, whole_text
 from tillbook.llm.tokens import ID, shared_encoder
+from tillbook.scratch import measured, stage
+
+# Any row outside this many of the most repeated is, with its copies, a tiny share of the corpus.
+_BUNDLED_ROWS = 100_000
+_BUNDLES_PER_GROUP = 32
 
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint,"
@@ -105,6 +111,54 @@ def fill_gaps(sequences: list[Sequence], capacity: int, max_gap: int) -> list[Se
     return [sequence for sequence in sequences if sequence.pieces]
 
 
+def _divided(rows: DataFrame, most: Column) -> DataFrame:
+    """Each row as rows of at ``most`` so many ``copies``, each with a ``draw`` of its own."""
+    copies = F.col("copies")
+    return rows.withColumn("first", F.explode(F.sequence(F.lit(0), copies - 1, most))).select(
+        "doc_id",
+        "text",
+        F.xxhash64("draw", "first").alias("draw"),
+        F.least(most, copies - F.col("first")).alias("copies"),
+    )
+
+
+def _bundles(repeated: DataFrame, bundle_bytes: int) -> DataFrame:
+    """Equal rows as bundles of about ``bundle_bytes``.
+
+    They are divided in two steps, so that no single task writes all bundles of a row.
+    """
+    counted = repeated.groupBy("doc_id", "text", "draw").agg(F.count("*").alias("copies"))
+    per_bundle = F.ceil(bundle_bytes / (F.octet_length("text") + 1))
+    per_heap = per_bundle * F.ceil(F.sqrt(F.col("copies") / per_bundle))
+    partitions = int(repeated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _divided(_divided(counted, per_heap).repartition(partitions, "draw"), per_bundle)
+
+
+def _dealt(docs: DataFrame, group_bytes: int, seed: int) -> DataFrame:
+    """``group``, ``doc_id``, ``text`` and ``copies``, one group after the other in seeded order."""
+    rows = docs.select(document_id(), whole_text().cast("binary").alias("text")).withColumns(
+        {"draw": F.xxhash64(F.lit(seed), "doc_id", "text"), "copies": F.lit(1)}
+    )
+    tallies = rows.groupBy("draw").agg(
+        F.count("*").alias("copies"), F.sum(F.octet_length("text") + 1).alias("bytes")
+    )
+    is_hot = (F.col("copies") > 1) & (F.col("bytes") > group_bytes)
+    tallies, seen = measured(tallies, stage, bytes=F.sum("bytes"), hot=F.count_if(is_hot))
+    if seen["hot"]:
+        hottest = tallies.where(is_hot).orderBy(F.desc("bytes"), "draw").limit(_BUNDLED_ROWS)
+        hot = F.broadcast(hottest.select("draw"))
+        bundle_bytes = math.ceil(group_bytes / _BUNDLES_PER_GROUP)
+        bundles = _bundles(rows.join(hot, "draw", "left_semi"), bundle_bytes)
+        rows = rows.join(hot, "draw", "left_anti").unionByName(bundles)
+    group = F.pmod("draw", F.lit(math.ceil((seen["bytes"] or 1) / group_bytes)))
+    return (
+        rows.withColumn("group", group)
+        .repartition("group")
+        .sortWithinPartitions("group", "draw")
+        .select("group", "doc_id", "text", "copies")
+    )
+
+
 def _portions(rows: Iterator[tuple], most_bytes: int) -> Iterator[list[tuple]]:
     """The rows of a group; in several lists only if it came out far larger than planned."""
     portion, size = [], 0
@@ -140,13 +194,9 @@ def pack_documents(
     the result does not depend on partitioning. Other columns are ignored; no rows give no pieces.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
-    texts = docs.select(document_id(), whole_text().cast("binary").alias("text"))
-    total_bytes = texts.agg(F.sum(F.octet_length("text").cast("bigint") + 1)).first()[0] or 1
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    group = F.pmod(draw, F.lit(math.ceil(total_bytes / group_bytes))).alias("group")
 
     def pack(portion: list[tuple], sequence_ids: Iterator[int]) -> Iterator[tuple]:
-        _, doc_ids, contents = zip(*portion)
+        doc_ids, contents = zip(*portion)
         ids, bounds = encoder.value.encode(pa.array(contents, pa.large_binary()), end_id)
         lengths = np.diff(bounds).tolist()
         sequences = first_fit_decreasing(lengths, sequence_length)
@@ -160,13 +210,13 @@ def pack_documents(
                 offset += length
 
     def pack_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for number, rows in groupby(rows_of(batches), itemgetter(0)):
+        for number, bundles in groupby(rows_of(batches), itemgetter(0)):
+            rows = ((doc_id, text) for _, doc_id, text, copies in bundles for _ in range(copies))
             sequence_ids = count(number << 32)
             for portion in _portions(rows, 2 * group_bytes):
                 yield list(zip(*pack(portion, sequence_ids)))
 
-    dealt = texts.select(group, "*").repartition("group").sortWithinPartitions("group", draw)
-    return map_batches(dealt, pack_groups, _PIECES)
+    return map_batches(_dealt(docs, group_bytes, seed), pack_groups, _PIECES)
 
 
 def padded_length(tokens: Column, sequence_length: int = 1024) -> Column:
