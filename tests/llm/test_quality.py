@@ -57,6 +57,18 @@ def test_the_estimate_ignores_a_third_of_outliers_in_each_cohort(spark):
         assert estimate.log_det == pytest.approx(np.log(np.linalg.det(found)))
 
 
+def test_the_estimate_of_a_cohort_does_not_depend_on_the_others(spark):
+    skewed = [(0, point) for point in np.random.default_rng(1).lognormal(size=(500, 3)).tolist()]
+    constant = [(cohort, [1.0, 2.0, 3.0]) for cohort in range(1, 500)]
+
+    def estimate(rows: list[tuple]) -> list[float]:
+        points = spark.createDataFrame(rows, "cohort long, x array<double>").coalesce(2)
+        fit = fit_cohorts(points.checkpoint(), [0.01] * 3).table.where("cohort = 0").first()
+        return [*fit.centre, *fit.inverse]
+
+    assert estimate(skewed + constant) == pytest.approx(estimate(skewed))
+
+
 def test_documents_are_judged_among_their_peers(spark, configure):
     configure(broadcastBytes=-1, hotKeyRows=40)
     usual = [(prose(n, 200), "aa", "blog") for n in range(70)]

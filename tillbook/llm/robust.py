@@ -3,7 +3,8 @@
 This is the concentration step of Rousseeuw and Van Driessen (1999), regularised by a least spread
 per statistic, from two deterministic starts. A step is one pass: moments are summed per cohort and
 narrow band of distance, and the closest bands are then added up, so no cohort is ever sorted or
-gathered in one place. The estimates stay a table and are inverted by column expressions.
+gathered in one place. The estimates stay a table and are inverted by column expressions. Each fit
+takes steps until it has settled itself, so no cohort's estimate depends on the other cohorts.
 """
 
 import math
@@ -12,11 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.frames import union_all
 from tillbook.operators.joins import Lookup
 
 _BANDS_PER_LOG = 16
-_MOST_STEPS = 12
-# Steps end once they lower the cohorts' log-determinants by less than this on average.
+# A fit ends once a step lowers its log-determinant by no more than this. The least spread bounds
+# that from below, so every fit does end.
 _SETTLED = 0.005
 _REWEIGHTING_SHARE = 0.975
 
@@ -66,7 +68,10 @@ def squared_distance(order: int) -> Column:
 
 
 def _estimates(moments: DataFrame, least_spread: Sequence[float], factor: float) -> DataFrame:
-    """``centre``, ``inverse`` and ``log_det`` from the means ``m<i>`` and ``m<i>_<j>``."""
+    """``centre``, ``inverse`` and ``log_det`` from the means ``m<i>`` and ``m<i>_<j>``.
+
+    A fit is still ``moving`` if this is a clear gain on its ``earlier_log_det``.
+    """
     order = range(len(least_spread))
     cells = (
         f"{factor}D * (m{min(i, j)}_{max(i, j)} - m{i} * m{j}) + {(i == j) * least_spread[i] ** 2}D"
@@ -82,6 +87,7 @@ def _estimates(moments: DataFrame, least_spread: Sequence[float], factor: float)
         )
         .selectExpr(*names, f"{_INVERSE_SQL.format(p=len(order))} AS solved")
         .selectExpr(*names, "solved.matrix AS inverse", "solved.log_det")
+        .withColumn("moving", F.col("log_det") < F.col("earlier_log_det") - _SETTLED)
     )
 
 
@@ -102,18 +108,22 @@ def _starts(points: DataFrame, least_spread: Sequence[float]) -> DataFrame:
         for name, term in _products(order).items()
     }
     both = summary.selectExpr("*", "explode(array(0, 1)) AS start", "0D AS earlier_log_det")
-    return _estimates(both.withColumns(around_median), least_spread, 1.0)
+    # A start describes no subset of the right size, so its determinant is none to beat.
+    return _estimates(both.withColumns(around_median), least_spread, 1.0).withColumns(
+        {"log_det": F.lit(math.inf), "moving": F.lit(True)}
+    )
 
 
 def _refit(
     points: DataFrame, estimates: Lookup, least_spread: Sequence[float], weight: str, share: float
 ) -> Lookup:
-    """New estimates from the bands of distance, each taken with ``weight``: ``share`` in all."""
+    """Refit the moving estimates to their bands of distance by ``weight``: ``share`` in all."""
     order, fit = len(least_spread), ["cohort", "start", "earlier_log_det"]
     products = _products(order)
     band = F.floor(F.log(F.greatest(squared_distance(order), F.lit(1e-6))) * _BANDS_PER_LOG)
     bands = (
         estimates.join_to(points, ["cohort"])
+        .where("moving")
         .groupBy("cohort", "start", F.col("log_det").alias(fit[-1]), band.alias("band"))
         .agg(F.count("*").alias("n"), *(F.expr(f"sum({v}) AS {k}") for k, v in products.items()))
     )
@@ -124,8 +134,7 @@ def _refit(
     )
     # Trimming shrinks the covariance of normal data by the inverse of this.
     factor = share / chi_square_share(chi_square_quantile(share, order), order + 2)
-    progress = F.avg(F.abs(F.col("earlier_log_det") - F.col("log_det")))
-    return Lookup(_estimates(moments, least_spread, factor), progress=progress)
+    return Lookup(_estimates(moments, least_spread, factor), moving=F.count_if("moving"))
 
 
 def fit_cohorts(points: DataFrame, least_spread: Sequence[float], support: float = 0.6) -> Lookup:
@@ -138,12 +147,12 @@ def fit_cohorts(points: DataFrame, least_spread: Sequence[float], support: float
     fit = "PARTITION BY cohort, start"
     closest = f"""greatest(0D, least(1D,
         ({support}D * sum(n) OVER ({fit}) - sum(n) OVER ({fit} ORDER BY band) + n) / n))"""
-    estimates = Lookup(_starts(points, least_spread))
-    for _ in range(_MOST_STEPS):
+    estimates, settled = Lookup(_starts(points, least_spread)), []
+    while not settled or estimates.metrics["moving"]:
         estimates = _refit(points, estimates, least_spread, closest, support)
-        if (estimates.metrics["progress"] or 0) < _SETTLED:
-            break
+        settled.append(estimates.table.where("NOT moving"))
     best = F.min_by(F.struct("*"), F.struct(F.round("log_det", 9), "start")).alias("best")
-    tightest = Lookup(estimates.table.groupBy("cohort").agg(best).select("best.*"))
+    winners = union_all(settled).groupBy("cohort").agg(best).select("best.*")
+    tightest = Lookup(winners.withColumn("moving", F.lit(True)))
     reach = math.log(chi_square_quantile(_REWEIGHTING_SHARE, len(least_spread))) * _BANDS_PER_LOG
     return _refit(points, tightest, least_spread, f"double(band < {reach})", _REWEIGHTING_SHARE)
