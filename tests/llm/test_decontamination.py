@@ -66,6 +66,49 @@ def test_leaks_are_found_anywhere_and_look_alikes_are_not(spark, index_bytes):
     assert [overlaps[item] for item in (1, 2, 41)] == [(1.0, 1.0), (1.0, 0.0), (1.0, None)]
 
 
+def test_a_term_of_every_entry_stays_in_the_index():
+    words = np.arange(1200, dtype=np.uint64).reshape(200, 6)
+    words[:, 0] = 0
+    index = Index(np.repeat(np.arange(200), 6), words.ravel())
+    assert len(index.entry) == words.size
+
+
+@pytest.mark.parametrize("length", [8, 30])
+def test_a_question_that_a_third_of_the_items_share_is_found(spark, length):
+    shared = prose("shared", length)
+    items = [
+        (n, prose(n, length) if n % 3 else shared, " ".join(f"rare{n}x{k}" for k in range(5)))
+        for n in range(200)
+    ]
+    docs = corpus(spark, [(1, f"{prose('a', 90)} {shared} {prose('b', 90)}"), (2, prose("c", 200))])
+    found = decontamination.find_contamination(docs, items_frame(spark, items))
+    assert_rows(
+        found.select("doc_id", "item_id", "question_overlap", found.score > 0),
+        [(1, n, 1.0, True) for n in range(0, 200, 3)],
+    )
+
+
+def test_every_excerpt_of_twenty_words_is_found_with_its_score(spark):
+    items = [(length, prose(f"long {length}", length), "") for length in (59, 64, 128, 500)]
+    excerpts = [
+        (length, " ".join(words_of(text)[at : at + 20]))
+        for length, text, _ in items
+        for at in range(length - 19)
+    ]
+    texts = [f"{prose(n, n % 130)} {text} {prose(-n, 40)}" for n, (_, text) in enumerate(excerpts)]
+    docs, benchmark = corpus(spark, enumerate(texts)), items_frame(spark, ITEMS + items)
+    found, unpruned = (
+        decontamination.find_contamination(docs, benchmark, evidence).collect()
+        for evidence in (decontamination.Evidence(), decontamination.Evidence(min_score=1e-6))
+    )
+    assert_rows(
+        [(row.doc_id, row.item_id) for row in found],
+        [(n, item) for n, (item, _) in enumerate(excerpts)],
+    )
+    assert 0 < min(row.score for row in found) < decontamination.Evidence.min_score
+    assert_rows(found, unpruned)
+
+
 def test_matches_and_scores_do_not_depend_on_the_size_of_the_blocks(spark):
     excerpts = [" ".join(words_of(f"{ITEMS[n][1]} {ITEMS[n][2]}")[n % 35 :]) for n in range(40)]
     docs = corpus(spark, [(n, f"{prose(n, 50)} {text}") for n, text in enumerate(excerpts)])

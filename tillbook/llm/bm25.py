@@ -14,9 +14,6 @@ K1, B = 1.2, 0.75
 
 # Postings whose entry numbers agree but for these last bits form a block.
 _BLOCK_BITS = 4
-# A term in more than this share and this number of the entries is a stop word. An entry keeps its
-# stop words only if it would otherwise have fewer terms than the third figure.
-_STOP_SHARE, _STOP_ENTRIES, _FEWEST_TERMS = 0.05, 8, 5
 
 _LOW = 2**32 - 1
 _ROUNDING = 1e-9
@@ -55,12 +52,9 @@ class Index:
         rarity = np.log1p((whole.entries - holders + 0.5) / (holders + 0.5))
         damping = K1 * (1 - B + B * np.bincount(entries)[entry] * whole.entries / whole.words)
         weight = rarity * frequency * (K1 + 1) / (frequency + damping)
-        telling = holders <= max(_STOP_SHARE * whole.entries, _STOP_ENTRIES)
-        kept = telling | (np.bincount(entry, telling)[entry] < _FEWEST_TERMS)
 
-        indexed, self.term = np.unique(term[kept], return_inverse=True)
-        self.vocabulary, self.entry = vocabulary[indexed], entry[kept]
-        self.weight = weight[kept] / np.bincount(self.entry, weight[kept])[self.entry]
+        self.vocabulary, self.term, self.entry = vocabulary, term, entry
+        self.weight = weight / np.bincount(entry, weight)[entry]
 
         self._keys = self.term << 32 | self.entry
         self._list_start = run_starts(self.term)
