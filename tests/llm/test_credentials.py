@@ -72,6 +72,17 @@ def test_weak_parts_are_reported_only_next_to_a_complement(spark):
     assert_rows(found.select("doc_id", "spans.kind"), enumerate(cases.values()))
 
 
+def test_parts_of_any_length_are_found_and_masked(spark):
+    cases = {}
+    for length in (129, 300, 100_000):
+        key, plain = (RANDOM * length)[:length], "x" * length
+        cases[f"https://bob:{plain}@db.test/shop"] = "https://*:*@*/shop"
+        cases[f"https://{plain}:s3cr!t@db.test/shop"] = "https://*:*@*/shop"
+        cases[f"{ACCESS} {key}"] = cases[f"{key} {ACCESS}"] = "* *"
+    redacted = credentials.redact_credentials(corpus(spark, enumerate(cases)), mask="*")
+    assert_rows(redacted.select("doc_id", "text"), enumerate(cases.values()))
+
+
 def test_the_interval_join_equals_a_comparison_of_all_parts(spark):
     texts, reach = jumbles(), 20
     parts = list(zip(*credentials.candidate_parts(pa.array(texts))))

@@ -46,7 +46,7 @@ def _assignment(names: str, value: str) -> str:
 def _looks_random(match: re.Match) -> bool:
     token = match[0]
     classes = all(re.search(characters, token) for characters in ("[a-z]", "[A-Z]", "[0-9]"))
-    return classes and len(token) <= 256 and len(set(token)) >= 14
+    return classes and len(set(token)) >= 14
 
 
 def _is_no_scheme(match: re.Match) -> bool:
@@ -64,7 +64,7 @@ STRONG_RULES = (
     Rule("hex", SECRET, "[0-9a-f]{24,}"),
 )
 
-_LOGIN = r"[^\x00-\x20:/@]{1,128}"
+_LOGIN = r"[^\x00-\x20:/@]+"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?"
 _ACCOUNT_NAMES = "user(?:_?name)?|login|(?:client|account|app|tenant|key)_?id"
 _HOST_NAMES = "host(?:name)?|server|endpoint"
