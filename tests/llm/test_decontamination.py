@@ -120,6 +120,22 @@ def test_matches_and_scores_do_not_depend_on_the_size_of_the_blocks(spark):
     assert_rows(divided, whole)
 
 
+def test_blocks_are_indexed_in_tasks_and_share_one_pass(spark, monkeypatch, capsys):
+    docs = corpus(spark, [(n, ITEMS[n][1]) for n in range(41)])
+    with monkeypatch.context() as patch:
+        for name in ("toArrow", "toPandas", "toLocalIterator"):
+            patch.setattr(type(docs), name, lambda *_: pytest.fail("the items were gathered"))
+        found = decontamination.find_contamination(docs, items_frame(spark), index_bytes=4000)
+    found.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert_rows(found.select("doc_id", "item_id"), [(n, n) for n in range(41)])
+
+
+def test_items_without_words_match_nothing(spark):
+    docs, items = corpus(spark, [(1, "some text"), (2, "?!")]), [(1, None, None), (2, "?!", "")]
+    assert decontamination.find_contamination(docs, items_frame(spark, items)).isEmpty()
+
+
 def test_only_the_contaminated_rows_are_flagged_and_dropped(spark):
     dirty = [(1008, ITEMS[7][1]), (None, ITEMS[8][1]), *[(5, f"{ITEMS[9][1]} {ITEMS[0][1]}")] * 2]
     docs, items = with_clashes(corpus(spark, odd_rows() + dirty)), with_clashes(items_frame(spark))
