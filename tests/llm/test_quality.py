@@ -7,12 +7,13 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.llm.samples import corpus, odd_rows, prose, with_clashes, words_of
 from tillbook.llm import queries
 from tillbook.llm.quality import COUNTS, judge_quality, text_statistics
-from tillbook.llm.robust import chi_square_quantile, fit_cohorts
+from tillbook.llm.robust import chi_square_quantile, fit_cohorts, widened_distance
 
 
 def plain_counts(text: str | None) -> tuple:
@@ -86,6 +87,34 @@ def test_documents_are_judged_among_their_peers(spark, configure):
     assert_rows(rejected, [(n, False) for n in range(len(junk))])
 
 
+def test_a_large_share_of_repeats_is_excused_only_in_a_short_document(spark):
+    def lines(seed, count: int) -> list[str]:
+        return [" ".join(words_of(prose(f"{seed} {n}", 20))) for n in range(count)]
+
+    heading = "Tano kite nake"
+    usual = [lines(n, 3 + n) for n in range(80)]
+    usual += [[heading, *lines("framed", count), heading] for count in (3, 10, 70)]
+    passage = lines("passage", 15)
+    junk = [
+        lines("menu", 70) + ["Tanoki"] * 30,
+        lines("copies", 70) + lines("copy", 1) * 30,
+        [*passage, *lines("echo", 70), " ".join(passage)],
+    ]
+    verdicts = judge_quality(corpus(spark, enumerate(map("\n".join, junk + usual))))
+    rejected = verdicts.where("NOT kept").select("doc_id", "base_failed")
+    assert_rows(rejected, [(n, False) for n in range(len(junk))])
+
+
+def test_the_widened_distance_is_that_under_the_widened_covariance(spark):
+    rng = np.random.default_rng(2)
+    covariance, (x, centre) = np.cov(rng.normal(size=(4, 9))), rng.normal(size=(2, 4))
+    row = (x.tolist(), centre.tolist(), np.linalg.inv(covariance).ravel().tolist())
+    frame = spark.createDataFrame([row], ["x", "centre", "inverse"])
+    found = frame.select(widened_distance(4, 1, 3, F.lit(0.3), F.lit(2.0))).first()[0]
+    widened = covariance + np.diag([0, 0.3, 0, 2.0])
+    assert found == pytest.approx((x - centre) @ np.linalg.solve(widened, x - centre))
+
+
 def test_the_chi_square_quantile_matches_the_tables():
     assert chi_square_quantile(0.975, 6) == pytest.approx(14.449, abs=1e-3)
     assert chi_square_quantile(0.5, 1) == pytest.approx(0.455, abs=1e-3)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.documents import document_id, whole_text
-from tillbook.llm.robust import chi_square_quantile, fit_cohorts, squared_distance
+from tillbook.llm.robust import chi_square_quantile, fit_cohorts, widened_distance
 from tillbook.operators.joins import Lookup
 from tillbook.scratch import stage
 
@@ -18,17 +18,21 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
 # Each statistic, transformed so that its variance depends little on its level, and its least
-# spread. Several are zero for most prose, where a few symbols, or a heading that returns as the
-# footer, must not make an outlier.
+# spread. Several are zero for most prose, where a few symbols must not make an outlier.
 _STATISTICS = {
     "ln(word_chars / n_words)": 0.05,
     "sqrt(n_symbols / (n_words + n_symbols))": 0.05,
     "sqrt(n_capitals / word_chars)": 0.04,
     "sqrt(1 - n_letters / word_chars)": 0.05,
-    "sqrt(n_dup_lines / n_lines)": 0.14,
-    "sqrt(n_repeat_words / n_words)": 0.14,
+    "sqrt(n_dup_lines / n_lines)": 0.05,
+    "sqrt(n_repeat_words / n_words)": 0.05,
 }
 
+# A heading that returns as the footer is a large share of a short document, but not of a long one.
+# So the last two statistics get extra variance, which beyond these sizes falls with the size.
+_SHORT_VARIANCE = 0.14**2 - 0.05**2
+_SHORT_SIZES = {"n_lines": 6, "n_words": 200}
+
 
 def _sorted_windows(words: Column) -> Column:
     """Every three-word window with its place ``at``, so that equal windows are neighbours."""
@@ -102,7 +106,8 @@ def judge_quality(
     ``max_repeat_percent`` of them in repeated three-word windows. All others are fitted per
     ``lang`` and ``source``. One is kept unless normal data would exceed its Mahalanobis
     ``distance`` with a chance below ``false_alarms``. Where a group has fewer than ``min_peers``
-    such documents, the language stands in for it, and for a rare language the whole corpus.
+    such documents, the language stands in for it, and for a rare language the whole corpus. The
+    fewer lines and words a document has, the larger the share of them that may be repeats.
 
     A null or empty text has zero counts, fails and has no distance; long texts count whole. A null
     language or source is a value like any other, and null ids are passed on. Repeated rows each
@@ -116,6 +121,7 @@ def judge_quality(
         text_statistics(docs).select(
             "doc_id",
             *COUNTS,
+            "n_lines",
             failed.alias("base_failed"),
             vector.alias("x"),
             F.array(*_cohorts()).alias("cohorts"),
@@ -136,8 +142,10 @@ def judge_quality(
     estimates = fit_cohorts(points, list(_STATISTICS.values()))
 
     assigned = peers.join_to(rows.withColumn("group", F.col("cohorts")[0]), ["group"], "left")
-    distance = squared_distance(len(_STATISTICS))
-    is_usual = distance <= chi_square_quantile(1 - false_alarms, len(_STATISTICS))
+    order = len(_STATISTICS)
+    extras = (_SHORT_VARIANCE * n / F.greatest(size, F.lit(n)) for size, n in _SHORT_SIZES.items())
+    distance = widened_distance(order, order - 2, order - 1, *extras)
+    is_usual = distance <= chi_square_quantile(1 - false_alarms, order)
     return estimates.join_to(assigned, ["cohort"], "left").select(
         "doc_id",
         *COUNTS,

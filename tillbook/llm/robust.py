@@ -67,6 +67,23 @@ def squared_distance(order: int) -> Column:
     )
 
 
+def widened_distance(order: int, i: int, j: int, extra_i: Column, extra_j: Column) -> Column:
+    """``squared_distance`` with a row's own extra variances added to statistics ``i`` and ``j``.
+
+    By the Woodbury identity, which spares inverting a matrix for each row.
+    """
+
+    def pull(row: int) -> Column:
+        terms = (f"inverse[{row * order + k}] * (x[{k}] - centre[{k}])" for k in range(order))
+        return F.expr(" + ".join(terms))
+
+    ii, ij, jj = (F.col("inverse")[a * order + b] for a, b in ((i, i), (i, j), (j, j)))
+    wide_i, wide_j, both = 1 + extra_i * ii, 1 + extra_j * jj, extra_i * extra_j * ij
+    relief = extra_i * wide_j * pull(i) ** 2 + extra_j * wide_i * pull(j) ** 2
+    relief -= 2 * both * pull(i) * pull(j)
+    return squared_distance(order) - relief / (wide_i * wide_j - both * ij)
+
+
 def _estimates(moments: DataFrame, least_spread: Sequence[float], factor: float) -> DataFrame:
     """``centre``, ``inverse`` and ``log_det`` from the means ``m<i>`` and ``m<i>_<j>``.
 
