@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from tillbook.operators.frames import union_all
 from tillbook.operators.joins import Lookup
 from tillbook.operators.ranking import top_n_per_group, with_position
-from tillbook.scratch import materialize, measured
+from tillbook.scratch import materialize, measured, stage
 
 # With this many features per product, few products are hashed to the same one.
 _FEATURES_PER_PRODUCT = 4
 
+# Centres are dense, and every step collects and broadcasts them. This many weights take 16 MB.
+_MODEL_WEIGHTS = 2**21
+
 # A cluster's ranking is blended with the overall one, as if it had this many average members more.
 _PRIOR_CUSTOMERS = 30
 
@@ -31,9 +34,10 @@ def purchases(sales: DataFrame) -> DataFrame:
     return bought.select("customer_id", "description").distinct()
 
 
-def feature_count(products: int) -> int:
-    """The power of two that gives a catalogue of this size enough features."""
-    return 2 ** (_FEATURES_PER_PRODUCT * products - 1).bit_length()
+def feature_count(products: int, clusters: int = 1) -> int:
+    """Enough features for a catalogue of this size, as far as a model of ``clusters`` has room."""
+    enough = 2 ** (_FEATURES_PER_PRODUCT * products - 1).bit_length()
+    return min(enough, max(_MODEL_WEIGHTS // clusters, 1))
 
 
 def _taste_clusters(bought: DataFrame, clusters: int, features: int, seed: int) -> DataFrame:
@@ -80,7 +84,7 @@ def _cluster_rankings(
         with_position(scored, [(F.col("inside") + prior).desc(), "description"], by=["cluster"])
         .join(F.broadcast(depths), "cluster")
         .where(F.col("position") <= F.col("products") + n)
-        .select("cluster", "description", F.col("position").alias("rank"))
+        .select("cluster", "popularity", "description", F.col("position").alias("rank"))
     )
 
 
@@ -99,20 +103,23 @@ def recommend(
 ) -> DataFrame:
     """For every buyer, ``n`` products that others bought and they did not, best first.
 
-    By default the number of ``features`` follows the catalogue. The model takes 8 bytes per cluster
-    and feature on every machine, so name fewer for millions of products.
+    By default the number of ``features`` follows the catalogue until the model takes 16 MB. Beyond
+    that more products share a feature; every purchase still counts, and any product can be offered.
     """
-    bought = materialize(purchases(sales))
+    bought = stage(purchases(sales))
     buyers = bought.groupBy("description").agg(F.count("*").alias("buyers"))
     ranked = with_position(buyers, [F.desc("buyers"), "description"])
     catalogue = Lookup(ranked.withColumnRenamed("position", "popularity"), products=F.count("*"))
-    features = features or feature_count(catalogue.metrics["products"])
+    features = features or feature_count(catalogue.metrics["products"], clusters)
+    # Each join is stored, so that its table is broadcast once and not together with the others.
     bought = catalogue.join_to(bought, ["description"], columns=["description", "popularity"])
+    bought = stage(bought.drop("description"))
     tastes = _taste_clusters(bought, clusters, features, seed)
     members = Lookup(tastes.select("customer_id", "cluster", "products"), customers=F.count("*"))
-    bought = members.join_to(bought, ["customer_id"])
+    bought = stage(members.join_to(bought, ["customer_id"]))
     rankings = Lookup(_cluster_rankings(bought, catalogue.table, members, n))
-    taken = rankings.join_to(bought, ["cluster", "description"])
+    product = ["cluster", "popularity"]
+    taken = rankings.join_to(bought, product, columns=[*product, "rank"])
     taken = taken.where(F.col("rank") <= F.col("products") + n).select("customer_id", "rank")
     free = _leading_ranks(members.table, n).join(taken, ["customer_id", "rank"], "left_anti")
     offers = materialize(top_n_per_group(free, ["customer_id"], ["rank"], n))
