@@ -1,6 +1,7 @@
 """Retrieval against exhaustive scoring. The test items and their leaks are made up."""
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,6 +9,7 @@ from tests.compare import assert_rows
 from tests.llm.samples import corpus, edited, odd_rows, prose, with_clashes, words_of
 from tillbook.llm import decontamination, queries
 from tillbook.llm.bm25 import Index
+from tillbook.llm.words import Words
 
 ITEMS = [(n, prose(f"question {n}", 30), prose(f"answer {n}", 12)) for n in range(40)]
 ITEMS += [(40, prose("essay", 500), "yes"), (41, "Who wrote Zorblat?", None)]
@@ -174,3 +176,17 @@ def test_the_generated_corpus_is_flagged_where_it_holds_an_item(spark, data_dir,
             assert any(map(" ".join(words_of(text)).__contains__, runs))
         else:
             assert not any(item in text for item in items)
+
+
+def indexed(items, evidence=decontamination.Evidence()):
+    table = pa.table(list(map(list, zip(*items))), ["item_id", "question", "answer"])
+    return decontamination._Benchmark(table, None, evidence)
+
+
+def test_only_what_the_search_retrieves_is_verified(monkeypatch):
+    benchmark, evidence = indexed(ITEMS[:40]), decontamination.Evidence()
+    words = Words.normalised(pa.array([ITEMS[3][1], " ".join(words_of(ITEMS[4][1])[:5])]))
+    assert list(benchmark.retrieve(words)) == [(0, 3)]
+    assert [match[:2] for match in decontamination._matches(benchmark, evidence, words)] == [(0, 3)]
+    monkeypatch.setattr(Index, "search", lambda *_: (np.zeros(0, int),) * 3)
+    assert not list(decontamination._matches(benchmark, evidence, words))

@@ -39,10 +39,17 @@ class Index:
     """Postings of entries that are given as two arrays: entry numbers and their words' hashes.
 
     Entries that are part of a larger ``collection`` get the weights they would have in its index.
+
+    If each entry has a number of words that a query ``needs``, its weights are scaled so that any
+    query with that many of its words, repeats counted, scores at least 1.
     """
 
     def __init__(
-        self, entries: np.ndarray, words: np.ndarray, collection: Collection | None = None
+        self,
+        entries: np.ndarray,
+        words: np.ndarray,
+        collection: Collection | None = None,
+        needs: np.ndarray | None = None,
     ):
         self.size = int(entries.max()) + 1
         vocabulary, term, entry, frequency = postings(entries, words)
@@ -54,7 +61,12 @@ class Index:
         weight = rarity * frequency * (K1 + 1) / (frequency + damping)
 
         self.vocabulary, self.term, self.entry = vocabulary, term, entry
-        self.weight = weight / np.bincount(entry, weight)[entry]
+        unit = np.bincount(entry, weight)
+        if needs is not None:
+            lightest = np.full(self.size, np.inf)
+            np.minimum.at(lightest, entry, weight / frequency)
+            unit = needs * lightest
+        self.weight = weight / unit[entry]
 
         self._keys = self.term << 32 | self.entry
         self._list_start = run_starts(self.term)

@@ -1,7 +1,9 @@
-"""Finding test items in training documents by word overlap, and scoring the matches by BM25.
+"""Finding test items in training documents by BM25 retrieval, verified by word overlap.
 
-Overlap is made of shared runs of words, so looking up a document's runs names every item that it
-may contain, however common the words. No threshold on the score could promise that.
+Every document is a query against a BM25 index of the items, which block-max WAND searches. Only the
+items that it retrieves are verified. The terms are runs of words, and each item's threshold is the
+least score of a text that verification would accept, so pruning loses no match. With single words
+as terms, such a threshold would be too low to prune anything.
 
 For the score, items are indexed in entries of at most ``_ENTRY_WORDS`` words. Documents are read as
 overlapping passages of twice that length, so a copied entry always lies whole in some passage. Each
@@ -77,52 +79,56 @@ def _item_postings(texts: pa.Array) -> Columns:
     return item_of[entry], vocabulary[term].view(np.int64), frequency, is_first
 
 
-class _Runs:
-    """The runs of ``width`` words in some ``items``, and the item of each of their occurrences."""
+def _fewest_words(lengths: np.ndarray, questions: np.ndarray, evidence: Evidence) -> np.ndarray:
+    """How many words of each item a text must share at the least, given those of its question."""
+    parts = np.array([questions, lengths - questions])
+    in_one_part = np.where(parts > 0, parts * evidence.min_overlap, np.inf).min(axis=0)
+    in_all = np.minimum(lengths / 2, evidence.enough_words)
+    enough = np.floor(np.minimum(in_one_part, in_all))
+    return np.maximum(enough, np.minimum(lengths, evidence.min_words)).clip(1)
 
-    def __init__(self, words: Words, items: np.ndarray, width: int):
-        starts = ranges(words.first[items], words.counts[items] - width + 1)
-        runs = gram_hashes(words.hashes, width)[starts]
-        self._width, self._items = width, words.text_of[starts[np.argsort(runs)]]
-        self._runs, self._counts = np.unique(runs, return_counts=True)
-        self._first = np.cumsum(self._counts) - self._counts
 
-    def shared_with(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each text that has some of the runs, their items, and the most words that they cover."""
-        runs = positions_in(gram_hashes(words.hashes, self._width), self._runs)
-        starts = np.flatnonzero(runs >= 0)
+class _Retriever:
+    """A BM25 index of some ``items`` whose terms are their runs of ``width`` words."""
+
+    def __init__(self, words: Words, items: np.ndarray, width: int, fewest_words: np.ndarray):
+        self._width, self._items = width, items
+        counts = words.counts[items] - width + 1
+        runs = gram_hashes(words.hashes, width)[ranges(words.first[items], counts)]
+        needs = np.ceil(fewest_words[items] / width)
+        self._index = Index(np.repeat(np.arange(len(items)), counts), runs, needs=needs)
+
+    def retrieve(self, words: Words) -> list[tuple[int, int]]:
+        """Each text, in order, with each item for which it scores enough to be verified."""
+        terms = positions_in(gram_hashes(words.hashes, self._width), self._index.vocabulary)
+        starts = np.flatnonzero(terms >= 0)
         rows = np.searchsorted(words.first, starts, "right") - 1
         in_one_text = starts + self._width <= words.first[rows + 1]
-        rows, runs = rows[in_one_text], runs[starts[in_one_text]]
-        first = run_starts(rows)
-        for row, own in zip(rows[first].tolist(), map(np.unique, np.split(runs, first[1:]))):
-            holders = self._items[ranges(self._first[own], self._counts[own])]
-            items, occurrences = np.unique(holders, return_counts=True)
-            yield row, items, occurrences * self._width
+        rows, entries, _ = self._index.search(rows[in_one_text], terms[starts[in_one_text]], 1.0)
+        return sorted(zip(rows.tolist(), self._items[entries].tolist()))
 
 
 class _Benchmark:
-    """The index of some items, and their words for verification."""
+    """The indexes of some items, and their words for verification."""
 
-    def __init__(self, items: pa.Table, collection: Collection, run_words: int):
+    def __init__(self, items: pa.Table, collection: Collection, evidence: Evidence):
         self.item_ids, questions, answers = (column.combine_chunks() for column in items.columns)
         words = Words.normalised(pc.binary_join_element_wise(questions, answers, " "))
         self._hashes, self._first = words.hashes, words.first
         self._question_words = Words.normalised(questions).counts
         entries, self.item_of = _entries(words)
         self.index = Index(entries, words.hashes, collection) if len(entries) else None
-        self._lengths, widths = words.counts, np.minimum(words.counts, run_words)
-        self._runs = [
-            _Runs(words, np.flatnonzero(widths == width), width)
+        widths = np.minimum(words.counts, evidence.run_words)
+        fewest = _fewest_words(words.counts, self._question_words, evidence)
+        self._retrievers = [
+            _Retriever(words, np.flatnonzero(widths == width), width, fewest)
             for width in np.unique(widths[widths > 0]).tolist()
         ]
 
-    def candidates(self, words: Words, evidence: Evidence) -> Iterator[tuple[int, int]]:
-        """Every text and item that share enough runs for ``verify`` to accept them, and more."""
-        for runs in self._runs:
-            for row, items, covered in runs.shared_with(words):
-                enough = covered >= np.minimum(self._lengths[items], evidence.min_words)
-                yield from ((row, item) for item in items[enough].tolist())
+    def retrieve(self, words: Words) -> Iterator[tuple[int, int]]:
+        """The texts and items that the BM25 search pairs: all that ``verify`` accepts, and more."""
+        for retriever in self._retrievers:
+            yield from retriever.retrieve(words)
 
     def verify(
         self, item: int, runs_of: Callable[[int], np.ndarray], evidence: Evidence
@@ -182,7 +188,7 @@ def _matches(benchmark: _Benchmark, evidence: Evidence, words: Words) -> Iterato
 
     verified = {
         (row, item): overlaps
-        for row, item in benchmark.candidates(words, evidence)
+        for row, item in benchmark.retrieve(words)
         if (overlaps := benchmark.verify(item, partial(runs_of, row), evidence))
     }
     scores = {}
@@ -237,7 +243,7 @@ def _in_blocks(items: DataFrame, index_bytes: int) -> DataFrame:
     return stage(placed.select(*distinct.columns, block))
 
 
-def _stage_indexes(items: DataFrame, index_bytes: int, run_words: int) -> list[str]:
+def _stage_indexes(items: DataFrame, index_bytes: int, evidence: Evidence) -> list[str]:
     """Index each block of items in a task, weighted by the counts of all blocks.
 
     The indexes are written to the shared folder. Tasks find them by the names that are returned.
@@ -259,7 +265,7 @@ def _stage_indexes(items: DataFrame, index_bytes: int, run_words: int) -> list[s
     def build(block: pa.Table, own_counts: pa.Table) -> pa.Table:
         terms, holders = (own_counts[name].to_numpy() for name in ("term", "holders"))
         collection = Collection(**totals, terms=terms.view(np.uint64), holders=holders)
-        benchmark = _Benchmark(block.drop_columns("block"), collection, run_words)
+        benchmark = _Benchmark(block.drop_columns("block"), collection, evidence)
         return pa.table({"index": [pickle.dumps(benchmark, pickle.HIGHEST_PROTOCOL)]})
 
     spark = items.sparkSession
@@ -290,7 +296,7 @@ def find_contamination(
     """
     texts = docs.select(*key_columns(), document_id(), whole_text().alias("text"))
     schema = _MATCH.format(items.schema["item_id"].dataType.simpleString())
-    indexes = _stage_indexes(items, index_bytes, evidence.run_words)
+    indexes = _stage_indexes(items, index_bytes, evidence)
     return scan_texts(texts, partial(_match_texts, indexes, evidence), schema)
 
 
