@@ -1,5 +1,7 @@
 """Retrieval against exhaustive scoring. The test items and their leaks are made up."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,7 +11,7 @@ from tests.compare import assert_rows
 from tests.llm.samples import corpus, edited, odd_rows, prose, with_clashes, words_of
 from tillbook.llm import decontamination, queries
 from tillbook.llm.bm25 import Index
-from tillbook.llm.words import Words
+from tillbook.llm.words import Words, gram_hashes
 
 ITEMS = [(n, prose(f"question {n}", 30), prose(f"answer {n}", 12)) for n in range(40)]
 ITEMS += [(40, prose("essay", 500), "yes"), (41, "Who wrote Zorblat?", None)]
@@ -190,3 +192,24 @@ def test_only_what_the_search_retrieves_is_verified(monkeypatch):
     assert [match[:2] for match in decontamination._matches(benchmark, evidence, words)] == [(0, 3)]
     monkeypatch.setattr(Index, "search", lambda *_: (np.zeros(0, int),) * 3)
     assert not list(decontamination._matches(benchmark, evidence, words))
+
+
+@pytest.mark.parametrize("run_words, min_words", [(5, 8), (3, 4), (2, 1)])
+def test_retrieval_loses_no_pair_that_verification_accepts(run_words, min_words):
+    rng = np.random.default_rng(run_words)
+    evidence = decontamination.Evidence(run_words=run_words, min_words=min_words)
+
+    def babble(most: int) -> str:
+        return " ".join(f"w{word % 30}" for word in rng.zipf(1.5, rng.integers(1, most)))
+
+    items = [(n, babble(2 + n), babble(12) if n % 3 else "") for n in range(60)]
+    texts = [f"{babble(60)} {question} {babble(200)} {answer}" for _, question, answer in items]
+    benchmark, words = indexed(items, evidence), Words.normalised(pa.array(texts))
+    accepted = {
+        (row, item)
+        for row, hashes in enumerate(np.split(words.hashes, words.first[1:-1]))
+        for item in range(len(items))
+        if benchmark.verify(item, partial(gram_hashes, hashes), evidence)
+    }
+    retrieved = set(benchmark.retrieve(words))
+    assert accepted and accepted <= retrieved and len(retrieved) < len(items) * len(texts)
