@@ -1,8 +1,12 @@
 """Steps that must stay bounded on large tables, run on small ones with lowered limits."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.compare import assert_rows
+from tests.samples import line, raw_frame, sales_frame
 from tillbook.models import recommendations
+from tillbook.operators.cleaning import clean_sales
 
 
 @pytest.fixture
@@ -29,3 +33,21 @@ def test_the_taste_model_stays_small_for_a_large_catalogue(spark, calls):
     [(_, clusters, features, _)] = fits
     assert 8 * clusters * features <= 16 * 2**20
     assert len(offers) == 40 and all(int(row.description) % 4 != row.customer_id for row in offers)
+
+
+def test_a_large_table_is_cleaned_in_bounded_tasks_by_one_shuffle(spark, configure, capsys):
+    lines = [line(invoice_no=str(n % 2), description=str(n % 1200)) for n in range(1500)]
+    expected = sales_frame(spark, lines)
+    configure(taskRows=50)
+    sales = clean_sales(raw_frame(spark, lines).coalesce(1))
+    sales.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert max(row[1] for row in sales.groupBy(F.spark_partition_id()).count().collect()) <= 100
+    assert_rows(sales, expected)
+
+
+def test_the_copies_of_a_much_repeated_line_are_folded_before_the_shuffle(spark, configure, capsys):
+    configure(taskRows=50)
+    sales = clean_sales(raw_frame(spark, [line()] * 200))
+    sales.explain()
+    assert "rangepartitioning" not in capsys.readouterr().out and sales.count() == 1

@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
 
 from tillbook.functions.money import priced
 from tillbook.functions.parsing import parse_price, parse_sale_time, parse_whole
-from tillbook.operators.frames import with_computed
+from tillbook.operators.frames import in_ranges, with_computed
 from tillbook.schema import (
     CLEAN_FIELDS,
     PRICE,
@@ -23,6 +23,9 @@ from tillbook.schema import (
     require_sale_fields,
 )
 
+# Copies of a line agree in these fields before any parsing, as do the lines of one basket item.
+_UNPARSED_FIELDS = ("invoice_no", "description")
+
 
 def _converted(column: Column, stored: DataType, declared: DataType) -> Column:
     if isinstance(declared, StringType) or isinstance(stored, IntegralType):
@@ -55,6 +58,11 @@ def conform(raw: DataFrame) -> DataFrame:
     return with_computed(raw, **conversions) if conversions else raw
 
 
+def by_invoice(raw: DataFrame) -> DataFrame:
+    """Raw lines in tasks of bounded size, in which repeats are found with no further shuffle."""
+    return in_ranges(with_declared_names(raw), _UNPARSED_FIELDS)
+
+
 def drop_duplicate_lines(lines: DataFrame) -> DataFrame:
     """Count rows once that are equal in everything but where they came from."""
     return lines.drop(*PROVENANCE_FIELDS).distinct()
@@ -107,6 +115,6 @@ def clean_sales(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
     """The clean lines of ``raw``. Further columns pass through and take part in finding repeats.
 
     Filtering comes first and leaves the same lines as removing repeats first would, so the one
-    shuffle carries only rows that stay.
+    shuffle carries no row that lacks a field. ``raw`` is also counted and, if large, sampled.
     """
-    return distinct_sales(usable_lines(raw, date_pattern))
+    return distinct_sales(usable_lines(by_invoice(raw), date_pattern))

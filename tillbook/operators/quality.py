@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import priced, sum_or_zero
 from tillbook.functions.parsing import parse_sale_time
 from tillbook.functions.times import month_number
-from tillbook.operators.cleaning import conform, is_complete, usable_lines
+from tillbook.operators.cleaning import by_invoice, conform, is_complete, usable_lines
 from tillbook.operators.frames import union_all, with_computed
 from tillbook.operators.joins import lookup, unseen_rows
 from tillbook.schema import LINE_FIELDS, PROVENANCE_FIELDS, REQUIRED_FIELDS
@@ -54,8 +54,8 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
 
 
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
-    """The rows and the revenue left after each cleaning rule, from one pass over ``raw``."""
-    distinct = conform(raw).groupBy(*_identity(raw)).agg(F.count("*").alias("copies"))
+    """The rows and the revenue left after each cleaning rule, from one shuffle of ``raw``."""
+    distinct = conform(by_invoice(raw)).groupBy(*_identity(raw)).agg(F.count("*").alias("copies"))
     judged = with_computed(distinct, complete=is_complete(), dated=_is_dated(), amount=priced())
     rows_left = {
         "raw": F.col("copies"),

@@ -40,7 +40,8 @@ WRITE_RAW_SQL = f"SELECT {_REPORTED_SALE} FROM {_TYPED_RAW}"
 
 def drop_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records with every repeat removed, and nothing else."""
-    return as_report(cleaning.drop_duplicate_lines(cleaning.conform(raw_lines(spark, data_dir))))
+    raw = cleaning.by_invoice(raw_lines(spark, data_dir))
+    return as_report(cleaning.drop_duplicate_lines(cleaning.conform(raw)))
 
 
 DROP_DUPLICATE_LINES_SQL = f"""
