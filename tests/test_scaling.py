@@ -1,11 +1,15 @@
 """Steps that must stay bounded on large tables, run on small ones with lowered limits."""
 
+import itertools
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.samples import line, raw_frame, sales_frame
+from tests.samples import basket_lines, line, raw_frame, sales_frame
 from tillbook.models import recommendations
+from tillbook.operators import pairs
 from tillbook.operators.cleaning import clean_sales
 
 
@@ -51,3 +55,17 @@ def test_the_copies_of_a_much_repeated_line_are_folded_before_the_shuffle(spark,
     sales = clean_sales(raw_frame(spark, [line()] * 200))
     sales.explain()
     assert "rangepartitioning" not in capsys.readouterr().out and sales.count() == 1
+
+
+def test_only_pairs_that_can_rank_leave_the_tasks_that_count_them(spark, configure, calls):
+    contents = [["BAG", *(f"P{(n + k) % 40}" for k in range(n % 7))] for n in range(60)]
+    contents.append([f"P{n}" for n in range(0, 40, 4)])
+    sales = sales_frame(spark, basket_lines(contents))
+    counts = Counter(pair for basket in contents for pair in itertools.permutations(basket, 2))
+    ranked = sorted((a, -count, b) for (a, b), count in counts.items())
+    best = [list(own)[:2] for _, own in itertools.groupby(ranked, lambda pair: pair[0])]
+    configure(taskRows=30, broadcastBytes=1000)
+    ranked_pairs = calls(pairs, "_best_partners")
+    found = pairs.bought_together(sales, 2, 8).select("description", "partner", "pair_count")
+    assert_rows(found, [(a, b, -count) for a, count, b in itertools.chain(*best)])
+    assert ranked_pairs[0][0].count() < len(counts) / 2

@@ -3,22 +3,29 @@
 The pairs of a basket grow with the square of its size, so only ordinary baskets are paired out.
 Each wider one, such as a placeholder invoice number that holds most of the catalogue, becomes one
 bit of its products instead; ``wide_baskets`` finds the pairs that meet only there.
+
+Pairs are made and counted in the task of one of their products, and only those that can still
+reach the result leave it.
 """
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import exact
+from tillbook.functions.money import exact, sum_or_zero
 from tillbook.operators import wide_baskets
 from tillbook.operators.baskets import basket_items
 from tillbook.operators.components import connected_components
+from tillbook.operators.frames import task_count, union_all, with_computed
 from tillbook.operators.joins import Lookup, lookup
-from tillbook.operators.ranking import top_n, top_n_per_group
+from tillbook.operators.ranking import top_n, top_n_per_group, with_position
 from tillbook.scratch import materialize, measured, stage
+from tillbook.session import setting
 
 # A basket with more products than this is wide.
 WIDE_BASKET = 128
@@ -30,79 +37,147 @@ MOST_BITS = 4096
 # Bits are compared in tiles of this many times the width of an ordinary basket.
 _TILE_FACTOR = 8
 
+# This many pairs take about the memory of one line.
+_PAIRS_PER_ROW = 4
+
 
 @dataclass(frozen=True)
 class _Baskets:
-    """Baskets with integer codes for products. Codes sort as the descriptions do."""
+    """Baskets with integer codes for products. Codes sort as the descriptions do.
+
+    ``products`` have their ``freq`` and how many of those baskets are ``wide``. ``patterns`` has
+    the ``bits`` of those with any. Ordinary baskets hold ``members`` products and ``pairs`` pairs.
+    """
 
     count: int
     words: int
+    members: int
+    pairs: int
     products: Lookup
+    patterns: Lookup
     ordinary_members: DataFrame
 
     def describe(self, pairs: DataFrame, *names: str) -> DataFrame:
         """Add ``a_<name>`` and ``b_<name>`` from the products with the codes ``a`` and ``b``."""
-        for side in ("a", "b"):
-            columns = [F.col(name).alias(f"{side}_{name}") for name in names]
-            columns.append(F.col("code").alias(side))
-            pairs = pairs if self.products.is_small else stage(pairs)
-            pairs = self.products.join_to(pairs, [side], columns=columns)
-        return pairs
-
-    def shared_wide(self) -> Column:
-        """The number of wide baskets in both ``a_bits`` and ``b_bits``."""
+        return _join_both(self.products, pairs, *names)
+
+    def with_shared_wide(self, pairs: DataFrame) -> DataFrame:
+        """``(a, b, count)`` of stored ``pairs``, and how many ``wide`` baskets each shares."""
         words = (f"bit_count(a_bits[{word}] & b_bits[{word}])" for word in range(self.words))
-        return F.expr(" + ".join(["0", *words]))
+        shared = F.coalesce(F.expr(" + ".join(["0", *words])), F.lit(0))
+        parts = [pairs.where("a_wide = 0").withColumn("wide", F.lit(0))]
+        if self.words:
+            with_bits = _join_both(self.patterns, pairs.where("a_wide > 0"), "bits")
+            parts.append(with_bits.withColumn("wide", shared))
+        return union_all(part.select("a", "b", "count", "wide") for part in parts)
+
+
+def _join_both(products: Lookup, pairs: DataFrame, *names: str) -> DataFrame:
+    for side in ("a", "b"):
+        columns = [F.col(name).alias(f"{side}_{name}") for name in names]
+        columns.append(F.col("code").alias(side))
+        pairs = pairs if products.is_small else stage(pairs)
+        pairs = products.join_to(pairs, [side], "left", columns)
+    return pairs
 
 
 def _encode(sales: DataFrame, wide_basket: int, most_bits: int) -> _Baskets:
     """Turn the wide baskets into ``bits`` of their products, and tile the rest."""
-    members = materialize(basket_items(sales))
+    members = stage(basket_items(sales))
     size, bit = F.col("size"), F.col("bit")
+    work = {"members": sum_or_zero(size), "pairs": sum_or_zero(size * size)}
     wide, totals = measured(
         members.groupBy("invoice_no").agg(F.count("item").alias("size")),
         lambda sizes: Lookup(sizes.where(size > wide_basket), baskets=F.count("*")),
         baskets=F.count("*"),
+        **work,
     )
     words = math.ceil(min(wide.metrics["baskets"], most_bits) / 64)
-    numbered = top_n(wide.table, [size.desc(), "invoice_no"], most_bits).select(
-        "invoice_no", (F.col("position") - 1).cast("int").alias("bit")
-    )
+    widest, spared = measured(top_n(wide.table, [size.desc(), "invoice_no"], most_bits), **work)
+    numbered = widest.select("invoice_no", (F.col("position") - 1).cast("int").alias("bit"))
     members = members.dropna(subset="item").join(F.broadcast(numbered), "invoice_no", "left")
-    bits = (F.expr(f"bit_or(if(bit DIV 64 = {word}, 1L << bit % 64, 0))") for word in range(words))
+    counted = members.groupBy("item").agg(F.count("*").alias("freq"), F.count(bit).alias("wide"))
     products = Lookup(
-        members.groupBy("item")
-        .agg(F.count("*").alias("freq"), F.array(*bits).cast("array<bigint>").alias("bits"))
-        .orderBy("item")
-        .withColumn("code", F.monotonically_increasing_id())
+        with_position(counted, ["item"]).withColumnRenamed("position", "code"),
+        top_freq=F.coalesce(F.max("freq"), F.lit(0)),
+    )
+    bits = (F.expr(f"bit_or(if(bit DIV 64 = {word}, 1L << bit % 64, 0))") for word in range(words))
+    patterns = Lookup(
+        products.join_to(members.where(bit.isNotNull()), ["item"])
+        .groupBy("code", "freq")
+        .agg(F.array(*bits).cast("array<bigint>").alias("bits"))
     )
     ordinary = wide.join_to(members.where(bit.isNull()), ["invoice_no"], "left")
-    ordinary = ordinary.withColumn("tiles", F.coalesce(F.ceil(size / wide_basket), F.lit(1)))
-    coded = products.join_to(ordinary, ["item"], columns=["item", "freq", "code"])
-    return _Baskets(totals["baskets"], words, products, coded)
+    tiles = F.coalesce(F.ceil(size / wide_basket), F.lit(1)).alias("tiles")
+    return _Baskets(
+        count=totals["baskets"],
+        words=words,
+        members=totals["members"] - spared["members"],
+        pairs=totals["pairs"] - spared["pairs"],
+        products=products,
+        patterns=patterns,
+        ordinary_members=products.join_to(ordinary.select("invoice_no", "item", tiles), ["item"]),
+    )
 
 
-def _ordinary_pairs(members: DataFrame) -> DataFrame:
-    """``(a, b, count)`` with ``a < b`` for the products that share ordinary baskets."""
+def _neighbours(members: DataFrame, member: Column, tasks: int) -> DataFrame:
+    """Each ``member`` as ``own``, once with the ``others`` in each tile of its basket."""
     own, other = F.pmod(F.xxhash64("code"), F.col("tiles")), F.col("other_tile")
     low, high = F.least(own, other).alias("low"), F.greatest(own, other).alias("high")
+    block, is_low = ["invoice_no", "low", "high"], F.col("is_low")
     blocks = (
         members.withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .groupBy("invoice_no", low, high)
+        .select("invoice_no", low, high, (own <= other).alias("is_low"), member.alias("member"))
+        .repartition(tasks, *block)
+        .groupBy(*block)
         .agg(
-            F.collect_list(F.when(own <= other, F.col("code"))).alias("low_codes"),
-            F.collect_list(F.when(own > other, F.col("code"))).alias("high_codes"),
+            F.collect_list(F.when(is_low, F.col("member"))).alias("lows"),
+            F.collect_list(F.when(~is_low, F.col("member"))).alias("highs"),
         )
     )
-    one_tile = F.col("low") == F.col("high")
-    opposite = F.when(one_tile, F.col("low_codes")).otherwise(F.col("high_codes"))
-    return (
-        blocks.withColumn("x", F.explode("low_codes"))
-        .withColumn("y", F.explode(opposite))
-        .where(~one_tile | (F.col("x") < F.col("y")))
-        .groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .count()
-    )
+    opposite = F.when(F.col("low") == F.col("high"), F.col("lows")).otherwise(F.col("highs"))
+    sides = F.stack(F.lit(2), "lows", opposite, "highs", "lows").alias("owners", "others")
+    return blocks.select(sides).select(F.explode("owners").alias("own"), "others")
+
+
+def _ordinary_pairs(
+    baskets: _Baskets, partners: DataFrame, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Count how often each product ``a`` has each ``b`` among its ``partners``, and ``keep`` some.
+
+    Further columns describe ``a``, and stay. A best seller's baskets would swamp one task, so if it
+    ``is_hot``, its pairs are counted where the baskets are and then added up.
+    """
+    spark, is_hot = partners.sparkSession, F.col("is_hot")
+    tasks = task_count(spark, baskets.pairs // _PAIRS_PER_ROW)
+    parts = [partners.where(~is_hot).repartition(tasks, "a")]
+    if baskets.products.metrics["top_freq"] > setting(spark, "taskRows"):
+        parts.append(partners.where(is_hot))
+
+    def counted(part: DataFrame) -> DataFrame:
+        pairs = part.withColumn("b", F.explode("partners")).drop("partners", "is_hot")
+        counts = pairs.where(F.col("a") != F.col("b")).groupBy(*pairs.columns).count()
+        return keep(counts).withColumns({side: F.col(side).cast("bigint") for side in ("a", "b")})
+
+    return stage(union_all(map(counted, parts)))
+
+
+def _partner_lists(
+    baskets: _Baskets,
+    members: DataFrame,
+    figures: Sequence[str] = (),
+    may_pair: Callable[[Column, Column], Column] | None = None,
+) -> DataFrame:
+    """Per basket and product ``a``: its ``figures``, and the ``partners`` that it ``may_pair``."""
+    spark, own, others = members.sparkSession, F.col("own"), F.col("others")
+    is_hot = (F.col("freq") > setting(spark, "taskRows")).alias("is_hot")
+    member = F.struct(F.col("code").cast("int").alias("code"), is_hot, "wide", *figures)
+    if may_pair:
+        others = F.filter(others, lambda other: may_pair(own, other))
+    neighbours = _neighbours(members, member, task_count(spark, baskets.members))
+    listed = with_computed(neighbours, partners=others["code"]).where(F.size("partners") > 0)
+    about = (own[name].alias(f"a_{name}") for name in ("wide", *figures))
+    return listed.select(own["code"].alias("a"), "own.is_hot", *about, "partners")
 
 
 def _both_ways(pairs: DataFrame, figure: Column) -> DataFrame:
@@ -113,17 +188,27 @@ def _best_partners(pairs: DataFrame, n: int) -> DataFrame:
     return top_n_per_group(pairs, ["a"], [F.desc("pair_count"), "b"], n)
 
 
+def _contenders(pairs: DataFrame, n: int) -> DataFrame:
+    """Each product's first ``n`` partners, and those that its wide baskets could lift as high."""
+    order = Window.partitionBy("a").orderBy(F.desc("count"), "b")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    wide, last = F.col("a_wide"), F.nth_value("count", max(n, 1)).over(so_far)
+    contends = (F.row_number().over(so_far) <= n) | ((wide > 0) & (F.col("count") + wide >= last))
+    return pairs.withColumn("contends", contends).where("contends").drop("contends")
+
+
 def bought_together(
     sales: DataFrame, n: int = 5, wide_basket: int = WIDE_BASKET, most_bits: int = MOST_BITS
 ) -> DataFrame:
     """For every product, exactly the ``n`` that most often share an invoice with it."""
     baskets = _encode(sales, wide_basket, most_bits)
-    pairs = baskets.describe(_ordinary_pairs(baskets.ordinary_members), "bits")
-    pair_count = (F.col("count") + baskets.shared_wide()).alias("pair_count")
-    best = _best_partners(_both_ways(pairs, pair_count), n)
+    partners = _partner_lists(baskets, baskets.ordinary_members)
+    pairs = baskets.with_shared_wide(_ordinary_pairs(baskets, partners, partial(_contenders, n=n)))
+    pair_count = (F.col("count") + F.col("wide")).alias("pair_count")
+    best = _best_partners(pairs.select("a", "b", pair_count), n)
     if baskets.words:
         tile_size = _TILE_FACTOR * wide_basket
-        wide = wide_baskets.partner_candidates(baskets.products.table, n, tile_size)
+        wide = wide_baskets.partner_candidates(baskets.patterns.table, n, tile_size)
         both = best.drop("position").unionByName(wide).groupBy("a", "b")
         best = _best_partners(both.agg(F.max("pair_count").alias("pair_count")), n)
     confidence = F.col("pair_count") / F.col("a_freq")
@@ -161,14 +246,16 @@ def affinity_ties(
         enough = shared >= needed(F.greatest("a_freq", "b_freq"))
         return enough & (shared * exact(baskets.count) >= by_chance)
 
-    freq, wide = F.col("freq"), baskets.shared_wide()
+    freq, wide = F.col("freq"), F.col("wide")
     can_link = (freq >= min_baskets) & (freq * exact(min_lift) <= baskets.count)
-    ordinary = _ordinary_pairs(baskets.ordinary_members.where(can_link))
-    pairs = baskets.describe(ordinary, "bits", "freq")
+    members = baskets.ordinary_members.where(can_link)
+    partners = _partner_lists(baskets, members, [], lambda own, other: own["code"] < other["code"])
+    ordinary = baskets.with_shared_wide(_ordinary_pairs(baskets, partners, lambda pairs: pairs))
+    pairs = baskets.describe(ordinary, "freq")
     linked = pairs.where(is_link(F.col("count") + wide) & ~is_link(wide))
     ties = _both_ways(linked, F.lit(1).alias("links"))
     if baskets.words:
-        products = baskets.products.table.where(can_link).withColumn("needed", needed(freq))
+        products = baskets.patterns.table.where(can_link).withColumn("needed", needed(freq))
         lift = (Fraction(str(min_lift)) / baskets.count).as_integer_ratio()
         ties = ties.union(wide_baskets.ties(products, lift, _TILE_FACTOR * wide_basket))
     return baskets.describe(ties, "item").select("a_item", "b_item", "links")
