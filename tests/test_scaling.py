@@ -69,3 +69,11 @@ def test_only_pairs_that_can_rank_leave_the_tasks_that_count_them(spark, configu
     found = pairs.bought_together(sales, 2, 8).select("description", "partner", "pair_count")
     assert_rows(found, [(a, b, -count) for a, count, b in itertools.chain(*best)])
     assert ranked_pairs[0][0].count() < len(counts) / 2
+
+
+def test_pairs_that_cannot_link_are_never_joined_to_their_products(spark, calls):
+    contents = [*itertools.combinations("ABCDEFGH", 2), *["XY"] * 3]
+    sales = sales_frame(spark, basket_lines(contents))
+    described = calls(pairs._Baskets, "describe")
+    assert_rows(pairs.affinity_ties(sales), [("X", "Y", 1), ("Y", "X", 1)])
+    assert described[0][1].count() == 1

@@ -246,11 +246,19 @@ def affinity_ties(
         enough = shared >= needed(F.greatest("a_freq", "b_freq"))
         return enough & (shared * exact(baskets.count) >= by_chance)
 
+    def may_link(own: Column, other: Column) -> Column:
+        """A pair is counted at its rarer product, if that has the baskets that the other needs."""
+        tied = (own["freq"] == other["freq"]) & (own["code"] < other["code"])
+        return (own["freq"] >= other["needed"]) & ((own["freq"] < other["freq"]) | tied)
+
+    def within_reach(pairs: DataFrame) -> DataFrame:
+        return pairs.where(F.col("count") + F.col("a_wide") >= F.col("a_needed"))
+
     freq, wide = F.col("freq"), F.col("wide")
     can_link = (freq >= min_baskets) & (freq * exact(min_lift) <= baskets.count)
-    members = baskets.ordinary_members.where(can_link)
-    partners = _partner_lists(baskets, members, [], lambda own, other: own["code"] < other["code"])
-    ordinary = baskets.with_shared_wide(_ordinary_pairs(baskets, partners, lambda pairs: pairs))
+    members = baskets.ordinary_members.where(can_link).withColumn("needed", needed(freq))
+    partners = _partner_lists(baskets, members, ["freq", "needed"], may_link)
+    ordinary = baskets.with_shared_wide(_ordinary_pairs(baskets, partners, within_reach))
     pairs = baskets.describe(ordinary, "freq")
     linked = pairs.where(is_link(F.col("count") + wide) & ~is_link(wide))
     ties = _both_ways(linked, F.lit(1).alias("links"))

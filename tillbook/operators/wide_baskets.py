@@ -26,14 +26,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Side = dict[str, np.ndarray]
 
 
-def _word_of(bit: Column) -> Column:
-    return F.shiftright(bit, 6)
+def _set_bits(word: Column, index: Column) -> Column:
+    every_bit = F.sequence(64 * index, 64 * index + 63)
+    own = F.filter(every_bit, lambda bit: F.getbit(word, bit % 64) == 1)
+    return F.when(word != 0, own).otherwise(F.array())
 
 
 def _memberships(products: DataFrame, shared: Column) -> DataFrame:
     """One row per product and wide ``basket``, but for the ``shared - 1`` widest of each."""
-    every_bit = F.sequence(F.lit(0), 64 * F.size("bits") - 1)
-    own = F.filter(every_bit, lambda bit: F.getbit(F.get("bits", _word_of(bit)), bit % 64) == 1)
+    own = F.flatten(F.transform("bits", _set_bits))
     members = products.select("*", F.posexplode(own).alias("wider", "basket"))
     return members.where(F.col("wider") + 1 >= shared).drop("wider")
 
