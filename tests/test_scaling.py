@@ -2,15 +2,17 @@
 
 import itertools
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.samples import basket_lines, line, raw_frame, sales_frame
+from tests.samples import basket_lines, csv_text, line, raw_frame, sales_frame
 from tillbook.models import recommendations
 from tillbook.operators import pairs
 from tillbook.operators.cleaning import clean_sales
+from tillbook.streaming import ingest
 
 
 @pytest.fixture
@@ -77,3 +79,20 @@ def test_pairs_that_cannot_link_are_never_joined_to_their_products(spark, calls)
     described = calls(pairs._Baskets, "describe")
     assert_rows(pairs.affinity_ties(sales), [("X", "Y", 1), ("Y", "X", 1)])
     assert described[0][1].count() == 1
+
+
+def test_small_exports_do_not_get_a_task_each(spark, store, folder):
+    for number in range(200):
+        (folder / f"{number}.csv").write_text(csv_text([line(invoice_no=str(number))]))
+    job, tracker = ingest.watch_csv_folder(str(folder), store), spark.sparkContext.statusTracker()
+    settings, groups = spark.conf.getAll, []
+
+    def apply(batch, number: int) -> None:
+        groups.append(spark.sparkContext.getLocalProperty("spark.jobGroup.id"))
+        job.apply(batch, number)
+
+    replace(job, apply=apply).drain()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(groups[0]))
+    stages = [tracker.getStageInfo(stage) for done in jobs for stage in done.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 200
+    assert store.clean.read().count() == 200 and spark.conf.getAll == settings

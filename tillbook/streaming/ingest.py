@@ -13,7 +13,14 @@ from tillbook.plans.refresh import republish
 from tillbook.sources.csv_exports import parse_exports
 from tillbook.sources.csv_files import read_documents
 from tillbook.sources.store import Store
-from tillbook.streaming.job import StreamJob, files_of_batch, landed_files, landed_lines, nothing
+from tillbook.streaming.job import (
+    StreamJob,
+    files_of_batch,
+    landed_files,
+    landed_lines,
+    nothing,
+    small_file_settings,
+)
 
 
 def ingest_lines(
@@ -58,4 +65,5 @@ def watch_csv_folder(folder: str, store: Store) -> StreamJob:
             quarantine.append(rejected, source_version=number + 1)
         add_to_clean_table(clean_sales(raw), store)
 
-    return StreamJob(landed_files(store.spark, folder), apply, checkpoint)
+    settings = small_file_settings(store.spark, folder)
+    return StreamJob(landed_files(store.spark, folder), apply, checkpoint, settings=settings)

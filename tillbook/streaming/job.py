@@ -1,8 +1,9 @@
 """A stream of arriving files with what to do for each batch, run once or on a schedule."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from urllib.parse import unquote
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,28 +14,49 @@ from tillbook.scratch import scratch_folder
 from tillbook.session import setting
 from tillbook.sources.files import Folder
 
+# On these file systems, looking a file up is quicker than having a task report on it.
+_QUICK_SCHEMES = ("file", "hdfs", "viewfs")
+
+_SMALL_FILE_BYTES = 2**16
+
 
 def nothing() -> None:
     """The step of a job that has no work to do there."""
 
 
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, int]) -> Iterator[None]:
+    """For the time being, apply those ``settings`` for which the session has no value yet."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """``apply`` is given each batch of ``source`` with its number, and again if it was stopped.
 
     It must therefore be repeatable, which makes the effect of the whole job exactly-once. So must
-    ``finish``, which is for work that a backlog of batches needs only once.
+    ``finish``, which is for work that a backlog of batches needs only once. Spark ``settings``
+    hold while batches run, unless the session has its own.
     """
 
     source: DataFrame
     apply: Callable[[DataFrame, int], None]
     checkpoint: str
     finish: Callable[[], object] = nothing
+    settings: dict[str, int] = field(default_factory=dict)
 
     def drain(self) -> None:
         """Process all files that have arrived since the last run, in as many batches as needed."""
         writer = self.source.writeStream.foreachBatch(self.apply).trigger(availableNow=True)
-        writer.start(checkpointLocation=self.checkpoint).awaitTermination()
+        with _defaults(self.source.sparkSession, self.settings):
+            writer.start(checkpointLocation=self.checkpoint).awaitTermination()
         self.finish()
 
     def start(self, every: str = "1 hour") -> StreamingQuery:
@@ -70,6 +92,21 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return _new_files(spark).text(folder)
 
 
+def small_file_settings(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Settings under which the tasks of a batch follow its bytes, not its number of files.
+
+    By default Spark starts a task to look up each file, and one to read every 32 however small.
+    """
+    listing = "spark.sql.sources.parallelPartitionDiscovery"
+    settings = {
+        "spark.sql.files.openCostInBytes": _SMALL_FILE_BYTES,
+        f"{listing}.parallelism": spark.sparkContext.defaultParallelism,
+    }
+    if urlsplit(Folder(spark, folder).path).scheme in _QUICK_SCHEMES:
+        settings[f"{listing}.threshold"] = setting(spark, "filesPerBatch")
+    return settings
+
+
 def files_of_batch(spark: SparkSession, checkpoint: str, number: int) -> list[str]:
     """The files of one batch, at most ``filesPerBatch``, from the stream's own record of them.
 
