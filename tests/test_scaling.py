@@ -12,6 +12,7 @@ from tests.samples import basket_lines, csv_text, line, raw_frame, sales_frame
 from tillbook.models import recommendations
 from tillbook.operators import pairs
 from tillbook.operators.cleaning import clean_sales
+from tillbook.plans.increments import append_unseen
 from tillbook.streaming import ingest
 
 
@@ -96,3 +97,17 @@ def test_small_exports_do_not_get_a_task_each(spark, store, folder):
     stages = [tracker.getStageInfo(stage) for done in jobs for stage in done.stageIds]
     assert max(stage.numTasks for stage in stages if stage) < 200
     assert store.clean.read().count() == 200 and spark.conf.getAll == settings
+
+
+def test_one_shuffle_drops_the_repeats_and_known_lines_of_a_large_batch(
+    spark, store, configure, calls, capsys
+):
+    lines = [line(invoice_no=str(n // 3), quantity=n, country=None) for n in range(120)]
+    store.clean.replace(sales_frame(spark, lines[:50]))
+    batch = sales_frame(spark, lines[20:])
+    configure(taskRows=40, broadcastBytes=64)
+    appended = calls(store.clean, "append")
+    assert append_unseen(batch.union(batch), store.clean) == 70
+    appended[0][0].explain()
+    assert capsys.readouterr().out.count("Exchange rangepartitioning") == 1
+    assert_rows(store.clean.read(), sales_frame(spark, lines))

@@ -104,13 +104,18 @@ def usable_lines(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
     return drop_undated_lines(parse_invoice_time(typed, date_pattern))
 
 
-def distinct_sales(usable: DataFrame) -> DataFrame:
-    """Clean lines from usable ones: each sale once, priced, with any further columns last."""
-    lines = line_amount(drop_duplicate_lines(usable))
+def priced_sales(usable: DataFrame) -> DataFrame:
+    """Usable lines with the columns of clean ones and any further ones last. Repeats stay."""
+    lines = line_amount(usable.drop(*PROVENANCE_FIELDS))
     further = [f"`{name}`" for name in lines.columns if name not in CLEAN_FIELDS]
     return lines.select(*CLEAN_FIELDS, *further)
 
 
+def distinct_sales(usable: DataFrame) -> DataFrame:
+    """Clean lines from usable ones: each sale once, priced, with any further columns last."""
+    return priced_sales(drop_duplicate_lines(usable))
+
+
 def clean_sales(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
     """The clean lines of ``raw``. Further columns pass through and take part in finding repeats.
 

@@ -7,55 +7,71 @@ failure, and a line is recognised however old it is, with no state that grows in
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.frames import union_all
-from tillbook.operators.joins import unseen_rows
-from tillbook.scratch import measured
+from tillbook.operators.frames import in_ranges, task_count, union_all
+from tillbook.operators.joins import KeyFilter, unseen_rows
+from tillbook.scratch import measured, stage
 from tillbook.sources.store import Store
 from tillbook.sources.tables import Table
 
 # Columns that jobs add to a line. They play no part in telling lines apart.
 _DERIVED_FIELDS = ("total_amount", "revision_id", "z_score")
 
+# The lines of one sale share these, so a large batch has far fewer of them than lines.
+_SALE = ("invoice_ts", "invoice_no")
+
+# In this order each file covers a narrow span of time, and later batches can skip most files.
+_BY_TIME = (*_SALE, "description")
+_LEAST_ROWS_PER_FILE = 50_000
+
 # Appends are merged this often, so that neither small files nor the table's list of them pile up.
 APPENDS_PER_MERGE = 168
 
 
 def unseen_lines(lines: DataFrame, table: Table, version: int) -> DataFrame:
-    """Those of the distinct ``lines`` that a version of ``table`` lacks, with the columns of both.
+    """The ``lines`` that a version of ``table`` lacks, each once, with the columns of both.
 
-    Only the days that the lines fall on are read, so one old line does not open the whole history.
-    A column that one side lacks counts as null there.
+    Only the days that the lines fall on are read, so one old line does not open the whole history,
+    and only likely matches leave that scan. In a large batch, one shuffle drops the repeats and the
+    known lines and divides the rest by time. A column that one side lacks counts as null there.
     """
-    if not version:
-        return lines
     lines, span = measured(
         lines,
+        stage,
         rows=F.count("*"),
+        sales=F.approx_count_distinct(F.xxhash64(*_SALE)),
         partitions=table.partitions_of_rows(),
         days=F.collect_set(table.partitioning.day()),
     )
-    stored = table.read(span["partitions"], version, span["days"])
-    lines, stored = union_all([stored.limit(0), lines]), union_all([stored, lines.limit(0)])
-    identity = [name for name in lines.columns if name not in _DERIVED_FIELDS]
-    return unseen_rows(
-        lines, stored, identity, span["rows"], coarse_key="invoice_ts", known_is_distinct=True
+    both, rows = lines.withColumn("_known", F.lit(False)), span["rows"]
+    if version:
+        stored = table.read(span["partitions"], version, span["days"])
+        likely = KeyFilter(lines, _SALE, span["sales"]).pick_from(stored)
+        likely, size = measured(likely, stage, rows=F.count("*"))
+        both = union_all([likely.withColumn("_known", F.lit(True)), both])
+        rows += size["rows"]
+    carried = [name for name in both.columns if name in (*_DERIVED_FIELDS, "_known")]
+    ranged = in_ranges(both, _BY_TIME, rows)
+    new = (
+        ranged.groupBy(*(f"`{name}`" for name in both.columns if name not in carried))
+        .agg(*(F.max(name).alias(name) for name in carried))
+        .where(~F.col("_known"))
+        .select(*(f"`{name}`" for name in both.columns if name != "_known"))
     )
+    files = min(task_count(table.spark, rows), span["rows"] // _LEAST_ROWS_PER_FILE + 1)
+    return new.repartitionByRange(files, *_BY_TIME) if ranged is both else new
 
 
 def append_unseen(lines: DataFrame, table: Table) -> int:
-    """Append those of the distinct ``lines`` that ``table`` lacks, and return their number."""
+    """Append the ``lines`` that ``table`` lacks, each once, and return their number."""
     version = table.version
-    new = unseen_lines(lines, table, version)
-    # Each file then covers a narrow span of time, and later batches can skip most of them.
-    by_time = new.repartitionByRange("invoice_ts", "invoice_no", "description")
-    added = table.append(by_time, based_on=version)
+    added = table.append(unseen_lines(lines, table, version), based_on=version)
     if added and table.version % APPENDS_PER_MERGE == 0:
         table.compact_recent(APPENDS_PER_MERGE)
     return added
 
 
 def add_to_clean_table(lines: DataFrame, store: Store) -> int:
-    """Append unseen clean lines to a store, and return their number.
+    """Append unseen clean lines to a store, each once, and return their number.
 
     A revision is the whole truth about its invoice, so lines of revised invoices are left out.
     A replay of an old line would otherwise undo a correction or revive a cancelled invoice.

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillbook.operators.cleaning import clean_sales, distinct_sales, usable_lines
+from tillbook.operators.cleaning import priced_sales, usable_lines
 from tillbook.plans.increments import add_to_clean_table
 from tillbook.plans.loading import sort_out
 from tillbook.plans.refresh import republish
@@ -32,7 +32,7 @@ def ingest_lines(
     """
 
     def apply(batch: DataFrame, _number: int) -> None:
-        add_to_clean_table(distinct_sales(batch), store)
+        add_to_clean_table(priced_sales(batch), store)
         then()
 
     source = usable_lines(landed_lines(store.spark, landing))
@@ -63,7 +63,7 @@ def watch_csv_folder(folder: str, store: Store) -> StreamJob:
         # Only the last batch is ever repeated, and its commit tells whether it got this far.
         if quarantine.snapshot().source_version != number + 1:
             quarantine.append(rejected, source_version=number + 1)
-        add_to_clean_table(clean_sales(raw), store)
+        add_to_clean_table(priced_sales(usable_lines(raw)), store)
 
     settings = small_file_settings(store.spark, folder)
     return StreamJob(landed_files(store.spark, folder), apply, checkpoint, settings=settings)
