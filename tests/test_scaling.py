@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.samples import basket_lines, csv_text, line, raw_frame, sales_frame
 from tillbook.models import recommendations
-from tillbook.operators import pairs
+from tillbook.operators import joins, pairs
 from tillbook.operators.cleaning import clean_sales
 from tillbook.plans.increments import append_unseen
 from tillbook.streaming import ingest
@@ -111,3 +111,11 @@ def test_one_shuffle_drops_the_repeats_and_known_lines_of_a_large_batch(
     appended[0][0].explain()
     assert capsys.readouterr().out.count("Exchange rangepartitioning") == 1
     assert_rows(store.clean.read(), sales_frame(spark, lines))
+
+
+def test_the_history_is_thinned_even_if_the_keys_cannot_be_broadcast(spark, configure, calls):
+    configure(broadcastBytes=8000)
+    joined = calls(joins, "join_on")
+    unseen = joins.unseen_rows(spark.range(19_900, 20_900), spark.range(20_000), ["id"])
+    assert_rows(unseen, spark.range(20_000, 20_900))
+    assert joined[-1][1].count() < 500
