@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.samples import basket_lines, csv_text, line, raw_frame, sales_frame
 from tillbook.models import recommendations
-from tillbook.operators import joins, pairs
+from tillbook.operators import joins, pairs, quality
 from tillbook.operators.cleaning import clean_sales
 from tillbook.plans.increments import append_unseen
 from tillbook.streaming import ingest
@@ -119,3 +119,20 @@ def test_the_history_is_thinned_even_if_the_keys_cannot_be_broadcast(spark, conf
     unseen = joins.unseen_rows(spark.range(19_900, 20_900), spark.range(20_000), ["id"])
     assert_rows(unseen, spark.range(20_000, 20_900))
     assert joined[-1][1].count() < 500
+
+
+def test_sound_records_without_copies_are_not_joined_to_find_rejects(spark, calls):
+    lines = [line(quantity=n) for n in range(300)]
+    lines += [lines[0], line(customer_id=None), line(invoice_date="soon"), line(customer_id=None)]
+    joined = calls(quality, "lookup")
+    rejected = quality.rejected_lines(raw_frame(spark, lines))
+    assert_rows(
+        rejected.select("record_id", "reason", "duplicate_of"),
+        [
+            (301, "duplicate", 1),
+            (302, "incomplete", None),
+            (303, "undated", None),
+            (304, "duplicate", 302),
+        ],
+    )
+    assert joined[0][0].count() < 20

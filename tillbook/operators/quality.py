@@ -7,9 +7,10 @@ from tillbook.functions.money import priced, sum_or_zero
 from tillbook.functions.parsing import parse_sale_time
 from tillbook.functions.times import month_number
 from tillbook.operators.cleaning import by_invoice, conform, is_complete, usable_lines
-from tillbook.operators.frames import union_all, with_computed
-from tillbook.operators.joins import lookup, unseen_rows
+from tillbook.operators.frames import task_count, union_all, with_computed
+from tillbook.operators.joins import KeyFilter, lookup, unseen_rows
 from tillbook.schema import LINE_FIELDS, PROVENANCE_FIELDS, REQUIRED_FIELDS
+from tillbook.scratch import measured, stage
 
 
 def _identity(lines: DataFrame) -> list[str]:
@@ -20,6 +21,17 @@ def _is_dated() -> Column:
     return parse_sale_time(F.col("invoice_date")).isNotNull()
 
 
+def _doubtful(raw: DataFrame) -> DataFrame:
+    """All records that are unusable or have a copy, and few others. Only hashes are shuffled."""
+    typed = conform(raw.withColumn("_stored", F.struct(*raw.columns)))
+    hashed = typed.withColumn("_line", F.xxhash64(*_identity(raw)))
+    hashes = hashed.select("_line").repartition(task_count(raw.sparkSession, raw.count()), "_line")
+    repeated = hashes.groupBy("_line").count().where(F.col("count") > 1)
+    repeated, size = measured(repeated, rows=F.count("*"))
+    copies = KeyFilter(repeated, ["_line"], size["rows"])
+    return stage(copies.pick_from(hashed, or_if=~is_complete() | ~_is_dated()).select("_stored.*"))
+
+
 def rejected_lines(raw: DataFrame) -> DataFrame:
     """Every record that cleaning removes, as it was stored, with the first reason that applies.
 
@@ -28,7 +40,7 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     required fields that are null.
     """
     identity = _identity(raw)
-    typed = conform(raw.withColumn("_stored", F.struct(*raw.columns)))
+    typed = conform(_doubtful(raw).withColumn("_stored", F.struct(*raw.columns)))
     repeated = (
         typed.groupBy(*identity)
         .agg(F.min("record_id").alias("_first_id"), F.count("*").alias("_copies"))
