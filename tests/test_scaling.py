@@ -136,3 +136,11 @@ def test_sound_records_without_copies_are_not_joined_to_find_rejects(spark, call
         ],
     )
     assert joined[0][0].count() < 20
+
+
+def test_rewriting_many_files_gives_no_task_more_than_a_few(spark, store):
+    table, count = store.table("numbers"), 5 * spark.sparkContext.defaultParallelism
+    table.replace(spark.range(count, numPartitions=count))
+    table.rewrite_files(table.read().inputFiles(), lambda rows: rows, table.version)
+    assert len(table.read().inputFiles()) >= count / 2
+    assert_rows(table.read(), spark.range(count))
