@@ -144,3 +144,10 @@ def test_rewriting_many_files_gives_no_task_more_than_a_few(spark, store):
     table.rewrite_files(table.read().inputFiles(), lambda rows: rows, table.version)
     assert len(table.read().inputFiles()) >= count / 2
     assert_rows(table.read(), spark.range(count))
+
+
+def test_a_large_key_set_shuffles_only_likely_rows(spark, configure, calls):
+    configure(broadcastBytes=8000)
+    shuffled, wanted = calls(joins, "salted_join"), spark.range(0, 20_000, 40)
+    assert_rows(joins.KeySet(wanted, "id").pick_from(spark.range(20_000)), wanted)
+    assert shuffled[0][0].count() < 1000

@@ -13,11 +13,11 @@ from pyspark.sql.types import StructType
 
 from tillbook.functions.money import exact, sum_or_zero
 from tillbook.operators.baskets import MIN_SUPPORT
-from tillbook.operators.frames import union_all
+from tillbook.operators.frames import in_ranges, union_all
 from tillbook.operators.joins import KeySet, Lookup
 from tillbook.operators.rules import MIN_CONFIDENCE, RULE_MEASURES, confident_rules
 from tillbook.plans.totals import add_parts
-from tillbook.scratch import materialize
+from tillbook.scratch import materialize, stage
 from tillbook.sources.store import Store
 from tillbook.streaming.ingest import ingest_lines
 from tillbook.streaming.job import StreamJob
@@ -108,10 +108,11 @@ class PairCounts:
 
 def _baskets_of(lines: DataFrame, history: DataFrame, added: DataFrame) -> DataFrame:
     """The items of the invoices that ``lines`` are on; ``is_new`` if only ``added`` has them."""
-    earlier = KeySet(lines, "invoice_no").pick_from(history.select("invoice_no", "description"))
+    member = ["invoice_no", "description"]
+    earlier = stage(KeySet(lines, "invoice_no").pick_from(history.select(*member)))
     flags = [earlier.withColumn("is_new", F.lit(False)), added.withColumn("is_new", F.lit(True))]
     return materialize(
-        union_all(flags)
+        in_ranges(union_all(flags), member)
         .groupBy("invoice_no", F.col("description").alias("item"))
         .agg(F.bool_and("is_new").alias("is_new"))
     )
