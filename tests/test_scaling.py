@@ -3,6 +3,7 @@
 import itertools
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tillbook.models import recommendations
 from tillbook.operators import joins, pairs, quality
 from tillbook.operators.cleaning import clean_sales
 from tillbook.plans.increments import append_unseen
-from tillbook.streaming import ingest
+from tillbook.streaming import ingest, replay
 
 
 @pytest.fixture
@@ -151,3 +152,11 @@ def test_a_large_key_set_shuffles_only_likely_rows(spark, configure, calls):
     shuffled, wanted = calls(joins, "salted_join"), spark.range(0, 20_000, 40)
     assert_rows(joins.KeySet(wanted, "id").pick_from(spark.range(20_000)), wanted)
     assert shuffled[0][0].count() < 1000
+
+
+def test_a_replay_delivers_every_line_without_sorting_by_batch(spark, store, calls):
+    lines = spark.range(90)
+    partitioned, job = calls(type(lines.write), "partitionBy"), Mock()
+    replay.replay_lines(lines, F.col("id"), job, store)
+    assert job.return_value.drain.call_count == 3 and not partitioned
+    assert_rows(spark.read.parquet(f"{store.root}/replayed/*"), lines)

@@ -1,13 +1,13 @@
 """Replaying a stored table through an incremental job, to backfill a store or rehearse one."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import epoch_seconds
-from tillbook.scratch import scratch_folder
+from tillbook.scratch import measured, scratch_folder
 from tillbook.sources.archive import unpack_files
 from tillbook.sources.files import Folder
 from tillbook.sources.store import Store
@@ -40,11 +40,10 @@ def in_batches(rows: DataFrame, order: Column, batches: int = BATCHES) -> list[D
     return [rows.where(number == batch) for batch in range(batches)]
 
 
-def _deliver(waiting: str, job: JobFactory, store: Store) -> None:
+def _deliver(waiting: str, batches: Sequence[str], job: JobFactory, store: Store) -> None:
     """Move the waiting folders in one at a time. The job stops and resumes between them."""
     landing = Folder(store.spark, f"{store.root}/replayed")
     landing.create()
-    batches = Folder(store.spark, waiting).names()
     for name in batches:
         landing.move_in(f"{waiting}/{name}", uuid.uuid4().hex)
         job(landing.path, store).drain()
@@ -56,10 +55,16 @@ def replay_lines(
     lines: DataFrame, order: Column, job: JobFactory, store: Store, batches: int = BATCHES
 ) -> None:
     """Deliver all raw ``lines`` to ``job`` as Parquet files, batch by batch."""
-    waiting = f"{scratch_folder(store.spark, 'waiting')}/lines"
-    name = F.format_string("%06d", batch_number(lines, order, batches))
-    lines.withColumn("batch", name).write.partitionBy("batch").parquet(waiting)
-    _deliver(waiting, job, store)
+    waiting = scratch_folder(store.spark, "waiting")
+
+    def write(batch: DataFrame, name: str) -> int:
+        path = f"{waiting}/{name}"
+        return measured(batch, lambda rows: rows.write.parquet(path), rows=F.count("*"))[1]["rows"]
+
+    # One write for all batches would have to sort every line by its batch first.
+    numbered = enumerate(in_batches(lines, order, batches))
+    sizes = {str(number): write(batch, str(number)) for number, batch in numbered}
+    _deliver(waiting, [name for name, rows in sizes.items() if rows], job, store)
 
 
 def replay_exports(
@@ -70,4 +75,4 @@ def replay_exports(
     batch = batch_number(exports, arrival_order(), batches)
     name = F.format_string("%06d/%d.csv", batch, "file_id")
     unpack_files(exports, name, F.col("content"), waiting)
-    _deliver(waiting, job, store)
+    _deliver(waiting, Folder(store.spark, waiting).names(), job, store)
