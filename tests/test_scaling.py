@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.samples import basket_lines, csv_text, line, raw_frame, sales_frame
+from tests.samples import at, basket_lines, csv_text, line, raw_frame, sales_frame
 from tillbook.models import recommendations
 from tillbook.operators import joins, pairs, quality
 from tillbook.operators.cleaning import clean_sales
 from tillbook.plans.increments import append_unseen
+from tillbook.plans.refresh import rebuild_clean_table
 from tillbook.streaming import ingest, replay
 
 
@@ -160,3 +161,12 @@ def test_a_replay_delivers_every_line_without_sorting_by_batch(spark, store, cal
     replay.replay_lines(lines, F.col("id"), job, store)
     assert job.return_value.drain.call_count == 3 and not partitioned
     assert_rows(spark.read.parquet(f"{store.root}/replayed/*"), lines)
+
+
+def test_a_rebuilt_table_keeps_the_lines_of_an_invoice_together(spark, store, configure):
+    lines = [line(invoice_no=str(n % 40), quantity=n, invoice_date=at(n % 40)) for n in range(400)]
+    configure(taskRows=50)
+    assert rebuild_clean_table(raw_frame(spark, lines), store) == 400
+    stored = store.clean.read()
+    assert len(stored.inputFiles()) >= 4
+    assert stored.select("invoice_no", "_metadata.file_path").distinct().count() == 40
