@@ -15,6 +15,7 @@ from tillbook.operators import joins, pairs, quality
 from tillbook.operators.cleaning import clean_sales
 from tillbook.plans.increments import append_unseen
 from tillbook.plans.refresh import rebuild_clean_table
+from tillbook.queries.catalog import all_queries
 from tillbook.streaming import ingest, replay
 
 
@@ -170,3 +171,17 @@ def test_a_rebuilt_table_keeps_the_lines_of_an_invoice_together(spark, store, co
     stored = store.clean.read()
     assert len(stored.inputFiles()) >= 4
     assert stored.select("invoice_no", "_metadata.file_path").distinct().count() == 40
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "amount_stats",
+    ],
+)
+def test_a_report_sizes_its_cleaning_tasks_by_the_rows(spark, odd_dir, configure, calls, name):
+    raw = spark.read.parquet(f"{odd_dir}/raw_invoice_lines.parquet")
+    configure(taskRows=200)
+    ranged = calls(type(raw), "repartitionByRange")
+    all_queries()[name](spark, odd_dir).collect()
+    assert 200 * ranged[0][1] >= raw.count()
