@@ -180,6 +180,7 @@ def test_a_rebuilt_table_keeps_the_lines_of_an_invoice_together(spark, store, co
         "approx_amount_percentiles",
         "approx_product_fences",
         "approx_reach_counts",
+        "price_anomalies",
     ],
 )
 def test_a_report_sizes_its_cleaning_tasks_by_the_rows(spark, odd_dir, configure, calls, name):
