@@ -202,6 +202,9 @@ def test_retrieval_loses_no_pair_that_verification_accepts(run_words, min_words)
     def babble(most: int) -> str:
         return " ".join(f"w{word % 30}" for word in rng.zipf(1.5, rng.integers(1, most)))
 
+    def sorted_runs(hashes: np.ndarray, width: int) -> np.ndarray:
+        return np.sort(gram_hashes(hashes, width))
+
     items = [(n, babble(2 + n), babble(12) if n % 3 else "") for n in range(60)]
     texts = [f"{babble(60)} {question} {babble(200)} {answer}" for _, question, answer in items]
     benchmark, words = indexed(items, evidence), Words.normalised(pa.array(texts))
@@ -209,7 +212,7 @@ def test_retrieval_loses_no_pair_that_verification_accepts(run_words, min_words)
         (row, item)
         for row, hashes in enumerate(np.split(words.hashes, words.first[1:-1]))
         for item in range(len(items))
-        if benchmark.verify(item, partial(gram_hashes, hashes), evidence)
+        if benchmark.verify(item, partial(sorted_runs, hashes), evidence)
     }
     retrieved = set(benchmark.retrieve(words))
     assert accepted and accepted <= retrieved and len(retrieved) < len(items) * len(texts)
