@@ -194,6 +194,12 @@ def test_only_what_the_search_retrieves_is_verified(monkeypatch):
     assert not list(decontamination._matches(benchmark, evidence, words))
 
 
+def test_the_rarity_of_what_a_text_shares_decides_whether_it_is_retrieved():
+    common, rare = "which of the following is", "zorblat wrote seven odd sonnets"
+    items = [(n, f"{common} {prose(n, 20)} {'' if n else rare}", prose(-n, 12)) for n in range(40)]
+    assert list(indexed(items).retrieve(Words.normalised(pa.array([common, rare])))) == [(1, 0)]
+
+
 @pytest.mark.parametrize("run_words, min_words", [(5, 8), (3, 4), (2, 1)])
 def test_retrieval_loses_no_pair_that_verification_accepts(run_words, min_words):
     rng = np.random.default_rng(run_words)
