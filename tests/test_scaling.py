@@ -13,6 +13,7 @@ from tests.samples import at, basket_lines, csv_text, line, raw_frame, sales_fra
 from tillbook.models import recommendations
 from tillbook.operators import joins, pairs, quality
 from tillbook.operators.cleaning import clean_sales
+from tillbook.plans import increments
 from tillbook.plans.increments import append_unseen
 from tillbook.plans.refresh import rebuild_clean_table
 from tillbook.queries.catalog import all_queries
@@ -190,3 +191,21 @@ def test_a_report_sizes_its_cleaning_tasks_by_the_rows(spark, odd_dir, configure
     ranged = calls(type(raw), "repartitionByRange")
     all_queries()[name](spark, odd_dir).collect()
     assert 200 * ranged[0][1] >= raw.count()
+
+
+@pytest.mark.parametrize("broadcast_bytes, most", [(2**20, 100), (-1, 420)])
+def test_a_large_batch_shuffles_only_the_lines_that_may_be_repeats_or_known(
+    spark, store, configure, calls, broadcast_bytes, most
+):
+    lines = [line(invoice_no=str(n // 4), description=[None, *"ABC"][n % 4]) for n in range(400)]
+    lines.append(line(invoice_no="0", description=None, quantity=2))
+    store.clean.replace(sales_frame(spark, lines[:10]))
+    expected, settings = sales_frame(spark, lines), set(spark.conf.getAll)
+    batch = expected.union(sales_frame(spark, lines[8:17]))
+    configure(taskRows=100, broadcastBytes=broadcast_bytes)
+    shuffled = calls(increments, "in_ranges")
+    assert append_unseen(batch, store.clean) == 391
+    assert shuffled[0][0].count() < most
+    assert_rows(store.clean.read(), expected)
+    assert all(".zstd." in name for name in store.clean.read().inputFiles())
+    assert all("tillbook" in key for key in set(spark.conf.getAll) - settings)

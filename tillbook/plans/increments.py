@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import in_ranges, task_count, union_all
-from tillbook.operators.joins import KeyFilter, unseen_rows
-from tillbook.scratch import measured, stage
+from tillbook.operators.joins import KeyFilter, split_off_repeats, unseen_rows
+from tillbook.scratch import measured, stage_lines
 from tillbook.sources.store import Store
 from tillbook.sources.tables import Table
 
@@ -31,12 +31,12 @@ def unseen_lines(lines: DataFrame, table: Table, version: int) -> DataFrame:
     """The ``lines`` that a version of ``table`` lacks, each once, with the columns of both.
 
     Only the days that the lines fall on are read, so one old line does not open the whole history,
-    and only likely matches leave that scan. In a large batch, one shuffle drops the repeats and the
-    known lines and divides the rest by time. A column that one side lacks counts as null there.
+    and only likely matches leave that scan. Of a large batch, only the lines that may be repeats or
+    known are shuffled, once. A column that one side lacks counts as null there.
     """
     lines, span = measured(
         lines,
-        stage,
+        stage_lines,
         rows=F.count("*"),
         sales=F.approx_count_distinct(F.xxhash64(*_SALE)),
         partitions=table.partitions_of_rows(),
@@ -46,19 +46,22 @@ def unseen_lines(lines: DataFrame, table: Table, version: int) -> DataFrame:
     if version:
         stored = table.read(span["partitions"], version, span["days"])
         likely = KeyFilter(lines, _SALE, span["sales"]).pick_from(stored)
-        likely, size = measured(likely, stage, rows=F.count("*"))
+        likely, size = measured(likely, stage_lines, rows=F.count("*"))
         both = union_all([likely.withColumn("_known", F.lit(True)), both])
         rows += size["rows"]
     carried = [name for name in both.columns if name in (*_DERIVED_FIELDS, "_known")]
-    ranged = in_ranges(both, _BY_TIME, rows)
+    single, rest, rows = split_off_repeats(both, _BY_TIME, rows)
+    ranged = in_ranges(rest, _BY_TIME, rows)
     new = (
         ranged.groupBy(*(f"`{name}`" for name in both.columns if name not in carried))
         .agg(*(F.max(name).alias(name) for name in carried))
         .where(~F.col("_known"))
         .select(*(f"`{name}`" for name in both.columns if name != "_known"))
     )
-    files = min(task_count(table.spark, rows), span["rows"] // _LEAST_ROWS_PER_FILE + 1)
-    return new.repartitionByRange(files, *_BY_TIME) if ranged is both else new
+    files = min(task_count(table.spark, rows), min(rows, span["rows"]) // _LEAST_ROWS_PER_FILE + 1)
+    if ranged is rest:
+        new = new.repartitionByRange(files, *_BY_TIME)
+    return new.union(single.where(~F.col("_known")).drop("_known"))
 
 
 def append_unseen(lines: DataFrame, table: Table) -> int:

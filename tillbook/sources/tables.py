@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.operators.frames import union_all
-from tillbook.scratch import measured
+from tillbook.scratch import COMPACT, measured
+from tillbook.session import SMALL_SPLITS, with_defaults
 from tillbook.sources.files import Folder
 
 _DAY = "_day"
@@ -251,16 +252,19 @@ class Table:
     def _write(self, frame: DataFrame) -> tuple[list[str], int]:
         """Write to a new folder; return the folders that hold rows, and the number of rows."""
         name, layout = f"write={uuid.uuid4().hex}", self.partitioning
-        path = f"{self.path}/{name}"
+        path, options, settings = f"{self.path}/{name}", self._options, {}
         if layout:
             frame = frame.withColumn(layout.name, layout.value())
         if layout and layout.time:
             frame = frame.withColumn(_DAY, layout.day())
+            options = COMPACT | options if self._format == "parquet" else options
+            settings = SMALL_SPLITS
 
         def save(rows: DataFrame) -> None:
             if layout:
                 rows = rows.sortWithinPartitions(*filter(None, (layout.name, layout.time)))
-            rows.write.save(path, self._format, partitionBy=layout and layout.name, **self._options)
+            with with_defaults(rows.sparkSession, settings):
+                rows.write.save(path, self._format, partitionBy=layout and layout.name, **options)
 
         rows = measured(frame, save, rows=F.count("*"))[1]["rows"]
         if layout:

@@ -1,7 +1,6 @@
 """A stream of arriving files with what to do for each batch, run once or on a schedule."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from urllib.parse import unquote, urlsplit
 
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillbook.schema import LANDING_SCHEMA
 from tillbook.scratch import scratch_folder
-from tillbook.session import setting
+from tillbook.session import SMALL_SPLITS, setting, with_defaults
 from tillbook.sources.files import Folder
 
 # On these file systems, looking a file up is quicker than having a task report on it.
@@ -24,19 +23,6 @@ def nothing() -> None:
     """The step of a job that has no work to do there."""
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, int]) -> Iterator[None]:
-    """For the time being, apply those ``settings`` for which the session has no value yet."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """``apply`` is given each batch of ``source`` with its number, and again if it was stopped.
@@ -55,7 +41,7 @@ class StreamJob:
     def drain(self) -> None:
         """Process all files that have arrived since the last run, in as many batches as needed."""
         writer = self.source.writeStream.foreachBatch(self.apply).trigger(availableNow=True)
-        with _defaults(self.source.sparkSession, self.settings):
+        with with_defaults(self.source.sparkSession, SMALL_SPLITS | self.settings):
             writer.start(checkpointLocation=self.checkpoint).awaitTermination()
         self.finish()
 

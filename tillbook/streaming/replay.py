@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import epoch_seconds
-from tillbook.scratch import measured, scratch_folder
+from tillbook.scratch import COMPACT, measured, scratch_folder
 from tillbook.sources.archive import unpack_files
 from tillbook.sources.files import Folder
 from tillbook.sources.store import Store
@@ -58,8 +58,10 @@ def replay_lines(
     waiting = scratch_folder(store.spark, "waiting")
 
     def write(batch: DataFrame, name: str) -> int:
-        path = f"{waiting}/{name}"
-        return measured(batch, lambda rows: rows.write.parquet(path), rows=F.count("*"))[1]["rows"]
+        def save(rows: DataFrame) -> None:
+            rows.write.options(**COMPACT).parquet(f"{waiting}/{name}")
+
+        return measured(batch, save, rows=F.count("*"))[1]["rows"]
 
     # One write for all batches would have to sort every line by its batch first.
     numbered = enumerate(in_batches(lines, order, batches))
