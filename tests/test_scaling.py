@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.samples import at, basket_lines, csv_text, line, raw_frame, sales_frame
 from tillbook.models import recommendations
-from tillbook.operators import joins, pairs, quality
+from tillbook.operators import cleaning, joins, pairs, quality
 from tillbook.operators.cleaning import clean_sales
 from tillbook.plans import increments
 from tillbook.plans.increments import append_unseen
-from tillbook.plans.refresh import rebuild_clean_table
+from tillbook.plans.refresh import publish_summary, rebuild_clean_table
 from tillbook.queries.catalog import all_queries
 from tillbook.streaming import ingest, replay
 
@@ -209,3 +209,27 @@ def test_a_large_batch_shuffles_only_the_lines_that_may_be_repeats_or_known(
     assert_rows(store.clean.read(), expected)
     assert all(".zstd." in name for name in store.clean.read().inputFiles())
     assert all("tillbook" in key for key in set(spark.conf.getAll) - settings)
+
+
+def test_a_refresh_shuffles_only_the_lines_that_may_be_repeats(spark, store, configure, calls):
+    lines = [line(invoice_no=str(n // 4), description=[None, *"ABC"][n % 4]) for n in range(400)]
+    lines += [lines[0], lines[1] | {"unit_price": 1.00001}, lines[2] | {"country": None}]
+    lines += [line(invoice_no=None), line(invoice_date="soon")]
+    expected = sales_frame(spark, lines)
+    configure(taskRows=100)
+    shuffled = calls(cleaning, "drop_duplicate_lines")
+    assert publish_summary(raw_frame(spark, lines), store) == "published"
+    assert sum(frame.count() for (frame,) in shuffled) < 40
+    assert_rows(store.clean.read(), expected)
+    assert store.summaries.open().section("overall_summary").first().total_revenue == 401
+
+
+@pytest.mark.parametrize("copies", [0, 5, 200])
+def test_cleaning_in_place_gives_the_same_lines_however_many_repeat(spark, configure, copies):
+    lines = [line(invoice_no=str(n)) for n in range(200)]
+    raw = raw_frame(spark, lines + lines[:copies]).withColumn("till.no", F.col("record_id") % 40)
+    expected = clean_sales(raw)
+    configure(taskRows=50)
+    sales = clean_sales(raw, in_place=True)
+    assert sales.dtypes == expected.dtypes and sales.count() == 200
+    assert_rows(sales, expected)

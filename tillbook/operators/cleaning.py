@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
 from tillbook.functions.money import priced
 from tillbook.functions.parsing import parse_price, parse_sale_time, parse_whole
 from tillbook.operators.frames import in_ranges, with_computed
+from tillbook.operators.joins import split_off_repeats
 from tillbook.schema import (
     CLEAN_FIELDS,
     PRICE,
@@ -116,10 +117,21 @@ def distinct_sales(usable: DataFrame) -> DataFrame:
     return priced_sales(drop_duplicate_lines(usable))
 
 
-def clean_sales(raw: DataFrame, date_pattern: str | None = None) -> DataFrame:
+def clean_sales(
+    raw: DataFrame, date_pattern: str | None = None, in_place: bool = False
+) -> DataFrame:
     """The clean lines of ``raw``. Further columns pass through and take part in finding repeats.
 
     Filtering comes first and leaves the same lines as removing repeats first would, so the one
     shuffle carries no row that lacks a field. ``raw`` is also counted and, if large, sampled.
+
+    With ``in_place``, lines that cannot be repeats skip that shuffle and stay in the task that
+    reads them. It gives the same lines, and suits writing them better than grouping them further.
     """
+    if in_place:
+        raw = with_declared_names(raw).drop(*PROVENANCE_FIELDS)
+        single, rest, _ = split_off_repeats(raw, _UNPARSED_FIELDS, raw.count())
+        if rest is not raw:
+            unrepeated = priced_sales(usable_lines(single, date_pattern))
+            return unrepeated.union(clean_sales(rest, date_pattern))
     return distinct_sales(usable_lines(by_invoice(raw), date_pattern))

@@ -58,7 +58,7 @@ def republish(store: Store, keep_totals: bool = False) -> Outcome:
 
 def publish_summary(raw: DataFrame, store: Store) -> Outcome:
     """Rebuild the clean table from ``raw`` and publish its summary; without rows, do neither."""
-    sales = clean_sales(raw)
+    sales = clean_sales(raw, in_place=True)
     if not store.clean.replace(sales, unless_empty=True):
         if raw.isEmpty():
             return Outcome.SKIPPED
