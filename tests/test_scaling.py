@@ -1,6 +1,7 @@
 """Steps that must stay bounded on large tables, run on small ones with lowered limits."""
 
 import itertools
+import re
 from collections import Counter
 from dataclasses import replace
 from unittest.mock import Mock
@@ -233,3 +234,19 @@ def test_cleaning_in_place_gives_the_same_lines_however_many_repeat(spark, confi
     sales = clean_sales(raw, in_place=True)
     assert sales.dtypes == expected.dtypes and sales.count() == 200
     assert_rows(sales, expected)
+
+
+def longest_method(frame, capsys) -> int:
+    """The bytes of the longest method that Spark generates to compute ``frame``."""
+    frame.collect()
+    frame.explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+
+
+def test_looking_up_lines_of_many_scattered_days_runs_as_compiled_code(spark, store, calls, capsys):
+    lines = [line(invoice_no=str(n), invoice_date=at(n)) for n in range(300)]
+    store.clean.replace(sales_frame(spark, lines))
+    probed = calls(joins.KeyFilter, "pick_from")
+    assert increments.unseen_lines(sales_frame(spark, lines[::2]), store.clean, 1).isEmpty()
+    [(keys, history)] = probed
+    assert longest_method(keys.pick_from(history), capsys) < 8000

@@ -28,8 +28,9 @@ from tillbook.session import SMALL_SPLITS, with_defaults
 from tillbook.sources.files import Folder
 
 _DAY = "_day"
-# A filter on days is widened to this many ranges, by closing the smallest gaps.
-_DAY_RANGES = 64
+# A filter on days is widened to this many ranges, by closing the smallest gaps. Many more would
+# take the scan's generated method past the 8,000 bytes above which the JVM only interprets it.
+_DAY_RANGES = 12
 # Files are rewritten from at most this many scans.
 _REWRITE_SCANS = 64
 
