@@ -250,3 +250,14 @@ def test_looking_up_lines_of_many_scattered_days_runs_as_compiled_code(spark, st
     assert increments.unseen_lines(sales_frame(spark, lines[::2]), store.clean, 1).isEmpty()
     [(keys, history)] = probed
     assert longest_method(keys.pick_from(history), capsys) < 8000
+
+
+def test_a_delivery_of_many_scattered_days_is_added_by_compiled_code(spark, store, calls, capsys):
+    lines = [line(invoice_no=str(n), invoice_date=at(n)) for n in range(300)]
+    store.clean.replace(sales_frame(spark, lines[:200]))
+    probed = calls(joins.KeyFilter, "pick_from")
+    delivery = raw_frame(spark, lines[::2])
+    replay.replay_lines(delivery, F.lit(0), ingest.incremental_refresh, store, batches=1)
+    [(keys, history)] = probed
+    assert longest_method(keys.pick_from(history), capsys) < 8000
+    assert store.summaries.open().section("overall_summary").first().total_revenue == 250
