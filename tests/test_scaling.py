@@ -261,3 +261,16 @@ def test_a_delivery_of_many_scattered_days_is_added_by_compiled_code(spark, stor
     [(keys, history)] = probed
     assert longest_method(keys.pick_from(history), capsys) < 8000
     assert store.summaries.open().section("overall_summary").first().total_revenue == 250
+
+
+@pytest.mark.parametrize("hot", [line(), line(invoice_no=None, description=None)])
+def test_one_hot_key_leaves_the_other_lines_in_bounded_tasks(spark, configure, calls, hot):
+    lines = [line(invoice_no=f"other {n}") for n in range(600)] + [hot] * 200
+    expected = sales_frame(spark, lines)
+    configure(taskRows=50)
+    grouped = calls(cleaning, "drop_duplicate_lines")
+    assert_rows(clean_sales(raw_frame(spark, lines).coalesce(1)), expected)
+    assert grouped
+    for (frame,) in grouped:
+        tasks = frame.where("invoice_no != '1'").groupBy(F.spark_partition_id()).count()
+        assert all(row[1] <= 100 for row in tasks.collect())

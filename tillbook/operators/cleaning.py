@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
 
 from tillbook.functions.money import priced
 from tillbook.functions.parsing import parse_price, parse_sale_time, parse_whole
-from tillbook.operators.frames import in_ranges, with_computed
+from tillbook.operators.frames import in_parts, in_ranges, union_all, with_computed
 from tillbook.operators.joins import split_off_repeats
 from tillbook.schema import (
     CLEAN_FIELDS,
@@ -134,4 +134,5 @@ def clean_sales(
         if rest is not raw:
             unrepeated = priced_sales(usable_lines(single, date_pattern))
             return unrepeated.union(clean_sales(rest, date_pattern))
-    return distinct_sales(usable_lines(by_invoice(raw), date_pattern))
+    parts = in_parts(with_declared_names(raw), _UNPARSED_FIELDS)
+    return union_all(distinct_sales(usable_lines(part, date_pattern)) for part in parts)
