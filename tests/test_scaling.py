@@ -274,3 +274,12 @@ def test_one_hot_key_leaves_the_other_lines_in_bounded_tasks(spark, configure, c
     for (frame,) in grouped:
         tasks = frame.where("invoice_no != '1'").groupBy(F.spark_partition_id()).count()
         assert all(row[1] <= 100 for row in tasks.collect())
+
+
+@pytest.mark.parametrize("report", [sketches.amount_percentiles])
+def test_sketches_are_built_in_bounded_tasks_beside_a_hot_key(spark, configure, calls, report):
+    raw = raw_frame(spark, [line(invoice_no=f"other {n}") for n in range(600)] + [line()] * 200)
+    configure(taskRows=50)
+    ranged = calls(type(raw), "repartitionByRange")
+    assert report(clean_sales(raw)).first().line_count == 601
+    assert 50 * ranged[0][1] >= 600
