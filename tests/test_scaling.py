@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.samples import at, basket_lines, csv_text, line, raw_frame, sales_frame
 from tillbook.models import recommendations
-from tillbook.operators import cleaning, joins, pairs, quality
+from tillbook.operators import cleaning, joins, pairs, quality, sketches
 from tillbook.operators.cleaning import clean_sales
 from tillbook.plans import increments
 from tillbook.plans.increments import append_unseen
 from tillbook.plans.refresh import publish_summary, rebuild_clean_table
 from tillbook.queries.catalog import all_queries
+from tillbook.scratch import stage
+from tillbook.session import SMALL_SPLITS, with_defaults
 from tillbook.streaming import ingest, replay
 
 
@@ -283,3 +285,25 @@ def test_sketches_are_built_in_bounded_tasks_beside_a_hot_key(spark, configure,
     ranged = calls(type(raw), "repartitionByRange")
     assert report(clean_sales(raw)).first().line_count == 601
     assert 50 * ranged[0][1] >= 600
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        sketches.product_fences,
+    ],
+)
+def test_product_norms_are_gathered_from_small_splits(spark, monkeypatch, report):
+    lines = [line(stock_code=str(n % 9), description=str(n % 9), quantity=n) for n in range(200)]
+    sales, splits = stage(sales_frame(spark, lines).repartition(4)), []
+    measured = joins.measured
+
+    def noting(*arguments, **metrics):
+        splits.append(sales.select("quantity").rdd.getNumPartitions())
+        return measured(*arguments, **metrics)
+
+    monkeypatch.setattr(joins, "measured", noting)
+    monkeypatch.setitem(SMALL_SPLITS, "spark.sql.files.maxPartitionBytes", 3000)
+    with with_defaults(spark, {"spark.sql.files.minPartitionNum": 1}):
+        report(sales).collect()
+        assert splits[0] >= 4 and sales.rdd.getNumPartitions() == 1

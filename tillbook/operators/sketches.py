@@ -9,6 +9,7 @@ from tillbook.functions.times import month_number
 from tillbook.operators.joins import lookup
 from tillbook.operators.revenue import at_grains
 from tillbook.schema import MONEY
+from tillbook.session import SMALL_SPLITS, with_defaults
 
 REACH_GRAINS = {
     "country_month": ("country", "label"),
@@ -69,9 +70,11 @@ def product_fences(sales: DataFrame, spreads: float = 3, accuracy: int = 1000) -
     both = F.percentile_approx(amount, [0.25, 0.75], accuracy)
     quartiles = sales.groupBy("description").agg(both[0].alias("q1"), both[1].alias("q3"))
     reach = (q3 - q1) * exact(spreads)
+    # To build the sketches of many products, a task sorts all the lines that it reads.
+    with with_defaults(sales.sparkSession, SMALL_SPLITS):
+        fenced = lookup(sales, quartiles, ["description"])
     return (
-        lookup(sales, quartiles, ["description"])
-        .groupBy("description", "q1", "q3")
+        fenced.groupBy("description", "q1", "q3")
         .agg(
             F.count("*").alias("line_count"),
             F.count_if(~amount.between(q1 - reach, q3 + reach)).alias("outlier_count"),
