@@ -278,7 +278,7 @@ def test_one_hot_key_leaves_the_other_lines_in_bounded_tasks(spark, configure, c
         assert all(row[1] <= 100 for row in tasks.collect())
 
 
-@pytest.mark.parametrize("report", [sketches.amount_percentiles])
+@pytest.mark.parametrize("report", [sketches.amount_percentiles, sketches.reach_sketches])
 def test_sketches_are_built_in_bounded_tasks_beside_a_hot_key(spark, configure, calls, report):
     raw = raw_frame(spark, [line(invoice_no=f"other {n}") for n in range(600)] + [line()] * 200)
     configure(taskRows=50)
