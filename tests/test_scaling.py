@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.samples import at, basket_lines, csv_text, line, raw_frame, sales_frame
 from tillbook.models import recommendations
-from tillbook.operators import cleaning, joins, pairs, quality, sketches
+from tillbook.operators import anomalies, cleaning, joins, pairs, quality, sketches
 from tillbook.operators.cleaning import clean_sales
 from tillbook.plans import increments
 from tillbook.plans.increments import append_unseen
@@ -291,6 +291,7 @@ def test_sketches_are_built_in_bounded_tasks_beside_a_hot_key(spark, configure,
     "report",
     [
         sketches.product_fences,
+        anomalies.price_anomalies,
     ],
 )
 def test_product_norms_are_gathered_from_small_splits(spark, monkeypatch, report):

@@ -21,6 +21,7 @@ from tillbook.operators.joins import lookup
 from tillbook.operators.ranking import chunked_totals_before, top_n
 from tillbook.schema import CLEAN_FIELDS, MONEY
 from tillbook.scratch import materialize, measured
+from tillbook.session import SMALL_SPLITS, with_defaults
 
 DEVIATIONS = 3.0
 
@@ -124,10 +125,10 @@ def price_anomalies(sales: DataFrame, factor: int = 5, min_lines: int = 5) -> Da
         .groupBy(*keys)
         .agg(F.min(F.struct(-F.col("count"), price))["unit_price"].alias("usual_price"))
     )
-    return (
-        lookup(lines, usual_prices, keys)
-        .where((price > usual * factor) | (price * factor < usual))
-        .select(*CLEAN_FIELDS, usual, ((price - usual) * F.col("quantity")).alias("overcharge"))
+    with with_defaults(sales.sparkSession, SMALL_SPLITS):
+        compared = lookup(lines, usual_prices, keys)
+    return compared.where((price > usual * factor) | (price * factor < usual)).select(
+        *CLEAN_FIELDS, usual, ((price - usual) * F.col("quantity")).alias("overcharge")
     )
 
 
