@@ -292,6 +292,7 @@ def test_sketches_are_built_in_bounded_tasks_beside_a_hot_key(spark, configure,
     [
         sketches.product_fences,
         anomalies.price_anomalies,
+        anomalies.product_amount_anomalies,
     ],
 )
 def test_product_norms_are_gathered_from_small_splits(spark, monkeypatch, report):

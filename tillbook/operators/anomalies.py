@@ -101,11 +101,9 @@ def product_amount_anomalies(sales: DataFrame, deviations: float = DEVIATIONS) -
     """Lines that are outliers among the lines of their own product."""
     norms = sales.groupBy("description").agg(*_mean_and_deviation())
     score = z_score(F.col("total_amount"), F.col("mean_amount"), F.col("stddev_amount"))
-    return (
-        lookup(sales, norms.where(F.col("stddev_amount") > 0), ["description"])
-        .withColumn("z_score", score)
-        .where(is_beyond(F.col("z_score"), deviations))
-    )
+    with with_defaults(sales.sparkSession, SMALL_SPLITS):
+        compared = lookup(sales, norms.where(F.col("stddev_amount") > 0), ["description"])
+    return compared.withColumn("z_score", score).where(is_beyond(F.col("z_score"), deviations))
 
 
 def price_anomalies(sales: DataFrame, factor: int = 5, min_lines: int = 5) -> DataFrame:
