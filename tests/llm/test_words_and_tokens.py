@@ -1,5 +1,7 @@
 """The array forms of words and token ids, against regular expressions and the plain tokenizer."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -52,6 +54,17 @@ def test_ids_are_those_of_the_plain_tokenizer(encoder, plain_ids, texts):
     assert found == [[*plain_ids(text), 7] for text in texts]
 
 
+def test_many_texts_are_encoded_in_little_more_memory_than_their_ids(encoder, plain_ids):
+    texts = [f"the cat sat on mat {n % 90} " * 200 for n in range(1000)]
+    encoder.encode(pa.array(texts[:1]))
+    tracemalloc.start()
+    ids, bounds = encoder.encode(pa.array(texts))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 3 * ids.nbytes
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(plain_ids, texts))
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts():
     path, text = tokenizer_file("word_bpe_49k.json"), "Mixed CASE,  and   spaces."
     ids, _ = Encoder(path).encode(pa.array([text]))

@@ -12,6 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
+from tillbook.llm.batches import slices
 from tillbook.llm.words import SPACE, flat_bytes, span_hashes
 
 ID = np.dtype("<u4")
@@ -21,6 +22,9 @@ _REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_BYTES = 32
 _SLOTS = 2**22
 
+# Texts are encoded this much at a time, since the working arrays are many times their size.
+_STEP_BYTES = 2**18
+
 # Byte-level vocabularies spell printable bytes as themselves and number the others from 256.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLING = {byte: 256 + rank for rank, byte in enumerate(_UNPRINTABLE)}
@@ -80,6 +84,25 @@ def _word_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return marks
 
 
+class _Values:
+    """Binary values, the first of them empty, to which more are added without a second copy."""
+
+    def __init__(self):
+        self._data, self._bounds = bytearray(), array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._bounds) - 1
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(numbers)
+
+    def extend(self, values: pa.Array) -> None:
+        data, bounds = flat_bytes(values)
+        self._bounds.frombytes((bounds[1:] + len(self._data)).tobytes())
+        self._data += data.tobytes()
+
+
 class _Memory:
     """A tokenizer that remembers the ids of pieces of text, in a hash table of flat arrays."""
 
@@ -91,7 +114,7 @@ class _Memory:
         self._merge = self._tokenizer.model.tokenize
         # A free slot points at entry 0, the empty piece.
         self._entry_at = np.zeros(_SLOTS, np.int32)
-        self._pieces = self._ids = pa.array([b""], pa.large_binary())
+        self._pieces, self._ids = _Values(), _Values()
 
     def _encode(self, piece: bytes) -> bytes:
         text = piece.decode()
@@ -113,8 +136,8 @@ class _Memory:
         if len(self._pieces) < _REMEMBERED_WORDS:
             fitting = np.flatnonzero((entries == 0) & (np.diff(bounds) <= _REMEMBERED_BYTES))
             numbers = len(self._pieces) + np.arange(len(fitting))
-            self._pieces = pa.concat_arrays([self._pieces, pieces.take(fitting)])
-            self._ids = pa.concat_arrays([self._ids, ids.take(fitting)])
+            self._pieces.extend(pieces.take(fitting))
+            self._ids.extend(ids.take(fitting))
             self._entry_at[slots[fitting]] = numbers
         return ids
 
@@ -132,8 +155,7 @@ class Encoder:
     def _memory(self) -> _Memory:
         return _Memory(self._definition)
 
-    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in a row, ``end_id`` after each text, and the offsets between the texts."""
+    def _ids_and_counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         memory = self._memory
         data, text_bounds = flat_bytes(texts)
         text_starts = np.zeros(len(data) + 1, bool)
@@ -144,7 +166,14 @@ class Encoder:
         coded = pieces.dictionary_encode()
         id_bytes, piece_bounds = flat_bytes(memory.ids_of(coded.dictionary).take(coded.indices))
         ids = id_bytes.view(np.uint32).astype(ID, copy=False)
-        bounds = piece_bounds[np.searchsorted(cuts, text_bounds)] // ID.itemsize
+        return ids, np.diff(piece_bounds[np.searchsorted(cuts, text_bounds)]) // ID.itemsize
+
+    def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, ``end_id`` after each text, and the offsets between the texts."""
+        texts = texts.cast(pa.large_binary()).fill_null(b"")
+        steps = [texts[part] for part in slices(texts, _STEP_BYTES)] or [texts]
+        ids, counts = map(np.concatenate, zip(*map(self._ids_and_counts, steps)))
+        bounds = np.cumulative_sum(counts, include_initial=True)
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
