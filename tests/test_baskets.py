@@ -37,6 +37,15 @@ def test_sets_of_any_size_equal_brute_force(spark, support):
     )
 
 
+@pytest.mark.parametrize("items", [64, 65])
+def test_sets_are_exact_whether_or_not_the_candidates_fit_one_number(spark, items):
+    contents = random_baskets(4, 300, items, [2, 3])
+    counts = subset_counts(contents, range(1, 4))
+    assert len(subset_counts(contents, [1])) == items
+    found = baskets.frequent_itemsets(sales_frame(spark, basket_lines(contents)), 0.001)
+    assert_rows(found.select("items", "freq"), list(counts.items()))
+
+
 def test_rules_equal_those_of_mllib(spark):
     sales = sales_frame(spark, basket_lines(random_baskets(3, 90, 10, range(1, 7)) + [[None]]))
     model = FPGrowth(minSupport=0.05, minConfidence=0.4).fit(baskets.invoice_baskets(sales))

@@ -20,6 +20,9 @@ MIN_SUPPORT = 0.05
 # Once no set can grow by more than this many products, all further sizes are counted at once.
 _SHORT_TAIL = 7
 
+# Up to this many candidate items, a basket is gathered as the bits of one number.
+_MASK_BITS = 64
+
 
 def basket_items(sales: DataFrame) -> DataFrame:
     """One row per basket and ``item``. Null items stay, so that empty baskets are not lost."""
@@ -36,22 +39,48 @@ def invoice_baskets(sales: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_items(
-    sales: DataFrame, min_support: float, min_baskets: int, by: Sequence[str]
-) -> Lookup:
+def product_lines(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``count`` of the lines of each named product in each group."""
+    return sales.dropna(subset="description").groupBy(*by, "description").count()
+
+
+def _item_counts(sales: DataFrame, by: Sequence[str]) -> DataFrame:
+    items = product_lines(sales, by)
+    totals = sales.groupBy(*by).agg(F.count_distinct("invoice_no").alias("baskets"))
+    return lookup(items, totals, by) if by else items.withColumn("baskets", totals.scalar())
+
+
+def _candidate_items(items: DataFrame, min_support: float, min_baskets: int) -> Lookup:
     """The products of each group with enough lines to be frequent, numbered rarest first.
 
     A product is in no more baskets than it has lines, and lines are counted before the shuffle.
     """
-    items = sales.dropna(subset="description").groupBy(*by, "description").count()
-    totals = sales.groupBy(*by).agg(F.count_distinct("invoice_no").alias("baskets"))
-    items = lookup(items, totals, by) if by else items.withColumn("baskets", totals.scalar())
     needed = F.greatest(F.ceil(F.col("baskets") * exact(min_support)), F.lit(min_baskets))
     return Lookup(
         items.withColumn("needed", needed.cast("bigint"))
         .where(F.col("count") >= F.col("needed"))
         .orderBy("count", "description")
-        .withColumn("id", F.monotonically_increasing_id())
+        .withColumn("id", F.monotonically_increasing_id()),
+        last_id=F.coalesce(F.max("id"), F.lit(0)),
+    )
+
+
+def _cut_baskets(sales: DataFrame, items: Lookup, by: Sequence[str]) -> DataFrame:
+    """The sorted ids of the candidate ``items`` in a basket, as the ``tail`` of ``weight`` baskets.
+
+    To collect sets, Spark sorts all the lines of a task. Bits are combined as the lines pass.
+    """
+    held = items.join_to(sales.select(*by, "invoice_no", "description"), [*by, "description"])
+    invoices, last_id = held.groupBy(*by, "invoice_no", "needed"), items.metrics["last_id"]
+    if last_id >= _MASK_BITS:
+        tails = invoices.agg(F.sort_array(F.collect_set("id")).alias("tail"))
+        return tails.withColumn("weight", F.lit(1))
+    ids = F.filter(F.sequence(F.lit(0), F.lit(last_id)), lambda bit: F.getbit("mask", bit) == 1)
+    return (
+        invoices.agg(F.bit_or(F.expr("shiftleft(1L, int(id))")).alias("mask"))
+        .groupBy("mask", "needed")
+        .agg(F.count("*").alias("weight"))
+        .withColumn("tail", ids.cast("array<bigint>"))
     )
 
 
@@ -125,11 +154,13 @@ def frequent_itemsets(
     min_baskets: int = 1,
     by: Sequence[str] = (),
     pairs_only: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Every set of products held by ``min_support`` of the baskets, and at least ``min_baskets``.
 
     Returns the sorted ``items``, their exact ``freq`` and the number of ``baskets``. With ``by``,
     all groups are mined at once, each against its own baskets. ``pairs_only`` stops at pairs.
+    ``counts``, the ``product_lines`` with the ``baskets`` of their group, saves two passes.
 
     This is pattern growth with aggregations in place of in-memory trees, so no task holds all
     the baskets of a popular product. A basket is first cut down to the candidate items, which
@@ -139,13 +170,9 @@ def frequent_itemsets(
     """
     if not 0 < min_support <= 1:
         raise ValueError("min_support must be above 0 and at most 1")
-    items = _candidate_items(sales, min_support, min_baskets, by)
-    baskets = (
-        items.join_to(sales.select(*by, "invoice_no", "description"), [*by, "description"])
-        .groupBy(*by, "invoice_no", "needed")
-        .agg(F.sort_array(F.collect_set("id")).alias("tail"))
-        .withColumns({"prefix": F.array().cast("array<bigint>"), "weight": F.lit(1)})
-    )
+    counts = _item_counts(sales, by) if counts is None else counts
+    items = _candidate_items(counts, min_support, min_baskets)
+    baskets = _cut_baskets(sales, items, by).withColumn("prefix", F.array().cast("array<bigint>"))
     sets = union_all(_grow(baskets, pairs_only))
     return (
         items.join_to(sets.withColumn("id", F.explode("ids")), ["id"])

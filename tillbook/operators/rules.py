@@ -38,9 +38,13 @@ def association_rules(
     min_confidence: float = MIN_CONFIDENCE,
     min_baskets: int = 1,
     by: Sequence[str] = (),
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """All rules from a sorted ``antecedent`` of any size to one ``consequent``; bounds included."""
-    itemsets = materialize(frequent_itemsets(sales, min_support, min_baskets, by))
+    """All rules from a sorted ``antecedent`` of any size to one ``consequent``; bounds included.
+
+    ``counts`` is passed on to ``frequent_itemsets``.
+    """
+    itemsets = materialize(frequent_itemsets(sales, min_support, min_baskets, by, counts=counts))
     size = F.size("items")
     candidates = (
         itemsets.where(size > 1)

@@ -45,7 +45,10 @@ def unseen_lines(lines: DataFrame, table: Table, version: int) -> DataFrame:
     both, rows = lines.withColumn("_known", F.lit(False)), span["rows"]
     if version:
         stored = table.read(span["partitions"], version, span["days"])
-        likely = KeyFilter(lines, _SALE, span["sales"]).pick_from(stored)
+        # No stored line is returned, so the scan can leave out what only derives from one.
+        derived = (field for field in stored.schema if field.name in _DERIVED_FIELDS)
+        blanks = {field.name: F.lit(None).cast(field.dataType) for field in derived}
+        likely = KeyFilter(lines, _SALE, span["sales"]).pick_from(stored.withColumns(blanks))
         likely, size = measured(likely, stage_lines, rows=F.count("*"))
         both = union_all([likely.withColumn("_known", F.lit(True)), both])
         rows += size["rows"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import sum_or_zero
 from tillbook.operators import anomalies, customers, forecast, products, revenue, rules
 from tillbook.operators.ranking import top_n
-from tillbook.plans.totals import COUNTRIES, CUSTOMERS, MONTHS, PRODUCTS, Aggregate
+from tillbook.plans.totals import COUNTRIES, CUSTOMERS, MONTHS, PRODUCT_LINES, PRODUCTS, Aggregate
 from tillbook.scratch import materialize
 from tillbook.sources.summaries import SectionBuilder
 
@@ -18,19 +18,17 @@ _SEGMENTS = 4
 Sections = dict[str, DataFrame]
 
 
-def _basket_sections(sales: DataFrame) -> Sections:
-    best = materialize(rules.top_rules(rules.association_rules(sales)))
+def _basket_sections(sales: DataFrame, totals: DataFrame) -> Sections:
+    invoices = materialize(sales.agg(F.count_distinct("invoice_no").alias("transaction_count")))
+    counts = totals.withColumn("baskets", invoices.scalar())
+    best = materialize(rules.top_rules(rules.association_rules(sales, counts=counts)))
     return {
         "market_basket": best.withColumn("consequent", F.array("consequent")),
         "rule_labels": rules.rule_labels(best),
+        "transactions": invoices.withColumn("position", F.lit(1)),
     }
 
 
-def _invoice_sections(sales: DataFrame) -> Sections:
-    invoices = sales.agg(F.count_distinct("invoice_no").alias("transaction_count"))
-    return {"transactions": invoices.withColumn("position", F.lit(1))}
-
-
 def _anomaly_sections(sales: DataFrame) -> Sections:
     return {"anomalies": anomalies.top_anomalies(sales)}
 
@@ -74,15 +72,15 @@ def section_builders(
 
     ``sales`` should be a stored table, of which each piece reads only the columns that it needs.
     Nine sections follow from four aggregates, which ``stored`` can supply without any lines.
+    A fifth tells the rules which products can be frequent.
     """
 
     def from_totals(aggregate: Aggregate, sections: Callable[[DataFrame], Sections]) -> Sections:
         return sections(stored(aggregate) if stored else aggregate.summarize(sales))
 
     return [
-        partial(_basket_sections, sales),
+        partial(from_totals, PRODUCT_LINES, partial(_basket_sections, sales)),
         partial(_anomaly_sections, sales),
-        partial(_invoice_sections, sales),
         partial(from_totals, MONTHS, _month_sections),
         partial(from_totals, PRODUCTS, _product_sections),
         partial(from_totals, CUSTOMERS, _customer_sections),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators import revenue
+from tillbook.operators.baskets import product_lines
 from tillbook.operators.customers import customer_totals
 from tillbook.operators.joins import join_on
 from tillbook.operators.products import product_sales
@@ -48,6 +49,7 @@ _BY_YEAR = Partitioning("invoice_year", lambda: F.col("year"))
 
 MONTHS = Aggregate("months", ["year", "month"], revenue.monthly_revenue, _BY_YEAR)
 PRODUCTS = Aggregate("products", ["description"], product_sales)
+PRODUCT_LINES = Aggregate("product_lines", ["description"], product_lines)
 COUNTRIES = Aggregate("countries", ["country"], revenue.country_revenue)
 CUSTOMERS = Aggregate(
     "customers", ["customer_id"], customer_totals, combine={"last_purchase": F.max}
