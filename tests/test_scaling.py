@@ -287,6 +287,24 @@ def test_sketches_are_built_in_bounded_tasks_beside_a_hot_key(spark, configure,
     assert 50 * ranged[0][1] >= 600
 
 
+def largest_task(grouped: list[tuple]) -> int:
+    """The most rows that one task holds of any of the frames that were grouped."""
+    tasks = (frame.groupBy(F.spark_partition_id()).count() for (frame,) in grouped)
+    return max(row[1] for counts in tasks for row in counts.collect())
+
+
+@pytest.mark.parametrize("others", [0, 100])
+def test_percentiles_cut_up_the_different_lines_of_a_hot_key(spark, configure, calls, others):
+    lines = [line(quantity=n % 500) for n in range(600)] + [line(unit_price=1.00001)]
+    lines += [line(invoice_no=f"other {n}") for n in range(others)]
+    expected = sketches.amount_percentiles(sales_frame(spark, lines))
+    configure(taskRows=50)
+    grouped = calls(cleaning, "drop_duplicate_lines")
+    raw = raw_frame(spark, lines).withColumn("till.no", F.lit(1)).coalesce(1)
+    assert_rows(sketches.amount_percentiles(clean_sales(raw)), expected)
+    assert largest_task(grouped) <= 100
+
+
 @pytest.mark.parametrize(
     "report",
     [

@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
 
 from tillbook.functions.money import priced
 from tillbook.functions.parsing import parse_price, parse_sale_time, parse_whole
-from tillbook.operators.frames import in_parts, in_ranges, union_all, with_computed
+from tillbook.operators.frames import bounded_and_hot, in_parts, in_ranges, union_all, with_computed
 from tillbook.operators.joins import split_off_repeats
 from tillbook.schema import (
     CLEAN_FIELDS,
@@ -134,5 +134,10 @@ def clean_sales(
         if rest is not raw:
             unrepeated = priced_sales(usable_lines(single, date_pattern))
             return unrepeated.union(clean_sales(rest, date_pattern))
-    parts = in_parts(with_declared_names(raw), _UNPARSED_FIELDS)
-    return union_all(distinct_sales(usable_lines(part, date_pattern)) for part in parts)
+    bounded, hot = bounded_and_hot(with_declared_names(raw), _UNPARSED_FIELDS)
+    parts = [usable_lines(part, date_pattern) for part in bounded]
+    for part in hot:
+        # The lines of a hot key need not be copies. Once parsed, they are cut by all their fields.
+        lines = usable_lines(part, date_pattern).drop(*PROVENANCE_FIELDS)
+        parts += in_parts(lines, [f"`{name}`" for name in lines.columns])
+    return union_all(map(distinct_sales, parts))
