@@ -305,6 +305,17 @@ def test_percentiles_cut_up_the_different_lines_of_a_hot_key(spark, configure, c
     assert largest_task(grouped) <= 100
 
 
+def test_reach_counts_cut_up_the_different_lines_of_a_hot_key(spark, configure, calls):
+    lines = [line(description=None, customer_id=n % 250, invoice_date=at(n)) for n in range(500)]
+    lines += lines[:100]
+    expected = sketches.reach_estimates(sketches.reach_sketches(sales_frame(spark, lines)))
+    configure(taskRows=50)
+    grouped = calls(cleaning, "drop_duplicate_lines")
+    sales = clean_sales(raw_frame(spark, lines).coalesce(1))
+    assert_rows(sketches.reach_estimates(sketches.reach_sketches(sales)), expected)
+    assert largest_task(grouped) <= 100
+
+
 @pytest.mark.parametrize(
     "report",
     [
