@@ -17,6 +17,7 @@ from tillbook.operators.cleaning import clean_sales
 from tillbook.plans import increments
 from tillbook.plans.increments import append_unseen
 from tillbook.plans.refresh import publish_summary, rebuild_clean_table
+from tillbook.queries import inputs
 from tillbook.queries.catalog import all_queries
 from tillbook.scratch import stage
 from tillbook.session import SMALL_SPLITS, with_defaults
@@ -316,6 +317,37 @@ def test_reach_counts_cut_up_the_different_lines_of_a_hot_key(spark, configure,
     assert largest_task(grouped) <= 100
 
 
+@pytest.fixture
+def many_files(spark, tmp_path, monkeypatch) -> tuple[str, int]:
+    """A data folder and the lines of each table. Every file has ten, and fills a small split."""
+    files = 4 * spark.sparkContext.defaultParallelism
+    invoices = spark.range(10 * files, numPartitions=files).selectExpr("string(id) AS invoice_no")
+    lines = invoices.crossJoin(F.broadcast(raw_frame(spark, [line()]).drop("invoice_no")))
+    for name in ("raw_invoice_lines", "landing_lines"):
+        lines.write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setitem(SMALL_SPLITS, "spark.sql.files.maxPartitionBytes", 10_000)
+    return str(tmp_path), 10 * files
+
+
+@pytest.mark.parametrize("name", ["approx_reach_counts", "approx_amount_percentiles"])
+def test_the_cleaning_shuffle_is_fed_from_small_splits(spark, many_files, configure, calls, name):
+    folder, count = many_files
+    configure(taskRows=20)
+    settings, ranged = spark.conf.getAll, calls(type(spark.range(0)), "repartitionByRange")
+    result = all_queries()[name](spark, folder)
+    assert {row.line_count for row in result.collect()} == {count}
+    assert largest_task([arguments[:1] for arguments in ranged]) == 10
+    assert result.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_lines_come_in_small_splits_unless_the_session_sizes_them(spark, many_files):
+    folder, count = many_files
+    with with_defaults(spark, {"spark.sql.files.minPartitionNum": 1}):
+        assert largest_task([(inputs.landing_lines(spark, folder),)]) == 10
+        with with_defaults(spark, {"spark.sql.files.maxPartitionBytes": 2**40}):
+            assert largest_task([(inputs.landing_lines(spark, folder),)]) == count
+
+
 @pytest.mark.parametrize(
     "report",
     [
